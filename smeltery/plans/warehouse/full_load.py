@@ -1,0 +1,102 @@
+"""The whole warehouse from one entry point: delivered files in, a checked star out."""
+
+import logging
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.operators.profiling import labelled_union
+from smeltery.plans.warehouse.bronze import load_bronze
+from smeltery.plans.warehouse.checks import star_integrity
+from smeltery.plans.warehouse.gold import Star, load_gold
+from smeltery.plans.warehouse.layers import Warehouse
+from smeltery.plans.warehouse.loads import Load
+from smeltery.plans.warehouse.silver import AS_OF, load_silver, raw_inputs
+from smeltery.runtime.scratch import materialize
+from smeltery.schemas import BRONZE, DELIVERY, GOLD
+from smeltery.sources.csv_files import delivery_paths, read_lines
+from smeltery.sources.inputs import read_input
+
+logger = logging.getLogger(__name__)
+
+INTEGRITY_TABLE = "star_integrity"
+
+
+def load_warehouse(
+    source: str | Mapping[str, str] | DataFrame,
+    target: Warehouse,
+    load_time: datetime | None = None,
+    *,
+    resume: bool = False,
+) -> Load:
+    """Replace all three layers of ``target`` with a delivery, and return the record of the load.
+
+    ``source`` is a folder of ``<table>*.csv`` files, a path per raw table, or a table of lines.
+    A load that fails can simply be run again; with ``resume`` it keeps its load time and skips the
+    raw and cleaned tables that were finished. Readers see the earlier star until the new one is
+    complete. Integrity findings are logged and stored as ``control/star_integrity``; they do not
+    stop the load.
+    """
+    load = Load.latest(target) if resume else Load.begin(target, load_time)
+    missing = load.unfinished("bronze", BRONZE)
+    if missing:
+        load_bronze(load, _delivered_lines(target.spark, source, missing))
+    load_silver(load)
+    load_gold(load)
+    _report_integrity(target)
+    return load
+
+
+def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from delivered lines alone; return the fact with its main attributes."""
+    warehouse = Warehouse.temporary(spark, in_catalog=True)
+    load_warehouse(read_input(spark, data_dir, DELIVERY), warehouse, AS_OF)
+    return Star.published(warehouse).facts(
+        customer=["customer_id", "country", "gender"], product=["product_number", "category"]
+    )
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from delivered lines; return status and row counts of all its tables."""
+    load = load_warehouse(read_input(spark, data_dir, DELIVERY), Warehouse.temporary(spark), AS_OF)
+    return load.report().select("layer", "table_name", "status", "rows_in", "rows_out")
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the published star before and after a delivery replaces the given raw tables."""
+    warehouse = Warehouse.temporary(spark, in_catalog=True)
+
+    def what_readers_see() -> DataFrame:
+        named = Star(*map(warehouse.gold.by_name, GOLD), keyed=True)
+        return materialize(star_integrity(named).drop("multiplied_customers"))
+
+    first = Load.begin(warehouse, AS_OF)
+    load_silver(first, raw_inputs(spark, data_dir))
+    load_gold(first)
+    before = what_readers_see()
+
+    second = Load.begin(warehouse, AS_OF)
+    load_bronze(second, read_input(spark, data_dir, DELIVERY))
+    load_silver(second)
+    load_gold(second)
+    return labelled_union("stage", {"before": before, "after": what_readers_see()})
+
+
+def _delivered_lines(
+    spark: SparkSession, source: str | Mapping[str, str] | DataFrame, tables: list[str]
+) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    paths = delivery_paths(source, tables) if isinstance(source, str) else source
+    return read_lines(spark, {table: paths[table] for table in tables})
+
+
+def _report_integrity(warehouse: Warehouse) -> None:
+    findings = star_integrity(Star.published(warehouse))
+    table = warehouse.control_table(INTEGRITY_TABLE, findings.schema)
+    table.replace(findings)
+    found = table.read().first()
+    for check in ("multiplied_customers", "facts_without_customer", "facts_without_product"):
+        if found[check]:
+            logger.warning("star integrity: %d %s", found[check], check.replace("_", " "))

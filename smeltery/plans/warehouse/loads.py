@@ -1,0 +1,114 @@
+"""The record of a load: which tables it has finished, with how many rows and in how much time."""
+
+from __future__ import annotations
+
+import logging
+import threading
+import time
+from collections.abc import Callable, Iterable
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from smeltery.plans.warehouse.layers import Warehouse
+from smeltery.runtime.parallel import side_by_side
+from smeltery.runtime.session import small_frame
+from smeltery.schemas import DOUBLE, LONG, TEXT, columns
+from smeltery.sources.journal import Journal
+
+logger = logging.getLogger(__name__)
+
+LOAD_REPORT = columns(
+    layer=TEXT, table_name=TEXT, status=TEXT, rows_in=LONG, rows_out=LONG, seconds=DOUBLE, error=TEXT
+)
+
+
+class RowCounts(NamedTuple):
+    rows_in: int
+    rows_out: int
+
+
+class LoadError(RuntimeError):
+    """A table could not be loaded. It still holds its earlier rows."""
+
+
+class Load:
+    """One run over a warehouse. Its progress is stored, so it outlives the process that runs it."""
+
+    def __init__(self, warehouse: Warehouse, load_time: datetime, steps: Iterable[dict] = ()):
+        self.warehouse = warehouse
+        self.load_time = load_time
+        self._steps = {(step["layer"], step["table_name"]): step for step in steps}
+        self._version, _ = _journal(warehouse).latest()
+        self._lock = threading.Lock()
+
+    @classmethod
+    def begin(cls, warehouse: Warehouse, load_time: datetime | None = None) -> Load:
+        """Start a load. All its rows carry ``load_time``, by default the clock at this moment."""
+        return cls(warehouse, load_time or datetime.now())
+
+    @classmethod
+    def latest(cls, warehouse: Warehouse) -> Load:
+        """The most recent load as it was left, to report on it or to finish it."""
+        _, entry = _journal(warehouse).latest()
+        if entry is None:
+            raise LookupError(f"{warehouse.location} has never been loaded")
+        return cls(warehouse, datetime.fromisoformat(entry["load_time"]), entry["steps"])
+
+    def unfinished(self, layer: str, tables: Iterable[str]) -> list[str]:
+        """Those of ``tables`` that this load has not completed."""
+        done = {key for key, step in self._steps.items() if step["status"] == "loaded"}
+        return [table for table in tables if (layer, table) not in done]
+
+    def run(
+        self,
+        layer: str,
+        tables: Iterable[str],
+        load_table: Callable[[str], RowCounts],
+        *,
+        one_by_one: bool = False,
+    ) -> None:
+        """Call ``load_table`` for each table and record the outcome. Raises ``LoadError``.
+
+        Tables load side by side, so one failure does not hold up the rest. ``one_by_one`` keeps to
+        the given order and leaves everything after a failure pending.
+        """
+        tables = list(tables)
+        self._record(layer, tables, status="pending")
+        steps = [partial(self._attempt, layer, table, load_table) for table in tables]
+        if one_by_one:
+            for step in steps:
+                step()
+        else:
+            side_by_side(self.warehouse.spark, steps)
+
+    def report(self) -> DataFrame:
+        """One row per table, with the status ``pending``, ``loaded`` or ``failed``."""
+        return small_frame(self.warehouse.spark, list(self._steps.values()), LOAD_REPORT)
+
+    def _attempt(self, layer: str, table: str, load_table: Callable[[str], RowCounts]) -> None:
+        started = time.monotonic()
+        try:
+            counts = load_table(table)
+        except Exception as error:
+            message = f"{type(error).__name__}: {error}".splitlines()[0]
+            seconds = time.monotonic() - started
+            self._record(layer, [table], status="failed", seconds=seconds, error=message)
+            raise LoadError(f"loading {layer}.{table} failed: {message}") from error
+        seconds = time.monotonic() - started
+        self._record(layer, [table], status="loaded", seconds=seconds, **counts._asdict())
+        logger.info("loaded %s.%s: %d rows in %.1f s", layer, table, counts.rows_out, seconds)
+
+    def _record(self, layer: str, tables: Iterable[str], **outcome: object) -> None:
+        with self._lock:
+            for table in tables:
+                self._steps[layer, table] = {"layer": layer, "table_name": table, **outcome}
+            entry = {"load_time": self.load_time.isoformat(), "steps": list(self._steps.values())}
+            _journal(self.warehouse).add(self._version, entry)
+            self._version += 1
+
+
+def _journal(warehouse: Warehouse) -> Journal:
+    return Journal(warehouse.location / "control" / "loads")
