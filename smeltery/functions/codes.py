@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.literals import collection_literal
+
 UNKNOWN = "n/a"
 
 
@@ -13,9 +15,9 @@ def decode(code: Column | str, labels: Mapping[str, str], other: Column | str =
 
     Several codes may share a label.
     """
-    spelling = F.upper(F.trim(code))
-    matches = [F.when(spelling == known.upper(), label) for known, label in labels.items()]
-    return F.coalesce(*matches, F.lit(other))
+    by_code = {known.upper(): label for known, label in labels.items()}
+    known_labels = collection_literal(by_code, "map<string, string>")
+    return F.coalesce(F.try_element_at(known_labels, F.upper(F.trim(code))), F.lit(other))
 
 
 def standardize(value: Column | str, labels: Mapping[str, str]) -> Column:

@@ -13,11 +13,6 @@ _MONTH_FIRST_DAY = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR
 _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """``moment`` as a wall-clock timestamp that no time zone setting shifts."""
-    return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
-
-
 def int_date_fault(number: Column) -> Column:
     """Why ``number`` is not a ``yyyyMMdd`` day; null if it is one, or is itself null."""
     return (
@@ -27,15 +22,20 @@ def int_date_fault(number: Column) -> Column:
     )
 
 
-def int_date(number: Column) -> Column:
-    """The day that a ``yyyyMMdd`` integer stands for, worked out without a detour through text."""
+def int_date(number: Column, strict: bool = False) -> Column:
+    """The day that a ``yyyyMMdd`` integer stands for, worked out without a detour through text.
+
+    With ``strict``, eight digits that are no real day fail the job instead of giving null.
+    """
     year = (number / 10_000).cast("int")
     month = (number % 10_000 / 100).cast("int")
     day = number % 100
     date = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
     # A day beyond the month's end, or day 0, lands on another day of a neighbouring month.
-    in_month = F.when(F.dayofmonth(date) == day, date)
-    return F.when(_has_eight_digits(number) & month.between(1, 12), in_month)
+    real_day = F.when(month.between(1, 12), F.when(F.dayofmonth(date) == day, date))
+    if strict:
+        real_day = F.coalesce(real_day, F.raise_error(F.format_string("no such day: %d", number)))
+    return F.when(_has_eight_digits(number), real_day)
 
 
 def iso_date(text: Column) -> Column:

@@ -1,0 +1,18 @@
+"""Constants that ``lit`` handles slowly or not at all."""
+
+import json
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def collection_literal(values: Sequence | Mapping, kind: str) -> Column:
+    """A list or dict as one constant of the SQL type ``kind``, not as an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def timestamp_literal(moment: datetime) -> Column:
+    """``moment`` as a wall-clock timestamp that no time zone setting shifts."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")

@@ -27,9 +27,7 @@ def cluster_by_shared_value(rows: DataFrame, id_column: str, value: Column) -> D
     )
     # Linking each id to the smallest one of its value takes n links for n ids, not n squared.
     links = with_group_totals(uses.where(F.col("value") != ""), ["value"], other=F.min("node"))
-    linked = with_group_totals(
-        reusable(connected_components(links)), ["root"], cluster_size=F.count("*")
-    )
+    linked = with_group_totals(connected_components(links), ["root"], cluster_size=F.count("*"))
     return (
         uses.select("node")
         .distinct()

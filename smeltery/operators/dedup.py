@@ -38,7 +38,12 @@ def label_duplicates(rows: DataFrame, keys: Sequence[str], serial: str) -> DataF
 
 
 def surplus_copies(rows: DataFrame) -> DataFrame:
-    """The rows that ``distinct`` would remove, with ``row_num`` from 2 to their number of copies.
+    """The rows that ``distinct`` would remove, with ``row_num`` from 2 to their number of copies."""
+    return numbered_copies(rows, skip=1)
+
+
+def numbered_copies(rows: DataFrame, skip: int = 0) -> DataFrame:
+    """Add ``row_num``, counting the exact copies of each row, and leave out the first ``skip``.
 
     Copies are counted rather than shuffled. The counts are expanded again in chunks that are spread
     over all tasks, since a single row may have billions of copies.
@@ -49,8 +54,8 @@ def surplus_copies(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .where(copies > 1)
-        .withColumn("_first", F.explode(F.sequence(F.lit(2), copies, F.lit(chunk))))
+        .where(copies > skip)
+        .withColumn("_first", F.explode(F.sequence(F.lit(skip + 1), copies, F.lit(chunk))))
         .repartition(shuffle_width(spark), *rows.columns, "_first")
         .withColumn("row_num", F.explode(F.sequence(first, F.least(first + chunk - 1, copies))))
         .drop("_copies", "_first")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.windows import carry_forward
+from smeltery.operators.windows import carry_forward, number_within, with_group_totals
 
 
 def validity_ranges(versions: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -14,13 +14,23 @@ def validity_ranges(versions: DataFrame, keys: Sequence[str], start: str, end: s
     Versions follow each other by ``start``, then by the other columns from left to right, with
     nulls first.
     """
-    ranking = [start, *(name for name in versions.columns if name not in (*keys, start))]
-    newest_first = [F.desc_nulls_last(name) for name in ranking]
+    newest_first = _newest_first(versions, keys, start)
     # The struct is never null, so a successor without a start is not skipped.
     linked = carry_forward(versions, keys, newest_first, F.struct(start), "_next")
     return linked.withColumn(end, F.date_sub(F.col("_next")[start].cast("date"), 1)).drop("_next")
 
 
+def rank_versions(versions: DataFrame, key: str, start: str) -> DataFrame:
+    """Add ``flag_last``, counting each key's versions from 1 for the newest. Null is a key."""
+    return number_within(versions, [key], _newest_first(versions, [key], start), "flag_last")
+
+
+def key_history(versions: DataFrame, key: str, start: str) -> DataFrame:
+    """``rank_versions`` for the keys that have more than one version."""
+    counted = with_group_totals(versions, [key], _versions=F.count("*"))
+    return rank_versions(counted.where(F.col("_versions") > 1).drop("_versions"), key, start)
+
+
 def current_versions(versions: DataFrame, end: str) -> DataFrame:
     """The versions that are still open."""
     return versions.where(F.col(end).isNull())
@@ -29,3 +39,8 @@ def current_versions(versions: DataFrame, end: str) -> DataFrame:
 def reversed_ranges(versions: DataFrame, start: str, end: str) -> DataFrame:
     """The rows that are known to end before they start."""
     return versions.where(F.col(start) > F.col(end))
+
+
+def _newest_first(versions: DataFrame, keys: Sequence[str], start: str) -> list[Column]:
+    ranking = [start, *(name for name in versions.columns if name not in (*keys, start))]
+    return [F.desc_nulls_last(name) for name in ranking]

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import HotKeys, find_hot_keys, is_small, reusable
 from smeltery.operators.windows import carry_forward
+from smeltery.runtime.parallel import side_by_side
 
 _KEY = "_lookup_key"
 
@@ -21,6 +23,10 @@ class Lookup:
     on: Column
     columns: Sequence[Column | str]
 
+    def keyed_rows(self) -> DataFrame:
+        """Only what the join needs: the wanted columns of the rows that have a key."""
+        return reusable(self.table.select(self.key.alias(_KEY), *self.columns).dropna(subset=[_KEY]))
+
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup: a miss gives nulls, several matches multiply, null never matches.
@@ -28,13 +34,15 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A table that passes the size check is broadcast. Any other is joined by a shuffle in which hot
     keys, null included, are salted. Every ``on`` must refer to columns of ``rows`` itself.
     """
-    enriched = rows
-    for lookup in lookups:
-        table = lookup.table.select(lookup.key.alias(_KEY), *lookup.columns).dropna(subset=[_KEY])
-        if is_small(table):
+    tables = [lookup.keyed_rows() for lookup in lookups]
+    small = [is_small(table) for table in tables]
+    enriched = rows = rows if all(small) else reusable(rows)
+    for lookup, table, fits in zip(lookups, tables, small):
+        if fits:
             enriched = enriched.join(F.broadcast(table), lookup.on == F.col(_KEY), "left")
         else:
-            hot_rows, hot_table = find_hot_keys(rows, lookup.on), find_hot_keys(table, F.col(_KEY))
+            sides = [partial(find_hot_keys, rows, lookup.on), partial(find_hot_keys, table, F.col(_KEY))]
+            hot_rows, hot_table = side_by_side(rows.sparkSession, sides)
             enriched = _salted_left_join(enriched, table, lookup.on, hot_rows, hot_table)
         enriched = enriched.drop(_KEY)
     return enriched
@@ -43,7 +51,7 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 def match_count(table: DataFrame, key: Column, on: Column, name: str) -> Lookup:
     """A lookup that adds how many rows of ``table`` match, null for none, and never multiplies."""
     counts = table.groupBy(key.alias("key")).agg(F.count("*").alias(name))
-    return Lookup(reusable(counts), F.col("key"), on, [name])
+    return Lookup(counts, F.col("key"), on, [name])
 
 
 def unmatched(rows: DataFrame, table: DataFrame, key: Column, on: Column) -> DataFrame:
@@ -78,7 +86,7 @@ def asof_join(
     """
     event = F.struct(*events.drop(key).columns).alias("_event")
     usable_events = events.dropna(subset=[key, time]).select(key, time, event)
-    timeline = reusable(rows.unionByName(usable_events, allowMissingColumns=True))
+    timeline = rows.unionByName(usable_events, allowMissingColumns=True)
     order = [
         F.desc_nulls_first(time) if forward else F.asc_nulls_first(time),
         F.asc_nulls_first("_event") if strict else F.asc_nulls_last("_event"),

@@ -31,7 +31,7 @@ def spelling_variants(rows: DataFrame, name: str) -> DataFrame:
         .select(name, spacing_normal_form(name).alias("normal_form"), "row_count")
     )
     grouped = with_group_totals(
-        reusable(spellings), ["normal_form"], suggested_name=_commonest(name), _size=F.count("*")
+        spellings, ["normal_form"], suggested_name=_commonest(name), _size=F.count("*")
     )
     return grouped.where(F.col("_size") > 1).drop("_size")
 
@@ -57,11 +57,11 @@ def apply_prefix_rules(rows: DataFrame, name: str, rules: DataFrame) -> DataFram
     if len(few) <= MAX_INLINE_RULES:
         return rows.withColumn(name, _rules_as_expression(F.col(name), few))
     first_rule = (
-        matching_rules(reusable(rows.select(name).distinct()), name, _followed_through(rules))
+        matching_rules(rows.select(name).distinct(), name, _followed_through(rules))
         .groupBy(name)
         .agg(F.min_by("standard_name", "rule_no").alias("_standard"))
     )
-    renamed = enrich(rows, Lookup(reusable(first_rule), F.col(name), F.col(name), ["_standard"]))
+    renamed = enrich(rows, Lookup(first_rule, F.col(name), F.col(name), ["_standard"]))
     return renamed.withColumn(name, F.coalesce("_standard", name)).drop("_standard")
 
 
@@ -78,7 +78,7 @@ def suggest_prefix_rules(rows: DataFrame, name: str, owner: str) -> DataFrame:
     standards = uses.groupBy(owner).agg(_commonest(name).alias("standard_name"))
     sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner))
     names = reusable(uses.groupBy(name).agg(sole_owner.alias(owner), F.sum("row_count").alias("rows")))
-    standard = Lookup(reusable(standards), F.col(owner), F.col(owner), ["standard_name"])
+    standard = Lookup(standards, F.col(owner), F.col(owner), ["standard_name"])
     prefix = Lookup(_exclusive_prefixes(names, name, owner), F.col(name), F.col(name), ["name_prefix"])
     return (
         enrich(names, standard, prefix)
@@ -114,7 +114,7 @@ def _followed_through(rules: DataFrame) -> DataFrame:
     )
     node = F.bitwise_not("rule_no")
     last_rule = Lookup(rules, node, F.col("root"), [F.col("standard_name").alias("final")])
-    endings = reusable(enrich(connected_components(handovers), last_rule))
+    endings = enrich(connected_components(handovers), last_rule)
     ended = enrich(rules, Lookup(endings, F.col("node"), node, ["final"]))
     final_name = F.coalesce("final", "standard_name").alias("standard_name")
     return reusable(ended.select("rule_no", "name_prefix", final_name))
@@ -138,7 +138,7 @@ def _exclusive_prefixes(names: DataFrame, name: str, owner: str) -> DataFrame:
         highest=F.max(owner),
         ownerless=F.count_if(F.isnull(owner)),
     )
-    return reusable(
+    return (
         shared.where((F.col("lowest") == F.col("highest")) & (F.col("ownerless") == 0))
         .dropna(subset=[name])
         .groupBy(name)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from smeltery.operators.skew import reusable
 from smeltery.operators.windows import number_within
 
 
@@ -21,6 +20,11 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``row_count`` per combination of ``keys``; of the whole table without any."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
 def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of ``column_name`` and ``value`` per row and named column, nulls included."""
     return rows.unpivot([], list(names), "column_name", "value")
@@ -29,7 +33,13 @@ def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every ``value`` of each column. Values become text; null is a value."""
     as_text = rows.select([F.col(name).cast("string") for name in names])
-    return cells(as_text, names).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    return count_by(cells(as_text, names), "column_name", "value")
+
+
+def changed_values(rows: DataFrame, before: Column, after: Column) -> DataFrame:
+    """What a rule would do: each ``old_value`` it changes, the ``new_value`` and the ``row_count``."""
+    changed = rows.where(~before.eqNullSafe(after))
+    return count_by(changed, before.alias("old_value"), after.alias("new_value"))
 
 
 def ranked_domains(
@@ -46,7 +56,7 @@ def ranked_domains(
     direction = F.when(column.isin(list(descending)), -1).otherwise(1)
     number = F.when(column.isin(integers), value.try_cast("decimal(20, 0)"))
     order = [value.isNull().cast("int") * direction, number * direction, value]
-    return number_within(reusable(value_counts(rows, names)), ["column_name"], order, "value_rank")
+    return number_within(value_counts(rows, names), ["column_name"], order, "value_rank")
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

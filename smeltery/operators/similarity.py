@@ -79,7 +79,7 @@ def abbreviation_pairs(names: DataFrame) -> DataFrame:
         words, F.xxhash64("context", word), F.col("signature"), [F.col("id").alias("short_id")]
     )
     candidates = enrich(
-        reusable(enrich(signed_prefixes, whole_word).dropna(subset=["short_id"])),
+        enrich(signed_prefixes, whole_word).dropna(subset=["short_id"]),
         Lookup(names, name_id, F.col("short_id"), [F.col("name").alias("short_name")]),
         Lookup(names, name_id, F.col("id"), [F.col("name").alias("long_name")]),
     )

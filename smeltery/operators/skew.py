@@ -4,6 +4,7 @@ What is found here only decides where rows are processed. Results never depend o
 """
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ MAX_HOT_KEYS = 1_000
 # How often a key that just fills a task is expected in the sample: enough for a 10% error.
 _SAMPLED_ROWS_PER_TASK = 100
 
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -59,7 +62,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate: exact for stored files, generous after joins and aggregates."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_plan(rows).stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -69,8 +72,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` made cheap to read several times: stored, unless recomputing costs even less."""
-    return rows if is_small(rows) else materialize(rows)
+    """``rows`` made cheap to read several times: stored if they are large and took a shuffle."""
+    shuffled = _SHUFFLING_STEP.search(_plan(rows).toString())
+    return materialize(rows) if shuffled and not is_small(rows) else rows
 
 
 def salt(rows: DataFrame, parts: int) -> Column:
@@ -101,3 +105,7 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     # Parts are hashed to tasks, so it takes a few per task to fill all tasks evenly.
     parts = 4 * min(math.ceil(hottest[0].tasks), shuffle_width(rows.sparkSession))
     return HotKeys(tuple(row.key for row in hottest), parts)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()

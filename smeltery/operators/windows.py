@@ -6,14 +6,14 @@ processed side by side and stitched together from one summary row per slice. Nul
 group, as they do in a window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import find_hot_keys
+from smeltery.functions.literals import collection_literal
+from smeltery.operators.skew import find_hot_keys, reusable
 from smeltery.runtime.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame, order: Ordering, name: str, start: int = 1) ->
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_slice")]
+    first_of_slice = collection_literal(list(firsts), "array<bigint>")[F.col("_slice")]
     number = first_of_slice + F.col("_position").bitwiseAND(2**_ROW_BITS - 1)
     return sliced.select(number.alias(name), *rows.columns)
 
@@ -102,7 +102,7 @@ def _by_group_size(
     hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Send each group whole through one of two equivalent computations."""
-    fingerprint = F.xxhash64(*keys)
+    rows, fingerprint = reusable(rows), F.xxhash64(*keys)
     hot_groups = find_hot_keys(rows, fingerprint)
     if not hot_groups:
         return ordinary(rows)

@@ -1,4 +1 @@
-SELECT duration_of_stay, (duration_of_stay - mean) / nullif(deviation, 0) AS z_score
-FROM heart_data,
-     (SELECT avg(duration_of_stay) AS mean, stddev_samp(duration_of_stay) AS deviation FROM heart_data)
-WHERE abs(z_score) > 3
+SELECT duration_of_stay, z_score FROM {{stay_z_scores}} WHERE abs(z_score) > 3

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.operators.skew import reusable
 from smeltery.schemas import CONDITIONS, PATIENTS, SERVICES
 from smeltery.sources.inputs import read_input
 
@@ -41,7 +40,7 @@ def cohort(patients: DataFrame, services: DataFrame, condition: str) -> DataFram
 def readmission_rates(patients: DataFrame, services: DataFrame) -> DataFrame:
     """The readmission rate with and without each condition, per decade of age."""
     age = F.col("age")
-    answered = reusable(patients.where(answer("readmis").isNotNull()).distinct())
+    answered = patients.where(answer("readmis").isNotNull()).distinct()
     return (
         with_services(answered, services.select("patient_id", *CONDITIONS))
         .select(

@@ -16,7 +16,6 @@ from smeltery.operators.learning import (
     in_split,
     reading_or_gap,
 )
-from smeltery.operators.skew import reusable
 from smeltery.plans.patients.cohorts import YES, answer, with_services
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import CONDITIONS, PATIENTS, SERVICES
@@ -38,7 +37,7 @@ def predict_readmissions(patients: DataFrame, services: DataFrame) -> Scored:
     label = answer("readmis")
     split = data_split(label.isNotNull(), F.right("patient_id", F.lit(1)).isin("0", "1"))
     examples = materialize(
-        with_services(reusable(patients.distinct()), services).select(
+        with_services(patients.distinct(), services).select(
             "*", split, label.cast("double").alias("label")
         )
     )

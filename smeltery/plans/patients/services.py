@@ -62,12 +62,15 @@ def append_services(lines: DataFrame, services: Table, violations: Table) -> Non
         logger.warning("%d service files refused; see %s", refused, violations.location)
 
 
+def medical_services_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the given services in a new constrained table; a null or a repeated id refuses all."""
+    return _stored_services(spark, data_dir).read()
+
+
 def medical_services_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered files to the services table, each whole or not at all; return the table."""
-    folder = scratch_folder(spark, "services")
-    services = services_table(spark, folder / SERVICES)
-    services.replace(read_input(spark, data_dir, SERVICES))
-    violations = Table(spark, folder / "violations", VIOLATIONS)
+    services = _stored_services(spark, data_dir)
+    violations = Table(spark, scratch_folder(spark, "violations"), VIOLATIONS)
     append_services(read_input(spark, data_dir, DELIVERY), services, violations)
     return services.read()
 
@@ -76,3 +79,9 @@ def medical_services_violations(spark: SparkSession, data_dir: str) -> DataFrame
     """List the delivered service lines that break the format, a required column or the key."""
     parsed = parse_services(read_input(spark, data_dir, DELIVERY))
     return find_violations(parsed, read_input(spark, data_dir, SERVICES))
+
+
+def _stored_services(spark: SparkSession, data_dir: str) -> Table:
+    services = services_table(spark, scratch_folder(spark, SERVICES))
+    services.replace(read_input(spark, data_dir, SERVICES))
+    return services

@@ -7,7 +7,6 @@ from smeltery.functions.text import is_blank
 from smeltery.operators.dedup import surplus_copies
 from smeltery.operators.outliers import z_score_outliers
 from smeltery.operators.quality import reconcile_totals, unexplained_nulls
-from smeltery.operators.skew import reusable
 from smeltery.plans.staffing.cleaning import is_total, standardize_names
 from smeltery.schemas import NAME_RULES, STAFFING
 from smeltery.sources.inputs import read_input
@@ -74,4 +73,4 @@ def staffing_hours_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .select("facility_number", "year", "hours_type", hours.alias("hours_per_day"))
     )
-    return z_score_outliers(reusable(filings), "hours_per_day", ["year", "hours_type"])
+    return z_score_outliers(filings, "hours_per_day", ["year", "hours_type"])

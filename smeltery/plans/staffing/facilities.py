@@ -26,7 +26,7 @@ def preview_rules(filings: DataFrame, rules: DataFrame) -> DataFrame:
     )
     would_change = (F.col("facility_name") != F.col("standard_name")).alias("would_change")
     matches = reusable(
-        matching_rules(reusable(names), "facility_name", rules).select(
+        matching_rules(names, "facility_name", rules).select(
             "rule_no", *names.columns, would_change
         )
     )
@@ -52,12 +52,12 @@ def with_same_facility(pairs: DataFrame, uses: DataFrame) -> DataFrame:
         F.when(first_is_rarer, first).otherwise(second).alias("rarer"),
         F.when(first_is_rarer, second).otherwise(first).alias("commoner"),
     )
-    tried = enrich(reusable(oriented), Lookup(uses, name, F.col("rarer"), ["facility_number"]))
+    tried = enrich(oriented, Lookup(uses, name, F.col("rarer"), ["facility_number"]))
 
     def use_of(text: Column | str) -> Column:
         return F.concat(F.col("facility_number").cast("string"), F.lit(" "), text)
 
-    confirmed = enrich(reusable(tried), match_count(uses, use_of(name), use_of("commoner"), "both"))
+    confirmed = enrich(tried, match_count(uses, use_of(name), use_of("commoner"), "both"))
     return confirmed.groupBy(*pairs.columns).agg((F.count("both") > 0).alias("same_facility"))
 
 
@@ -108,7 +108,7 @@ def facility_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("facility_name") != "")
         .distinct()
     )
-    return with_same_facility(reusable(near_matches(uses.select("facility_name").distinct())), uses)
+    return with_same_facility(near_matches(uses.select("facility_name").distinct()), uses)
 
 
 def facility_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

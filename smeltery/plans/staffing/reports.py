@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import reusable
 from smeltery.operators.windows import with_group_totals
 from smeltery.plans.staffing.cleaning import is_total
 from smeltery.schemas import STAFFING
@@ -28,7 +27,7 @@ def county_trend(filings: DataFrame) -> DataFrame:
     # This window sees one row per year.
     by_year = Window.partitionBy("county_name", "hours_type").orderBy("year")
     follows_directly = F.lag("year").over(by_year) + 1 == F.col("year")
-    return with_group_totals(reusable(totals), ["hours_type", "year"], state=F.sum(hours)).select(
+    return with_group_totals(totals, ["hours_type", "year"], state=F.sum(hours)).select(
         *totals.columns,
         F.when(follows_directly, hours - F.lag(hours).over(by_year)).alias("hours_change"),
         F.try_divide(hours, "state").alias("state_share"),

@@ -1,0 +1,3 @@
+SELECT filing.* REPLACE (coalesce(standard_name, facility_name) AS facility_name)
+FROM hospital_staffing filing
+LEFT JOIN facility_name_rules ON rule_no = 1 AND starts_with(facility_name, name_prefix)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.codes import prefer
 from smeltery.functions.measures import breaks_measure_rule
 from smeltery.functions.text import has_outer_space, match_key
-from smeltery.operators.history import reversed_ranges
+from smeltery.operators.history import key_history, reversed_ranges
 from smeltery.operators.joins import Lookup, enrich, match_count
 from smeltery.operators.profiling import labelled_union, union_all, value_counts
 from smeltery.operators.quality import (
@@ -21,11 +21,10 @@ from smeltery.operators.quality import (
     orphans,
     untrimmed_values,
 )
-from smeltery.operators.skew import reusable
-from smeltery.operators.windows import number_within, with_group_totals
-from smeltery.plans.warehouse.gold import Star, star_of_inputs
+from smeltery.plans.warehouse.gold import CATEGORY_LABELS, Star, star_of_inputs
 from smeltery.plans.warehouse.silver import (
     AS_OF,
+    CUSTOMER_NAMES,
     LABELLERS,
     TableReader,
     cleaned_inputs,
@@ -51,10 +50,7 @@ EARLIEST_BIRTHDATE = date(1925, 1, 1)
 PRIMARY_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id"}
 
 # Text that is shown to people and so should have no outer spaces.
-DISPLAY_TEXTS = {
-    CUSTOMERS: ("cst_firstname", "cst_lastname"),
-    CATEGORIES: ("cat", "subcat", "maintenance"),
-}
+DISPLAY_TEXTS = {CUSTOMERS: CUSTOMER_NAMES, CATEGORIES: CATEGORY_LABELS}
 
 # The joins between the cleaned tables: left table and key, then right table and key.
 SILVER_LINKS = {
@@ -130,7 +126,7 @@ def customer_fanout(silver: TableReader) -> DataFrame:
     ]
     first, second = (F.coalesce(name, F.lit(1)) for name in counts)
     return (
-        enrich(reusable(silver(CUSTOMERS).select("cst_id", "cst_key")), *lookups)
+        enrich(silver(CUSTOMERS).select("cst_id", "cst_key"), *lookups)
         .select("cst_id", *counts, (first * second).alias("row_count"))
         .where(F.col("row_count") > 1)
         .fillna(0, subset=list(counts))
@@ -141,8 +137,8 @@ def gender_sources(silver: TableReader) -> DataFrame:
     """Each combination of CRM and ERP gender, the value that wins, and how often it occurs."""
     erp = silver(DEMOGRAPHICS).groupBy(match_key("cid").alias("key"), "gen").count()
     pairs = enrich(
-        reusable(silver(CUSTOMERS).select("cst_key", "cst_gender")),
-        Lookup(reusable(erp), F.col("key"), match_key("cst_key"), ["gen", "count"]),
+        silver(CUSTOMERS).select("cst_key", "cst_gender"),
+        Lookup(erp, F.col("key"), match_key("cst_key"), ["gen", "count"]),
     )
     return (
         pairs.groupBy(
@@ -161,7 +157,7 @@ def orphan_facts(star: Star) -> DataFrame:
         DIM_CUSTOMERS: (star.customers, "customer_key"),
         DIM_PRODUCT: (star.products, "product_key"),
     }
-    return orphans(star.sales if star.keyed else reusable(star.facts()), dimensions)
+    return orphans(star.facts(), dimensions)
 
 
 def star_integrity(star: Star) -> DataFrame:
@@ -205,12 +201,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the raw versions of each repeated customer id, newest first, to show what is dropped."""
-    raw = read_input(spark, data_dir, CUSTOMERS)
-    counted = with_group_totals(raw, ["cst_id"], versions=F.count("*"))
-    repeated = reusable(counted.where(F.col("versions") > 1).drop("versions"))
-    ranking = ["cst_create_date", *raw.drop("cst_id", "cst_create_date").columns]
-    newest_first = [F.desc_nulls_last(name) for name in ranking]
-    return number_within(repeated, ["cst_id"], newest_first, "flag_last")
+    return key_history(read_input(spark, data_dir, CUSTOMERS), "cst_id", "cst_create_date")
 
 
 def check_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

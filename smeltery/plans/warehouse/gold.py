@@ -33,18 +33,31 @@ from smeltery.schemas import (
     SALES,
 )
 
+CATEGORY_LABELS = ("cat", "subcat", "maintenance")
 
-def dim_customers(silver: TableReader) -> DataFrame:
-    """CRM customers with their ERP birth date and country. The CRM's gender wins if it has one.
 
-    A customer whom an ERP source lists twice gets two rows; ``checks.customer_fanout`` finds them.
-    """
+def customers_with_erp_rows(silver: TableReader) -> DataFrame:
+    """Each CRM customer with the birth date, gender and country of every matching ERP row."""
     erp_key, crm_key = match_key("cid"), match_key("cst_key")
-    customers = enrich(
+    return enrich(
         silver(CUSTOMERS),
         Lookup(silver(DEMOGRAPHICS), erp_key, crm_key, ["bdate", "gen"]),
         Lookup(silver(LOCATIONS), erp_key, crm_key, ["cntry"]),
-    ).select(
+    )
+
+
+def with_category(versions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product versions with the labels of their category; null where it is not listed."""
+    labels = Lookup(categories, match_key("id"), match_key("cat_id"), CATEGORY_LABELS)
+    return enrich(versions, labels)
+
+
+def dim_customers(silver: TableReader) -> DataFrame:
+    """CRM customers with their ERP birth date and country. The CRM's gender wins if it has one.
+
+    A customer whom an ERP source lists twice gets two rows; ``checks.customer_fanout`` finds them.
+    """
+    customers = customers_with_erp_rows(silver).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -60,10 +73,8 @@ def dim_customers(silver: TableReader) -> DataFrame:
 
 def dim_product(silver: TableReader) -> DataFrame:
     """The current product versions with their category, if it is known; the oldest comes first."""
-    category = Lookup(
-        silver(CATEGORIES), match_key("id"), match_key("cat_id"), ["cat", "subcat", "maintenance"]
-    )
-    products = enrich(current_versions(silver(PRODUCTS), "prd_end_dt"), category).select(
+    current = current_versions(silver(PRODUCTS), "prd_end_dt")
+    products = with_category(current, silver(CATEGORIES)).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),

@@ -17,6 +17,7 @@ from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.silver import (
     AS_OF,
     category_id,
+    clean,
     clean_customer_versions,
     clean_products,
     clean_sales,
@@ -57,10 +58,14 @@ def receive(
     return received.read()
 
 
-def append_sales(warehouse: Warehouse, lines: DataFrame, delivery: str, load_time: datetime) -> None:
-    """Add all delivered sales lines, once. Earlier rows and their files are not touched."""
-    delivered = clean_sales(receive(warehouse, SALES, lines, delivery))
-    warehouse.silver[SALES].append(stamped(delivered, load_time), Batch(delivery))
+def append_delivery(
+    warehouse: Warehouse, table: str, lines: DataFrame, delivery: str, load_time: datetime
+) -> None:
+    """Add all rows delivered for ``table``, once. Earlier rows and their files are not touched."""
+    if table in (CUSTOMERS, PRODUCTS):
+        raise ValueError(f"rows of {table} depend on each other, so they must be merged")
+    delivered = clean(table, receive(warehouse, table, lines, delivery), load_time)
+    warehouse.silver[table].append(stamped(delivered, load_time), Batch(delivery))
 
 
 def merge_orders(warehouse: Warehouse, lines: DataFrame, delivery: str, load_time: datetime) -> None:
@@ -106,29 +111,32 @@ def merge_product_versions(
     delivered = receive(warehouse, PRODUCTS, lines, delivery)
     raw_table.merge(delivered, _compound_key(match_key("prd_key"), F.col("prd_start_dt")))
     raw_product = _product_key(category_id("prd_key"), product_number("prd_key"))
-    touched = reusable(matched(raw_table.read(), delivered, raw_product, raw_product))
+    touched = matched(raw_table.read(), delivered, raw_product, raw_product)
     warehouse.silver[PRODUCTS].merge(
         stamped(clean_products(touched), load_time), _product_key("cat_id", "prd_key")
     )
 
 
+MERGES = {CUSTOMERS: upsert_customers, PRODUCTS: merge_product_versions, SALES: merge_orders}
+
+
 def silver_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned sales, append the later delivery, and return the table."""
-    warehouse = _first_load(spark, data_dir, SALES)
-    append_sales(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
+    warehouse = with_first_load(spark, data_dir, SALES)
+    append_delivery(warehouse, SALES, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
     return warehouse.silver.read(SALES)
 
 
 def sales_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned sales, merge the later delivery order by order, and return the table."""
-    warehouse = _first_load(spark, data_dir, SALES)
+    warehouse = with_first_load(spark, data_dir, SALES)
     merge_orders(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
     return warehouse.silver.read(SALES)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned customers, upsert the later delivery, and show what happened to each."""
-    warehouse = _first_load(spark, data_dir, CUSTOMERS)
+    warehouse = with_first_load(spark, data_dir, CUSTOMERS)
     lines = read_input(spark, data_dir, DELIVERY)
     changes = upsert_customers(warehouse, lines, DELIVERY, DELIVERED_AT)
     customers = warehouse.silver.read(CUSTOMERS).join(changes, "cst_id", "left")
@@ -147,7 +155,8 @@ def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.silver.read(PRODUCTS).drop(LOAD_TIME)
 
 
-def _first_load(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
+def with_first_load(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
+    """A temporary warehouse that holds one cleaned table, loaded from the input folder."""
     warehouse = Warehouse.temporary(spark)
     refresh_table(warehouse, table, read_input(spark, data_dir, table), AS_OF)
     return warehouse

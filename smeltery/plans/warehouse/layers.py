@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import scratch_folder
-from smeltery.schemas import BRONZE, GOLD, REJECTED_LINES, SILVER
+from smeltery.schemas import BRONZE, GOLD, LOAD_TIME, REJECTED_LINES, SILVER
 from smeltery.sources.catalog import CatalogName, create_database
 from smeltery.sources.releases import TableGroup
 from smeltery.sources.tables import Table
@@ -33,8 +33,13 @@ class Layer(Mapping[str, Table]):
             create_database(spark, database, location)
 
     def __getitem__(self, name: str) -> Table:
-        catalog_name = CatalogName(self._database, name) if self._database else None
-        return Table(self._spark, self.location / name, self._schemas[name], catalog_name=catalog_name)
+        return Table(
+            self._spark,
+            self.location / name,
+            self._schemas[name],
+            defaults={LOAD_TIME: "localtimestamp()"},
+            catalog_name=self.catalog_name(name),
+        )
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._schemas)
@@ -45,6 +50,10 @@ class Layer(Mapping[str, Table]):
     def read(self, name: str) -> DataFrame:
         return self[name].read()
 
+    def catalog_name(self, name: str) -> CatalogName | None:
+        """``name`` in this layer's database, for one of its tables or for a view over them."""
+        return CatalogName(self._database, name) if self._database else None
+
 
 class Warehouse:
     """The warehouse in the folder ``location``; tables that were never loaded are empty.

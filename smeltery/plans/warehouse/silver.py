@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import decode, standardize
-from smeltery.functions.dates import int_date, null_if_future, timestamp_literal
+from smeltery.functions.dates import int_date, null_if_future
+from smeltery.functions.literals import timestamp_literal
 from smeltery.functions.measures import repair_amount, repair_price
 from smeltery.functions.text import match_key, strip_prefix, strip_separator
 from smeltery.operators.dedup import keep_latest
@@ -42,6 +44,8 @@ ERP_GENDERS = {"F": "Female", "Female": "Female", "M": "Male", "Male": "Male"}
 PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
+CUSTOMER_NAMES = ("cst_firstname", "cst_lastname")
+
 # What the ERP puts before some customer numbers.
 ERP_CUSTOMER_PREFIX = "NAS"
 
@@ -75,9 +79,24 @@ def product_number(raw_key: Column | str) -> Column:
     return F.substr(raw_key, F.lit(CATEGORY_CODE_LENGTH + 2))
 
 
+def known_cost(cost: Column | str) -> Column:
+    """A missing product cost counts as 0."""
+    return F.coalesce(cost, F.lit(0))
+
+
+def demographic_key(cid: Column) -> Column:
+    """A customer number from the ERP's demographics, as the CRM writes it."""
+    return strip_prefix(cid, ERP_CUSTOMER_PREFIX)
+
+
+def location_key(cid: Column) -> Column:
+    """A customer number from the ERP's locations, as the CRM writes it."""
+    return strip_separator(cid, "-")
+
+
 def clean_customer_versions(raw: DataFrame) -> DataFrame:
     """Every customer version that has an id, with trimmed names and labelled codes."""
-    names = {name: F.trim(name) for name in ("cst_firstname", "cst_lastname")}
+    names = {name: F.trim(name) for name in CUSTOMER_NAMES}
     return with_labels(raw.dropna(subset=["cst_id"]), CUSTOMERS).withColumns(names)
 
 
@@ -107,7 +126,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce("prd_cost", F.lit(0)).alias("prd_cost"),
+        known_cost("prd_cost").alias("prd_cost"),
         "prd_line",
         "prd_start_dt",
     )
@@ -125,16 +144,13 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 def clean_demographics(raw: DataFrame, now: datetime) -> DataFrame:
     """Every demographics row, keyed like the CRM, without births after ``now``, gender labelled."""
     return with_labels(raw, DEMOGRAPHICS).withColumns(
-        {
-            "cid": strip_prefix(F.col("cid"), ERP_CUSTOMER_PREFIX),
-            "bdate": null_if_future(F.col("bdate"), now),
-        }
+        {"cid": demographic_key(F.col("cid")), "bdate": null_if_future(F.col("bdate"), now)}
     )
 
 
 def clean_locations(raw: DataFrame) -> DataFrame:
     """Every location row, keyed like the CRM and with a standard country name."""
-    return with_labels(raw, LOCATIONS).withColumn("cid", strip_separator(F.col("cid"), "-"))
+    return with_labels(raw, LOCATIONS).withColumn("cid", location_key(F.col("cid")))
 
 
 def clean(table: str, raw: DataFrame, now: datetime) -> DataFrame:
@@ -176,12 +192,12 @@ def load_silver(load: Load, raw: TableReader | None = None) -> None:
 
 def raw_inputs(spark: SparkSession, data_dir: str) -> TableReader:
     """The raw tables of an input folder."""
-    return lambda name: read_input(spark, data_dir, name)
+    return cache(lambda name: read_input(spark, data_dir, name))
 
 
 def cleaned_inputs(spark: SparkSession, data_dir: str) -> TableReader:
     """The tables of an input folder, cleaned on the fly and not stored."""
-    return lambda name: clean(name, read_input(spark, data_dir, name), AS_OF)
+    return cache(lambda name: clean(name, read_input(spark, data_dir, name), AS_OF))
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,19 +24,24 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, child: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{child}")
+        return self._nearby(f"{self._location}/{child}")
 
     @cached_property
     def _path(self):
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
 
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def _nearby(self, location: str) -> SharedPath:
+        path = SharedPath(self._spark, location)
+        path._file_system = self._file_system
+        return path
+
     def absolute(self) -> SharedPath:
         """The same location with its scheme, independent of the working directory."""
-        return SharedPath(self._spark, self._file_system.makeQualified(self._path).toString())
+        return self._nearby(self._file_system.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -55,7 +60,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing."""
-        draft = SharedPath(self._spark, unique_name(f"{self._location}.draft"))
+        draft = self._nearby(unique_name(f"{self._location}.draft"))
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())

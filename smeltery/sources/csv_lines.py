@@ -5,6 +5,7 @@ which field a row failed. Loads that quarantine or refuse lines therefore work o
 (``schemas.LINES``) and check them with column expressions.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from smeltery.functions.dates import iso_date, iso_timestamp
+from smeltery.functions.literals import collection_literal
 from smeltery.functions.text import parse_integer
 from smeltery.schemas import DATE, INT, LONG, TEXT, TIMESTAMP
 
@@ -67,33 +69,24 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return parse_fields(lines.where(is_data_line(layout)), layout)
 
 
-def good_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Only the typed fields, and only of lines without a fault."""
-    return parse_lines(lines, layout).where(~is_rejected()).select(layout.schema.names)
-
-
 def parse_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Like ``parse_lines``, but without setting headers and empty lines aside."""
     fields = F.col("_fields")
-    values, faults = [], []
+    values = []
+    faults = {("bad_quotes", None): fields.isNull()}
+    faults["field_count", None] = F.size(fields) != len(layout.schema)
     for index, column in enumerate(layout.schema):
-        text = F.get(fields, index)
-        if column.dataType == TEXT and layout.max_text_length is None:
-            values.append(text.alias(column.name))
-            continue
-        values.append(_convert(text, column.dataType, layout).alias(column.name))
-        unreadable = text.isNotNull() & F.isnull(column.name)
-        faults.append(F.when(unreadable, _fault(_REASONS[column.dataType], column.name)))
-    fault = F.coalesce(
-        F.when(fields.isNull(), _fault("bad_quotes")),
-        F.when(F.size(fields) != len(layout.schema), _fault("field_count")),
-        *faults,
-    )
+        value = text = F.get(fields, index)
+        if column.dataType != TEXT or layout.max_text_length is not None:
+            value = _convert(text, column.dataType, layout)
+            faults[_REASONS[column.dataType], column.name] = text.isNotNull() & F.isnull(column.name)
+        values.append(value.alias(column.name))
     return (
         _with_fields(lines, layout)
         .select("*", *values)
-        .withColumn("_fault", _evaluated_once(fault))
-        .select(*lines.columns, *layout.schema.names, "_fault.*")
+        .withColumn("_fault", _evaluated_once(_first_fault(faults)))
+        .select("*", "_fault.*")
+        .drop("_fields", "_fault")
     )
 
 
@@ -138,7 +131,8 @@ def _convert(text: Column, kind: DataType, layout: CsvLayout) -> Column:
     raise ValueError(f"CSV fields of type {kind.simpleString()} are not supported")
 
 
-def _fault(reason: str, column_name: str | None = None) -> Column:
-    return F.struct(
-        F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name")
-    )
+def _first_fault(faults: Mapping[tuple[str, str | None], Column]) -> Column:
+    """The reason and column name that go with the first true condition."""
+    described = [{"reason": reason, "column_name": name} for reason, name in faults]
+    first = F.coalesce(*(F.when(found, index) for index, found in enumerate(faults.values())))
+    return collection_literal(described, "array<struct<reason: string, column_name: string>>")[first]

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from smeltery.operators.joins import matched, unmatched
 from smeltery.operators.quality import any_of, key_violations
@@ -28,6 +28,8 @@ JOURNAL_FOLDER = "_journal"
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_DIVERTED = StructField("diverted", BooleanType())
+
 
 class ConstraintError(ValueError):
     """A change was refused, and nothing written, because it would break a declared constraint."""
@@ -55,9 +57,9 @@ class _State:
 class Table:
     """A table at ``location``; empty until first written.
 
-    Written rows are bound to ``schema`` by name and cast to its types. ``required`` columns may
-    hold no null and the ``primary_key`` column no value twice. With a ``catalog_name``, SQL users
-    find the current rows under that name.
+    Written rows are bound to ``schema`` by name; a column they lack takes its SQL expression from
+    ``defaults``. ``required`` columns may hold no null and the ``primary_key`` column no value
+    twice. With a ``catalog_name``, SQL users find the current rows under that name.
     """
 
     def __init__(
@@ -66,6 +68,7 @@ class Table:
         location: str | SharedPath,
         schema: StructType,
         *,
+        defaults: Mapping[str, str] | None = None,
         required: Sequence[str] = (),
         primary_key: str | None = None,
         catalog_name: CatalogName | None = None,
@@ -73,6 +76,7 @@ class Table:
         self.spark = spark
         self.location = SharedPath(spark, location).absolute()
         self.schema = schema
+        self.defaults = defaults or {}
         self.required = tuple(required)
         self.primary_key = primary_key
         self.catalog_name = catalog_name
@@ -115,20 +119,15 @@ class Table:
         """
         if any(table.required or table.primary_key for table in (self, other)):
             raise ValueError("tables with constraints must be written one by one")
-        own, others = self.schema.names, other.schema.names
-        types = {column.name: column.dataType for column in (*self.schema, *other.schema)}
-
-        def where_needed(name: str) -> Column:
-            needed = F.when(F.col("diverted"), name in others).otherwise(name in own)
-            return F.when(needed, F.col(name).cast(types[name])).alias(name)
-
-        flagged = rows.withColumn("diverted", divert.eqNullSafe(True))
+        diverted = divert.eqNullSafe(True)
+        only_there = [name for name in other.schema.names if name not in self.schema.names]
+        blanked = {name: F.when(diverted, F.col(name)) for name in only_there}
+        combined = StructType([*self.schema, *(other.schema[name] for name in only_there), _DIVERTED])
         both = self.location.new_temporary_folder("incoming") / "rows"
-        flagged.select("diverted", *map(where_needed, types)).write.parquet(
-            str(both), partitionBy="diverted"
-        )
-        other._adopt(both / "diverted=true", batch)
-        self._adopt(both / "diverted=false", batch)
+        flagged = rows.withColumns(blanked | {_DIVERTED.name: diverted})
+        flagged.to(combined).write.parquet(str(both), partitionBy=_DIVERTED.name)
+        other._adopt(both / f"{_DIVERTED.name}=true", batch)
+        self._adopt(both / f"{_DIVERTED.name}=false", batch)
 
     def merge(self, rows: DataFrame, key: Column) -> None:
         """Add ``rows`` in place of all stored rows that share a non-null ``key`` with one of them."""
@@ -182,13 +181,15 @@ class Table:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).drop("id").to(self.schema)
         locations = [str(self.location / path) for path in paths]
         return self.spark.read.schema(self.schema).parquet(*locations)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
+        missing = set(self.schema.names) - set(rows.columns)
+        if unknown := missing - set(self.defaults):
+            raise ValueError(f"rows for {self.location} lack the columns {sorted(unknown)}")
+        return rows.withColumns({name: F.expr(self.defaults[name]) for name in missing}).to(self.schema)
 
     def _write(self, rows: DataFrame, beside: Sequence[str]) -> str:
         rows = self._conform(rows)
