@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +42,20 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*numbers))
 
 
-def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
-    """How often a row labelled 1 scores above one labelled 0; ``None`` unless both occur."""
-    if rows.select(label).distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(rows)
+def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | None:
+    """How often a row labelled 1 scores above one labelled 0; ``None`` unless both are scored.
+
+    Probabilities that agree to four decimals count as tied, which bounds the steps of the curve.
+    """
+    steps = (
+        rows.dropna(subset=[probability, label])
+        .groupBy(F.round(probability, 4))
+        .agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0))
+        .collect()
+    )
+    wins = positives = negatives = 0
+    for _, tied_positives, tied_negatives in sorted(steps):
+        wins += tied_positives * (negatives + tied_negatives / 2)
+        positives += tied_positives
+        negatives += tied_negatives
+    return wins / (positives * negatives) if positives and negatives else None

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.schemas import INPUTS
 
@@ -40,6 +41,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [_rank(value) for value in row])
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
