@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.literals import collection_literal
+from smeltery.functions.expressions import collection_literal
 
 UNKNOWN = "n/a"
 

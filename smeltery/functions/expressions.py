@@ -1,4 +1,4 @@
-"""Constants that ``lit`` handles slowly or not at all."""
+"""Small helpers for building expressions that plan and run well."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -16,3 +16,12 @@ def collection_literal(values: Sequence | Mapping, kind: str) -> Column:
 def timestamp_literal(moment: datetime) -> Column:
     """``moment`` as a wall-clock timestamp that no time zone setting shifts."""
     return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator, which keeps the optimizer from copying it into later steps.
+
+    A filter would otherwise evaluate a costly expression once for each time it mentions it. Use at
+    most one in a ``select``.
+    """
+    return F.explode(F.array(value))

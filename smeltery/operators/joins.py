@@ -31,20 +31,21 @@ class Lookup:
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup: a miss gives nulls, several matches multiply, null never matches.
 
-    A table that passes the size check is broadcast. Any other is joined by a shuffle in which hot
-    keys, null included, are salted. Every ``on`` must refer to columns of ``rows`` itself.
+    A table within the broadcast threshold is left to Spark to broadcast. Any other is joined by a
+    shuffle in which hot keys, null included, are salted. Every ``on`` must refer to columns of
+    ``rows`` itself.
     """
     tables = [lookup.keyed_rows() for lookup in lookups]
-    small = [is_small(table) for table in tables]
-    enriched = rows = rows if all(small) else reusable(rows)
-    for lookup, table, fits in zip(lookups, tables, small):
-        if fits:
-            enriched = enriched.join(F.broadcast(table), lookup.on == F.col(_KEY), "left")
-        else:
-            sides = [partial(find_hot_keys, rows, lookup.on), partial(find_hot_keys, table, F.col(_KEY))]
-            hot_rows, hot_table = side_by_side(rows.sparkSession, sides)
-            enriched = _salted_left_join(enriched, table, lookup.on, hot_rows, hot_table)
-        enriched = enriched.drop(_KEY)
+    shuffled = [not is_small(table) for table in tables]
+    if any(shuffled):
+        rows = reusable(rows)
+    enriched = rows
+    for lookup, table, needs_shuffle in zip(lookups, tables, shuffled):
+        hot = [HotKeys(), HotKeys()]
+        if needs_shuffle:
+            sides = [(rows, lookup.on), (table, F.col(_KEY))]
+            hot = side_by_side(rows.sparkSession, [partial(find_hot_keys, *side) for side in sides])
+        enriched = _left_join(enriched, table, lookup.on, *hot)
     return enriched
 
 
@@ -95,12 +96,11 @@ def asof_join(
     return carried.where(F.col("_event").isNull()).drop("_event")
 
 
-def _salted_left_join(
+def _left_join(
     rows: DataFrame, table: DataFrame, on: Column, hot_rows: HotKeys, hot_table: HotKeys
 ) -> DataFrame:
     """Cut each side's hot keys into parts, and repeat the other side's rows once per part."""
     key = F.col(_KEY)
-    kept = [*rows.columns, *table.columns]
     condition = on == key
     if hot_rows:
         rows = rows.withColumn("_row_part", hot_rows.own_part(on, rows))
@@ -114,4 +114,4 @@ def _salted_left_join(
     if hot_table:
         # These keys are known to match, so a miss only means that one part came out empty.
         joined = joined.where(key.isNotNull() | ~hot_table.include(on))
-    return joined.select(*kept)
+    return joined.drop(_KEY, "_row_part", "_meets_row_part", "_table_part", "_meets_table_part")

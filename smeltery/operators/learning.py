@@ -38,7 +38,8 @@ def reading_or_gap(value: Column) -> list[Column]:
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """Numbers and conditions as one vector, in which null counts as 0."""
-    numbers = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    zero = F.lit(0.0)
+    numbers = [F.coalesce(feature.cast("double"), zero) for feature in features]
     return array_to_vector(F.array(*numbers))
 
 

@@ -1,6 +1,6 @@
-"""Exact column profiles. However many columns are asked for, the table is scanned once."""
+"""Exact column profiles. However many columns are asked for, each is read once."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from smeltery.operators.windows import number_within
 
+_COLUMNS_PER_GROUP = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``, matched by column name."""
@@ -59,21 +61,30 @@ def ranked_domains(
     return number_within(value_counts(rows, names), ["column_name"], order, "value_rank")
 
 
+def per_column(rows: DataFrame, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per ``column_name``, from a ``profile`` that reduces each column to one struct.
+
+    Spark generates no code for an aggregation over very many columns, so a wide table is profiled
+    in groups of columns. In a columnar file each value is still read only once.
+    """
+    names = rows.columns
+    groups = [names[i : i + _COLUMNS_PER_GROUP] for i in range(0, len(names), _COLUMNS_PER_GROUP)]
+    profiles = (profile(rows.select(group)).unpivot([], group, "column_name", "figures") for group in groups)
+    return union_all(profiles).select("column_name", "figures.*")
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column the ``row_count``, ``null_count`` and ``blank_count`` (empty or only spaces)."""
+    row_count = F.count("*").alias("row_count")
 
     def figures(name: str) -> Column:
         is_text = isinstance(rows.schema[name].dataType, StringType)
-        blanks = F.count_if(F.trim(name) == "") if is_text else F.lit(0).cast("long")
-        return F.struct(F.count(name).alias("filled"), blanks.alias("blank_count")).alias(name)
-
-    totals = rows.agg(F.count("*").alias("_rows"), *map(figures, rows.columns))
-    return totals.unpivot("_rows", rows.columns, "column_name", "figures").select(
-        "column_name",
-        F.col("_rows").alias("row_count"),
-        (F.col("_rows") - F.col("figures.filled")).alias("null_count"),
-        "figures.blank_count",
-    )
+        blanks = F.count_if(F.trim(name) == "" if is_text else F.lit(False))
+        return F.struct(row_count, F.count(name).alias("filled"), blanks.alias("blank_count")).alias(name)
+
+    counts = per_column(rows, lambda group: group.agg(*map(figures, group.columns)))
+    null_count = (F.col("row_count") - F.col("filled")).alias("null_count")
+    return counts.select("column_name", "row_count", null_count, "blank_count")
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

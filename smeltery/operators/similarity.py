@@ -5,6 +5,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.expressions import evaluated_once
 from smeltery.functions.text import name_words
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.profiling import union_all
@@ -63,7 +64,7 @@ def abbreviation_pairs(names: DataFrame) -> DataFrame:
     names = reusable(names.toDF("name"))
     name_id, word, position = F.xxhash64("name"), F.col("word"), F.col("position")
     words = (
-        names.select(name_id.alias("id"), name_words("name").alias("words"))
+        names.select(name_id.alias("id"), evaluated_once(name_words("name")).alias("words"))
         .where(F.size("words") > 1)
         .select("*", F.posexplode("words").alias("position", "word"))
         .where(F.length(word) >= MIN_ABBREVIATION)

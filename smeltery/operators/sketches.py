@@ -7,7 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.profiling import labelled_union
+from smeltery.functions.expressions import evaluated_once
+from smeltery.operators.profiling import labelled_union, per_column
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14
@@ -23,14 +24,17 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column the exact ``non_null_count`` and an ``approx_distinct`` number of values."""
 
     def figures(name: str) -> Column:
-        sketch = F.hll_sketch_agg(_sketchable(F.col(name)), _LOG_SKETCH_SIZE)
-        return F.struct(
-            F.count(name).alias("non_null_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        ).alias(name)
+        value = F.col("hashes")[name]
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _LOG_SKETCH_SIZE))
+        return F.struct(F.count(value).alias("non_null_count"), estimate.alias("approx_distinct"))
+
+    def profile(group: DataFrame) -> DataFrame:
+        # Inside a sketch aggregate the hashing would be interpreted, which is several times slower.
+        hashes = F.struct(*(_sketchable(F.col(name)).alias(name) for name in group.columns))
+        hashed = group.select(evaluated_once(hashes).alias("hashes"))
+        return hashed.agg(*(figures(name).alias(name) for name in group.columns))
 
-    totals = rows.agg(*map(figures, rows.columns))
-    return totals.unpivot([], rows.columns, "column_name", "value").select("column_name", "value.*")
+    return per_column(rows, profile)
 
 
 def estimate_heavy_keys(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.literals import collection_literal
+from smeltery.functions.expressions import collection_literal
 from smeltery.operators.skew import find_hot_keys, reusable
 from smeltery.runtime.scratch import materialize
 

@@ -35,10 +35,13 @@ def predict_stays(admissions: DataFrame, held_out_from: date = HELD_OUT_FROM) ->
     """
     stay, admitted = F.col("duration_of_stay"), typed_in_date("doa")
     split = data_split((stay >= 1) & admitted.isNotNull(), admitted >= held_out_from)
+    age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")).alias("age")
+    labs = [parse_reading(lab).alias(lab) for lab in LABS]
+    flags = [(F.trim(flag) == "1").alias(flag) for flag in ADMISSION_FLAGS]
     stays = materialize(
         label_duplicates(admissions, STAY_KEY, "sno")
         .where(F.col("duplicate_status") == "Unique")
-        .select(*STAY_KEY, stay, split, "age", *CATEGORIES, *ADMISSION_FLAGS, *LABS)
+        .select(*STAY_KEY, stay, split, *CATEGORIES, age, *labs, *flags)
     )
     train = in_split(stays, "train")
     median, longest = train.agg(F.percentile_approx(stay, 0.5), F.max(stay)).first()
@@ -66,8 +69,7 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(train: DataFrame) -> Column:
     """Only what does not give the stay away: no discharge date, outcome or duration."""
-    age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-    readings = [age, *(F.log1p(parse_reading(lab)) for lab in LABS)]
+    readings = [F.col("age"), *map(F.log1p, LABS)]
     common_values = (
         value_counts(train, CATEGORIES)
         .dropna()
@@ -78,6 +80,6 @@ def _features(train: DataFrame) -> Column:
         [
             *(feature for reading in readings for feature in reading_or_gap(reading)),
             *(F.col(row.column_name) == row.value for row in common_values),
-            *(F.trim(flag) == "1" for flag in ADMISSION_FLAGS),
+            *map(F.col, ADMISSION_FLAGS),
         ]
     )

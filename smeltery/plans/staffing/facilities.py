@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.expressions import evaluated_once
 from smeltery.functions.text import spacing_normal_form
 from smeltery.operators.clusters import cluster_by_shared_value
 from smeltery.operators.joins import Lookup, enrich, match_count
@@ -114,7 +115,8 @@ def facility_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group facility numbers that shared names link through any renamings and renumberings."""
     uses = read_input(spark, data_dir, STAFFING).select("facility_number", "facility_name").distinct()
-    return cluster_by_shared_value(uses, "facility_number", spacing_normal_form("facility_name"))
+    forms = uses.withColumn("form", evaluated_once(spacing_normal_form("facility_name")))
+    return cluster_by_shared_value(forms, "facility_number", F.col("form"))
 
 
 def _trimmed_name() -> Column:

@@ -41,19 +41,21 @@ def describe_facilities(filings: DataFrame) -> DataFrame:
         newest_first = F.struct(F.isnull("year"), -F.col("year").cast("long"), F.col(name))
         return F.min(F.when(~is_blank(name), newest_first))[name]
 
-    def typical_magnitude(name: str) -> Column:
-        measured = (F.col(name) > 0) & (F.col(name) < float("inf"))
-        return F.avg(F.when(measured, F.log(name)))
-
+    def mean_logarithm(name: str) -> Column:
+        return F.avg(F.when(F.col(name) < float("inf"), F.log(name)))
+
+    stated = {"type_of_control": "known_control", "facility_name": "name", "county_name": "county"}
+    # Taking the latest text needs a sort, so a year's rows are first reduced by hashing.
+    yearly = filings.groupBy("facility_number", "year", *stated).agg(
+        mean_logarithm("productive_hours").alias("size"),
+        mean_logarithm("productive_hours_per_adjusted_patient_day").alias("intensity"),
+    )
     facilities = (
-        filings.dropna(subset=["facility_number"])
+        yearly.dropna(subset=["facility_number"])
         .groupBy("facility_number")
         .agg(
-            latest("type_of_control").alias("known_control"),
-            latest("facility_name").alias("name"),
-            latest("county_name").alias("county"),
-            typical_magnitude("productive_hours").alias("size"),
-            typical_magnitude("productive_hours_per_adjusted_patient_day").alias("intensity"),
+            *(latest(column).alias(name) for column, name in stated.items()),
+            *(F.avg(name).alias(name) for name in ("size", "intensity")),
         )
     )
     split = data_split(F.isnotnull("known_control"), F.col("facility_number") % 5 == 0)

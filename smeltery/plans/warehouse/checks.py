@@ -98,7 +98,9 @@ def link_overlap(bronze: TableReader, silver: TableReader) -> DataFrame:
 
     def side(tables: TableReader, table: str, key: str, is_left: bool) -> DataFrame:
         comparable = match_key(F.col(key).cast("string"))
-        return tables(table).select(comparable.alias("key"), F.lit(is_left).alias("is_left"))
+        # Keys that cleaning leaves alone give the same plan in both layers, and are read once.
+        keys = tables(table).select(key).distinct()
+        return keys.select(comparable.alias("key"), F.lit(is_left).alias("is_left"))
 
     def keys_of(tables: TableReader, links: dict) -> DataFrame:
         both_sides = {

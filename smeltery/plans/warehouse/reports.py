@@ -21,17 +21,39 @@ from smeltery.sources.inputs import read_input
 
 
 def rollup_by_year_country_category(star: Star) -> DataFrame:
-    """Lines, orders, sales and quantity at ``depth`` 3, with subtotals down to the total at 0."""
+    """Lines, orders, sales and quantity at ``depth`` 3, with subtotals down to the total at 0.
+
+    A distinct count inside a rollup would shuffle every order once per level. Instead each order
+    marks its first row in each group of each level, after which all figures are plain sums.
+    """
     levels = ["order_year", "country", "category"]
-    lines = star.facts(customer=["country"], product=["category"]).withColumns(
-        {"order_year": F.year("order_date"), "order": match_key("order_number")}
+    depths = range(len(levels) + 1)
+    sums = [F.sum(name).alias(name) for name in ("sales", "quantity")]
+    per_order = (
+        star.facts(customer=["country"], product=["category"])
+        .withColumns({"order_year": F.year("order_date"), "order": match_key("order_number")})
+        .groupBy("order", *levels)
+        .agg(F.count("*").alias("lines"), *sums)
     )
-    totals = lines.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("order").alias("order_count"),
-        F.sum("sales").alias("sales"),
-        F.sum("quantity").alias("quantity"),
+    # However many lines an order has, this window sees at most one row per group of the report.
+    within_order = Window.partitionBy("order").orderBy(*levels)
+
+    def opens_group(depth: int) -> Column:
+        group = F.struct("order", *levels[:depth])
+        return F.isnotnull("order") & ~F.lag(group).over(within_order).eqNullSafe(group)
+
+    groups = (
+        per_order.withColumns({f"opens_{depth}": opens_group(depth) for depth in depths})
+        .groupBy(*levels, *(f"opens_{depth}" for depth in depths))
+        .agg(F.sum("lines").alias("lines"), *sums, F.count("*").alias("orders"))
+    )
+    orders = [F.sum(F.col("orders") * F.col(f"opens_{depth}").cast("int")) for depth in depths]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    totals = groups.rollup(*levels).agg(
+        depth.alias("depth"),
+        F.sum("lines").alias("line_count"),
+        F.array(*orders)[depth].alias("order_count"),
+        *sums,
     )
     return totals.select("depth", *levels, "line_count", "order_count", "sales", "quantity")
 

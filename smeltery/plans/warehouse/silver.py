@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.codes import decode, standardize
 from smeltery.functions.dates import int_date, null_if_future
-from smeltery.functions.literals import timestamp_literal
+from smeltery.functions.expressions import timestamp_literal
 from smeltery.functions.measures import repair_amount, repair_price
 from smeltery.functions.text import match_key, strip_prefix, strip_separator
 from smeltery.operators.dedup import keep_latest

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from smeltery.functions.dates import iso_date, iso_timestamp
-from smeltery.functions.literals import collection_literal
+from smeltery.functions.expressions import collection_literal, evaluated_once
 from smeltery.functions.text import parse_integer
 from smeltery.schemas import DATE, INT, LONG, TEXT, TIMESTAMP
 
@@ -76,7 +76,7 @@ def parse_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     faults = {("bad_quotes", None): fields.isNull()}
     faults["field_count", None] = F.size(fields) != len(layout.schema)
     for index, column in enumerate(layout.schema):
-        value = text = F.get(fields, index)
+        value = text = F.get(fields, index) if layout.quoted else _null_if_empty(F.get(fields, index))
         if column.dataType != TEXT or layout.max_text_length is not None:
             value = _convert(text, column.dataType, layout)
             faults[_REASONS[column.dataType], column.name] = text.isNotNull() & F.isnull(column.name)
@@ -84,7 +84,7 @@ def parse_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return (
         _with_fields(lines, layout)
         .select("*", *values)
-        .withColumn("_fault", _evaluated_once(_first_fault(faults)))
+        .withColumn("_fault", evaluated_once(_first_fault(faults)))
         .select("*", "_fault.*")
         .drop("_fields", "_fault")
     )
@@ -93,22 +93,16 @@ def parse_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 def _with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add ``_fields``, the texts of a line's fields; null if its quotes are broken."""
     line = F.col("line_text")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    text = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     if not layout.quoted:
-        fields = F.transform(F.split(text, ","), _null_if_empty)
-        return lines.withColumn("_fields", _evaluated_once(fields))
+        return lines.withColumn("_fields", evaluated_once(F.split(text, ",")))
     tokens = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_QUOTED_FIELD), 1)
     covers_line = F.array_join("_fields", ",") == text
-    return lines.withColumn("_fields", _evaluated_once(tokens)).withColumn(
-        "_fields", _evaluated_once(F.when(covers_line, F.transform("_fields", _unquote)))
+    return lines.withColumn("_fields", evaluated_once(tokens)).withColumn(
+        "_fields", evaluated_once(F.when(covers_line, F.transform("_fields", _unquote)))
     )
 
 
-def _evaluated_once(value: Column) -> Column:
-    """``value`` behind a generator. Otherwise a later filter would copy it into each of its uses."""
-    return F.explode(F.array(value))
-
-
 def _null_if_empty(token: Column) -> Column:
     return F.when(token != "", token)
 
