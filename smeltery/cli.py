@@ -13,6 +13,7 @@ from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.loads import Load
 from smeltery.runtime.session import build_session
 from smeltery.sources.csv_files import delivery_paths, read_lines
+from smeltery.sources.inputs import AS_OF_SETTING, DEFAULT_AS_OF
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,7 +40,8 @@ def _merge(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](build_session(options.master), options.data)
+    settings = {AS_OF_SETTING: options.as_of.isoformat()} if options.as_of else {}
+    result = all_jobs()[options.job](build_session(options.master, settings), options.data)
     if options.where:
         result = result.where(options.where)
     if options.output:
@@ -76,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=list(all_jobs()), metavar="job", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder of input tables, or a raw layer")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help=f"the present; default: {DEFAULT_AS_OF}")
     run.add_argument("--where", help="SQL condition on the result, such as 'cst_id = 42'")
     run.add_argument("--output", help="new folder for the result as Parquet; default: print it")
     run.add_argument("--rows", type=int, default=20, help="rows to print")

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.operators.skew import reusable, rows_per_task
 from smeltery.operators.windows import with_group_totals
 from smeltery.runtime.scratch import materialize
+from smeltery.runtime.sizing import reusable, rows_per_task
 
 
 def cluster_by_shared_value(rows: DataFrame, id_column: str, value: Column) -> DataFrame:

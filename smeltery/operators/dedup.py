@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import rows_per_task, shuffle_width
 from smeltery.operators.windows import number_within
+from smeltery.runtime.sizing import rows_per_task, shuffle_width
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: str, **totals: Column) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import HotKeys, find_hot_keys, is_small, reusable
+from smeltery.operators.skew import HotKeys, find_hot_keys
 from smeltery.operators.windows import carry_forward
-from smeltery.runtime.parallel import side_by_side
+from smeltery.runtime.sizing import is_small, reusable
 
 _KEY = "_lookup_key"
 
@@ -37,15 +36,17 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """
     tables = [lookup.keyed_rows() for lookup in lookups]
     shuffled = [not is_small(table) for table in tables]
-    if any(shuffled):
-        rows = reusable(rows)
-    enriched = rows
+    enriched = sampled = reusable(rows) if any(shuffled) else rows
+    fanned_out = False
     for lookup, table, needs_shuffle in zip(lookups, tables, shuffled):
-        hot = [HotKeys(), HotKeys()]
+        hot_rows = hot_table = HotKeys()
         if needs_shuffle:
-            sides = [(rows, lookup.on), (table, F.col(_KEY))]
-            hot = side_by_side(rows.sparkSession, [partial(find_hot_keys, *side) for side in sides])
-        enriched = _left_join(enriched, table, lookup.on, *hot)
+            if fanned_out:
+                # An earlier lookup multiplied some rows so often that they may be hot by now.
+                enriched = sampled = reusable(enriched)
+            hot_rows, hot_table = find_hot_keys(sampled, lookup.on), find_hot_keys(table, F.col(_KEY))
+            fanned_out = bool(hot_table)
+        enriched = _left_join(enriched, table, lookup.on, hot_rows, hot_table)
     return enriched
 
 
@@ -103,11 +104,11 @@ def _left_join(
     key = F.col(_KEY)
     condition = on == key
     if hot_rows:
-        rows = rows.withColumn("_row_part", hot_rows.own_part(on, rows))
+        rows = rows.withColumn("_row_part", hot_rows.own_part(on))
         table = table.withColumn("_meets_row_part", hot_rows.every_part(key))
         condition &= F.col("_row_part") == F.col("_meets_row_part")
     if hot_table:
-        table = table.withColumn("_table_part", hot_table.own_part(key, table))
+        table = table.withColumn("_table_part", hot_table.own_part(key, table.columns))
         rows = rows.withColumn("_meets_table_part", hot_table.every_part(on))
         condition &= F.col("_meets_table_part") == F.col("_table_part")
     joined = rows.join(table, condition, "left")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import NAME_PUNCTUATION, full_match, spacing_normal_form
 from smeltery.operators.clusters import connected_components
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.operators.skew import reusable
 from smeltery.operators.windows import with_group_totals
+from smeltery.runtime.sizing import reusable
 
 # Up to this many rules become one expression; more are joined.
 MAX_INLINE_RULES = 100

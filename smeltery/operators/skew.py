@@ -1,19 +1,16 @@
-"""Size checks and hot-key detection, shared by the operators that split work across tasks.
+"""Hot-key detection and salting, shared by the operators that split a group across tasks.
 
 What is found here only decides where rows are processed. Results never depend on it.
 """
 
 import math
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.runtime.scratch import materialize
-
-ROWS_PER_TASK_SETTING = "spark.smeltery.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+from smeltery.runtime.sizing import is_small, rows_per_task, shuffle_width
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -21,8 +18,6 @@ MAX_HOT_KEYS = 1_000
 # How often a key that just fills a task is expected in the sample: enough for a 10% error.
 _SAMPLED_ROWS_PER_TASK = 100
 
-_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -39,9 +34,9 @@ class HotKeys:
         listed = key.isin([value for value in self.values if value is not None])
         return F.when(key.isNull(), None in self.values).otherwise(listed)
 
-    def own_part(self, key: Column, rows: DataFrame) -> Column:
+    def own_part(self, key: Column, varying: Sequence[str] = ()) -> Column:
         """The one part that a row of the hot side goes to."""
-        return F.when(self.include(key), salt(rows, self.parts)).otherwise(0)
+        return F.when(self.include(key), salt(self.parts, varying)).otherwise(0)
 
     def every_part(self, key: Column) -> Column:
         """One row per part, for a row that must meet all rows of its key."""
@@ -49,40 +44,14 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), last_part))
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle has before adaptive execution merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate: exact for stored files, generous after joins and aggregates."""
-    return int(str(_plan(rows).stats().sizeInBytes()))
-
+def salt(parts: int, varying: Sequence[str] = ()) -> Column:
+    """Spread rows over ``parts`` values by their input partition and any ``varying`` columns.
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` made cheap to read several times: stored if they are large and took a shuffle."""
-    shuffled = _SHUFFLING_STEP.search(_plan(rows).toString())
-    return materialize(rows) if shuffled and not is_small(rows) else rows
-
-
-def salt(rows: DataFrame, parts: int) -> Column:
-    """Spread rows over ``parts`` values, alike whenever a lost task is repeated.
-
-    The input partition is part of the hash so that exact copies spread as well.
+    Unlike a random salt this comes out the same when a lost task is repeated, and unlike a hash of
+    the row alone it also spreads exact copies.
     """
-    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(parts))
+    origin = F.spark_partition_id()
+    return F.pmod(F.hash(origin, *varying) if varying else origin, F.lit(parts))
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
@@ -105,7 +74,3 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     # Parts are hashed to tasks, so it takes a few per task to fill all tasks evenly.
     parts = 4 * min(math.ceil(hottest[0].tasks), shuffle_width(rows.sparkSession))
     return HotKeys(tuple(row.key for row in hottest), parts)
-
-
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()

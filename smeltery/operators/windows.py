@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import collection_literal
-from smeltery.operators.skew import find_hot_keys, reusable
+from smeltery.operators.skew import find_hot_keys
 from smeltery.runtime.scratch import materialize
+from smeltery.runtime.sizing import reusable
 
 Ordering = Sequence[Column | str]
 
@@ -22,6 +23,11 @@ Ordering = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def sort_rows(rows: DataFrame, order: Ordering) -> DataFrame:
+    """``orderBy``, with ties ordered by input partition so that no single task gets all of them."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Ordering, name: str, start: int = 1) -> DataFrame:
     """Put a gapless running number, ascending by ``order``, in front of the columns."""
     sliced = _sorted_slices(rows, order)
@@ -113,18 +119,10 @@ def _by_group_size(
 def _sorted_slices(rows: DataFrame, order: Ordering) -> DataFrame:
     """``rows`` sorted into numbered ``_slice`` ranges, with ``_position`` rising through them.
 
-    Ties are ordered by input partition, so that a long run of equal rows is cut as well. The
-    result is stored because range bounds are sampled, and would differ on a second evaluation.
+    The result is stored because range bounds are sampled, and would differ on a second evaluation.
     """
-    return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(sort_rows(rows, order).withColumns(places))
 
 
 def _attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import is_blank, parse_reading
 from smeltery.operators.dedup import label_duplicates
 from smeltery.operators.outliers import DEVIATIONS, sigma_clipping, z_score_outliers
-from smeltery.operators.profiling import (
-    cells,
-    column_counts,
-    labelled_union,
-    missing_counts,
-    ranked_domains,
-)
+from smeltery.operators.profiling import cells, column_counts, labelled_union, missing_counts, ranked_domains
+from smeltery.operators.windows import sort_rows
 from smeltery.schemas import ADMISSIONS, LABS, STAY_KEY
 from smeltery.sources.inputs import read_input
 
@@ -104,7 +99,7 @@ def admissions_lab_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stays more than three standard deviations from the mean length, in ascending order."""
     stays = read_input(spark, data_dir, ADMISSIONS).select(STAY)
-    return z_score_outliers(stays, STAY).orderBy("z_score")
+    return sort_rows(z_score_outliers(stays, STAY), ["z_score"])
 
 
 def stay_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

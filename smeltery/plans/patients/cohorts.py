@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.windows import sort_rows
 from smeltery.schemas import CONDITIONS, PATIENTS, SERVICES
 from smeltery.sources.inputs import read_input
 
@@ -34,7 +35,7 @@ def with_services(patients: DataFrame, services: DataFrame) -> DataFrame:
 def cohort(patients: DataFrame, services: DataFrame, condition: str) -> DataFrame:
     """The readmitted patients with ``condition``, youngest first and those without an age last."""
     members = with_services(readmitted(patients), with_condition(services, condition))
-    return members.orderBy(F.asc_nulls_last("age"))
+    return sort_rows(members, [F.asc_nulls_last("age")])
 
 
 def readmission_rates(patients: DataFrame, services: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from smeltery.operators.clusters import cluster_by_shared_value
 from smeltery.operators.joins import Lookup, enrich, match_count
 from smeltery.operators.names import matching_rules, spelling_variants, suggest_prefix_rules
 from smeltery.operators.similarity import abbreviation_pairs, near_matches
-from smeltery.operators.skew import reusable
 from smeltery.operators.windows import number_rows
 from smeltery.plans.staffing.cleaning import standardize_names
 from smeltery.runtime.scratch import materialize
+from smeltery.runtime.sizing import reusable
 from smeltery.schemas import NAME_RULES, STAFFING
 from smeltery.sources.inputs import read_input
 

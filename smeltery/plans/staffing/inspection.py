@@ -7,6 +7,7 @@ from smeltery.operators.dedup import keep_latest, numbered_copies
 from smeltery.operators.names import matching_rules, spelling_variants
 from smeltery.operators.profiling import changed_values
 from smeltery.operators.quality import reconcile_totals, unexplained_nulls
+from smeltery.operators.windows import sort_rows
 from smeltery.plans.staffing.cleaning import is_total, standardize_names
 from smeltery.schemas import NAME_RULES, STAFFING
 from smeltery.sources.inputs import read_input
@@ -31,7 +32,7 @@ def numbered_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def filings_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List facilities' filings from most to fewest hours, those without any hours on top."""
     details = staffing_filings(spark, data_dir).where(~is_total())
-    return details.orderBy(F.desc_nulls_first("productive_hours"))
+    return sort_rows(details, [F.desc_nulls_first("productive_hours")])
 
 
 def facility_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def facility_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statewide_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the control totals, year by year."""
-    return staffing_filings(spark, data_dir).where(is_total()).orderBy(F.asc_nulls_last("year"))
+    return sort_rows(staffing_filings(spark, data_dir).where(is_total()), [F.asc_nulls_last("year")])
 
 
 def facility_hours_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,15 +21,9 @@ from smeltery.operators.quality import (
     orphans,
     untrimmed_values,
 )
+from smeltery.operators.windows import sort_rows
 from smeltery.plans.warehouse.gold import CATEGORY_LABELS, Star, star_of_inputs
-from smeltery.plans.warehouse.silver import (
-    AS_OF,
-    CUSTOMER_NAMES,
-    LABELLERS,
-    TableReader,
-    cleaned_inputs,
-    raw_inputs,
-)
+from smeltery.plans.warehouse.silver import CUSTOMER_NAMES, LABELLERS, TableReader, cleaned_inputs, raw_inputs
 from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -42,7 +36,7 @@ from smeltery.schemas import (
     SALES_DATES,
     SALES_MEASURES,
 )
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 
 # Customers born before this day would be over a hundred years old.
 EARLIEST_BIRTHDATE = date(1925, 1, 1)
@@ -189,7 +183,7 @@ def star_integrity(star: Star) -> DataFrame:
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven standard checks before and after cleaning, and show which defects remain."""
-    return quality_report(raw_inputs(spark, data_dir), cleaned_inputs(spark, data_dir), AS_OF.date())
+    return quality_report(raw_inputs(spark, data_dir), cleaned_inputs(spark, data_dir), as_of(spark).date())
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,13 +248,13 @@ def check_int_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List amounts, quantities and prices that break the rules beside their repairs, in order."""
     findings = measure_violations(read_input(spark, data_dir, SALES), *SALES_MEASURES)
-    return findings.orderBy(F.asc_nulls_first("sls_quantity"), F.asc_nulls_first("sls_price"))
+    return sort_rows(findings, [F.asc_nulls_first("sls_quantity"), F.asc_nulls_first("sls_price")])
 
 
 def check_birthdate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find birth dates that lie over a hundred years back or in the future."""
     demographics = read_input(spark, data_dir, DEMOGRAPHICS)
-    return dates_out_of_range(demographics, "bdate", EARLIEST_BIRTHDATE, AS_OF.date())
+    return dates_out_of_range(demographics, "bdate", EARLIEST_BIRTHDATE, as_of(spark).date())
 
 
 def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

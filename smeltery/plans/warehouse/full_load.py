@@ -12,11 +12,11 @@ from smeltery.plans.warehouse.checks import star_integrity
 from smeltery.plans.warehouse.gold import Star, load_gold
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.loads import Load
-from smeltery.plans.warehouse.silver import AS_OF, load_silver, raw_inputs
+from smeltery.plans.warehouse.silver import load_silver, raw_inputs
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import BRONZE, DELIVERY, GOLD
 from smeltery.sources.csv_files import delivery_paths, read_lines
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def load_warehouse(
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from delivered lines alone; return the fact with its main attributes."""
     warehouse = Warehouse.temporary(spark, in_catalog=True)
-    load_warehouse(read_input(spark, data_dir, DELIVERY), warehouse, AS_OF)
+    load_warehouse(read_input(spark, data_dir, DELIVERY), warehouse, as_of(spark))
     return Star.published(warehouse).facts(
         customer=["customer_id", "country", "gender"], product=["product_number", "category"]
     )
@@ -59,7 +59,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from delivered lines; return status and row counts of all its tables."""
-    load = load_warehouse(read_input(spark, data_dir, DELIVERY), Warehouse.temporary(spark), AS_OF)
+    load = load_warehouse(read_input(spark, data_dir, DELIVERY), Warehouse.temporary(spark), as_of(spark))
     return load.report().select("layer", "table_name", "status", "rows_in", "rows_out")
 
 
@@ -71,12 +71,12 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         named = Star(*map(warehouse.gold.by_name, GOLD), keyed=True)
         return materialize(star_integrity(named).drop("multiplied_customers"))
 
-    first = Load.begin(warehouse, AS_OF)
+    first = Load.begin(warehouse, as_of(spark))
     load_silver(first, raw_inputs(spark, data_dir))
     load_gold(first)
     before = what_readers_see()
 
-    second = Load.begin(warehouse, AS_OF)
+    second = Load.begin(warehouse, as_of(spark))
     load_bronze(second, read_input(spark, data_dir, DELIVERY))
     load_silver(second)
     load_gold(second)

@@ -6,8 +6,9 @@ tables are therefore always built and published together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from smeltery.schemas import (
     PRODUCTS,
     SALES,
 )
+from smeltery.sources.releases import TableGroup
 
 CATEGORY_LABELS = ("cat", "subcat", "maintenance")
 
@@ -192,28 +194,29 @@ def star_of_inputs(spark: SparkSession, data_dir: str) -> Star:
     return Star.derived(cleaned_inputs(spark, data_dir))
 
 
+def publish_temporarily(spark: SparkSession, tables: Mapping[str, DataFrame]) -> TableGroup:
+    """Store ``tables`` as the only release in the gold layer of a temporary warehouse."""
+    gold = Warehouse.temporary(spark, in_catalog=True).gold
+    release = gold.draft()
+    side_by_side(spark, [partial(release.write, name, rows) for name, rows in tables.items()])
+    gold.publish(release)
+    return gold
+
+
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension, merged from the CRM and both ERP sources."""
     customers = dim_customers(cleaned_inputs(spark, data_dir))
-    return _published(spark, {DIM_CUSTOMERS: customers}).gold.by_name(DIM_CUSTOMERS)
+    return publish_temporarily(spark, {DIM_CUSTOMERS: customers}).by_name(DIM_CUSTOMERS)
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension: the current versions and their categories."""
     products = dim_product(cleaned_inputs(spark, data_dir))
-    return _published(spark, {DIM_PRODUCT: products}).gold.by_name(DIM_PRODUCT)
+    return publish_temporarily(spark, {DIM_PRODUCT: products}).by_name(DIM_PRODUCT)
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales fact together with the two dimensions that its keys refer to."""
     star = star_of_inputs(spark, data_dir)
     tables = {DIM_CUSTOMERS: star.customers, DIM_PRODUCT: star.products, FACT_SALES: star.facts()}
-    return _published(spark, tables).gold.by_name(FACT_SALES)
-
-
-def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> Warehouse:
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
-    release = warehouse.gold.draft()
-    side_by_side(spark, [lambda name=name: release.write(name, tables[name]) for name in tables])
-    warehouse.gold.publish(release)
-    return warehouse
+    return publish_temporarily(spark, tables).by_name(FACT_SALES)

@@ -9,9 +9,9 @@ from smeltery.operators.joins import Lookup, enrich, matched
 from smeltery.operators.windows import number_rows
 from smeltery.plans.warehouse.incremental import receive
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.silver import AS_OF, clean_sales, stamped
+from smeltery.plans.warehouse.silver import clean_sales, stamped
 from smeltery.schemas import CUSTOMERS, DELIVERY, LONG, SALES, SILVER, columns, extended
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 from smeltery.sources.tables import Table
 
 KEY_MAP = columns(customer_id=LONG, customer_key=LONG)
@@ -77,7 +77,7 @@ def late_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     keys, sales = CustomerKeys(warehouse), warehouse.control_table("keyed_sales", KEYED_SALES)
     keys.extend(read_input(spark, data_dir, CUSTOMERS))
-    sales.replace(keys.assign(stamped(clean_sales(read_input(spark, data_dir, SALES)), AS_OF)))
+    sales.replace(keys.assign(stamped(clean_sales(read_input(spark, data_dir, SALES)), as_of(spark))))
 
     last_old_key = keys.extend(_delivered_customers(warehouse, data_dir))
     keys.repair(sales)

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import matched
-from smeltery.operators.skew import reusable
 from smeltery.plans.warehouse.bronze import parse_delivery
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.silver import (
-    AS_OF,
     category_id,
     clean,
     clean_customer_versions,
@@ -28,14 +26,12 @@ from smeltery.plans.warehouse.silver import (
 )
 from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.scratch import materialize, scratch_folder
+from smeltery.runtime.sizing import reusable
 from smeltery.schemas import BRONZE, CUSTOMERS, DELIVERY, LOAD_TIME, PRODUCTS, SALES
 from smeltery.sources.csv_lines import is_rejected
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 from smeltery.sources.tables import Batch, Table
 
-# When jobs over an input folder take its delivery to arrive: the day after the first load.
-DELIVERED_AT = AS_OF + timedelta(days=1)
-
 
 def receive(
     warehouse: Warehouse, table: str, lines: DataFrame, delivery: str, key: str | None = None
@@ -123,14 +119,14 @@ MERGES = {CUSTOMERS: upsert_customers, PRODUCTS: merge_product_versions, SALES:
 def silver_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned sales, append the later delivery, and return the table."""
     warehouse = with_first_load(spark, data_dir, SALES)
-    append_delivery(warehouse, SALES, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
+    append_delivery(warehouse, SALES, read_input(spark, data_dir, DELIVERY), DELIVERY, delivered_at(spark))
     return warehouse.silver.read(SALES)
 
 
 def sales_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned sales, merge the later delivery order by order, and return the table."""
     warehouse = with_first_load(spark, data_dir, SALES)
-    merge_orders(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
+    merge_orders(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, delivered_at(spark))
     return warehouse.silver.read(SALES)
 
 
@@ -138,7 +134,7 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned customers, upsert the later delivery, and show what happened to each."""
     warehouse = with_first_load(spark, data_dir, CUSTOMERS)
     lines = read_input(spark, data_dir, DELIVERY)
-    changes = upsert_customers(warehouse, lines, DELIVERY, DELIVERED_AT)
+    changes = upsert_customers(warehouse, lines, DELIVERY, delivered_at(spark))
     customers = warehouse.silver.read(CUSTOMERS).join(changes, "cst_id", "left")
     return customers.fillna("unchanged", subset=["merge_action"])
 
@@ -148,17 +144,22 @@ def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.temporary(spark), read_input(spark, data_dir, PRODUCTS)
     first_load = [
         lambda: warehouse.bronze[PRODUCTS].replace(raw),
-        lambda: refresh_table(warehouse, PRODUCTS, raw, AS_OF),
+        lambda: refresh_table(warehouse, PRODUCTS, raw, as_of(spark)),
     ]
     side_by_side(spark, first_load)
-    merge_product_versions(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, DELIVERED_AT)
+    merge_product_versions(warehouse, read_input(spark, data_dir, DELIVERY), DELIVERY, delivered_at(spark))
     return warehouse.silver.read(PRODUCTS).drop(LOAD_TIME)
 
 
+def delivered_at(spark: SparkSession) -> datetime:
+    """When jobs over an input folder take its delivery to arrive: a day after the first load."""
+    return as_of(spark) + timedelta(days=1)
+
+
 def with_first_load(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
     """A temporary warehouse that holds one cleaned table, loaded from the input folder."""
     warehouse = Warehouse.temporary(spark)
-    refresh_table(warehouse, table, read_input(spark, data_dir, table), AS_OF)
+    refresh_table(warehouse, table, read_input(spark, data_dir, table), as_of(spark))
     return warehouse
 
 

@@ -14,13 +14,7 @@ from smeltery.operators.joins import unmatched
 from smeltery.operators.profiling import count_by, labelled_union
 from smeltery.operators.quality import dates_out_of_range, key_violations, measure_violations
 from smeltery.plans.warehouse.gold import customers_with_erp_rows, star_of_inputs, with_category
-from smeltery.plans.warehouse.silver import (
-    AS_OF,
-    COUNTRIES,
-    category_id,
-    cleaned_inputs,
-    product_number,
-)
+from smeltery.plans.warehouse.silver import COUNTRIES, category_id, cleaned_inputs, product_number
 from smeltery.schemas import (
     BRONZE,
     CATEGORIES,
@@ -31,7 +25,7 @@ from smeltery.schemas import (
     SALES,
     SALES_MEASURES,
 )
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 
 # A sales date before this day is a placeholder or a typing error.
 EARLIEST_SALE = date(2000, 1, 1)
@@ -167,7 +161,7 @@ def order_date_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_ship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ship dates that are real days but lie far back or in the future."""
     sales = cleaned_inputs(spark, data_dir)(SALES)
-    return dates_out_of_range(sales, "sls_ship_dt", EARLIEST_SALE, AS_OF.date())
+    return dates_out_of_range(sales, "sls_ship_dt", EARLIEST_SALE, as_of(spark).date())
 
 
 def lines_shipped_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +173,7 @@ def lines_shipped_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """List cleaned sales lines that have been shipped, but only after they were due."""
     shipped = F.col("sls_ship_dt")
     sales = cleaned_inputs(spark, data_dir)(SALES)
-    return sales.where((shipped > F.col("sls_due_dt")) & (shipped <= AS_OF.date()))
+    return sales.where((shipped > F.col("sls_due_dt")) & (shipped <= as_of(spark).date()))
 
 
 def orders_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:

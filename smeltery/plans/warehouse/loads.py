@@ -47,7 +47,9 @@ class Load:
     @classmethod
     def begin(cls, warehouse: Warehouse, load_time: datetime | None = None) -> Load:
         """Start a load. All its rows carry ``load_time``, by default the clock at this moment."""
-        return cls(warehouse, load_time or datetime.now())
+        load = cls(warehouse, load_time or datetime.now())
+        load._save()
+        return load
 
     @classmethod
     def latest(cls, warehouse: Warehouse) -> Load:
@@ -105,9 +107,12 @@ class Load:
         with self._lock:
             for table in tables:
                 self._steps[layer, table] = {"layer": layer, "table_name": table, **outcome}
-            entry = {"load_time": self.load_time.isoformat(), "steps": list(self._steps.values())}
-            _journal(self.warehouse).add(self._version, entry)
-            self._version += 1
+            self._save()
+
+    def _save(self) -> None:
+        entry = {"load_time": self.load_time.isoformat(), "steps": list(self._steps.values())}
+        _journal(self.warehouse).add(self._version, entry)
+        self._version += 1
 
 
 def _journal(warehouse: Warehouse) -> Journal:

@@ -15,16 +15,8 @@ from smeltery.functions.text import match_key
 from smeltery.operators.profiling import cells, changed_values, labelled_union
 from smeltery.plans.warehouse import silver
 from smeltery.plans.warehouse.gold import customers_with_erp_rows
-from smeltery.schemas import (
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SALES_DATES,
-    SALES_MEASURES,
-)
-from smeltery.sources.inputs import read_input
+from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, SALES_MEASURES
+from smeltery.sources.inputs import as_of, read_input
 
 
 def preview(rows: DataFrame, name: str, rule: Callable[[Column], Column]) -> DataFrame:
@@ -73,7 +65,7 @@ def preview_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which birth dates are dropped for lying in the future."""
     demographics = read_input(spark, data_dir, DEMOGRAPHICS)
-    return preview(demographics, "bdate", lambda born: null_if_future(born, silver.AS_OF))
+    return preview(demographics, "bdate", lambda born: null_if_future(born, as_of(spark)))
 
 
 def preview_gender_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import int_date, month_of
-from smeltery.functions.measures import (
-    breaks_measure_rule,
-    repair_action,
-    repair_amount,
-    repair_price,
-)
+from smeltery.functions.measures import breaks_measure_rule, repair_action, repair_amount, repair_price
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import asof_join
 from smeltery.operators.profiling import labelled_union
-from smeltery.operators.skew import reusable
 from smeltery.plans.warehouse.gold import Star, star_of_inputs
 from smeltery.plans.warehouse.silver import cleaned_inputs
+from smeltery.runtime.sizing import reusable
 from smeltery.schemas import PRODUCTS, SALES, SALES_MEASURES
 from smeltery.sources.inputs import read_input
 

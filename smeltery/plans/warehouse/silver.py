@@ -29,14 +29,11 @@ from smeltery.schemas import (
     SALES_MEASURES,
     SILVER,
 )
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 
 # Gives the rows of a layer's table by name, whether they are stored or worked out on demand.
 TableReader = Callable[[str], DataFrame]
 
-# The moment that jobs over an input folder take for the present, so that reruns agree.
-AS_OF = datetime(2025, 1, 1)
-
 # The codes of the source systems and their standard labels.
 MARITAL_STATUSES = {"S": "Single", "M": "Married"}
 CRM_GENDERS = {"F": "Female", "M": "Male"}
@@ -197,12 +194,12 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> TableReader:
 
 def cleaned_inputs(spark: SparkSession, data_dir: str) -> TableReader:
     """The tables of an input folder, cleaned on the fly and not stored."""
-    return cache(lambda name: clean(name, read_input(spark, data_dir, name), AS_OF))
+    return cache(lambda name: clean(name, read_input(spark, data_dir, name), as_of(spark)))
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload all six cleaned tables, and report rows, stamp, status and duration for each."""
-    load = Load.begin(Warehouse.temporary(spark), AS_OF)
+    load = Load.begin(Warehouse.temporary(spark, in_catalog=True), as_of(spark))
     load_silver(load, raw_inputs(spark, data_dir))
     stored = {name: load.warehouse.silver.read(name).select(LOAD_TIME) for name in SILVER}
     stamps = labelled_union("table_name", stored).groupBy("table_name")
@@ -244,4 +241,4 @@ def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_alone(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return refresh_table(Warehouse.temporary(spark), name, read_input(spark, data_dir, name), AS_OF)
+    return refresh_table(Warehouse.temporary(spark), name, read_input(spark, data_dir, name), as_of(spark))

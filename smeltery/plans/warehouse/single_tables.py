@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.profiling import count_by
 from smeltery.plans.warehouse.incremental import (
-    DELIVERED_AT,
     append_delivery,
+    delivered_at,
     receive,
     silver_sales_append,
     with_first_load,
 )
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.silver import AS_OF, refresh_table
+from smeltery.plans.warehouse.silver import refresh_table
 from smeltery.schemas import DELIVERY, DEMOGRAPHICS, LOAD_TIME, LOCATIONS, PRODUCTS
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import as_of, read_input
 
 
 def publish_current_products(warehouse: Warehouse) -> str:
@@ -35,7 +35,7 @@ def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_locations_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned locations, append the later delivery's, and return the table."""
     warehouse, lines = with_first_load(spark, data_dir, LOCATIONS), read_input(spark, data_dir, DELIVERY)
-    append_delivery(warehouse, LOCATIONS, lines, DELIVERY, DELIVERED_AT)
+    append_delivery(warehouse, LOCATIONS, lines, DELIVERY, delivered_at(spark))
     return warehouse.silver.read(LOCATIONS)
 
 
@@ -43,7 +43,7 @@ def silver_demographics_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Load the cleaned demographics, replace them with the later delivery's, and return the table."""
     warehouse = with_first_load(spark, data_dir, DEMOGRAPHICS)
     delivered = receive(warehouse, DEMOGRAPHICS, read_input(spark, data_dir, DELIVERY), DELIVERY)
-    return refresh_table(warehouse, DEMOGRAPHICS, delivered, DELIVERED_AT)
+    return refresh_table(warehouse, DEMOGRAPHICS, delivered, delivered_at(spark))
 
 
 def sales_lines_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, in_catalog=True)
     warehouse.silver[PRODUCTS].declare()
     view = publish_current_products(warehouse)
-    refresh_table(warehouse, PRODUCTS, read_input(spark, data_dir, PRODUCTS), AS_OF)
+    refresh_table(warehouse, PRODUCTS, read_input(spark, data_dir, PRODUCTS), as_of(spark))
     return spark.table(view)

@@ -14,7 +14,10 @@ def unique_name(stem: str) -> str:
 
 
 class SharedPath:
-    """A location on a Hadoop-compatible file system. It never overwrites anything."""
+    """A location on a Hadoop-compatible file system.
+
+    Nothing is ever overwritten, and the only folders removed are the fresh ones made here.
+    """
 
     def __init__(self, spark: SparkSession, location: object):
         self._spark = spark
@@ -59,21 +62,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing."""
+        """Create this file, which must not exist, so that readers see all of it or nothing."""
         draft = self._nearby(unique_name(f"{self._location}.draft"))
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
-
-    def move_to(self, target: SharedPath) -> None:
-        if target.exists():
-            raise FileExistsError(str(target))
-        self._file_system.mkdirs(target._path.getParent())
-        if not self._file_system.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        if self.exists() or not self._file_system.rename(draft._path, self._path):
+            raise FileExistsError(self._location)
 
     def new_temporary_folder(self, stem: str) -> SharedPath:
         """Make a fresh folder below this one, to be removed when the application ends."""

@@ -1,6 +1,7 @@
 """Read delivered CSV files: directly if they must be flawless, else as numbered lines."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     A table without any file is an error, so that an incomplete delivery cannot empty it.
     """
-    landings = [lambda table=table: _numbered_lines(spark, table, paths[table]) for table in paths]
+    landings = [partial(_numbered_lines, spark, table, path) for table, path in paths.items()]
     return union_all(side_by_side(spark, landings))
 
 

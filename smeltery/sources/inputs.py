@@ -1,4 +1,6 @@
-"""Read the tables that a job is pointed at."""
+"""The tables that a job is pointed at, and the moment they are looked at."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +8,14 @@ from smeltery.runtime.paths import SharedPath
 from smeltery.schemas import INPUTS
 from smeltery.sources.tables import JOURNAL_FOLDER, Table
 
+AS_OF_SETTING = "spark.smeltery.asOf"
+DEFAULT_AS_OF = datetime(2025, 1, 1)
+
+
+def as_of(spark: SparkSession) -> datetime:
+    """What jobs over an input folder take for the present. It is not the clock, so reruns agree."""
+    return datetime.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF.isoformat()))
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` with its declared schema.

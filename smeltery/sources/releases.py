@@ -78,6 +78,11 @@ class TableGroup:
         """Read ``table`` through its catalog name, as an SQL user would."""
         return self.spark.table(str(CatalogName(self.database, table)))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all other releases, for a retention job to remove between loads."""
+        current = self.current().name
+        return [uri for uri in self.location.glob("*/release=*") if not uri.endswith(current)]
+
     def _announce(self, release: Release) -> None:
         """Each name selects the partition that one shared view names, so one statement moves all."""
         create_database(self.spark, self.database, self.location)

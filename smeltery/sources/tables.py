@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from smeltery.operators.joins import matched, unmatched
+from smeltery.operators.profiling import labelled_union
 from smeltery.operators.quality import any_of, key_violations
-from smeltery.operators.skew import reusable
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.sizing import reusable
 from smeltery.sources.catalog import CatalogName
 from smeltery.sources.journal import Journal
 
@@ -28,8 +29,6 @@ JOURNAL_FOLDER = "_journal"
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_DIVERTED = StructField("diverted", BooleanType())
-
 
 class ConstraintError(ValueError):
     """A change was refused, and nothing written, because it would break a declared constraint."""
@@ -106,28 +105,42 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without touching earlier files. A ``batch`` is added at most once."""
         state = self._state()
-        if not state.holds(batch):
-            self._commit(state, [*state.paths, self._write(rows, beside=state.paths)], batch)
+        if state.holds(batch):
+            return self.declare()
+        self._commit(state, [*state.paths, self._write(rows, beside=state.paths)], batch)
 
     def load_or_divert(
         self, rows: DataFrame, divert: Column, other: Table, batch: Batch | None = None
     ) -> None:
-        """Store ``rows`` here, except those that ``divert`` sends to ``other``, in a single pass.
+        """Store ``rows`` here, except those that ``divert`` sends to ``other``, computing them once.
 
         ``rows`` has the columns of both tables. Both are replaced or, given a ``batch``, appended
         to; this one last, so that repeating an interrupted call completes it.
         """
-        if any(table.required or table.primary_key for table in (self, other)):
-            raise ValueError("tables with constraints must be written one by one")
+        if self.required or self.primary_key:
+            raise ValueError("rows for a table with constraints must be checked before they are written")
+        state = self._state()
+        if state.holds(batch):
+            return self.declare()
         diverted = divert.eqNullSafe(True)
-        only_there = [name for name in other.schema.names if name not in self.schema.names]
-        blanked = {name: F.when(diverted, F.col(name)) for name in only_there}
-        combined = StructType([*self.schema, *(other.schema[name] for name in only_there), _DIVERTED])
-        both = self.location.new_temporary_folder("incoming") / "rows"
-        flagged = rows.withColumns(blanked | {_DIVERTED.name: diverted})
-        flagged.to(combined).write.parquet(str(both), partitionBy=_DIVERTED.name)
-        other._adopt(both / f"{_DIVERTED.name}=true", batch)
-        self._adopt(both / f"{_DIVERTED.name}=false", batch)
+        only_there = [column for column in other.schema if column.name not in self.schema.names]
+        blanked = {column.name: F.when(diverted, F.col(column.name)) for column in only_there}
+        combined = StructType([*self.schema, *only_there]).add("diverted", "boolean")
+        folder = unique_name("data")
+        flagged = rows.withColumns(blanked | {"diverted": diverted}).to(combined)
+        flagged.write.parquet(str(self.location / folder), partitionBy="diverted")
+
+        def written(side: str) -> list[str]:
+            path = f"{folder}/diverted={side}"
+            return [path] if (self.location / path).exists() else []
+
+        set_aside = self._scan(written("true"), other.schema)
+        if batch:
+            other.append(set_aside, batch)
+            self._commit(state, [*state.paths, *written("false")], batch)
+        else:
+            other.replace(set_aside)
+            self._commit(state, written("false"))
 
     def merge(self, rows: DataFrame, key: Column) -> None:
         """Add ``rows`` in place of all stored rows that share a non-null ``key`` with one of them."""
@@ -153,11 +166,11 @@ class Table:
         """
         state = self._state()
         stored = self._scan(state.paths)
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
+        files = {_relative_path(uri) for uri in stored.inputFiles()}
         touched = set()
         if files:
-            located = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-            touched = {row["_file"] for row in affected(located).select("_file").distinct().collect()}
+            found = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
+            touched = {_relative_path(uri) for (uri,) in found.select("_file").distinct().collect()}
         untouched = sorted(files - touched)
         written = self._write(change(self._scan(sorted(touched))), beside=untouched)
         self._commit(state, [*untouched, written])
@@ -179,11 +192,11 @@ class Table:
         version, entry = self._journal.latest()
         return _State(version, entry["paths"], entry["batches"]) if entry else _State()
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
         if not paths:
-            return self.spark.range(0).drop("id").to(self.schema)
-        locations = [str(self.location / path) for path in paths]
-        return self.spark.read.schema(self.schema).parquet(*locations)
+            return self.spark.range(0).drop("id").to(schema)
+        return self.spark.read.schema(schema).parquet(*(str(self.location / path) for path in paths))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         missing = set(self.schema.names) - set(rows.columns)
@@ -201,17 +214,16 @@ class Table:
         return folder
 
     def _enforce_constraints(self, new: DataFrame, staying: DataFrame) -> None:
-        incomplete = new.where(any_of([F.isnull(name) for name in self.required])).first()
-        if incomplete:
-            empty = [name for name in self.required if incomplete[name] is None]
-            raise ConstraintError(f"null in required columns {empty} of {self.location}")
-        if self.primary_key:
-            key = self.primary_key
-            if not key_violations(new.select(key).union(staying.select(key)), [key]).isEmpty():
-                raise ConstraintError(f"null or repeated primary key {key} in {self.location}")
+        incomplete = new.where(any_of([F.isnull(name) for name in self.required]))
+        findings = {"a null in a required column": incomplete.select()}
+        if key := self.primary_key:
+            keys = new.select(key).union(staying.select(key))
+            findings[f"a null or repeated {key}"] = key_violations(keys, [key]).select()
+        if faults := [row.fault for row in labelled_union("fault", findings).distinct().collect()]:
+            raise ConstraintError(f"rows for {self.location} have {' and '.join(faults)}")
 
     def _commit(self, state: _State, paths: Sequence[str], batch: Batch | None = None) -> None:
-        batches = {**state.batches, **dict([batch] if batch else [])}
+        batches = {**state.batches, batch.source: batch.number} if batch else state.batches
         entry = {"schema": self.schema.jsonValue(), "paths": list(paths), "batches": batches}
         self._journal.add(state.version, entry)
         self._announce(paths)
@@ -220,17 +232,6 @@ class Table:
         if self.catalog_name:
             self.catalog_name.point_at_files(self.spark, self.location, paths, self.schema)
 
-    def _adopt(self, written: SharedPath, batch: Batch | None) -> None:
-        """Take over a written folder: as a further batch or, without one, as the whole content."""
-        state = self._state()
-        if state.holds(batch):
-            return
-        paths = list(state.paths) if batch else []
-        if written.exists():
-            paths.append(unique_name("data"))
-            written.move_to(self.location / paths[-1])
-        self._commit(state, paths, batch)
-
 
 def working_copy(rows: DataFrame, location: str | None = None) -> Table:
     """Store ``rows`` as a table of their own, free to be changed; in a scratch folder by default."""
@@ -238,3 +239,7 @@ def working_copy(rows: DataFrame, location: str | None = None) -> Table:
     copy = Table(spark, location or scratch_folder(spark, "copy"), rows.schema)
     copy.replace(rows)
     return copy
+
+
+def _relative_path(uri: str) -> str:
+    return uri[uri.rindex("/data_") + 1 :]

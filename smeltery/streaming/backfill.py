@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.operators.skew import estimated_bytes, shuffle_width
 from smeltery.runtime.paths import SharedPath
 from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.sizing import estimated_bytes, shuffle_width
 from smeltery.sources.inputs import read_input
 from smeltery.streaming.running import drain
 
@@ -27,15 +27,16 @@ class Backfill:
     def stream(self, name: str) -> DataFrame:
         """Input table ``name`` as a stream. It is read in place if it has enough files."""
         rows = read_input(self._spark, self._data_dir, name)
-        tasks = max(1, math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK / self._batches))
-        self._tasks = max(self._tasks, tasks)
+        self._tasks = max(self._tasks, estimated_bytes(rows) // _BYTES_PER_TASK)
         source = SharedPath(self._spark, self._data_dir) / f"{name}.parquet"
-        files = len(rows.inputFiles())
-        if files < self._batches or not source.exists():
-            source, files = self.folder / "arrivals" / name, self._batches * tasks
-            rows.repartition(files).write.parquet(str(source))
+        if len(rows.inputFiles()) < self._batches or not source.exists():
+            source = self.folder / "arrivals" / name
+            rows_per_file = math.ceil(rows.count() / self._batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(source))
+            rows = self._spark.read.schema(rows.schema).parquet(str(source))
+        files_per_batch = max(1, len(rows.inputFiles()) // self._batches)
         reader = self._spark.readStream.schema(rows.schema)
-        return reader.option("maxFilesPerTrigger", files // self._batches).parquet(str(source))
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(source))
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:
         """Run ``writer`` until all streams are used up."""

@@ -45,7 +45,7 @@ def extend_cohort(
     state partitions, each of which gets the one services row. Keep ``spread`` the same for as long
     as the checkpoint lives.
     """
-    candidates = readmitted(patients).withColumn("_part", salt(patients, spread))
+    candidates = readmitted(patients).withColumn("_part", salt(spread, patients.columns))
     affected = with_condition(services, condition).withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
     )

@@ -7,13 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from smeltery.functions.measures import breaks_measure_rule
 from smeltery.operators.quality import any_of
 from smeltery.plans.warehouse.bronze import parse_delivery
-from smeltery.plans.warehouse.gold import fact_sales, star_of_inputs
+from smeltery.plans.warehouse.gold import fact_sales, publish_temporarily, star_of_inputs
 from smeltery.plans.warehouse.silver import clean_customer_versions, clean_sales, latest_customers
 from smeltery.schemas import (
     BRONZE,
     CUSTOMERS,
     DATE,
     DELIVERY,
+    DIM_CUSTOMERS,
+    DIM_PRODUCT,
     FACT_SALES,
     GOLD,
     LONG,
@@ -95,8 +97,10 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both dimensions, stream the sales lines into the fact table, and return that table."""
     backfill, star = Backfill(spark, data_dir), star_of_inputs(spark, data_dir)
+    dimensions = {DIM_CUSTOMERS: star.customers, DIM_PRODUCT: star.products}
+    customers, products = map(publish_temporarily(spark, dimensions).current().read, dimensions)
     fact = Table(spark, backfill.folder / FACT_SALES, GOLD[FACT_SALES])
-    backfill.run(extend_fact(backfill.stream(SALES), star.customers, star.products, fact))
+    backfill.run(extend_fact(backfill.stream(SALES), customers, products, fact))
     return fact.read()
 
 

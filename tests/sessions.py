@@ -4,9 +4,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from smeltery.operators.skew import ROWS_PER_TASK_SETTING
 from smeltery.runtime.scratch import SHARED_FOLDER_SETTING
 from smeltery.runtime.session import build_session
+from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from smeltery.operators.clusters import cluster_by_shared_value
-from smeltery.operators.skew import ROWS_PER_TASK_SETTING
+from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING
 from tests.awkward import frame
 from tests.comparison import rows_of
 from tests.sessions import sibling_session

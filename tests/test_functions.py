@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import codes, dates, measures, text
 from smeltery.plans.warehouse import silver
 from smeltery.schemas import INT
+from smeltery.sources.inputs import DEFAULT_AS_OF
 from tests.awkward import INT_MAX, INT_MIN, frame
 from tests.sessions import sibling_session
 
@@ -92,7 +93,7 @@ def test_timestamps_ignore_the_time_zone(session):
 def test_only_days_after_now_are_dropped(session):
     kept = {day: day for day in (date(2025, 1, 1), date(1910, 1, 1))}
     expected = kept | {date(2025, 1, 2): None}
-    assert_maps(session, "date", lambda day: dates.null_if_future(day, silver.AS_OF), expected)
+    assert_maps(session, "date", lambda day: dates.null_if_future(day, DEFAULT_AS_OF), expected)
 
 
 def test_integers_must_be_plain(session):

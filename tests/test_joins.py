@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, asof_join, enrich, matched, unmatched
-from smeltery.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys
+from smeltery.operators.skew import find_hot_keys
+from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING
 from tests.awkward import frame, mixed
 from tests.comparison import in_order, largest_share, rows_of
 from tests.sessions import AS_IF_LARGE, sibling_session

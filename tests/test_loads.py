@@ -31,14 +31,14 @@ from smeltery.schemas import (
     SERVICES,
     STAFFING,
 )
-from smeltery.sources.inputs import read_input
+from smeltery.sources.inputs import DEFAULT_AS_OF, read_input
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Table
 from tests import awkward
 from tests.awkward import failing
 from tests.comparison import assert_same_table, query_tables, rows_of
 
-LATER = incremental.DELIVERED_AT
+LATER = datetime(2025, 1, 2)
 
 
 @pytest.fixture
@@ -103,7 +103,7 @@ def test_a_stopped_raw_load_is_finished_by_a_restart(warehouse, raw):
 
 
 def test_a_failed_cleaned_table_keeps_its_rows(warehouse, raw):
-    earlier = rows_of(silver.refresh_table(warehouse, SALES, raw(SALES), silver.AS_OF))
+    earlier = rows_of(silver.refresh_table(warehouse, SALES, raw(SALES), DEFAULT_AS_OF))
     started = datetime.now()
     with pytest.raises(LoadError, match=SALES):
         silver.load_silver(
@@ -122,7 +122,7 @@ def test_the_cleaned_layer_reports_its_load(spark, awkward_dir):
     assert {row.table_name: row.rows_in for row in report} == sizes
     assert {row.table_name: row.rows_out for row in report} == sizes | {CUSTOMERS: len(ids)}
     assert {(row[LOAD_TIME], row.status, row.seconds > 0) for row in report} == {
-        (silver.AS_OF, "loaded", True)
+        (DEFAULT_AS_OF, "loaded", True)
     }
 
 
@@ -149,7 +149,7 @@ def test_readers_keep_the_whole_earlier_star_when_the_fact_fails(warehouse, raw,
 )
 def test_a_merge_survives_a_stop_and_a_repeat(warehouse, raw, awkward_dir, monkeypatch, table, definition):
     warehouse.bronze[table].replace(raw(table))
-    earlier = rows_of(silver.refresh_table(warehouse, table, raw(table), silver.AS_OF))
+    earlier = rows_of(silver.refresh_table(warehouse, table, raw(table), DEFAULT_AS_OF))
     commit = Journal.add
 
     def stop_before_the_cleaned_table_changes(journal, after, content):
@@ -174,7 +174,7 @@ def test_a_merge_survives_a_stop_and_a_repeat(warehouse, raw, awkward_dir, monke
 
 
 def test_a_delivery_is_appended_once_beside_the_earlier_files(warehouse, raw, assert_defined):
-    earlier_files = silver.refresh_table(warehouse, SALES, raw(SALES), silver.AS_OF).inputFiles()
+    earlier_files = silver.refresh_table(warehouse, SALES, raw(SALES), DEFAULT_AS_OF).inputFiles()
     for _ in range(2):
         incremental.append_delivery(warehouse, SALES, raw(DELIVERY), "october", LATER)
     assert_defined(warehouse.silver.read(SALES), "silver_sales_append")
@@ -183,7 +183,7 @@ def test_a_delivery_is_appended_once_beside_the_earlier_files(warehouse, raw, as
 
 def test_repeating_key_loads_and_repairs_changes_nothing(warehouse, raw):
     keys, sales = CustomerKeys(warehouse), warehouse.control_table("sales", KEYED_SALES)
-    cleaned = silver.stamped(silver.clean_sales(raw(SALES)), silver.AS_OF)
+    cleaned = silver.stamped(silver.clean_sales(raw(SALES)), DEFAULT_AS_OF)
     keys.extend(raw(CUSTOMERS).where("cst_id = 3"))
     sales.replace(keys.assign(cleaned))
     for _ in range(2):

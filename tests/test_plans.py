@@ -31,6 +31,14 @@ ORDERS = {
     "customers_by_status_and_gender": lambda row: row[:2],
 }
 
+# Jobs that relate rows by something other than an equal key.
+WITHOUT_AN_EQUAL_KEY = [
+    "stay_zscore_outliers",
+    "facility_rule_preview",
+    "sales_margin_by_version",
+    "facility_abbreviation_pairs",
+]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -69,15 +77,18 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, as_if_large,
     assert "Broadcast" not in plan_of(gold.star_of_inputs(as_if_large, sample_dir).facts())
 
 
+def test_salting_does_not_widen_the_scan(as_if_large, sample_dir, plan_of):
+    plan = plan_of(gold.star_of_inputs(as_if_large, sample_dir).facts().select("customer_key"))
+    assert "SPARK_PARTITION_ID" in plan
+    assert "struct<sls_prd_key:string,sls_cust_id:bigint>" in plan
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(reports.best_sellers(gold.star_of_inputs(spark, sample_dir)))
     assert "row_number(), 10, Partial" in plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stay_zscore_outliers", "facility_rule_preview", "sales_margin_by_version", "facility_abbreviation_pairs"],
-)
+@pytest.mark.parametrize("name", WITHOUT_AN_EQUAL_KEY)
 def test_no_join_pairs_every_row_with_every_other(any_size, sample_dir, plan_of, name):
     plan = plan_of(JOBS[name](any_size, sample_dir))
     assert "Cartesian" not in plan

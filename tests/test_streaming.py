@@ -119,7 +119,7 @@ def test_the_cohort_matches_whichever_record_comes_first(spark, arrivals):
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_a_backfill_comes_in_several_batches_and_leaves_the_session_alone(spark, tmp_path, awkward_dir, files):
+def test_a_backfill_has_several_batches_and_restores_the_session(spark, tmp_path, awkward_dir, files):
     patients = read_input(spark, awkward_dir, PATIENTS)
     patients.repartition(files).write.parquet(str(tmp_path / f"{PATIENTS}.parquet"))
     backfill, sizes = Backfill(spark, str(tmp_path)), []

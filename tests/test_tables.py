@@ -43,7 +43,11 @@ def test_columns_bind_by_name_and_take_defaults(spark, tmp_path):
         table.append(frame(spark, "name string", [("three",)]))
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append, lambda table, new: table.merge(new, F.col("id"))])
+def merge_by_id(table: Table, rows) -> None:
+    table.merge(rows, F.col("id"))
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, merge_by_id])
 def test_a_failed_write_changes_nothing(table, rows, write):
     before = rows_of(table.read())
     with pytest.raises(Exception, match="outage"):
@@ -68,7 +72,7 @@ def test_a_batch_is_appended_once(table, rows):
 def test_a_merge_rewrites_only_the_files_it_touches(table, rows):
     first_files = set(table.read().inputFiles())
     table.append(rows((3, "three"), (3, "again"), (4, "four")))
-    table.merge(rows((3, "new"), (5, "five")), F.col("id"))
+    merge_by_id(table, rows((3, "new"), (5, "five")))
     assert rows_of(table.read().where(F.col("id") > 2)) == [(3, "new"), (4, "four"), (5, "five")]
     assert first_files < set(table.read().inputFiles())
     assert table.read().count() == 6
