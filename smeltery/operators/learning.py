@@ -25,10 +25,11 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("data_split") == split)
 
 
-def commonest_values(rows: DataFrame, value: Column, most: int) -> list:
-    """Up to ``most`` non-null values, commonest first: a vocabulary of bounded size."""
-    counts = rows.groupBy(value.alias("value")).count().dropna()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]
+def commonest_values(rows: DataFrame, value: Column, most: int, min_rows: int = 1) -> list:
+    """Up to ``most`` non-null values, commonest first: a bounded vocabulary, alike in every run."""
+    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
+    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
+    return [row.value for row in ranked.take(most)]
 
 
 def reading_or_gap(value: Column) -> list[Column]:

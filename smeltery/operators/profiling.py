@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -22,6 +22,11 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def label_rows(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
+    """One row per label, to keep a label in a report even if no data falls under it."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
+
+
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``row_count`` per combination of ``keys``; of the whole table without any."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))

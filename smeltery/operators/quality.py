@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import int_date_fault
 from smeltery.functions.measures import breaks_measure_rule, repair_amount, repair_price
 from smeltery.functions.text import has_outer_space
-from smeltery.operators.joins import enrich, match_count
-from smeltery.operators.profiling import cells
+from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.profiling import cells, count_by
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
@@ -27,23 +27,18 @@ def each_that_applies(conditions: Mapping[str, Column]) -> Column:
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that repeat or hold a null, with their ``row_count``."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counted.where((F.col("row_count") > 1) | any_of([F.isnull(key) for key in keys]))
+    return count_by(rows, *keys).where((F.col("row_count") > 1) | any_of([F.isnull(key) for key in keys]))
 
 
 def untrimmed_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the distinct values with outer spaces, the ends affected and their rows."""
     value = F.col("value")
-    return (
-        cells(rows, names)
-        .where(has_outer_space(value))
-        .groupBy(
-            "column_name",
-            value.alias("raw_value"),
-            value.startswith(" ").alias("leading_space"),
-            value.endswith(" ").alias("trailing_space"),
-        )
-        .agg(F.count("*").alias("row_count"))
+    return count_by(
+        cells(rows, names).where(has_outer_space(value)),
+        "column_name",
+        value.alias("raw_value"),
+        value.startswith(" ").alias("leading_space"),
+        value.endswith(" ").alias("trailing_space"),
     )
 
 
@@ -55,23 +50,19 @@ def unexplained_nulls(rows: DataFrame, name: str, expected_when: Column) -> Data
 def invalid_int_dates(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the integers that are no ``yyyyMMdd`` day. The placeholder 0 is shown as null."""
     value = F.col("value")
-    counted = cells(rows, names).groupBy("column_name", "value").count()
+    counted = count_by(cells(rows, names), "column_name", "value")
     return counted.select(
         "column_name",
         F.nullif(value, F.lit(0)).alias("bad_value"),
         int_date_fault(value).alias("reason"),
-        F.col("count").alias("row_count"),
+        "row_count",
     ).dropna(subset=["reason"])
 
 
 def dates_out_of_range(rows: DataFrame, name: str, earliest: date, today: date) -> DataFrame:
     """The distinct dates that are ``too_old`` or in the ``future``. Both limits themselves pass."""
     reason = F.when(F.col(name) < earliest, "too_old").otherwise("future")
-    return (
-        rows.where(~F.col(name).between(earliest, today))
-        .groupBy(name, reason.alias("reason"))
-        .agg(F.count("*").alias("row_count"))
-    )
+    return count_by(rows.where(~F.col(name).between(earliest, today)), name, reason.alias("reason"))
 
 
 def measure_violations(rows: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
@@ -91,16 +82,22 @@ def measure_violations(rows: DataFrame, amount: str, quantity: str, price: str)
     )
 
 
+def dangling_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The values of ``key``, null included, that name no dimension row, with their ``row_count``."""
+    return count_by(facts, key).join(dimension.select(key).distinct(), key, "left_anti")
+
+
 def orphans(facts: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """One row per fact row and ``missing_dimension`` in which its key, even null, names no row.
 
-    ``dimensions`` maps each name to the dimension and the key column it shares with the fact.
+    ``dimensions`` maps each name to the dimension and the key column it shares with the fact. The
+    facts are joined to the dangling keys only, which are normally too few to need a shuffle.
     """
-    lookups = [
-        match_count(dimension, F.col(key), F.col(key), f"_in_{name}")
-        for name, (dimension, key) in dimensions.items()
-    ]
-    missing = {name: F.isnull(f"_in_{name}") for name in dimensions}
+    lookups, missing = [], {}
+    for name, (dimension, key) in dimensions.items():
+        dangling = dangling_keys(facts, dimension, key)
+        lookups.append(Lookup(dangling, F.col(key), F.col(key), [F.lit(True).alias(f"_not_in_{name}")]))
+        missing[name] = F.isnull(key) | F.col(f"_not_in_{name}")
     return (
         enrich(facts, *lookups)
         .where(any_of(list(missing.values())))

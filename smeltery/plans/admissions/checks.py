@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import is_blank, parse_reading
 from smeltery.operators.dedup import label_duplicates
 from smeltery.operators.outliers import DEVIATIONS, sigma_clipping, z_score_outliers
-from smeltery.operators.profiling import cells, column_counts, labelled_union, missing_counts, ranked_domains
-from smeltery.operators.windows import sort_rows
+from smeltery.operators.profiling import (
+    column_counts,
+    label_rows,
+    labelled_union,
+    missing_counts,
+    ranked_domains,
+    value_counts,
+)
+from smeltery.operators.windows import sort_rows, with_group_totals
 from smeltery.schemas import ADMISSIONS, LABS, STAY_KEY
 from smeltery.sources.inputs import read_input
 
@@ -39,32 +46,44 @@ def profile(admissions: DataFrame) -> DataFrame:
 
 
 def reading_profile(rows: DataFrame, labs: Sequence[str]) -> DataFrame:
-    """Per ``lab`` column of text: gaps, unreadable entries, and spread and outliers of the numbers."""
-    value = F.col("value")
-    readings = cells(rows, labs).select(
-        F.col("column_name").alias("lab"),
-        is_blank(value).alias("missing"),
-        parse_reading(value).alias("value"),
+    """Per ``lab`` column of text: gaps, unreadable entries, and spread and outliers of the numbers.
+
+    Equal entries are counted first, so the table is scanned once and each text is parsed once.
+    """
+    reading, weight, size = F.col("reading"), F.col("row_count"), F.col("size")
+    distance = reading - F.col("total") / size
+    # Equal values have no spread, whatever floating-point error has crept into their mean.
+    deviation = F.sqrt(F.try_divide("squares", size - 1)) * F.sign(F.col("highest") - F.col("lowest"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, weight))
+
+    entries = with_group_totals(
+        value_counts(rows, labs).withColumn("reading", parse_reading("value")),
+        ["column_name"],
+        size=rows_where(reading.isNotNull()),
+        total=F.sum(weight * reading),
+        lowest=F.min(reading),
+        highest=F.max(reading),
     )
-    summary = readings.groupBy("lab").agg(
-        F.count_if("missing").alias("missing_count"),
-        F.count_if(~F.col("missing") & value.isNull()).alias("unreadable_count"),
-        F.count(value).alias("numeric_count"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
-        # Equal values have no spread, whatever floating-point error has crept in.
-        (F.stddev_samp(value) * F.sign(F.max(value) - F.min(value))).alias("stddev_value"),
-    )
-    deviation = F.col("stddev_value")
-    is_outlier = (deviation > 0) & (F.abs(value - F.col("mean_value")) > DEVIATIONS * deviation)
-    # The summary has one row per lab.
-    outliers = readings.join(F.broadcast(summary), "lab").groupBy("lab")
-    every_lab = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labs))).alias("lab"))
+    entries = with_group_totals(entries, ["column_name"], squares=F.sum(weight * distance**2))
+    counts = {
+        "missing_count": is_blank("value"),
+        "unreadable_count": ~is_blank("value") & reading.isNull(),
+        "numeric_count": reading.isNotNull(),
+    }
     return (
-        every_lab.join(summary, "lab", "left")
-        .join(outliers.agg(F.count_if(is_outlier).alias("outlier_count")), "lab", "left")
-        .fillna(0, subset=["missing_count", "unreadable_count", "numeric_count", "outlier_count"])
+        entries.unionByName(label_rows(rows.sparkSession, "column_name", labs), allowMissingColumns=True)
+        .groupBy(F.col("column_name").alias("lab"))
+        .agg(
+            *(rows_where(condition).alias(name) for name, condition in counts.items()),
+            F.min(reading).alias("min_value"),
+            F.max(reading).alias("max_value"),
+            F.max(F.col("total") / size).alias("mean_value"),
+            F.max(deviation).alias("stddev_value"),
+            rows_where(F.abs(F.try_divide(distance, deviation)) > DEVIATIONS).alias("outlier_count"),
+        )
+        .fillna(0, subset=[*counts, "outlier_count"])
     )
 
 

@@ -11,7 +11,7 @@ from smeltery.operators.windows import sort_rows
 from smeltery.plans.staffing.cleaning import is_total, standardize_names
 from smeltery.schemas import NAME_RULES, STAFFING
 from smeltery.sources.inputs import read_input
-from smeltery.sources.tables import Table, working_copy
+from smeltery.sources.tables import working_copy
 
 
 def staffing_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +103,6 @@ def remaining_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # Corrections on a working copy
 
 
-def rename_facilities(copy: Table, prefix: str, standard_name: str) -> None:
-    """Give every facility whose name starts with ``prefix`` the ``standard_name``."""
-    matches = F.col("facility_name").startswith(prefix)
-    copy.update({"facility_name": F.lit(standard_name)}, where=matches)
-
-
 def staffing_working_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an independent copy of the filings to try corrections on, and return it."""
     return working_copy(staffing_filings(spark, data_dir)).read()
@@ -121,10 +115,8 @@ def staffing_trimmed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.read()
 
 
-def staffing_rule_trial(spark: SparkSession, data_dir: str, rule_no: int = 1) -> DataFrame:
-    """Apply a single prefix rule to a working copy of all filings, and return that copy."""
+def staffing_nulled_owners_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn blank owners into nulls in a working copy, so that they can be filled; return the copy."""
     copy = working_copy(staffing_filings(spark, data_dir))
-    rule = read_input(spark, data_dir, NAME_RULES).where(F.col("rule_no") == rule_no).first()
-    if rule:
-        rename_facilities(copy, rule.name_prefix, rule.standard_name)
+    copy.update({"type_of_control": F.lit(None)}, where=F.trim("type_of_control") == "")
     return copy.read()

@@ -2,9 +2,8 @@
 
 import logging
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,26 +90,23 @@ def control_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classify(facilities: DataFrame, kinds: list[str]) -> DataFrame:
-    words = name_words(F.coalesce(F.upper("name"), F.lit("")))
-    hours = [*reading_or_gap(F.col("size")), *reading_or_gap(F.col("intensity"))]
-    examples = facilities.withColumns(
-        {
-            "terms": F.array_append(words, F.concat_ws(" ", F.lit("in county"), "county")),
-            "hours": feature_vector(hours),
-            "label": F.array_position(F.lit(kinds), F.col("known_control")) - 1,
-        }
-    )
-    stages = [
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="wording",
-            vocabSize=MOST_TERMS,
-            minDF=MIN_FACILITIES_PER_TERM,
-            binary=True,
-        ),
-        VectorAssembler(inputCols=["hours", "wording"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(in_split(examples, "train").where(F.col("label") >= 0))
+    label = F.array_position(F.lit(kinds), F.col("known_control")) - 1
+    examples = _with_features(facilities).withColumn("label", label)
+    regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4)
+    model = regression.fit(in_split(examples, "train").where(F.col("label") >= 0))
     kind = F.lit(kinds)[F.col("prediction").cast("int")]
     return model.transform(examples).withColumn("predicted_control", kind)
+
+
+def _with_features(facilities: DataFrame) -> DataFrame:
+    """Add ``features``: the facility's hours, and which of the common name words and counties it has."""
+    hours = feature_vector([*reading_or_gap(F.col("size")), *reading_or_gap(F.col("intensity"))])
+    words = F.array_distinct(name_words(F.coalesce(F.upper("name"), F.lit(""))))
+    terms = F.array_append(words, F.concat_ws(" ", F.lit("in county"), "county"))
+    train = in_split(facilities, "train")
+    vocabulary = commonest_values(train, F.explode(terms), MOST_TERMS, MIN_FACILITIES_PER_TERM)
+    if not vocabulary:
+        return facilities.withColumn("features", hours)
+    wording = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "wording")
+    described = wording.transform(facilities.withColumns({"hours": hours, "terms": terms}))
+    return VectorAssembler(inputCols=["hours", "wording"], outputCol="features").transform(described)

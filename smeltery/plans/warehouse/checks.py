@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import prefer
@@ -10,9 +10,10 @@ from smeltery.functions.measures import breaks_measure_rule
 from smeltery.functions.text import has_outer_space, match_key
 from smeltery.operators.history import key_history, reversed_ranges
 from smeltery.operators.joins import Lookup, enrich, match_count
-from smeltery.operators.profiling import labelled_union, union_all, value_counts
+from smeltery.operators.profiling import label_rows, labelled_union, union_all, value_counts
 from smeltery.operators.quality import (
     any_of,
+    dangling_keys,
     dates_out_of_range,
     invalid_int_dates,
     key_overlap,
@@ -105,11 +106,8 @@ def link_overlap(bronze: TableReader, silver: TableReader) -> DataFrame:
 
     layers = {"bronze": keys_of(bronze, BRONZE_LINKS), "silver": keys_of(silver, SILVER_LINKS)}
     overlap = key_overlap(labelled_union("layer", layers), by=["layer", "link"])
-    every_link = (
-        overlap.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(layers))).alias("layer"))
-        .withColumn("link", F.explode(F.lit(list(SILVER_LINKS))))
-    )
+    every_layer = label_rows(overlap.sparkSession, "layer", layers)
+    every_link = every_layer.withColumn("link", F.explode(F.lit(list(SILVER_LINKS))))
     return every_link.join(overlap, ["layer", "link"], "left").fillna(0)
 
 
@@ -158,27 +156,18 @@ def orphan_facts(star: Star) -> DataFrame:
 
 def star_integrity(star: Star) -> DataFrame:
     """One row with the star's sizes, its multiplied customers, its orphans and its total sales."""
-
-    def presence(dimension: DataFrame, key: str) -> Lookup:
-        return match_count(dimension, F.col(key), F.col(key), f"{key}_rows")
-
-    facts = enrich(
-        star.facts(), presence(star.customers, "customer_key"), presence(star.products, "product_key")
-    )
-    rows_per_customer = star.customers.groupBy("customer_id").count()
-    multiplied = rows_per_customer.where(F.col("count") > 1)
-    totals = facts.agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(F.isnull("customer_key_rows")).alias("facts_without_customer"),
-        F.count_if(F.isnull("product_key_rows")).alias("facts_without_product"),
-        F.sum("sales").alias("total_sales"),
-    )
-    return totals.select(
-        _row_count(star.customers).alias("customer_rows"),
-        _row_count(multiplied).alias("multiplied_customers"),
-        _row_count(star.products).alias("product_rows"),
-        "*",
-    )
+    facts, rows = star.facts(), F.count("*")
+    orphaned = F.zeroifnull(F.sum("row_count"))
+    others = {
+        "customer_rows": star.customers.agg(rows),
+        "multiplied_customers": key_violations(star.customers, ["customer_id"]).agg(rows),
+        "product_rows": star.products.agg(rows),
+        "fact_rows": facts.agg(rows),
+        "facts_without_customer": dangling_keys(facts, star.customers, "customer_key").agg(orphaned),
+        "facts_without_product": dangling_keys(facts, star.products, "product_key").agg(orphaned),
+    }
+    total = facts.agg(F.sum("sales").alias("total_sales"))
+    return total.select(*(figure.scalar().alias(name) for name, figure in others.items()), "*")
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +264,3 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the sources' keys line up, before and after key cleaning."""
     return link_overlap(raw_inputs(spark, data_dir), cleaned_inputs(spark, data_dir))
-
-
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()

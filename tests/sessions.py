@@ -17,8 +17,9 @@ AS_IF_LARGE = {
 
 
 def local_session(folder: Path) -> SparkSession:
+    """A session on all cores that, like a cluster, gives a failed task another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -39,7 +39,8 @@ def test_matched_and_unmatched_split_the_rows(any_size):
 @pytest.mark.parametrize("left_rows, right_rows", [(2_000, 1), (1, 2_000)])
 def test_a_hot_key_is_spread_over_tasks(as_if_large, left_rows, right_rows):
     def one_key(count: int, name: str):
-        return as_if_large.range(count).select((F.col("id") % 1).alias("key"), F.col("id").alias(name))
+        rows = as_if_large.range(count, numPartitions=16)
+        return rows.select((F.col("id") % 1).alias("key"), F.col("id").alias(name))
 
     joined = enrich(one_key(left_rows, "a"), Lookup(one_key(right_rows, "b"), *on_key(), ["b"]))
     assert largest_share(joined) < 0.6
