@@ -6,13 +6,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from smeltery.jobs import all_jobs
-from smeltery.plans.warehouse.full_load import load_warehouse
-from smeltery.plans.warehouse.gold import load_gold
 from smeltery.plans.warehouse.incremental import MERGES
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load
+from smeltery.plans.warehouse.loading import load_warehouse, merge_delivery
 from smeltery.runtime.session import build_session
-from smeltery.sources.csv_files import delivery_paths, read_lines
 from smeltery.sources.inputs import AS_OF_SETTING, DEFAULT_AS_OF
 
 
@@ -24,21 +21,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(options.master), options.target, options.catalog_prefix)
-    load = load_warehouse(options.source, warehouse, options.load_time, resume=options.resume)
+    load = load_warehouse(options.source, _target(options), options.load_time, resume=options.resume)
     load.report().show(truncate=False)
 
 
 def _merge(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(options.master), options.target, options.catalog_prefix)
-    lines = read_lines(warehouse.spark, delivery_paths(options.source, options.tables))
-    load = Load.begin(warehouse, options.load_time)
-    for table in options.tables:
-        MERGES[table](warehouse, lines, options.delivery, load.load_time)
-    load_gold(load)
+    target = _target(options)
+    load = merge_delivery(options.source, target, options.delivery, options.load_time, options.tables)
     load.report().show(truncate=False)
 
 
+def _target(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.target, options.catalog_prefix)
+
+
 def _run(options: argparse.Namespace) -> None:
     settings = {AS_OF_SETTING: options.as_of.isoformat()} if options.as_of else {}
     result = all_jobs()[options.job](build_session(options.master, settings), options.data)

@@ -52,6 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_distinct_links(links))
         tasks = math.ceil(links.count() / rows_per_task(links.sparkSession))
         if tasks <= 1:
+            # What is left has been counted, and is no more than any other task was given.
             roots = materialize(_merge_within_tasks(links.coalesce(1)))
             break
         merged = materialize(_merge_within_tasks(_deal(links, tasks, seed=len(levels))))

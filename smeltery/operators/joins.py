@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.skew import HotKeys, find_hot_keys
 from smeltery.operators.windows import carry_forward
-from smeltery.runtime.sizing import is_small, reusable
+from smeltery.runtime.sizing import reusable, will_be_broadcast
 
 _KEY = "_lookup_key"
 
@@ -35,7 +35,7 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     ``rows`` itself.
     """
     tables = [lookup.keyed_rows() for lookup in lookups]
-    shuffled = [not is_small(table) for table in tables]
+    shuffled = [not will_be_broadcast(table) for table in tables]
     enriched = sampled = reusable(rows) if any(shuffled) else rows
     fanned_out = False
     for lookup, table, needs_shuffle in zip(lookups, tables, shuffled):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.profiling import column_counts, union_all
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load, RowCounts
+from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.schemas import BRONZE, DELIVERY, LONG, REJECTED_LINES, TEXT, columns
 from smeltery.sources.csv_lines import (
     CsvLayout,

@@ -19,7 +19,7 @@ from smeltery.operators.history import current_versions
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.windows import number_rows
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load, RowCounts
+from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.plans.warehouse.silver import TableReader, cleaned_inputs
 from smeltery.runtime.parallel import side_by_side
 from smeltery.schemas import (

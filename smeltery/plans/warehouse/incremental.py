@@ -1,7 +1,8 @@
 """Bring a later delivery into the cleaned layer without reloading it.
 
-Each function can be run again after a stop, and then neither loses nor doubles a row. ``delivery``
-is a name of the caller's choice by which a repeated delivery is recognized.
+The raw table gets the same change, so cleaning it afresh would lose nothing. Each function can be
+run again after a stop, and then neither loses nor doubles a row. ``delivery`` is a name of the
+caller's choice by which a repeated delivery is recognized.
 """
 
 from datetime import datetime, timedelta
@@ -60,14 +61,16 @@ def append_delivery(
     """Add all rows delivered for ``table``, once. Earlier rows and their files are not touched."""
     if table in (CUSTOMERS, PRODUCTS):
         raise ValueError(f"rows of {table} depend on each other, so they must be merged")
-    delivered = clean(table, receive(warehouse, table, lines, delivery), load_time)
-    warehouse.silver[table].append(stamped(delivered, load_time), Batch(delivery))
+    raw = receive(warehouse, table, lines, delivery)
+    warehouse.bronze[table].append(raw, Batch(delivery))
+    warehouse.silver[table].append(stamped(clean(table, raw, load_time), load_time), Batch(delivery))
 
 
 def merge_orders(warehouse: Warehouse, lines: DataFrame, delivery: str, load_time: datetime) -> None:
     """Add the delivered orders. An order that is sent again replaces all its earlier lines."""
-    delivered = clean_sales(receive(warehouse, SALES, lines, delivery, key="sls_order_num"))
-    warehouse.silver[SALES].merge(stamped(delivered, load_time), match_key("sls_order_num"))
+    raw, order = receive(warehouse, SALES, lines, delivery, key="sls_order_num"), match_key("sls_order_num")
+    warehouse.bronze[SALES].merge(raw, order)
+    warehouse.silver[SALES].merge(stamped(clean_sales(raw), load_time), order)
 
 
 def upsert_customers(
@@ -78,7 +81,9 @@ def upsert_customers(
     Returns the ``cst_id`` and ``merge_action`` (``inserted`` or ``updated``) of those rows.
     """
     table, customer = warehouse.silver[CUSTOMERS], F.col("cst_id")
-    delivered = clean_customer_versions(receive(warehouse, CUSTOMERS, lines, delivery))
+    raw = receive(warehouse, CUSTOMERS, lines, delivery)
+    warehouse.bronze[CUSTOMERS].append(raw, Batch(delivery))
+    delivered = clean_customer_versions(raw)
     known = reusable(matched(table.read().drop(LOAD_TIME), delivered, customer, customer))
     before = known.select(customer, F.struct(*delivered.columns).alias("before"))
     action = F.when(F.isnull("before"), "inserted").when(
@@ -100,8 +105,7 @@ def merge_product_versions(
     """Add new, back-dated and corrected versions, and rebuild the ranges of those products only.
 
     A version is known by its whole raw key and its start to the second, neither of which survives
-    cleaning. So the delivery is merged into the raw table, and the products it touches are cleaned
-    afresh from there.
+    cleaning. So the products that the delivery touches are cleaned afresh from the raw table.
     """
     raw_table = warehouse.bronze[PRODUCTS]
     delivered = receive(warehouse, PRODUCTS, lines, delivery)

@@ -92,16 +92,18 @@ class Load:
 
     def _attempt(self, layer: str, table: str, load_table: Callable[[str], RowCounts]) -> None:
         started = time.monotonic()
+
+        def seconds() -> float:
+            return round(time.monotonic() - started, 3)
+
         try:
             counts = load_table(table)
         except Exception as error:
             message = f"{type(error).__name__}: {error}".splitlines()[0]
-            seconds = time.monotonic() - started
-            self._record(layer, [table], status="failed", seconds=seconds, error=message)
+            self._record(layer, [table], status="failed", seconds=seconds(), error=message)
             raise LoadError(f"loading {layer}.{table} failed: {message}") from error
-        seconds = time.monotonic() - started
-        self._record(layer, [table], status="loaded", seconds=seconds, **counts._asdict())
-        logger.info("loaded %s.%s: %d rows in %.1f s", layer, table, counts.rows_out, seconds)
+        self._record(layer, [table], status="loaded", seconds=seconds(), **counts._asdict())
+        logger.info("loaded %s.%s: %d rows in %.1f s", layer, table, counts.rows_out, seconds())
 
     def _record(self, layer: str, tables: Iterable[str], **outcome: object) -> None:
         with self._lock:

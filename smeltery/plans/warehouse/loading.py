@@ -1,7 +1,7 @@
-"""The whole warehouse from one entry point: delivered files in, a checked star out."""
+"""The two entry points for the whole warehouse: delivered files in, a checked star out."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from smeltery.operators.profiling import labelled_union
 from smeltery.plans.warehouse.bronze import load_bronze
 from smeltery.plans.warehouse.checks import star_integrity
 from smeltery.plans.warehouse.gold import Star, load_gold
+from smeltery.plans.warehouse.incremental import MERGES
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load
+from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.plans.warehouse.silver import load_silver, raw_inputs
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import BRONZE, DELIVERY, GOLD
@@ -22,17 +23,15 @@ logger = logging.getLogger(__name__)
 
 INTEGRITY_TABLE = "star_integrity"
 
+# A folder of <table>*.csv files, a file, folder or glob per raw table, or a table of lines.
+Source = str | Mapping[str, str] | DataFrame
+
 
 def load_warehouse(
-    source: str | Mapping[str, str] | DataFrame,
-    target: Warehouse,
-    load_time: datetime | None = None,
-    *,
-    resume: bool = False,
+    source: Source, target: Warehouse, load_time: datetime | None = None, *, resume: bool = False
 ) -> Load:
     """Replace all three layers of ``target`` with a delivery, and return the record of the load.
 
-    ``source`` is a folder of ``<table>*.csv`` files, a path per raw table, or a table of lines.
     A load that fails can simply be run again; with ``resume`` it keeps its load time and skips the
     raw and cleaned tables that were finished. Readers see the earlier star until the new one is
     complete. Integrity findings are logged and stored as ``control/star_integrity``; they do not
@@ -48,6 +47,31 @@ def load_warehouse(
     return load
 
 
+def merge_delivery(
+    source: Source,
+    target: Warehouse,
+    delivery: str,
+    load_time: datetime | None = None,
+    tables: Sequence[str] = tuple(MERGES),
+) -> Load:
+    """Merge a later delivery's customers, products and orders into ``target`` and rebuild the star.
+
+    ``delivery`` is a name that no other delivery has. A merge that fails can simply be run again.
+    """
+    load = Load.begin(target, load_time)
+    lines = _delivered_lines(target.spark, source, tables)
+
+    def merge_table(name: str) -> RowCounts:
+        before = target.silver.read(name)
+        MERGES[name](target, lines, delivery, load.load_time)
+        return RowCounts(rows_in=before.count(), rows_out=target.silver.read(name).count())
+
+    load.run("merge", tables, merge_table)
+    load_gold(load)
+    _report_integrity(target)
+    return load
+
+
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from delivered lines alone; return the fact with its main attributes."""
     warehouse = Warehouse.temporary(spark, in_catalog=True)
@@ -83,9 +107,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("stage", {"before": before, "after": what_readers_see()})
 
 
-def _delivered_lines(
-    spark: SparkSession, source: str | Mapping[str, str] | DataFrame, tables: list[str]
-) -> DataFrame:
+def _delivered_lines(spark: SparkSession, source: Source, tables: Sequence[str]) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     paths = delivery_paths(source, tables) if isinstance(source, str) else source

@@ -16,7 +16,7 @@ from smeltery.operators.dedup import keep_latest
 from smeltery.operators.history import validity_ranges
 from smeltery.operators.profiling import labelled_union
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load, RowCounts
+from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,

@@ -9,6 +9,9 @@ from smeltery.runtime.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.smeltery.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+SMALL_INPUT_SETTING = "spark.smeltery.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
+
 _SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
 
 
@@ -29,7 +32,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    """Whether ``rows`` are too few for skew or recomputation to matter. Runs no job."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    return estimated_bytes(rows) <= int(limit)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 

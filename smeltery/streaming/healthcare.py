@@ -1,12 +1,13 @@
 """Keep hospital stays and a patient cohort current as their records arrive."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from smeltery.operators.skew import salt
+from smeltery.operators.skew import HotKeys, find_hot_keys
 from smeltery.plans.patients.cohorts import readmitted, with_condition
 from smeltery.schemas import (
     ADMISSIONS,
@@ -19,6 +20,8 @@ from smeltery.schemas import (
     columns,
     extended,
 )
+from smeltery.sources.inputs import read_input
+from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Table
 from smeltery.streaming.backfill import Backfill
 from smeltery.streaming.sinks import UpsertTable, append_once, for_each_batch
@@ -37,18 +40,17 @@ def follow_stays(admissions: DataFrame, stays: UpsertTable) -> DataStreamWriter:
 
 
 def extend_cohort(
-    patients: DataFrame, services: DataFrame, condition: str, cohort: Table, spread: int = 8
+    patients: DataFrame, services: DataFrame, condition: str, cohort: Table, hot_ids: HotKeys = HotKeys()
 ) -> DataStreamWriter:
     """Append readmitted patients with ``condition`` as soon as both their records have arrived.
 
-    Only qualifying rows are kept as state. The rows of one patient id are spread over ``spread``
-    state partitions, each of which gets the one services row. Keep ``spread`` the same for as long
-    as the checkpoint lives.
+    Only qualifying rows are kept as state. The patient rows of ``hot_ids`` are spread over several
+    state partitions, each of which gets the services row. State cannot be dealt anew, so the hot
+    ids given at the first start stay in force for as long as ``cohort`` exists.
     """
-    candidates = readmitted(patients).withColumn("_part", salt(spread, patients.columns))
-    affected = with_condition(services, condition).withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    )
+    hot, patient = _first_given(hot_ids, Journal(cohort.location / "_hot_ids")), F.col("patient_id")
+    candidates = readmitted(patients).withColumn("_part", hot.own_part(patient, patients.columns))
+    affected = with_condition(services, condition).withColumn("_part", hot.every_part(patient))
     members = candidates.join(affected, ["patient_id", "_part"])
     return for_each_batch(members, partial(append_once, cohort))
 
@@ -66,5 +68,14 @@ def stream_readmission_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill = Backfill(spark, data_dir)
     cohort = Table(spark, backfill.folder / "cohort", BACK_PAIN_COHORT)
     patients, services = backfill.stream(PATIENTS), backfill.stream(SERVICES)
-    backfill.run(extend_cohort(patients, services, "back_pain", cohort))
+    hot_ids = find_hot_keys(readmitted(read_input(spark, data_dir, PATIENTS)), F.col("patient_id"))
+    backfill.run(extend_cohort(patients, services, "back_pain", cohort, hot_ids))
     return cohort.read()
+
+
+def _first_given(hot_ids: HotKeys, journal: Journal) -> HotKeys:
+    version, entry = journal.latest()
+    if entry is None:
+        journal.add(version, asdict(hot_ids))
+        return hot_ids
+    return HotKeys(tuple(entry["values"]), entry["parts"])

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from smeltery.runtime.scratch import SHARED_FOLDER_SETTING
 from smeltery.runtime.session import build_session
-from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING
+from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
     ROWS_PER_TASK_SETTING: "10",
+    SMALL_INPUT_SETTING: "0",
 }
 
 

@@ -13,10 +13,10 @@ from smeltery.plans.patients import services
 from smeltery.plans.staffing.cleaning import staffing_fill_control_type
 from smeltery.plans.warehouse import gold, incremental, silver
 from smeltery.plans.warehouse.bronze import load_bronze
-from smeltery.plans.warehouse.full_load import INTEGRITY_TABLE, load_warehouse
 from smeltery.plans.warehouse.identities import KEYED_SALES, CustomerKeys
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loads import Load, LoadError
+from smeltery.plans.warehouse.load_log import Load, LoadError
+from smeltery.plans.warehouse.loading import INTEGRITY_TABLE, load_warehouse
 from smeltery.runtime.paths import unique_name
 from smeltery.schemas import (
     BRONZE,
@@ -169,6 +169,8 @@ def test_a_merge_survives_a_stop_and_a_repeat(warehouse, raw, awkward_dir, monke
         by_name = warehouse.spark.table(str(warehouse.silver.catalog_name(table)))
         shared = [name for name in by_name.columns if name in expected.column_names]
         assert_same_table(by_name.select(shared).toArrow(), expected.select(shared))
+    afresh = silver.clean(table, warehouse.bronze.read(table), LATER)
+    assert rows_of(afresh) == rows_of(warehouse.silver.read(table).drop(LOAD_TIME))
     assert rows_of(warehouse.quarantine.read(table)) == quarantined
     assert ("missing_key" in {line[3] for line in quarantined}) == (table == SALES)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.definitions import Definitions
+from smeltery.operators.skew import HotKeys
 from smeltery.plans.warehouse.gold import star_of_inputs
 from smeltery.schemas import (
     ADMISSIONS,
@@ -48,13 +49,14 @@ class Arrivals:
         reader = self.spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
         return reader.parquet(str(self.folder / name))
 
-    def run(self, writer) -> None:
+    def run(self, writer, after_restart=None) -> None:
         for part in range(PARTS):
             for name, rows in self.shuffled.items():
                 (self.folder / name / str(part)).mkdir()
                 awkward.write_tables(self.folder / name / str(part), {name: rows[part::PARTS]})
             if part == 1:
                 self._drain_and_stop(writer)
+                writer = after_restart or writer
             else:
                 drain(self.spark, writer, str(self.folder / "checkpoint"), state_partitions=2)
 
@@ -114,7 +116,9 @@ def test_repeated_admissions_are_recognized_across_restarts(spark, arrivals):
 def test_the_cohort_matches_whichever_record_comes_first(spark, arrivals):
     cohort = Table(spark, arrivals.target, healthcare.BACK_PAIN_COHORT)
     patients, services = arrivals.stream(PATIENTS), arrivals.stream(SERVICES)
-    arrivals.run(healthcare.extend_cohort(patients, services, "back_pain", cohort))
+    first_start = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys(("P10",), 5))
+    restart = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys(("P12",), 9))
+    arrivals.run(first_start, restart)
     arrivals.assert_defined(cohort, "stream_readmission_cohort")
 
 
