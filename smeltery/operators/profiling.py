@@ -1,42 +1,17 @@
 """Exact column profiles. However many columns are asked for, each is read once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from smeltery.operators.shaping import cells, count_by, labelled_union, union_all
 from smeltery.operators.windows import number_within
 
 _COLUMNS_PER_GROUP = 16
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all ``frames``, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
-
-
-def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of all ``frames``, led by a column ``label`` that says where each came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-
-
-def label_rows(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
-    """One row per label, to keep a label in a report even if no data falls under it."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
-
-
-def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ``row_count`` per combination of ``keys``; of the whole table without any."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-
-
-def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per row and named column, nulls included."""
-    return rows.unpivot([], list(names), "column_name", "value")
-
-
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every ``value`` of each column. Values become text; null is a value."""
     as_text = rows.select([F.col(name).cast("string") for name in names])
@@ -49,9 +24,7 @@ def changed_values(rows: DataFrame, before: Column, after: Column) -> DataFrame:
     return count_by(changed, before.alias("old_value"), after.alias("new_value"))
 
 
-def ranked_domains(
-    rows: DataFrame, names: Sequence[str], descending: Sequence[str] = ()
-) -> DataFrame:
+def ranked_domains(rows: DataFrame, names: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:
     """``value_counts`` with a ``value_rank`` per column, in which null is the greatest value.
 
     Integer columns are ordered as numbers, and may be named in ``descending``.

@@ -2,27 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import int_date_fault
+from smeltery.functions.expressions import any_of, each_that_applies
 from smeltery.functions.measures import breaks_measure_rule, repair_amount, repair_price
 from smeltery.functions.text import has_outer_space
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.operators.profiling import cells, count_by
-
-
-def any_of(conditions: Sequence[Column]) -> Column:
-    """True where at least one condition is."""
-    return reduce(lambda left, right: left | right, conditions, F.lit(False))
-
-
-def each_that_applies(conditions: Mapping[str, Column]) -> Column:
-    """One row per label whose condition is true; none for a row that meets no condition."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.explode(F.array_compact(F.array(*labels)))
+from smeltery.operators.shaping import cells, count_by
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

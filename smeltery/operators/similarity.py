@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.expressions import evaluated_once
 from smeltery.functions.text import name_words
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.operators.profiling import union_all
+from smeltery.operators.shaping import union_all
 from smeltery.operators.windows import with_group_totals
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.sizing import reusable

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import evaluated_once
-from smeltery.operators.profiling import labelled_union, per_column
+from smeltery.operators.profiling import per_column
+from smeltery.operators.shaping import labelled_union
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14

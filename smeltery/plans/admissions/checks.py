@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import is_blank, parse_reading
 from smeltery.operators.dedup import label_duplicates
 from smeltery.operators.outliers import DEVIATIONS, sigma_clipping, z_score_outliers
-from smeltery.operators.profiling import (
-    column_counts,
-    label_rows,
-    labelled_union,
-    missing_counts,
-    ranked_domains,
-    value_counts,
-)
+from smeltery.operators.profiling import column_counts, missing_counts, ranked_domains, value_counts
+from smeltery.operators.shaping import label_rows, labelled_union
 from smeltery.operators.windows import sort_rows, with_group_totals
 from smeltery.schemas import ADMISSIONS, LABS, STAY_KEY
 from smeltery.sources.inputs import read_input
@@ -36,9 +30,10 @@ def profile(admissions: DataFrame) -> DataFrame:
         "outliers": single(STAY, z_score_outliers(admissions.select(STAY), STAY), F.count("*")),
     }
     nulls = F.col("null_count")
+    values_with_null = F.col("distinct_count") + (nulls > 0).cast("int")
     per_column = column_counts({ADMISSIONS: admissions.select(*PROFILED)}).unpivot(
         "column_name",
-        [nulls.alias("nulls"), (F.col("distinct_count") + F.least(nulls, F.lit(1))).alias("distinct_values")],
+        [nulls.alias("nulls"), values_with_null.alias("distinct_values")],
         "check_name",
         "findings",
     )

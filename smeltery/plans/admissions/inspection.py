@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.expressions import any_of
 from smeltery.operators.outliers import with_z_score, z_score_outliers
-from smeltery.operators.quality import any_of
 from smeltery.operators.windows import with_group_totals
 from smeltery.plans.admissions.checks import PROFILED, STAY
 from smeltery.schemas import ADMISSIONS

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.expressions import any_of, each_that_applies
 from smeltery.operators.joins import enrich, match_count, unmatched
-from smeltery.operators.quality import any_of, each_that_applies
 from smeltery.runtime.paths import SharedPath
 from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.schemas import DELIVERY, HEALTHCARE, LONG, SERVICES, TEXT, columns

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.profiling import column_counts, union_all
+from smeltery.operators.profiling import column_counts
+from smeltery.operators.shaping import union_all
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.schemas import BRONZE, DELIVERY, LONG, REJECTED_LINES, TEXT, columns

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import prefer
+from smeltery.functions.expressions import any_of
 from smeltery.functions.measures import breaks_measure_rule
 from smeltery.functions.text import has_outer_space, match_key
 from smeltery.operators.history import key_history, reversed_ranges
 from smeltery.operators.joins import Lookup, enrich, match_count
-from smeltery.operators.profiling import label_rows, labelled_union, union_all, value_counts
+from smeltery.operators.profiling import value_counts
 from smeltery.operators.quality import (
-    any_of,
     dangling_keys,
     dates_out_of_range,
     invalid_int_dates,
@@ -22,6 +22,7 @@ from smeltery.operators.quality import (
     orphans,
     untrimmed_values,
 )
+from smeltery.operators.shaping import label_rows, labelled_union, union_all
 from smeltery.operators.windows import sort_rows
 from smeltery.plans.warehouse.gold import CATEGORY_LABELS, Star, star_of_inputs
 from smeltery.plans.warehouse.silver import CUSTOMER_NAMES, LABELLERS, TableReader, cleaned_inputs, raw_inputs

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
-from smeltery.operators.profiling import labelled_union
+from smeltery.operators.shaping import labelled_union
 from smeltery.operators.sketches import (
     estimate_cardinalities,
     estimate_heavy_keys,

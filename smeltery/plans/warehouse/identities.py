@@ -60,6 +60,11 @@ class CustomerKeys:
         keyed_sales.rewrite(affected=now_known, change=with_keys)
 
 
+def keyed_sales_table(warehouse: Warehouse) -> Table:
+    """Cleaned sales with stable customer keys. Lines that wait for a customer are stored apart."""
+    return warehouse.control_table("keyed_sales", KEYED_SALES, keep_apart="customer_key IS NULL")
+
+
 def customer_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend customer keys over two loads, beside the keys that numbering afresh would give."""
     warehouse = Warehouse.temporary(spark)
@@ -75,7 +80,7 @@ def customer_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the sales, repair them after a later delivery, and report on customers who were missing."""
     warehouse = Warehouse.temporary(spark)
-    keys, sales = CustomerKeys(warehouse), warehouse.control_table("keyed_sales", KEYED_SALES)
+    keys, sales = CustomerKeys(warehouse), keyed_sales_table(warehouse)
     keys.extend(read_input(spark, data_dir, CUSTOMERS))
     sales.replace(keys.assign(stamped(clean_sales(read_input(spark, data_dir, SALES)), as_of(spark))))
 

@@ -68,7 +68,8 @@ def append_delivery(
 
 def merge_orders(warehouse: Warehouse, lines: DataFrame, delivery: str, load_time: datetime) -> None:
     """Add the delivered orders. An order that is sent again replaces all its earlier lines."""
-    raw, order = receive(warehouse, SALES, lines, delivery, key="sls_order_num"), match_key("sls_order_num")
+    raw = receive(warehouse, SALES, lines, delivery, key="sls_order_num")
+    order = match_key("sls_order_num")
     warehouse.bronze[SALES].merge(raw, order)
     warehouse.silver[SALES].merge(stamped(clean_sales(raw), load_time), order)
 

@@ -11,8 +11,8 @@ from smeltery.functions.text import is_blank, match_key, unpadded_length
 from smeltery.operators.dedup import surplus_copies
 from smeltery.operators.history import key_history, rank_versions, reversed_ranges
 from smeltery.operators.joins import unmatched
-from smeltery.operators.profiling import count_by, labelled_union
 from smeltery.operators.quality import dates_out_of_range, key_violations, measure_violations
+from smeltery.operators.shaping import count_by, labelled_union
 from smeltery.plans.warehouse.gold import customers_with_erp_rows, star_of_inputs, with_category
 from smeltery.plans.warehouse.silver import COUNTRIES, category_id, cleaned_inputs, product_number
 from smeltery.schemas import (

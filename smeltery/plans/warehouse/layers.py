@@ -89,6 +89,6 @@ class Warehouse:
             table.declare()
         self.gold.declare()
 
-    def control_table(self, name: str, schema: StructType) -> Table:
+    def control_table(self, name: str, schema: StructType, keep_apart: str | None = None) -> Table:
         """A table that serves the loads themselves, such as a report or a key map."""
-        return Table(self.spark, self.location / "control" / name, schema)
+        return Table(self.spark, self.location / "control" / name, schema, keep_apart=keep_apart)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.codes import UNKNOWN
 from smeltery.functions.text import match_key
 from smeltery.operators.history import current_versions, rank_versions, validity_ranges
-from smeltery.operators.profiling import count_by
+from smeltery.operators.shaping import count_by
 from smeltery.operators.windows import carry_forward, number_rows
 from smeltery.plans.warehouse.gold import customers_with_erp_rows
 from smeltery.plans.warehouse.silver import clean_customer_versions, cleaned_inputs, with_labels

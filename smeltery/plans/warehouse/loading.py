@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators.profiling import labelled_union
+from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.bronze import load_bronze
 from smeltery.plans.warehouse.checks import star_integrity
 from smeltery.plans.warehouse.gold import Star, load_gold

@@ -12,7 +12,8 @@ from smeltery.functions.codes import prefer
 from smeltery.functions.dates import int_date, null_if_future
 from smeltery.functions.measures import implied_price, repair_amount, repair_price
 from smeltery.functions.text import match_key
-from smeltery.operators.profiling import cells, changed_values, labelled_union
+from smeltery.operators.profiling import changed_values
+from smeltery.operators.shaping import cells, labelled_union
 from smeltery.plans.warehouse import silver
 from smeltery.plans.warehouse.gold import customers_with_erp_rows
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, SALES_MEASURES

@@ -7,7 +7,7 @@ from smeltery.functions.dates import int_date, month_of
 from smeltery.functions.measures import breaks_measure_rule, repair_action, repair_amount, repair_price
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import asof_join
-from smeltery.operators.profiling import labelled_union
+from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.gold import Star, star_of_inputs
 from smeltery.plans.warehouse.silver import cleaned_inputs
 from smeltery.runtime.sizing import reusable

@@ -14,7 +14,7 @@ from smeltery.functions.measures import repair_amount, repair_price
 from smeltery.functions.text import match_key, strip_prefix, strip_separator
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.history import validity_ranges
-from smeltery.operators.profiling import labelled_union
+from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.schemas import (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators.profiling import count_by
+from smeltery.operators.shaping import count_by
 from smeltery.plans.warehouse.incremental import (
     append_delivery,
     delivered_at,

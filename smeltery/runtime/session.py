@@ -1,6 +1,8 @@
 """A Spark session with settings that suit the library. Every job also runs in any other session."""
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and overridden setting: the number of blocks using it, and the value to go back to.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,6 +34,30 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of the block, then put back what the session had.
+
+    Blocks may overlap in several threads. The setting then stays until the last of them ends, so
+    that it cannot change between the planning and the running of another thread's query.
+    """
+    with _overrides_lock:
+        users, original = _overrides.get((spark, key)) or (0, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+        _overrides[spark, key] = users + 1, original
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            users, original = _overrides.pop((spark, key))
+            if users > 1:
+                _overrides[spark, key] = users - 1, original
+            elif original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow avoids starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.profiling import union_all
+from smeltery.operators.shaping import union_all
 from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import LINES
@@ -18,12 +18,18 @@ _NO_NULL_MARKER = "\x00"
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    layout: CsvLayout,
+    columns: Sequence[str] | None = None,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """The files at ``path`` in the layout's schema. The first unreadable row fails the job.
 
     ``columns`` lists the files' fields if they come in another order or only in part; the table's
     other columns are then null. This uses Spark's own reader and its notion of a readable field.
+    ``multiline`` allows line breaks within quotes, at the price of one task per file.
     """
     listed = StructType([layout.schema[name] for name in columns or layout.schema.names])
     quote = '"' if layout.quoted else ""
@@ -34,6 +40,7 @@ def read_csv(
         quote=quote,
         escape=quote,
         nullValue=_NO_NULL_MARKER,
+        multiLine=multiline,
         mode="FAILFAST",
     )
     return rows.to(layout.schema)

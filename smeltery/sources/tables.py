@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.expressions import any_of
 from smeltery.operators.joins import matched, unmatched
-from smeltery.operators.profiling import labelled_union
-from smeltery.operators.quality import any_of, key_violations
+from smeltery.operators.quality import key_violations
+from smeltery.operators.shaping import labelled_union
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.session import overriding
 from smeltery.runtime.sizing import reusable
 from smeltery.sources.catalog import CatalogName
 from smeltery.sources.journal import Journal
@@ -58,7 +60,9 @@ class Table:
 
     Written rows are bound to ``schema`` by name; a column they lack takes its SQL expression from
     ``defaults``. ``required`` columns may hold no null and the ``primary_key`` column no value
-    twice. With a ``catalog_name``, SQL users find the current rows under that name.
+    twice. Rows that meet the SQL condition ``keep_apart`` get files of their own, so that changing
+    them later rewrites nothing else. With a ``catalog_name``, SQL users find the current rows under
+    that name.
     """
 
     def __init__(
@@ -70,6 +74,7 @@ class Table:
         defaults: Mapping[str, str] | None = None,
         required: Sequence[str] = (),
         primary_key: str | None = None,
+        keep_apart: str | None = None,
         catalog_name: CatalogName | None = None,
     ):
         self.spark = spark
@@ -78,6 +83,7 @@ class Table:
         self.defaults = defaults or {}
         self.required = tuple(required)
         self.primary_key = primary_key
+        self.keep_apart = keep_apart
         self.catalog_name = catalog_name
         self._journal = Journal(self.location / JOURNAL_FOLDER)
 
@@ -100,14 +106,14 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         state = self._state()
-        self._commit(state, [self._write(rows, beside=[])])
+        self._commit(state, self._write(rows, beside=[]))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without touching earlier files. A ``batch`` is added at most once."""
         state = self._state()
         if state.holds(batch):
             return self.declare()
-        self._commit(state, [*state.paths, self._write(rows, beside=state.paths)], batch)
+        self._commit(state, [*state.paths, *self._write(rows, beside=state.paths)], batch)
 
     def load_or_divert(
         self, rows: DataFrame, divert: Column, other: Table, batch: Batch | None = None
@@ -122,25 +128,17 @@ class Table:
         state = self._state()
         if state.holds(batch):
             return self.declare()
-        diverted = divert.eqNullSafe(True)
         only_there = [column for column in other.schema if column.name not in self.schema.names]
-        blanked = {column.name: F.when(diverted, F.col(column.name)) for column in only_there}
-        combined = StructType([*self.schema, *only_there]).add("diverted", "boolean")
-        folder = unique_name("data")
-        flagged = rows.withColumns(blanked | {"diverted": diverted}).to(combined)
-        flagged.write.parquet(str(self.location / folder), partitionBy="diverted")
-
-        def written(side: str) -> list[str]:
-            path = f"{folder}/diverted={side}"
-            return [path] if (self.location / path).exists() else []
-
-        set_aside = self._scan(written("true"), other.schema)
+        blanked = {column.name: F.when(divert, F.col(column.name)) for column in only_there}
+        flagged = rows.withColumns(blanked | {"_divert": divert})
+        combined = StructType([*self.schema, *only_there])
+        kept, diverted = self._write_apart(flagged, combined, F.col("_divert"))
         if batch:
-            other.append(set_aside, batch)
-            self._commit(state, [*state.paths, *written("false")], batch)
+            other.append(self._scan(diverted, other.schema), batch)
+            self._commit(state, [*state.paths, *kept], batch)
         else:
-            other.replace(set_aside)
-            self._commit(state, written("false"))
+            other.replace(self._scan(diverted, other.schema))
+            self._commit(state, kept)
 
     def merge(self, rows: DataFrame, key: Column) -> None:
         """Add ``rows`` in place of all stored rows that share a non-null ``key`` with one of them."""
@@ -173,7 +171,7 @@ class Table:
             touched = {_relative_path(uri) for (uri,) in found.select("_file").distinct().collect()}
         untouched = sorted(files - touched)
         written = self._write(change(self._scan(sorted(touched))), beside=untouched)
-        self._commit(state, [*untouched, written])
+        self._commit(state, untouched + written)
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been appended."""
@@ -204,14 +202,29 @@ class Table:
             raise ValueError(f"rows for {self.location} lack the columns {sorted(unknown)}")
         return rows.withColumns({name: F.expr(self.defaults[name]) for name in missing}).to(self.schema)
 
-    def _write(self, rows: DataFrame, beside: Sequence[str]) -> str:
+    def _write(self, rows: DataFrame, beside: Sequence[str]) -> list[str]:
+        """Check and store rows that are to join the paths ``beside``; return their own paths."""
         rows = self._conform(rows)
         if self.required or self.primary_key:
             rows = reusable(rows)
             self._enforce_constraints(rows, self._scan(beside))
+        if self.keep_apart:
+            rest, apart = self._write_apart(rows, self.schema, F.expr(self.keep_apart))
+            return rest + apart
         folder = unique_name("data")
         rows.write.parquet(str(self.location / folder))
-        return folder
+        return [folder]
+
+    def _write_apart(self, rows: DataFrame, schema: StructType, condition: Column) -> list[list[str]]:
+        """In one pass, store the rows that fail and that meet ``condition``; return the paths of each."""
+        folder = unique_name("data")
+        flagged = rows.withColumn("apart", condition.eqNullSafe(True))
+        flagged = flagged.to(StructType(list(schema)).add("apart", "boolean"))
+        # Unless a task may keep both files open, Spark sorts all its rows by the flag first.
+        with overriding(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+            flagged.write.parquet(str(self.location / folder), partitionBy="apart")
+        sides = [f"{folder}/apart=false", f"{folder}/apart=true"]
+        return [[path] if (self.location / path).exists() else [] for path in sides]
 
     def _enforce_constraints(self, new: DataFrame, staying: DataFrame) -> None:
         incomplete = new.where(any_of([F.isnull(name) for name in self.required]))

@@ -1,11 +1,12 @@
 """Start and drain streams. The checkpoint must be on shared storage; reuse it to restart."""
 
-import threading
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smeltery.runtime.paths import SharedPath
+from smeltery.runtime.session import overriding
 
 # State grows with the number of keys, so it belongs on disk and is checkpointed by its changes.
 STATE_SETTINGS = {
@@ -16,8 +17,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
-
 
 def start(
     spark: SparkSession,
@@ -30,16 +29,13 @@ def start(
     ``state_partitions`` defaults to the session's shuffle partitions and is fixed at the first
     start. A stream keeps its own copy of the settings, so the session's are restored right away.
     """
-    with _starting:
-        wanted = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
-        if state_partitions:
-            wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
-        before = {key: spark.conf.get(key, None) for key in wanted}
-        try:
-            _apply(spark, wanted)
-            return writer.option("checkpointLocation", str(checkpoint)).start()
-        finally:
-            _apply(spark, before)
+    wanted = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with ExitStack() as settings:
+        for key, value in wanted.items():
+            settings.enter_context(overriding(spark, key, value))
+        return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
 def drain(
@@ -55,11 +51,3 @@ def drain(
     finally:
         query.stop()
     return query
-
-
-def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

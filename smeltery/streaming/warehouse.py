@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from smeltery.functions.expressions import any_of
 from smeltery.functions.measures import breaks_measure_rule
-from smeltery.operators.quality import any_of
 from smeltery.plans.warehouse.bronze import parse_delivery
 from smeltery.plans.warehouse.gold import fact_sales, publish_temporarily, star_of_inputs
 from smeltery.plans.warehouse.silver import clean_customer_versions, clean_sales, latest_customers

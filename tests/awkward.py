@@ -237,7 +237,7 @@ TABLES = {
     ),
     schemas.SERVICES: [
         ("P10", "Lab", *["Yes"] * 9),
-        ("P11", 'a, "b"', *["No"] * 9),
+        ("P11", 'a,\n"b"', *["No"] * 9),
         ("P12", "", *["yes", "No", "", "Yes ", "Yes"], *["No"] * 4),
         ("P13", "Lab", *["No"] * 9),
         ("P77", "Lab", *["Yes"] * 9),

@@ -13,7 +13,7 @@ from smeltery.plans.patients import services
 from smeltery.plans.staffing.cleaning import staffing_fill_control_type
 from smeltery.plans.warehouse import gold, incremental, silver
 from smeltery.plans.warehouse.bronze import load_bronze
-from smeltery.plans.warehouse.identities import KEYED_SALES, CustomerKeys
+from smeltery.plans.warehouse.identities import CustomerKeys, keyed_sales_table
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, LoadError
 from smeltery.plans.warehouse.loading import INTEGRITY_TABLE, load_warehouse
@@ -183,16 +183,18 @@ def test_a_delivery_is_appended_once_beside_the_earlier_files(warehouse, raw, as
     assert set(earlier_files) < set(warehouse.silver.read(SALES).inputFiles())
 
 
-def test_repeating_key_loads_and_repairs_changes_nothing(warehouse, raw):
-    keys, sales = CustomerKeys(warehouse), warehouse.control_table("sales", KEYED_SALES)
+def test_key_repairs_are_repeatable_and_leave_keyed_lines_in_place(warehouse, raw):
+    keys, sales = CustomerKeys(warehouse), keyed_sales_table(warehouse)
     cleaned = silver.stamped(silver.clean_sales(raw(SALES)), DEFAULT_AS_OF)
     keys.extend(raw(CUSTOMERS).where("cst_id = 3"))
     sales.replace(keys.assign(cleaned))
+    settled = sales.read().where("customer_key = 1").select("_metadata.file_path")
     for _ in range(2):
         keys.extend(raw(CUSTOMERS).where("cst_id IN (1, 2, 3)"))
         keys.repair(sales)
         assert rows_of(keys.read()) == [(1, 2), (2, 3), (3, 1)]
         assert rows_of(sales.read()) == rows_of(keys.assign(cleaned))
+    assert rows_of(sales.read().where("customer_key = 1").select("_metadata.file_path")) == rows_of(settled)
 
 
 def test_refused_admission_files_are_reported(spark, tmp_path, raw):

@@ -1,12 +1,9 @@
 """Stored tables change completely or not at all, and rewrite no more than they must."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.runtime.paths import SharedPath
-from smeltery.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from smeltery.schemas import INT, TEXT, columns
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Batch, ConstraintError, Table
@@ -101,14 +98,3 @@ def test_the_journal_finds_its_latest_entry_and_refuses_a_stale_writer(spark, tm
         assert journal.latest() == (number + 1, {"step": number})
     with pytest.raises(FileExistsError):
         journal.add(9, {})
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
