@@ -18,18 +18,13 @@ _NO_NULL_MARKER = "\x00"
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    layout: CsvLayout,
-    columns: Sequence[str] | None = None,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None, **options
 ) -> DataFrame:
     """The files at ``path`` in the layout's schema. The first unreadable row fails the job.
 
     ``columns`` lists the files' fields if they come in another order or only in part; the table's
-    other columns are then null. This uses Spark's own reader and its notion of a readable field.
-    ``multiline`` allows line breaks within quotes, at the price of one task per file.
+    other columns are then null. This uses Spark's own reader and its notion of a readable field,
+    and passes it any further ``options``, such as ``multiLine``.
     """
     listed = StructType([layout.schema[name] for name in columns or layout.schema.names])
     quote = '"' if layout.quoted else ""
@@ -40,8 +35,8 @@ def read_csv(
         quote=quote,
         escape=quote,
         nullValue=_NO_NULL_MARKER,
-        multiLine=multiline,
         mode="FAILFAST",
+        **options,
     )
     return rows.to(layout.schema)
 
