@@ -4,8 +4,8 @@ What is found here only decides where rows are processed. Results never depend o
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,47 +18,49 @@ MAX_HOT_KEYS = 1_000
 # How often a key that just fills a task is expected in the sample: enough for a 10% error.
 _SAMPLED_ROWS_PER_TASK = 100
 
+# Parts are hashed to tasks, so it takes a few per task to fill all tasks evenly.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values with too many rows for one task, and the number of parts to cut each into."""
+    """Key values with too many rows for one task, each with the number of parts to cut it into."""
 
-    values: tuple = ()
-    parts: int = 1
+    parts: Mapping[object, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.parts)
 
     def include(self, key: Column) -> Column:
         """Whether ``key`` is hot; never null. Null itself can be a hot key."""
-        listed = key.isin([value for value in self.values if value is not None])
-        return F.when(key.isNull(), None in self.values).otherwise(listed)
+        return _is_one_of(key, self.parts)
 
     def own_part(self, key: Column, varying: Sequence[str] = ()) -> Column:
-        """The one part that a row of the hot side goes to."""
-        return F.when(self.include(key), salt(self.parts, varying)).otherwise(0)
+        """The one part that a row of the hot side goes to, by input partition and ``varying`` columns.
+
+        Unlike a random salt this comes out the same when a lost task is repeated, and unlike a hash
+        of the row it spreads exact copies and makes no column necessary.
+        """
+        origin = F.spark_partition_id()
+        return F.pmod(F.hash(origin, *varying) if varying else origin, self._parts_of(key))
 
     def every_part(self, key: Column) -> Column:
         """One row per part, for a row that must meet all rows of its key."""
-        last_part = F.when(self.include(key), self.parts - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last_part))
-
+        return F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1))
 
-def salt(parts: int, varying: Sequence[str] = ()) -> Column:
-    """Spread rows over ``parts`` values by their input partition and any ``varying`` columns.
-
-    Unlike a random salt this comes out the same when a lost task is repeated, and unlike a hash of
-    the row alone it also spreads exact copies.
-    """
-    origin = F.spark_partition_id()
-    return F.pmod(F.hash(origin, *varying) if varying else origin, F.lit(parts))
+    def _parts_of(self, key: Column) -> Column:
+        keys_by_parts: dict[int, list] = {}
+        for value, parts in self.parts.items():
+            keys_by_parts.setdefault(parts, []).append(value)
+        tiers = [F.when(_is_one_of(key, values), parts) for parts, values in keys_by_parts.items()]
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     """The values of ``key`` that overfill a task, estimated from a thin sample of that column."""
     if is_small(rows):
         return HotKeys()
-    task_rows = rows_per_task(rows.sparkSession)
+    task_rows, most_tasks = rows_per_task(rows.sparkSession), shuffle_width(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     hottest = (
         rows.select(key.alias("key"))
@@ -69,8 +71,14 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
         .orderBy(F.desc("tasks"))
         .take(MAX_HOT_KEYS)
     )
-    if not hottest:
-        return HotKeys()
-    # Parts are hashed to tasks, so it takes a few per task to fill all tasks evenly.
-    parts = 4 * min(math.ceil(hottest[0].tasks), shuffle_width(rows.sparkSession))
-    return HotKeys(tuple(row.key for row in hottest), parts)
+    return HotKeys({row.key: _parts_for(min(row.tasks, most_tasks)) for row in hottest})
+
+
+def _parts_for(tasks: float) -> int:
+    """A power of two, so that even a thousand keys fall into only a few sizes to tell apart."""
+    return _PARTS_PER_TASK * 2 ** math.floor(math.log2(tasks))
+
+
+def _is_one_of(key: Column, values: Collection) -> Column:
+    listed = key.isin([value for value in values if value is not None])
+    return F.when(key.isNull(), None in values).otherwise(listed)

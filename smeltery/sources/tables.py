@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,9 +170,9 @@ class Table:
         if files:
             found = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
             touched = {_relative_path(uri) for (uri,) in found.select("_file").distinct().collect()}
-        untouched = sorted(files - touched)
-        written = self._write(change(self._scan(sorted(touched))), beside=untouched)
-        self._commit(state, untouched + written)
+        untouched = _fewest_paths(files - touched, touched, state.paths)
+        changed = change(self._scan(_fewest_paths(touched, files - touched, state.paths)))
+        self._commit(state, untouched + self._write(changed, beside=untouched))
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been appended."""
@@ -256,3 +257,9 @@ def working_copy(rows: DataFrame, location: str | None = None) -> Table:
 
 def _relative_path(uri: str) -> str:
     return uri[uri.rindex("/data_") + 1 :]
+
+
+def _fewest_paths(wanted: set[str], unwanted: set[str], listed: Sequence[str]) -> list[str]:
+    """The ``wanted`` files, with a ``listed`` folder standing in for its files if all are wanted."""
+    whole_folders = set(listed) - set(map(dirname, unwanted))
+    return sorted({dirname(file) if dirname(file) in whole_folders else file for file in wanted})

@@ -1,6 +1,5 @@
 """Keep hospital stays and a patient cohort current as their records arrive."""
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +75,6 @@ def stream_readmission_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_given(hot_ids: HotKeys, journal: Journal) -> HotKeys:
     version, entry = journal.latest()
     if entry is None:
-        journal.add(version, asdict(hot_ids))
+        journal.add(version, {"parts": list(hot_ids.parts.items())})
         return hot_ids
-    return HotKeys(tuple(entry["values"]), entry["parts"])
+    return HotKeys(dict(entry["parts"]))

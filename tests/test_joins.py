@@ -46,10 +46,10 @@ def test_a_hot_key_is_spread_over_tasks(as_if_large, left_rows, right_rows):
     assert largest_share(joined) < 0.6
 
 
-def test_hot_keys_are_found_from_a_thin_sample(spark):
+def test_hot_keys_are_found_from_a_thin_sample_and_cut_by_their_size(spark):
     session = sibling_session(spark, AS_IF_LARGE | {ROWS_PER_TASK_SETTING: "20000"})
-    key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 100 END")
-    assert set(find_hot_keys(session.range(300_000), key).values) == {None, -1}
+    key = F.expr("CASE WHEN id % 10 < 5 THEN NULL WHEN id % 10 = 5 THEN -1 ELSE id % 100 END")
+    assert find_hot_keys(session.range(300_000, numPartitions=4), key).parts == {None: 16, -1: 4}
 
 
 @pytest.mark.parametrize("forward", [False, True])

@@ -116,8 +116,8 @@ def test_repeated_admissions_are_recognized_across_restarts(spark, arrivals):
 def test_the_cohort_matches_whichever_record_comes_first(spark, arrivals):
     cohort = Table(spark, arrivals.target, healthcare.BACK_PAIN_COHORT)
     patients, services = arrivals.stream(PATIENTS), arrivals.stream(SERVICES)
-    first_start = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys(("P10",), 5))
-    restart = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys(("P12",), 9))
+    first_start = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys({"P10": 5}))
+    restart = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys({"P12": 9}))
     arrivals.run(first_start, restart)
     arrivals.assert_defined(cohort, "stream_readmission_cohort")
 

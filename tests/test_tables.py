@@ -75,6 +75,21 @@ def test_a_merge_rewrites_only_the_files_it_touches(table, rows):
     assert table.read().count() == 6
 
 
+def test_files_that_a_merge_replaced_stay_out_after_the_next(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, defaults={"name": "'old'"})
+    table.replace(spark.range(4, numPartitions=4))
+    for changed in (0, 1, 0):
+        merge_by_id(table, frame(spark, SCHEMA, [(changed, "new")]))
+    assert rows_of(table.read()) == [(0, "new"), (1, "new"), (2, "old"), (3, "old")]
+
+
+def test_a_folder_that_a_merge_does_not_touch_stays_one_piece(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, defaults={"name": "'old'"})
+    table.replace(spark.range(4, numPartitions=4))
+    merge_by_id(table, rows((9, "new")))
+    assert (table.pieces(), table.read().count()) == (2, 5)
+
+
 def test_an_update_reads_old_values_and_skips_unknown_conditions(table):
     table.update({"id": F.col("id") + 10, "name": F.col("id").cast("string")}, where=F.col("id") != 2)
     assert rows_of(table.read()) == [(None, "none"), (2, "two"), (11, "1")]
