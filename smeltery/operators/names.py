@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import NAME_PUNCTUATION, full_match, spacing_normal_form
+from smeltery.functions.text import NAME_PUNCTUATION, full_match, is_blank, spacing_normal_form
 from smeltery.operators.clusters import connected_components
 from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.shaping import count_by
 from smeltery.operators.windows import with_group_totals
 from smeltery.runtime.sizing import reusable
 
@@ -25,8 +26,7 @@ def spelling_variants(rows: DataFrame, name: str) -> DataFrame:
     Each comes with its ``normal_form``, ``row_count`` and the ``suggested_name`` of its group.
     """
     spellings = (
-        rows.groupBy(F.trim(name).alias(name))
-        .agg(F.count("*").alias("row_count"))
+        count_by(rows, F.trim(name).alias(name))
         .where(F.col(name) != "")
         .select(name, spacing_normal_form(name).alias("normal_form"), "row_count")
     )
@@ -68,13 +68,13 @@ def apply_prefix_rules(rows: DataFrame, name: str, rules: DataFrame) -> DataFram
 def suggest_prefix_rules(rows: DataFrame, name: str, owner: str) -> DataFrame:
     """Prefix rules that give each ``owner`` its commonest name and match no one else's names.
 
+    Owners that mostly go by the same name, spacing aside, count as one under their smallest id.
     Every other spelling of an owner is covered by its shortest run of whole words that starts only
     names of that owner. A spelling that another owner shares or extends gets no rule. Each rule
-    states how many ``spellings`` and rows it would change.
+    states how many ``spellings`` and rows it would change, and by at most how many edits
+    (``max_distance``). An owner's former name counts as a spelling, so check the larger ones first.
     """
-    uses = reusable(
-        rows.where(F.trim(name) != "").groupBy(owner, name).agg(F.count("*").alias("row_count"))
-    )
+    uses = _uses_by_main_owner(rows, name, owner)
     standards = uses.groupBy(owner).agg(_commonest(name).alias("standard_name"))
     sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner))
     names = reusable(uses.groupBy(name).agg(sole_owner.alias(owner), F.sum("row_count").alias("rows")))
@@ -84,7 +84,23 @@ def suggest_prefix_rules(rows: DataFrame, name: str, owner: str) -> DataFrame:
         enrich(names, standard, prefix)
         .where(F.isnotnull("name_prefix") & (F.col(name) != F.col("standard_name")))
         .groupBy("name_prefix", "standard_name", owner)
-        .agg(F.count("*").alias("spellings"), F.sum("rows").alias("row_count"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("rows").alias("row_count"),
+            F.max(F.levenshtein(name, "standard_name")).alias("max_distance"),
+        )
+    )
+
+
+def _uses_by_main_owner(rows: DataFrame, name: str, owner: str) -> DataFrame:
+    """The ``row_count`` per owner and non-blank name, after uniting owners of the same usual name."""
+    uses = reusable(count_by(rows.where(~is_blank(name)), owner, name))
+    usual = uses.groupBy(owner).agg(spacing_normal_form(_commonest(name)).alias("usual_name"))
+    united = with_group_totals(usual, ["usual_name"], main_owner=F.min(owner))
+    return reusable(
+        enrich(uses, Lookup(united, F.col(owner), F.col(owner), ["main_owner"]))
+        .groupBy(F.col("main_owner").alias(owner), name)
+        .agg(F.sum("row_count").alias("row_count"))
     )
 
 

@@ -27,9 +27,7 @@ def preview_rules(filings: DataFrame, rules: DataFrame) -> DataFrame:
     )
     would_change = (F.col("facility_name") != F.col("standard_name")).alias("would_change")
     matches = reusable(
-        matching_rules(names, "facility_name", rules).select(
-            "rule_no", *names.columns, would_change
-        )
+        matching_rules(names, "facility_name", rules).select("rule_no", *names.columns, would_change)
     )
     idle_rules = rules.select("rule_no").subtract(matches.select("rule_no").distinct())
     return matches.unionByName(idle_rules, allowMissingColumns=True).fillna(

@@ -1,13 +1,7 @@
--- levenshtein() counts bytes, so each character in use is first given a one-byte stand-in.
 WITH names AS (
     SELECT name, list(DISTINCT facility_number) AS numbers FROM {{facility_name_uses}} GROUP BY name
-), alphabet AS (
-    SELECT string_agg(letter, '' ORDER BY code) AS letters,
-           string_agg(chr(code::INT), '' ORDER BY code) AS stand_ins
-    FROM (SELECT letter, row_number() OVER () AS code
-          FROM (SELECT DISTINCT unnest(regexp_extract_all(name, '(?s).')) AS letter FROM names))
 ), coded AS (
-    SELECT name, numbers, translate(name, letters, stand_ins) AS bytes FROM names, alphabet
+    SELECT name, numbers, translate(name, letters, stand_ins) AS bytes FROM names, {{name_alphabet}}
 )
 SELECT a.name AS name_a, b.name AS name_b, levenshtein(a.bytes, b.bytes)::INT AS distance,
        list_has_any(a.numbers, b.numbers) AS same_facility

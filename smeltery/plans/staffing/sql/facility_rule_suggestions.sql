@@ -1,7 +1,15 @@
-WITH uses AS (
-    SELECT facility_number, name, count(*) AS filings
+WITH filed AS (
+    SELECT facility_number AS number, name, count(*) AS filings
     FROM hospital_staffing JOIN {{standard_names}} ON raw_name = facility_name
     WHERE trim(name, ' ') <> '' GROUP BY ALL
+), namesakes AS (
+    SELECT number, min(number) OVER (PARTITION BY regexp_replace(
+               regexp_replace(trim(usual, ' '), ' *([-/,.&]) *', '\1', 'g'), ' +', ' ', 'g'
+           )) AS facility_number
+    FROM (SELECT number, first(name ORDER BY filings DESC, name) AS usual FROM filed GROUP BY number)
+), uses AS (
+    SELECT facility_number, name, sum(filings) AS filings
+    FROM filed LEFT JOIN namesakes USING (number) GROUP BY ALL
 ), names AS (
     SELECT name, if(count(facility_number) = 1, min(facility_number), NULL) AS facility_number,
            sum(filings) AS filings
@@ -24,6 +32,8 @@ WITH uses AS (
 SELECT (SELECT coalesce(max(rule_no), 0) FROM facility_name_rules) + row_number() OVER (ORDER BY prefix)
            AS rule_no,
        prefix AS name_prefix, standard_name, facility_number, count(*) AS spellings,
-       sum(filings)::BIGINT AS row_count
-FROM safe
+       sum(filings)::BIGINT AS row_count,
+       max(levenshtein(translate(name, letters, stand_ins),
+                       translate(standard_name, letters, stand_ins)))::INT AS max_distance
+FROM safe, {{name_alphabet}}
 GROUP BY prefix, standard_name, facility_number

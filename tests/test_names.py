@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations, permutations, product
 
 import pytest
 
-from smeltery.operators.names import MAX_INLINE_RULES, apply_prefix_rules
+from smeltery.operators.names import MAX_INLINE_RULES, apply_prefix_rules, suggest_prefix_rules
 from smeltery.operators.similarity import abbreviation_pairs, near_matches
 from smeltery.plans.staffing.cleaning import standardize_names
 from smeltery.plans.staffing.facilities import facility_rule_suggestions
@@ -84,15 +85,32 @@ def test_rules_apply_once_each_and_in_order(spark, count):
     assert rows_of(renamed) == in_order([*zip(names, expected), (None, None)])
 
 
-def test_suggested_rules_merge_spellings_and_touch_no_other_facility(spark, data_root):
+def test_suggested_rules_unite_namesakes_and_spare_neighbours(spark):
+    uses = {
+        (1, "OAK CARE-EAST"): 5,
+        (1, "OAK CARE - EAST"): 1,
+        (2, "OAK CARE - EAST"): 3,
+        (3, "OAK HILL CLINIC"): 4,
+        (3, "OAK HIL CLINIC"): 1,
+        (3, "ELM"): 1,
+        (4, "ELM ANNEX"): 2,
+    }
+    rows = frame(spark, "number long, name string", Counter(uses).elements())
+    assert rows_of(suggest_prefix_rules(rows, "name", "number")) == [
+        ("OAK CARE", "OAK CARE-EAST", 1, 1, 4, 2),
+        ("OAK HIL", "OAK HILL CLINIC", 3, 1, 1, 1),
+    ]
+
+
+def test_suggested_rules_only_give_facilities_their_own_usual_name(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     filings, rules = (read_input(spark, data_dir, name) for name in (STAFFING, NAME_RULES))
     uses = standardize_names(filings, rules).select("facility_number", "facility_name")
-    before = set(rows_of(uses.where("facility_name != ''").dropna().distinct()))
+    before = Counter(rows_of(uses.where("facility_name != ''").dropna()))
+    usual = {number: name.replace(" ", "") for (number, name), _ in reversed(before.most_common())}
     after = set(before)
     for rule in facility_rule_suggestions(spark, data_dir).orderBy("rule_no").collect():
         caught = {use for use in after if use[1].startswith(rule.name_prefix)}
-        assert {number for number, _ in caught} == {rule.facility_number}
-        after = after - caught | {(rule.facility_number, rule.standard_name)}
-    facilities = len({number for number, _ in before})
-    assert len(after) - facilities < (len(before) - facilities) / 4
+        assert {usual[number] for number, _ in caught} == {rule.standard_name.replace(" ", "")}
+        after = after - caught | {(number, rule.standard_name) for number, _ in caught}
+    assert len(after) - len(usual) < (len(before) - len(usual)) / 4
