@@ -1,19 +1,24 @@
-"""The command line: load a warehouse, merge a delivery into it, or run any job."""
+"""The command line: load and query the warehouse, import healthcare tables, or run any job."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from smeltery.jobs import all_jobs
+from smeltery.plans.imports import import_table
 from smeltery.plans.warehouse.incremental import MERGES
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.loading import load_warehouse, merge_delivery
 from smeltery.runtime.session import build_session
+from smeltery.schemas import HEALTHCARE
 from smeltery.sources.inputs import AS_OF_SETTING, DEFAULT_AS_OF
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default that of this process."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
@@ -31,19 +36,21 @@ def _merge(options: argparse.Namespace) -> None:
     load.report().show(truncate=False)
 
 
-def _target(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.target, options.catalog_prefix)
+def _sql(options: argparse.Namespace) -> None:
+    warehouse = _target(options)
+    warehouse.declare()
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _import(options: argparse.Namespace) -> None:
+    table = import_table(build_session(options.master), options.table, options.source, options.data)
+    print(f"{table.location} holds {table.read().count()} rows")
 
 
 def _run(options: argparse.Namespace) -> None:
     settings = {AS_OF_SETTING: options.as_of.isoformat()} if options.as_of else {}
     result = all_jobs()[options.job](build_session(options.master, settings), options.data)
-    if options.where:
-        result = result.where(options.where)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(result.where(options.where) if options.where else result, options)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -51,16 +58,33 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name:34} {job.__doc__.splitlines()[0]}")
 
 
+def _target(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.target, options.catalog_prefix)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    delivery = argparse.ArgumentParser(add_help=False)
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--target", required=True, help="folder of the warehouse")
+    warehouse.add_argument("--catalog-prefix", default="", help="put before the database names")
+
+    delivery = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     delivery.add_argument("--source", required=True, help="folder of <table>*.csv files")
-    delivery.add_argument("--target", required=True, help="folder of the warehouse")
     delivery.add_argument("--load-time", type=datetime.fromisoformat, help="default: now")
-    delivery.add_argument("--catalog-prefix", default="", help="put before the database names")
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the result as Parquet; default: print it")
+    result.add_argument("--rows", type=int, default=20, help="rows to print")
 
     load = commands.add_parser("load", parents=[delivery], help="reload all three layers")
     load.add_argument("--resume", action="store_true", help="finish the load that stopped last")
@@ -71,13 +95,21 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--tables", nargs="+", choices=list(MERGES), default=list(MERGES))
     merge.set_defaults(command=_merge)
 
-    run = commands.add_parser("run", help="run one job on a folder of tables")
+    sql = commands.add_parser("sql", parents=[warehouse, result], help="query the three layers")
+    sql.add_argument("query", help="Spark SQL, such as 'SELECT * FROM gold.fact_sales'")
+    sql.set_defaults(command=_sql)
+
+    importing = commands.add_parser("import", help="store CSV files as a healthcare table")
+    importing.add_argument("table", choices=list(HEALTHCARE))
+    importing.add_argument("--source", required=True, help="file, folder or glob")
+    importing.add_argument("--data", required=True, help="folder of tables to store it in")
+    importing.set_defaults(command=_import)
+
+    run = commands.add_parser("run", parents=[result], help="run one job on a folder of tables")
     run.add_argument("job", choices=list(all_jobs()), metavar="job", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder of input tables, or a raw layer")
     run.add_argument("--as-of", type=datetime.fromisoformat, help=f"the present; default: {DEFAULT_AS_OF}")
     run.add_argument("--where", help="SQL condition on the result, such as 'cst_id = 42'")
-    run.add_argument("--output", help="new folder for the result as Parquet; default: print it")
-    run.add_argument("--rows", type=int, default=20, help="rows to print")
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

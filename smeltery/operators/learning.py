@@ -22,6 +22,7 @@ def data_split(labelled: Column, held_out: Column) -> Column:
 
 
 def in_split(rows: DataFrame, split: str) -> DataFrame:
+    """The rows whose ``data_split`` is ``split``."""
     return rows.where(F.col("data_split") == split)
 
 

@@ -14,6 +14,16 @@ from smeltery.schemas import DOUBLE, INT, LONG, columns
 
 DEVIATIONS = 3
 
+_CLIPPING_PASS = columns(
+    pass_no=INT,
+    rows_in=LONG,
+    lowest=INT,
+    highest=INT,
+    mean=DOUBLE,
+    deviation=DOUBLE,
+    rows_removed=LONG,
+)
+
 
 def with_z_score(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add the ``z_score`` of column ``name`` within its group; null where no two values differ."""
@@ -66,17 +76,6 @@ def sigma_clipping(rows: DataFrame, name: str, deviations: int = DEVIATIONS) ->
         entering = kept
 
 
-_CLIPPING_PASS = columns(
-    pass_no=INT,
-    rows_in=LONG,
-    lowest=INT,
-    highest=INT,
-    mean=DOUBLE,
-    deviation=DOUBLE,
-    rows_removed=LONG,
-)
-
-
 @dataclass(frozen=True)
 class _Moments:
     """Exact integer sums, so that a value right on the limit is never lost to float error."""

@@ -33,7 +33,7 @@ def near_matches(names: DataFrame, crowd: int = 32) -> DataFrame:
     small or the masks are single characters. ``crowd`` shifts work; it never loses a pair.
     """
     blocks = _FIRST_BLOCKS
-    masks = _first_masks(names.toDF("name"))
+    masks = _first_masks(reusable(names.toDF("name")))
     candidates = []
     while True:
         groups = _shared_masks(masks, blocks)

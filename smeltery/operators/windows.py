@@ -9,7 +9,7 @@ group, as they do in a window.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import collection_literal
@@ -131,5 +131,5 @@ def _attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(keyed), F.struct(*keys) == F.col("_group")).drop("_group")
 
 
-def _before(keys: Sequence[str], order: Ordering):
+def _before(keys: Sequence[str], order: Ordering) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

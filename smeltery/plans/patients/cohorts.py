@@ -17,6 +17,7 @@ def answer(name: str) -> Column:
 
 
 def readmitted(patients: DataFrame) -> DataFrame:
+    """The rows of patients who came back."""
     return patients.where(F.col("readmis") == YES)
 
 

@@ -28,6 +28,7 @@ class CustomerKeys:
         self._table = warehouse.control_table("customer_keys", KEY_MAP)
 
     def read(self) -> DataFrame:
+        """Every known ``customer_id`` with its ``customer_key``."""
         return self._table.read()
 
     def extend(self, customers: DataFrame) -> int:

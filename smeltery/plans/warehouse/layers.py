@@ -48,6 +48,7 @@ class Layer(Mapping[str, Table]):
         return len(self._schemas)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of table ``name``."""
         return self[name].read()
 
     def catalog_name(self, name: str) -> CatalogName | None:

@@ -26,6 +26,8 @@ LOAD_REPORT = columns(
 
 
 class RowCounts(NamedTuple):
+    """What a step started from (lines, source rows or, in a merge, earlier rows) and what it stored."""
+
     rows_in: int
     rows_out: int
 

@@ -44,8 +44,10 @@ def create_database(spark: SparkSession, name: str, folder: SharedPath) -> None:
 
 
 def quoted_name(name: str) -> str:
+    """``name`` as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quoted_text(text: str) -> str:
+    """``text`` as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

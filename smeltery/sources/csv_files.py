@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from smeltery.operators.shaping import union_all
@@ -51,26 +52,28 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     A table without any file is an error, so that an incomplete delivery cannot empty it.
     """
-    landings = [partial(_numbered_lines, spark, table, path) for table, path in paths.items()]
+    texts = {table: text_with_origin(spark.read, path) for table, path in paths.items()}
+    landings = [partial(number_lines, text, table) for table, text in texts.items()]
     return union_all(side_by_side(spark, landings))
 
 
-def _numbered_lines(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Number the lines of each file without giving a whole file to one task.
+def text_with_origin(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each line of the files at ``path``, with its file and the split of that file it was read in."""
+    return reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
 
-    Spark reads a large file in splits. Lines are counted within their split, and each split is
-    shifted by the sizes of those before it. The lines are stored first, so that both steps are sure
-    to see the same splits.
+def number_lines(text: DataFrame, table: str) -> DataFrame:
+    """``text_with_origin`` as lines for ``table``, numbered without giving a whole file to one task.
+
+    Lines are counted within their split, and each split is shifted by the sizes of those before
+    it. The lines are stored first, so that both steps are sure to see the same splits.
     """
     split = ["file_name", "split_start"]
-    landed = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    landed = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = materialize(
         landed.groupBy(*split)

@@ -27,9 +27,11 @@ class Release:
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
+        """The rows of ``table`` in this edition."""
         return self.group.spark.read.schema(self.group.schemas[table]).parquet(self.folder(table))
 
     def folder(self, table: str) -> str:
+        """Where this edition of ``table`` is stored."""
         return str(self.group.location / table / f"release={self.name}")
 
 

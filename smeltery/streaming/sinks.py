@@ -55,6 +55,7 @@ class UpsertTable:
         self._most_batches = most_batches
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         return self._newest().drop("batch_no")
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:

@@ -27,6 +27,7 @@ from smeltery.schemas import (
     columns,
     extended,
 )
+from smeltery.sources.csv_files import number_lines, text_with_origin
 from smeltery.sources.csv_lines import is_rejected
 from smeltery.sources.tables import Batch, Table
 from smeltery.streaming.backfill import Backfill
@@ -50,6 +51,20 @@ def ingest_sales(lines: DataFrame, raw: Table, quarantine: Table) -> DataStreamW
     return for_each_batch(parse_delivery(lines, SALES), store)
 
 
+def ingest_sales_files(path: str, raw: Table, quarantine: Table) -> DataStreamWriter:
+    """Like ``ingest_sales``, for CSV files as they appear in the folder or glob ``path``.
+
+    Numbering a batch's lines takes scratch space until the application ends, so this suits a
+    scheduled ``drain`` better than a stream that never stops.
+    """
+
+    def store(text: DataFrame, batch: Batch) -> None:
+        parsed = parse_delivery(number_lines(text, SALES), SALES)
+        raw.load_or_divert(parsed, is_rejected(), quarantine, batch)
+
+    return for_each_batch(text_with_origin(raw.spark.readStream, path), store)
+
+
 def extend_fact(
     raw_sales: DataFrame, customers: DataFrame, products: DataFrame, fact: Table
 ) -> DataStreamWriter:

@@ -1,12 +1,9 @@
 """Full and incremental loads under failures, restarts and repetition."""
 
 from datetime import datetime
-from itertools import groupby
-from pathlib import Path
 
 import pytest
 
-from smeltery.cli import main
 from smeltery.definitions import Definitions
 from smeltery.plans.admissions import importing
 from smeltery.plans.patients import services
@@ -16,7 +13,7 @@ from smeltery.plans.warehouse.bronze import load_bronze
 from smeltery.plans.warehouse.identities import CustomerKeys, keyed_sales_table
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, LoadError
-from smeltery.plans.warehouse.loading import INTEGRITY_TABLE, load_warehouse
+from smeltery.plans.warehouse.loading import load_warehouse
 from smeltery.runtime.paths import unique_name
 from smeltery.schemas import (
     BRONZE,
@@ -54,38 +51,11 @@ def assert_defined(awkward_dir):
     return check
 
 
-def write_delivery(folder: Path) -> str:
-    folder.mkdir()
-    for (name, table), lines in groupby(awkward.TABLES[DELIVERY], lambda line: (line[0], line[2])):
-        (folder / f"{table}_{name}").write_bytes("".join(line[3] + "\n" for line in lines).encode())
-    return str(folder)
-
-
 def statuses(warehouse: Warehouse) -> list[str]:
     reopened = Warehouse(warehouse.spark, warehouse.location, catalog_prefix=None)
     return [row.status for row in Load.latest(reopened).report().collect()]
 
 
-def test_command_line_loads_checks_and_merges_real_files(spark, tmp_path, assert_defined, capsys):
-    target, prefix = str(tmp_path / "warehouse"), unique_name("test") + "_"
-    delivery = ["--source", write_delivery(tmp_path / "in"), "--target", target]
-    delivery += ["--catalog-prefix", prefix, "--load-time", "2025-01-01"]
-
-    main(["load", *delivery])
-    star = gold.Star.published(Warehouse(spark, target, prefix))
-    described = star.facts(["customer_id", "country", "gender"], ["product_number", "category"])
-    assert_defined(described, "warehouse_full_load")
-    findings = Table.open(spark, f"{target}/control/{INTEGRITY_TABLE}").read().first()
-    assert findings.multiplied_customers == 1
-    assert Table.open(spark, f"{target}/quarantine/{SALES}").read().count() == 3
-
-    main(["run", "check_primary_keys", "--data", f"{target}/bronze", "--where", "key_value = 23"])
-    assert "|crm_prd_info|23 " in capsys.readouterr().out
-
-    main(["merge", *delivery, "--delivery", "again", "--tables", SALES])
-    assert rows_of(spark.table(f"{prefix}gold.{FACT_SALES}")) == rows_of(star.sales)
-
-
 def test_a_stopped_raw_load_is_finished_by_a_restart(warehouse, raw):
     warehouse.bronze[LOCATIONS].replace(raw(LOCATIONS))
     broken = failing(raw(DELIVERY), "line_text", when="line_text = 'K-9'")

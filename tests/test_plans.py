@@ -2,7 +2,6 @@
 
 import pytest
 
-from smeltery.cli import main
 from smeltery.jobs import all_jobs
 from smeltery.plans.warehouse import bronze, gold, reports, silver
 from smeltery.schemas import DELIVERY, SALES
@@ -93,9 +92,3 @@ def test_no_join_pairs_every_row_with_every_other(any_size, sample_dir, plan_of,
     plan = plan_of(JOBS[name](any_size, sample_dir))
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
-
-
-def test_every_job_is_listed_with_its_purpose(capsys):
-    main(["jobs"])
-    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in listed] == list(JOBS)

@@ -29,7 +29,7 @@ from smeltery.streaming.backfill import Backfill
 from smeltery.streaming.running import STATE_SETTINGS, drain
 from smeltery.streaming.sinks import UpsertTable, for_each_batch
 from tests import awkward
-from tests.comparison import assert_same_table, query_tables
+from tests.comparison import assert_same_table, query_tables, rows_of
 
 PARTS = 3
 
@@ -89,6 +89,18 @@ def test_lines_are_ingested_and_quarantined_once(spark, arrivals):
     assert sorted(row.line_no for row in quarantine.read().collect()) == [2, 3, 4]
 
 
+def test_csv_files_are_ingested_as_they_appear(spark, tmp_path):
+    raw = Table(spark, str(tmp_path / "raw"), warehouse.INGESTED_SALES)
+    quarantine = Table(spark, str(tmp_path / "quarantine"), REJECTED_LINES)
+    writer = warehouse.ingest_sales_files(f"{tmp_path}/*.csv", raw, quarantine)
+    for order in ("O1", "O2"):
+        # A made-up file, with one torn line before its only good one.
+        (tmp_path / f"{order}.csv").write_text(f"header\n{order},torn\n\n{order},P1,1,0,0,0,2,1,2\n")
+        drain(spark, writer, str(tmp_path / "checkpoint"))
+    assert rows_of(raw.read().select("sls_order_num", "line_no")) == [("O1", 4), ("O2", 4)]
+    assert rows_of(quarantine.read().select("line_text", "line_no")) == [("O1,torn", 2), ("O2,torn", 2)]
+
+
 def test_facts_are_appended_once(spark, arrivals, awkward_dir):
     star, fact = star_of_inputs(spark, awkward_dir), Table(spark, arrivals.target, GOLD[FACT_SALES])
     arrivals.run(warehouse.extend_fact(arrivals.stream(SALES), star.customers, star.products, fact))
