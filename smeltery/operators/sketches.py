@@ -4,36 +4,44 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import evaluated_once
 from smeltery.operators.profiling import per_column
 from smeltery.operators.shaping import labelled_union
 
-# Sketches of 2**14 entries have a standard error of about 0.8%.
+# Distinct-count sketches of 2**14 entries have a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14
 
 # The frequent-items sketch miscounts by at most 3.5 / this share of the rows.
 _TRACKED_KEYS = 10_000
 
-# A percentile's rank is off by about 1 / this share of the values.
-_PERCENTILE_ACCURACY = 2_500
+# A quantile sketch of this size misses a rank by about 0.04% of the values.
+_QUANTILE_SKETCH_SIZE = 8_192
+
+# The most tasks that share the first step of merging.
+_MERGE_LANES = 512
 
 
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column the exact ``non_null_count`` and an ``approx_distinct`` number of values."""
 
-    def figures(name: str) -> Column:
+    def sketched(name: str) -> Column:
         value = F.col("hashes")[name]
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _LOG_SKETCH_SIZE))
-        return F.struct(F.count(value).alias("non_null_count"), estimate.alias("approx_distinct"))
+        return _counted(value, F.hll_sketch_agg(value, _LOG_SKETCH_SIZE)).alias(name)
+
+    def merged(name: str) -> Column:
+        return F.struct(
+            F.zeroifnull(F.sum(F.col(name)["count"])).alias("non_null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("approx_distinct"),
+        ).alias(name)
 
     def profile(group: DataFrame) -> DataFrame:
         # Inside a sketch aggregate the hashing would be interpreted, which is several times slower.
         hashes = F.struct(*(_sketchable(F.col(name)).alias(name) for name in group.columns))
         hashed = group.select(evaluated_once(hashes).alias("hashes"))
-        return hashed.agg(*(figures(name).alias(name) for name in group.columns))
+        return _in_lanes(hashed).agg(*map(sketched, group.columns)).agg(*map(merged, group.columns))
 
     return per_column(rows, profile)
 
@@ -45,16 +53,19 @@ def estimate_heavy_keys(rows: DataFrame, names: Sequence[str], share: float) ->
     """
     cut = 0.75 * share
     most_keys = math.ceil(1 / cut) + 1
-    tracked = max(_TRACKED_KEYS, 16 * most_keys)
-    sketches = [
-        F.call_function(
-            "approx_top_k", F.col(name).cast("string"), F.lit(most_keys), F.lit(tracked)
-        ).alias(name)
-        for name in names
-    ]
+    tracked = F.lit(max(_TRACKED_KEYS, 16 * most_keys))
+
+    def sketched(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name)
+
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(most_keys))
     return (
-        rows.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", list(names), "column_name", "keys")
+        _in_lanes(rows)
+        .agg(F.count("*").alias("rows"), *map(sketched, names))
+        .unpivot("rows", list(names), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), heaviest.alias("keys"))
         .select("column_name", F.inline("keys").alias("key_value", "approx_rows"), "total_rows")
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= cut * F.col("total_rows")))
     )
@@ -63,10 +74,11 @@ def estimate_heavy_keys(rows: DataFrame, names: Sequence[str], share: float) ->
 def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of one-column sources, estimate their distinct keys and the keys they share."""
     keys = labelled_union("source", {name: rows.toDF("key") for name, rows in sources.items()})
+    sketch = F.theta_sketch_agg(_sketchable(F.col("key")), _LOG_SKETCH_SIZE).alias("sketch")
 
-    def sketch(name: str) -> Column:
-        key = F.when(F.col("source") == name, _sketchable(F.col("key")))
-        return F.theta_sketch_agg(key, _LOG_SKETCH_SIZE).alias(name)
+    def merged(name: str) -> Column:
+        of_source = F.when(F.col("source") == name, F.col("sketch"))
+        return F.theta_union_agg(of_source, _LOG_SKETCH_SIZE).alias(name)
 
     def pair(left: str, right: str) -> Column:
         left_size, right_size = F.theta_sketch_estimate(left), F.theta_sketch_estimate(right)
@@ -80,29 +92,41 @@ def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     pairs = [pair(left, right) for left, right in combinations(sorted(sources), 2)]
-    return keys.agg(*map(sketch, sources)).select(F.inline(F.array(*pairs)))
+    return _in_lanes(keys, "source").agg(sketch).agg(*map(merged, sources)).select(F.inline(F.array(*pairs)))
 
 
 def estimate_percentiles(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """One row per group, integer measure and percent, for the measures that have a value there."""
-    fractions = [percent / 100 for percent in percents]
 
-    def figures(name: str) -> Column:
-        values = F.percentile_approx(F.col(name).cast("long"), fractions, _PERCENTILE_ACCURACY)
-        return F.struct(F.count(name).alias("value_count"), values.alias("values")).alias(name)
+    def sketched(name: str) -> Column:
+        sketch = F.kll_sketch_agg_bigint(F.col(name), _QUANTILE_SKETCH_SIZE)
+        return _counted(F.col(name), sketch).alias(name)
 
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "figures.values")
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), values))
     return (
-        rows.groupBy(*keys)
-        .agg(*map(figures, measures))
-        .unpivot(list(keys), list(measures), "measure_name", "figures")
-        .select("*", F.explode(by_percent).alias("pct", "approx_value"))
-        .select(*keys, "measure_name", "pct", "figures.value_count", "approx_value")
+        _in_lanes(rows, *keys)
+        .agg(*map(sketched, measures))
+        .unpivot(list(keys), list(measures), "measure_name", "part")
+        .where(F.col("part.count") > 0)
+        .groupBy(*keys, "measure_name")
+        .agg(F.sum("part.count").alias("value_count"), F.kll_merge_agg_bigint("part.sketch").alias("sketch"))
+        .select(*keys, "measure_name", "value_count", by_percent.alias("pct", "approx_value"))
+        .select(*keys, "measure_name", "pct", "value_count", "approx_value")
     )
 
 
+def _in_lanes(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for a first merge, so that no task has to merge the sketch of every input partition."""
+    return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "_lane")
+
+
+def _counted(value: Column, sketch: Column) -> Column:
+    return F.struct(F.count(value).alias("count"), sketch.alias("sketch"))
+
+
 def _sketchable(value: Column) -> Column:
     """A 64-bit stand-in, since sketches ignore empty text and accept no dates."""
     return F.when(value.isNotNull(), F.xxhash64(value))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import any_of, each_that_applies
-from smeltery.operators.joins import enrich, match_count, unmatched
+from smeltery.operators.joins import enrich, match_count, matched, unmatched
 from smeltery.runtime.paths import SharedPath
 from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.schemas import DELIVERY, HEALTHCARE, LONG, SERVICES, TEXT, columns
@@ -37,10 +37,12 @@ def parse_services(lines: DataFrame) -> DataFrame:
 def find_violations(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per parsed line and rule it breaks. Every copy of a repeated id is listed."""
     patient, malformed = F.col("patient_id"), F.col("malformed")
+    # Seen from the stored side, a small delivery needs no shuffle of a large table.
+    clashing = matched(stored.select(patient), parsed, patient, patient)
     counted = enrich(
         parsed,
         match_count(parsed, patient, patient, "delivered"),
-        match_count(stored, patient, patient, "stored"),
+        match_count(clashing, patient, patient, "stored"),
     )
     violation = each_that_applies(
         {

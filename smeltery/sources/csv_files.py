@@ -17,6 +17,9 @@ from smeltery.sources.csv_lines import CsvLayout
 # Spark turns text equal to its null marker into null, and the default marker is empty text.
 _NO_NULL_MARKER = "\x00"
 
+# Up to this many file splits, over 100 TB at their usual size, lines are numbered without a shuffle.
+_MOST_BROADCAST_SPLITS = 1_000_000
+
 
 def read_csv(
     spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None, **options
@@ -80,6 +83,8 @@ def number_lines(text: DataFrame, table: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.max("position").alias("last"))
         .select(*split, (lines_so_far - F.col("last")).alias("shift"))
     )
+    if shifts.count() <= _MOST_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
     numbered = landed.join(shifts, split).withColumns(
         {"line_no": F.col("position") + F.col("shift"), "target_table": F.lit(table)}
     )

@@ -231,8 +231,8 @@ class Table:
         incomplete = new.where(any_of([F.isnull(name) for name in self.required]))
         findings = {"a null in a required column": incomplete.select()}
         if key := self.primary_key:
-            keys = new.select(key).union(staying.select(key))
-            findings[f"a null or repeated {key}"] = key_violations(keys, [key]).select()
+            findings[f"a null or repeated {key}"] = key_violations(new, [key]).select()
+            findings[f"a stored {key}"] = matched(staying, new, F.col(key), F.col(key)).select()
         if faults := [row.fault for row in labelled_union("fault", findings).distinct().collect()]:
             raise ConstraintError(f"rows for {self.location} have {' and '.join(faults)}")
 

@@ -12,6 +12,7 @@ from smeltery.plans.warehouse import estimates
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES, SALES_MEASURES
 from tests.awkward import frame
 from tests.comparison import query_tables, rows_of
+from tests.sessions import sibling_session
 
 
 @pytest.fixture(params=["large", "awkward_dir", "empty_dir"])
@@ -20,6 +21,12 @@ def data_dir(request, data_root) -> str:
     return str(data_root / "sf0.1") if large else request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def unmerged(spark):
+    """A session that keeps its shuffle partitions, so that sketches meet in many, some empty."""
+    return sibling_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def column(data_dir: str, table: str, name: str) -> list:
     values = pq.read_table(f"{data_dir}/{table}.parquet", columns=[name])[name]
     return values.drop_null().to_pylist()
@@ -53,8 +60,8 @@ def test_clipping_keeps_a_value_exactly_on_the_limit(spark):
     assert rows_of(passes) == [(1, 19, -3, 3, 0.0, 1.0, 0)]
 
 
-def test_cardinalities(spark, data_dir):
-    found = estimates.approx_column_cardinality(spark, data_dir).collect()
+def test_cardinalities(unmerged, data_dir):
+    found = estimates.approx_column_cardinality(unmerged, data_dir).collect()
     assert len(found) == 72
     for row in found:
         values = column(data_dir, row.table_name, row.column_name)
@@ -62,9 +69,9 @@ def test_cardinalities(spark, data_dir):
         assert row.approx_distinct == pytest.approx(len(set(values)), rel=0.03)
 
 
-def test_heavy_keys(spark, data_dir):
+def test_heavy_keys(unmerged, data_dir):
     total = pq.read_metadata(f"{data_dir}/{SALES}.parquet").num_rows
-    found = estimates.approx_heavy_keys(spark, data_dir).collect()
+    found = estimates.approx_heavy_keys(unmerged, data_dir).collect()
     assert all(row.total_rows == total for row in found)
     for name in ("sls_cust_id", "sls_prd_key"):
         counts = Counter(map(str, column(data_dir, SALES, name)))
@@ -75,7 +82,7 @@ def test_heavy_keys(spark, data_dir):
             assert abs(estimate - counts[key]) <= 0.002 * total
 
 
-def test_key_overlaps(spark, data_dir):
+def test_key_overlaps(unmerged, data_dir):
     def keys(table: str, name: str) -> set[str]:
         return {key.upper() for key in column(data_dir, table, name)}
 
@@ -84,7 +91,7 @@ def test_key_overlaps(spark, data_dir):
         "demographics": {key.removeprefix("NAS").rstrip(" ") for key in keys(DEMOGRAPHICS, "cid")},
         "location": {key.replace("-", "").rstrip(" ") for key in keys(LOCATIONS, "cid")},
     }
-    found = estimates.approx_key_overlap(spark, data_dir).collect()
+    found = estimates.approx_key_overlap(unmerged, data_dir).collect()
     assert len(found) == 3
     for row in found:
         left, right = exact[row.left_source], exact[row.right_source]
@@ -93,7 +100,7 @@ def test_key_overlaps(spark, data_dir):
         assert 0 <= row.approx_both <= min(row.approx_left, row.approx_right)
 
 
-def test_percentiles(spark, data_dir):
+def test_percentiles(unmerged, data_dir):
     sales = query_tables(data_dir, Definitions().statement("silver_sales"))
     years = [day and day.year for day in sales["sls_order_dt"].to_pylist()]
     exact = {}
@@ -101,7 +108,7 @@ def test_percentiles(spark, data_dir):
         for year, value in zip(years, sales[measure].to_pylist()):
             if value is not None:
                 exact.setdefault((year, measure), []).append(value)
-    found = estimates.approx_measure_quantiles(spark, data_dir).collect()
+    found = estimates.approx_measure_quantiles(unmerged, data_dir).collect()
     assert len(found) == len(exact) * len(estimates.PERCENTS)
     for row in found:
         values = sorted(exact[row.order_year, row.measure_name])
