@@ -155,20 +155,37 @@ def orphan_facts(star: Star) -> DataFrame:
     return orphans(star.facts(), dimensions)
 
 
-def star_integrity(star: Star) -> DataFrame:
-    """One row with the star's sizes, its multiplied customers, its orphans and its total sales."""
+def star_findings(star: Star) -> DataFrame:
+    """The natural keys that multiply facts and the fact keys that dangle, each with its ``row_count``."""
+    facts = star.facts()
+    findings = {
+        "customer_fanout": key_violations(star.customers, ["customer_id"]),
+        "product_fanout": key_violations(
+            star.products.select(match_key("product_number").alias("number")).dropna(), ["number"]
+        ),
+        "fact_without_customer": dangling_keys(facts, star.customers, "customer_key"),
+        "fact_without_product": dangling_keys(facts, star.products, "product_key"),
+    }
+    as_text = {
+        check: rows.select(rows[0].cast("string").alias("key_value"), "row_count")
+        for check, rows in findings.items()
+    }
+    return labelled_union("check_name", as_text)
+
+
+def star_summary(star: Star) -> DataFrame:
+    """One row with the sizes of the three tables, the facts that lack a dimension row, and total sales."""
     facts, rows = star.facts(), F.count("*")
     orphaned = F.zeroifnull(F.sum("row_count"))
-    others = {
+    counts = {
         "customer_rows": star.customers.agg(rows),
-        "multiplied_customers": key_violations(star.customers, ["customer_id"]).agg(rows),
         "product_rows": star.products.agg(rows),
         "fact_rows": facts.agg(rows),
         "facts_without_customer": dangling_keys(facts, star.customers, "customer_key").agg(orphaned),
         "facts_without_product": dangling_keys(facts, star.products, "product_key").agg(orphaned),
     }
     total = facts.agg(F.sum("sales").alias("total_sales"))
-    return total.select(*(figure.scalar().alias(name) for name, figure in others.items()), "*")
+    return total.select(*(figure.scalar().alias(name) for name, figure in counts.items()), "*")
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

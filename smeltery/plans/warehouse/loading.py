@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.bronze import load_bronze
-from smeltery.plans.warehouse.checks import star_integrity
+from smeltery.plans.warehouse.checks import star_findings, star_summary
 from smeltery.plans.warehouse.gold import Star, load_gold
 from smeltery.plans.warehouse.incremental import MERGES
 from smeltery.plans.warehouse.layers import Warehouse
@@ -21,7 +21,7 @@ from smeltery.sources.inputs import as_of, read_input
 
 logger = logging.getLogger(__name__)
 
-INTEGRITY_TABLE = "star_integrity"
+FINDINGS_TABLE = "star_findings"
 
 # A folder of <table>*.csv files, a file, folder or glob per raw table, or a table of lines.
 Source = str | Mapping[str, str] | DataFrame
@@ -34,8 +34,8 @@ def load_warehouse(
 
     A load that fails can simply be run again; with ``resume`` it keeps its load time and skips the
     raw and cleaned tables that were finished. Readers see the earlier star until the new one is
-    complete. Integrity findings are logged and stored as ``control/star_integrity``; they do not
-    stop the load.
+    complete. Fan-out and foreign-key findings are logged and stored as ``control/star_findings``;
+    they do not stop the load.
     """
     load = Load.latest(target) if resume else Load.begin(target, load_time)
     missing = load.unfinished("bronze", BRONZE)
@@ -43,7 +43,7 @@ def load_warehouse(
         load_bronze(load, _delivered_lines(target.spark, source, missing))
     load_silver(load)
     load_gold(load)
-    _report_integrity(target)
+    _report_findings(target)
     return load
 
 
@@ -68,7 +68,7 @@ def merge_delivery(
 
     load.run("merge", tables, merge_table)
     load_gold(load)
-    _report_integrity(target)
+    _report_findings(target)
     return load
 
 
@@ -93,7 +93,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def what_readers_see() -> DataFrame:
         named = Star(*map(warehouse.gold.by_name, GOLD), keyed=True)
-        return materialize(star_integrity(named).drop("multiplied_customers"))
+        return materialize(star_summary(named))
 
     first = Load.begin(warehouse, as_of(spark))
     load_silver(first, raw_inputs(spark, data_dir))
@@ -114,11 +114,9 @@ def _delivered_lines(spark: SparkSession, source: Source, tables: Sequence[str])
     return read_lines(spark, {table: paths[table] for table in tables})
 
 
-def _report_integrity(warehouse: Warehouse) -> None:
-    findings = star_integrity(Star.published(warehouse))
-    table = warehouse.control_table(INTEGRITY_TABLE, findings.schema)
+def _report_findings(warehouse: Warehouse) -> None:
+    findings = star_findings(Star.published(warehouse))
+    table = warehouse.control_table(FINDINGS_TABLE, findings.schema)
     table.replace(findings)
-    found = table.read().first()
-    for check in ("multiplied_customers", "facts_without_customer", "facts_without_product"):
-        if found[check]:
-            logger.warning("star integrity: %d %s", found[check], check.replace("_", " "))
+    for check, rows in sorted(table.read().groupBy("check_name").sum("row_count").collect()):
+        logger.warning("%s: %d rows; see %s", check, rows, table.location)

@@ -9,7 +9,7 @@ from smeltery.definitions import Definitions
 from smeltery.jobs import all_jobs
 from smeltery.plans.warehouse.gold import Star
 from smeltery.plans.warehouse.layers import Warehouse
-from smeltery.plans.warehouse.loading import INTEGRITY_TABLE
+from smeltery.plans.warehouse.loading import FINDINGS_TABLE
 from smeltery.runtime.paths import unique_name
 from smeltery.schemas import ADMISSIONS, DELIVERY, PATIENTS, SALES, SERVICES
 from smeltery.sources.inputs import read_input
@@ -35,8 +35,8 @@ def test_load_check_merge_and_query_the_warehouse(spark, tmp_path, source, awkwa
     described = star.facts(["customer_id", "country", "gender"], ["product_number", "category"])
     expected = query_tables(awkward_dir, Definitions().statement("warehouse_full_load"))
     assert_same_table(described.toArrow(), expected)
-    findings = Table.open(spark, f"{target}/control/{INTEGRITY_TABLE}").read().first()
-    assert findings.multiplied_customers == 1
+    findings = Table.open(spark, f"{target}/control/{FINDINGS_TABLE}").read()
+    assert rows_of(findings) == [("customer_fanout", "1", 2)]
     assert Table.open(spark, f"{target}/quarantine/{SALES}").read().count() == 3
 
     main(["run", "check_primary_keys", "--data", f"{target}/bronze", "--where", "key_value = 23"])

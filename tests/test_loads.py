@@ -10,6 +10,7 @@ from smeltery.plans.patients import services
 from smeltery.plans.staffing.cleaning import staffing_fill_control_type
 from smeltery.plans.warehouse import gold, incremental, silver
 from smeltery.plans.warehouse.bronze import load_bronze
+from smeltery.plans.warehouse.checks import orphan_facts, star_findings
 from smeltery.plans.warehouse.identities import CustomerKeys, keyed_sales_table
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, LoadError
@@ -32,7 +33,7 @@ from smeltery.sources.inputs import DEFAULT_AS_OF, read_input
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Table
 from tests import awkward
-from tests.awkward import failing
+from tests.awkward import failing, frame
 from tests.comparison import assert_same_table, query_tables, rows_of
 
 LATER = datetime(2025, 1, 2)
@@ -113,6 +114,26 @@ def test_readers_keep_the_whole_earlier_star_when_the_fact_fails(warehouse, raw,
     assert [rows_of(elsewhere.gold.by_name(name)) for name in GOLD] == earlier
 
 
+def test_keys_that_name_no_dimension_row_are_found(any_size):
+    star = gold.Star(
+        customers=frame(any_size, "customer_key long, customer_id long", [(1, 7), (2, 7)]),
+        products=frame(any_size, "product_key long, product_number string", [(1, "p "), (2, "P")]),
+        sales=frame(any_size, "customer_key long, product_key long", [(1, 1), (9, None), (9, 2)]),
+        keyed=True,
+    )
+    assert rows_of(star_findings(star)) == [
+        ("customer_fanout", "7", 2),
+        ("fact_without_customer", "9", 2),
+        ("fact_without_product", None, 1),
+        ("product_fanout", "P", 2),
+    ]
+    assert rows_of(orphan_facts(star)) == [
+        ("dim_customers", 9, None),
+        ("dim_customers", 9, 2),
+        ("dim_product", 9, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "table, definition",
     [(SALES, "sales_order_merge"), (CUSTOMERS, "customer_upsert"), (PRODUCTS, "product_history_merge")],
