@@ -27,7 +27,6 @@ def local_session(folder: Path) -> SparkSession:
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
