@@ -178,12 +178,9 @@ def lines_shipped_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find order numbers whose lines do not agree on the customer."""
-    buyers = read_input(spark, data_dir, SALES).select(
-        match_key("sls_order_num").alias("order_number"), "sls_cust_id"
-    )
-    return count_by(buyers.dropna(subset=["order_number"]).distinct(), "order_number").where(
-        F.col("row_count") > 1
-    )
+    lines = read_input(spark, data_dir, SALES).dropna(subset=["sls_order_num"])
+    buyers = lines.select(match_key("sls_order_num").alias("order_number"), "sls_cust_id").distinct()
+    return buyers.groupBy("order_number").agg(F.count("*").alias("customers")).where(F.col("customers") > 1)
 
 
 def sales_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

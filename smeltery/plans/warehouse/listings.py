@@ -1,4 +1,4 @@
-"""Everyday listings from the cleaned tables that need no star."""
+"""Everyday listings of customers, products and orders that need no star."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
 WITH buyers AS (
     SELECT DISTINCT upper(rtrim(sls_order_num, ' ')) AS order_number, sls_cust_id FROM crm_sales_details
 )
-SELECT order_number, count(*) AS row_count FROM buyers GROUP BY ALL HAVING count(order_number) > 1
+SELECT order_number, count(*) AS customers FROM buyers GROUP BY ALL HAVING count(order_number) > 1

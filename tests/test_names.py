@@ -1,4 +1,4 @@
-"""Name similarity and prefix rules against brute force."""
+"""Name similarity and prefix rules against brute force. All names and typing errors are made up."""
 
 import random
 import re
