@@ -61,6 +61,10 @@ class Load:
             raise LookupError(f"{warehouse.location} has never been loaded")
         return cls(warehouse, datetime.fromisoformat(entry["load_time"]), entry["steps"])
 
+    def has_reached(self, layer: str) -> bool:
+        """Whether this load has taken on any table of ``layer``."""
+        return any(layer == reached for reached, _ in self._steps)
+
     def unfinished(self, layer: str, tables: Iterable[str]) -> list[str]:
         """Those of ``tables`` that this load has not completed."""
         done = {key for key, step in self._steps.items() if step["status"] == "loaded"}

@@ -38,6 +38,8 @@ def load_warehouse(
     they do not stop the load.
     """
     load = Load.latest(target) if resume else Load.begin(target, load_time)
+    if load.has_reached("merge"):
+        raise ValueError("the latest load was a merge, which is finished by merging again")
     missing = load.unfinished("bronze", BRONZE)
     if missing:
         load_bronze(load, _delivered_lines(target.spark, source, missing))

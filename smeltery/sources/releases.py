@@ -98,7 +98,8 @@ class TableGroup:
                 f"PARTITIONED BY (release) LOCATION {quoted_text(str(self.location / table))}"
             )
             self.spark.sql(
-                f"ALTER TABLE {editions} ADD IF NOT EXISTS PARTITION (release = '{release.name}')"
+                f"ALTER TABLE {editions} ADD IF NOT EXISTS PARTITION (release = '{release.name}') "
+                f"LOCATION {quoted_text(release.folder(table))}"
             )
             self.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {CatalogName(self.database, table)} AS "

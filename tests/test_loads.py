@@ -14,7 +14,7 @@ from smeltery.plans.warehouse.checks import orphan_facts, star_findings
 from smeltery.plans.warehouse.identities import CustomerKeys, keyed_sales_table
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, LoadError
-from smeltery.plans.warehouse.loading import load_warehouse
+from smeltery.plans.warehouse.loading import load_warehouse, merge_delivery
 from smeltery.runtime.paths import unique_name
 from smeltery.schemas import (
     BRONZE,
@@ -73,6 +73,13 @@ def test_a_stopped_raw_load_is_finished_by_a_restart(warehouse, raw):
     assert rows_of(warehouse.silver.read(LOCATIONS).select(LOAD_TIME)) == [(LATER,)] * 3
 
 
+def test_a_stopped_merge_is_not_resumed_as_a_full_load(warehouse, raw):
+    with pytest.raises(LoadError, match=SALES):
+        merge_delivery(failing(raw(DELIVERY), "line_text"), warehouse, "october", tables=[SALES])
+    with pytest.raises(ValueError, match="was a merge"):
+        load_warehouse(raw(DELIVERY), warehouse, resume=True)
+
+
 def test_a_failed_cleaned_table_keeps_its_rows(warehouse, raw):
     earlier = rows_of(silver.refresh_table(warehouse, SALES, raw(SALES), DEFAULT_AS_OF))
     started = datetime.now()

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.runtime.paths import SharedPath
+from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.schemas import INT, TEXT, columns
 from smeltery.sources.journal import Journal
+from smeltery.sources.releases import TableGroup
 from smeltery.sources.tables import Batch, ConstraintError, Table
 from tests.awkward import failing, frame
 from tests.comparison import rows_of
@@ -113,3 +114,15 @@ def test_the_journal_finds_its_latest_entry_and_refuses_a_stale_writer(spark, tm
         assert journal.latest() == (number + 1, {"step": number})
     with pytest.raises(FileExistsError):
         journal.add(9, {})
+
+
+def test_a_name_follows_the_latest_release_wherever_it_is_stored(spark, tmp_path, rows):
+    database = unique_name("test")
+    for number, folder in enumerate(["first place", "second place", "second place"]):
+        group = TableGroup(spark, str(tmp_path / folder), {"people": SCHEMA}, database)
+        release = group.draft()
+        release.write("people", rows((number, folder)))
+        group.publish(release)
+        assert rows_of(group.by_name("people")) == [(number, folder)]
+    (superseded,) = group.superseded_folders()
+    assert release.name not in superseded
