@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import HotKeys, find_hot_keys
-from smeltery.operators.windows import carry_forward
+from smeltery.operators.windows import carry_forward, last_before
 from smeltery.runtime.sizing import reusable, will_be_broadcast
 
 _KEY = "_lookup_key"
@@ -77,6 +77,7 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``name``, a struct of the latest event of the same ``key`` at or before ``time``.
 
@@ -85,6 +86,8 @@ def asof_join(
     events the greatest wins, comparing columns from left to right. Null never matches.
 
     Rows and events are sorted into one timeline per key, so no row meets more than one event.
+    ``bounded`` promises that every timeline fits a task, as with one row per calendar day, and so
+    saves the search for hot keys.
     """
     event = F.struct(*events.drop(key).columns).alias("_event")
     usable_events = events.dropna(subset=[key, time]).select(key, time, event)
@@ -93,7 +96,10 @@ def asof_join(
         F.desc_nulls_first(time) if forward else F.asc_nulls_first(time),
         F.asc_nulls_first("_event") if strict else F.asc_nulls_last("_event"),
     ]
-    carried = carry_forward(timeline, [key], order, F.col("_event"), name)
+    if bounded:
+        carried = timeline.withColumn(name, last_before(F.col("_event"), [key], order))
+    else:
+        carried = carry_forward(timeline, [key], order, F.col("_event"), name)
     return carried.where(F.col("_event").isNull()).drop("_event")
 
 

@@ -60,23 +60,28 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Ordering, name: s
     return _by_group_size(rows, keys, ordinary, hot)
 
 
+def last_before(value: Column, keys: Sequence[str], order: Ordering) -> Column:
+    """What ``carry_forward`` adds, as a plain window for groups that are known to fit a task."""
+    return F.last(value, ignorenulls=True).over(_before(keys, order))
+
+
 def carry_forward(
     rows: DataFrame, keys: Sequence[str], order: Ordering, value: Column, name: str
 ) -> DataFrame:
     """Add ``name``, the last non-null ``value`` among the rows before this one in its group."""
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, F.last(value, ignorenulls=True).over(_before(keys, order)))
+        return part.withColumn(name, last_before(value, keys, order))
 
     def hot(part: DataFrame) -> DataFrame:
         sliced = _sorted_slices(part, [*keys, *order])
-        from_earlier_slices = F.last("last", ignorenulls=True).over(_before(keys, ["_slice"]))
+        from_earlier_slices = last_before(F.col("last"), keys, ["_slice"])
         inherited = (
             sliced.groupBy(*keys, "_slice")
             .agg(F.max_by(value, F.when(value.isNotNull(), F.col("_position"))).alias("last"))
             .select(*keys, "_slice", from_earlier_slices.alias("_inherited"))
         )
-        in_slice = F.last(value, ignorenulls=True).over(_before([*keys, "_slice"], ["_position"]))
+        in_slice = last_before(value, [*keys, "_slice"], ["_position"])
         return _attach_summary(sliced, inherited, [*keys, "_slice"]).select(
             *part.columns, F.coalesce(in_slice, "_inherited").alias(name)
         )

@@ -48,8 +48,8 @@ def control_type_fills(filings: DataFrame) -> DataFrame:
     )
     donors = years.dropna(subset=["control"]).drop("null_rows")
     gaps = years.where(F.col("null_rows") > 0).drop("control")
-    gaps = asof_join(gaps, donors, "facility_number", "year", "earlier")
-    gaps = asof_join(gaps, donors, "facility_number", "year", "later", forward=True)
+    gaps = asof_join(gaps, donors, "facility_number", "year", "earlier", bounded=True)
+    gaps = asof_join(gaps, donors, "facility_number", "year", "later", forward=True, bounded=True)
     year = F.col("year").cast("long")
     later_is_nearer = F.col("later.year") - year < year - F.col("earlier.year")
     donor = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import int_date, month_of
 from smeltery.functions.measures import breaks_measure_rule, repair_action, repair_amount, repair_price
 from smeltery.functions.text import match_key
+from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import asof_join
 from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.gold import Star, star_of_inputs
@@ -60,11 +61,13 @@ def customer_summary(star: Star) -> DataFrame:
         .dropna(subset=["customer_key"])
         .select("customer_key", "order_number", "product_key", "order_date", "sales")
     )
-    totals = lines.groupBy("customer_key").agg(
+    orders = lines.groupBy("customer_key").agg(
         F.count("*").alias("line_count"),
         F.count_distinct(match_key("order_number")).alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("sales").alias("sales"),
+    )
+    # Kept apart, because two distinct counts in one aggregation would triple its rows.
+    spending = lines.groupBy("customer_key").agg(
+        F.count_distinct("product_key").alias("product_count"), F.sum("sales").alias("sales")
     )
     # However many lines a customer has, the window only sees one row per calendar day.
     previous_day = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
@@ -82,7 +85,8 @@ def customer_summary(star: Star) -> DataFrame:
     )
     return (
         star.customers.select("customer_key", "customer_id", "country")
-        .join(totals, "customer_key", "left")
+        .join(orders, "customer_key", "left")
+        .join(spending, "customer_key", "left")
         .join(rhythm, "customer_key", "left")
         .fillna(0, subset=["line_count", "order_count", "product_count", "sales"])
     )
@@ -113,7 +117,7 @@ def monthly_margin(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
     Rebuilt ranges leave no gaps and the last stays open. Among the versions that are valid for at
     least a day, the one begun most recently is therefore always in force: an as-of join finds it
-    without a range join. Lines are summed per product and day before they are costed.
+    without a range join. Both sides are first reduced to one row per product and day.
     """
     amount, quantity = F.col("sls_sales"), F.col("sls_quantity")
     both_known = amount.isNotNull() & quantity.isNotNull()
@@ -134,9 +138,10 @@ def monthly_margin(sales: DataFrame, versions: DataFrame) -> DataFrame:
         "cat_id",
         "prd_cost",
     )
+    daily_costs = keep_latest(costs, ["product", "day"], "prd_id")
     unit_cost = F.col("version.prd_cost")
     return (
-        asof_join(daily, costs, "product", "day", "version")
+        asof_join(daily, daily_costs, "product", "day", "version", bounded=True)
         .groupBy(month_of("day").alias("order_month"), F.col("version.cat_id").alias("cat_id"))
         .agg(
             F.sum("lines").alias("line_count"),
