@@ -60,6 +60,34 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Ordering, name: s
     return _by_group_size(rows, keys, ordinary, hot)
 
 
+def total_before(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, **values: Column
+) -> DataFrame:
+    """Add the sum of each of ``values`` over the rows before this one in its group, 0 for none.
+
+    Every group is cut into slices, so this suits a few groups that share a whole table.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    inherited = {name: f"_inherited_{name}" for name in values}
+    summary = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(
+            *keys,
+            "_slice",
+            *(F.sum(name).over(_before(keys, ["_slice"])).alias(inherited[name]) for name in values),
+        )
+        .dropna(how="all", subset=list(inherited.values()))
+    )
+    in_slice = _before([*keys, "_slice"], ["_position"])
+    totals = {
+        name: F.zeroifnull(F.sum(value).over(in_slice)) + F.zeroifnull(inherited[name])
+        for name, value in values.items()
+    }
+    joined = _attach_summary(sliced, summary, [*keys, "_slice"])
+    return joined.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
+
+
 def last_before(value: Column, keys: Sequence[str], order: Ordering) -> Column:
     """What ``carry_forward`` adds, as a plain window for groups that are known to fit a task."""
     return F.last(value, ignorenulls=True).over(_before(keys, order))
@@ -89,6 +117,19 @@ def carry_forward(
     return _by_group_size(rows, keys, ordinary, hot)
 
 
+def lag(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``, the ``value`` of the row just before this one in its group, even if it is null.
+
+    Rows are ascending by the columns in ``order``, nulls first.
+    """
+    return _from_neighbour(rows, keys, [F.asc_nulls_first(column) for column in order], value, name)
+
+
+def lead(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Like ``lag``, with the ``value`` of the row just after this one."""
+    return _from_neighbour(rows, keys, [F.desc_nulls_last(column) for column in order], value, name)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add the aggregates in ``totals`` of each row's group, or of the table if there are no keys."""
     aggregates = [total.alias(name) for name, total in totals.items()]
@@ -106,6 +147,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return _by_group_size(rows, keys, ordinary, hot)
 
 
+def _from_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, value: Column, name: str
+) -> DataFrame:
+    """A struct is never null, so carrying one forward never reaches past the nearest row."""
+    carried = carry_forward(rows, keys, order, F.struct(value.alias("value")), name)
+    return carried.withColumn(name, F.col(name)["value"])
+
+
 def _by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -133,7 +182,7 @@ def _sorted_slices(rows: DataFrame, order: Ordering) -> DataFrame:
 def _attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a summary that is bounded by the number of hot keys plus the number of slices."""
     keyed = summary.withColumn("_group", F.struct(*keys)).drop(*keys)
-    return rows.join(F.broadcast(keyed), F.struct(*keys) == F.col("_group")).drop("_group")
+    return rows.join(F.broadcast(keyed), F.struct(*keys) == F.col("_group"), "left").drop("_group")
 
 
 def _before(keys: Sequence[str], order: Ordering) -> WindowSpec:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -62,11 +64,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist, so that readers see all of it or nothing."""
         draft = self._nearby(unique_name(f"{self._location}.draft"))
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft._path, self._path):
@@ -78,3 +83,13 @@ class SharedPath:
         self._file_system.mkdirs(folder._path)
         self._file_system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def short_lived_folder(self, stem: str) -> Iterator[SharedPath]:
+        """Make a fresh folder below this one, and remove it when the block ends."""
+        folder = self.new_temporary_folder(stem)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._path, True)
+            self._file_system.cancelDeleteOnExit(folder._path)

@@ -1,36 +1,67 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.runtime.paths import SharedPath
+from smeltery.runtime.paths import SharedPath, unique_name
+from smeltery.runtime.session import overriding
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return SharedPath(spark, _shared_folder(spark)).new_temporary_folder(f"smeltery_{purpose}")
+    return _shared_folder(spark).new_temporary_folder(f"smeltery_{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written result.
 
-    This cuts the lineage, freezes anything that depends on partitioning, and gives later joins a
-    measured size instead of an estimate.
+    This cuts the lineage, freezes anything that depends on partitioning, frees the shuffle files
+    behind ``rows``, and gives later joins a measured size instead of an estimate. The result lasts
+    as long as the enclosing ``scratch_scope``, or else as long as the application.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, "step") / "rows")
-    rows.write.parquet(path)
+    return _store(rows, _scope.get() or scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a large result that is needed only within the block."""
+    with _shared_folder(rows.sparkSession).short_lived_folder("smeltery_step") as folder:
+        yield _store(rows, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free everything that ``materialize`` stores within the block when the block ends."""
+    with _shared_folder(spark).short_lived_folder("smeltery_scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    spark, path = rows.sparkSession, str(folder / unique_name("rows"))
+    with overriding(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return SharedPath(spark, configured)
     if context.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
+        return SharedPath(spark, tempfile.gettempdir())
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
