@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from smeltery.llm.arrays import offsets_of
+from smeltery.llm.arrays import binary_array, flat_bytes, offsets_of
 from smeltery.runtime.shipping import ship_library
 from smeltery.runtime.sizing import shuffle_width
 
@@ -70,7 +70,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batche
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of binary ``texts`` between ASCII white space, A-Z lower-cased, and how many each has."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    # Arrow lower-cases the wrong bytes of a sliced array, so the texts are first made to start at zero.
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(binary_array(*flat_bytes(texts)).view(pa.large_string())))
     words = parts.values.view(pa.large_binary())
     is_word = pc.binary_length(words).to_numpy() > 0
     return words.filter(is_word).dictionary_encode(), np.diff(offsets_of(is_word)[parts.offsets.to_numpy()])
