@@ -45,12 +45,11 @@ def test_each_address_gets_exactly_its_records(spark, fan_out, legs):
             yield channel.pack({"number": -numbers, "word": words, "digits": digits}, (numbers % 20) << 40)
 
     def receive(route, blocks):
-        return pa.table(channel.unpack(blocks)).append_column("route", [[route[0]] * 25])
+        records = channel.unpack(blocks).to_pylist()
+        return pa.table({"record": [str([*record.values(), route[0].as_py()]) for record in records]})
 
-    received = channel.gather(map_batches(spark.range(500, numPartitions=3), send, BLOCKS)).applyInArrow(
-        lambda route, blocks: pa.table({"record": [str([*row.values()]) for row in receive(route, blocks).to_pylist()]}),
-        "record string",
-    )
+    sent = map_batches(spark.range(500, numPartitions=3), send, BLOCKS)
+    received = channel.gather(sent).applyInArrow(receive, "record string")
     expected = [[-n, b"w" * (n % 3), [*map(int, str(n))][1:], (n % 20) << 40, (n % 20) << 40] for n in range(500)]
     assert channel.legs == legs
     assert rows_of(received) == sorted((str(record),) for record in expected)

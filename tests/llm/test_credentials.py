@@ -17,8 +17,9 @@ OWN_TOKEN, COPIED_TOKEN = "ghp_" + "r8Kq2VxN5tLw9BzC4hJm", "ghp_" + "Tz6Pd1YcW3n
 
 
 def brute_force(key, text):
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     formats = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("assign", assignment, 2, 6),
         ("access", r"AKIA[A-Z0-9]+", 0, 20),
         ("hex", r"[0-9a-f]+", 0, 24),
     ]

@@ -39,8 +39,8 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
 
 def test_words_arrive_as_the_integral_of_each_schedule_demands(spark):
     shapes = {"rising": [0.0, 2.0], "level": [1.0], "pause": [3.0, 0.0, 0.0, 3.0], "never": [0.0, 0.0]}
-    corpus = documents(spark, [(key, "w " * (1 + key % 3), name) for name in [*shapes, "unlisted"] for key in range(300)])
-    account = Curriculum(schedules(spark, list(shapes.items()))).account(corpus).collect()
+    rows = [(key, "w " * (1 + key % 3), name) for name in [*shapes, "unlisted"] for key in range(300)]
+    account = Curriculum(schedules(spark, list(shapes.items()))).account(documents(spark, rows)).collect()
     draws = sorted((*use, row.source, row.size) for row in account for use in zip(row.turns, row.positions))
     turns, positions, sources, sizes = map(np.array, zip(*draws))
     assert turns.tolist() == list(range(len(draws))) and (np.diff(positions) >= 0).all()
@@ -60,7 +60,8 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
         for corpus in (documents(spark, rows, partitions=1), documents(spark, reversed(rows)).repartition(5))
     )
     assert first == second
-    assert [row[:3] for row in first] == in_order((key, at, len((text or "").encode().split())) for key, text, at in rows)
+    sizes = in_order((key, source, len((text or "").encode().split())) for key, text, source in rows)
+    assert [row[:3] for row in first] == sizes
 
 
 def test_arranged_rows_are_repeated_and_ordered(any_size):

@@ -26,7 +26,8 @@ def units(vectors):
 def brute_force(ids, vectors):
     is_link = units(vectors) @ units(vectors).T >= 0.9
     groups = smallest_reachable(np.argwhere(is_link).tolist(), ids)
-    return in_order((key, int(links) - 1, group, key == group) for key, links, group in zip(ids, is_link.sum(1), groups))
+    counts = (is_link.sum(axis=1) - 1).tolist()
+    return in_order((key, links, group, key == group) for key, links, group in zip(ids, counts, groups))
 
 
 @pytest.mark.parametrize("vectors_per_cell", [4096, 100])

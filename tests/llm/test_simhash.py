@@ -51,14 +51,14 @@ def test_chains_and_dense_clusters_of_fingerprints(spark, monkeypatch, distance,
 def test_odd_rows_and_edited_copies(spark):
     original = prose(1, 1500)
     rows = [*ODD_TEXTS, *((key, f"{original[: 90 * key]} edit {original[90 * key :]}") for key in range(20))]
-    found = [(key, value % 2**64, group) for key, value, group in rows_of(near_duplicate_groups(documents(spark, rows)))]
-    assert in_order(found) == brute_force(rows)
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert in_order((key, value % 2**64, group) for key, value, group in found) == brute_force(rows)
 
 
 def test_one_unchanged_row_of_each_group_stays(any_size):
     first, second, third = (prose(seed, 50) for seed in range(3))
-    rows = [*[(5, first, "a")] * 30, (7, first.replace(" ", "  "), "b"), (None, first), (5, second), *[(None, third)] * 2]
-    corpus = documents(any_size, [*rows, (9, None), (8, " ")])
+    rows = [*[(5, first, "a")] * 30, (7, first.replace(" ", "  "), "b"), (None, first), (5, second)]
+    corpus = documents(any_size, [*rows, (None, third), (None, third), (9, None), (8, " ")])
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     expected = [(5, first, "a"), (5, second, None), (None, third, None), (8, " ", None)]
