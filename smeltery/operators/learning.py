@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,10 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("data_split") == split)
 
 
-def commonest_values(rows: DataFrame, value: Column, most: int, min_rows: int = 1) -> list:
-    """Up to ``most`` non-null values, commonest first: a bounded vocabulary, alike in every run."""
-    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
-    return [row.value for row in ranked.take(most)]
+def labels_by_frequency(rows: DataFrame, label: Column) -> list:
+    """All non-null values of ``label``, commonest first and alike in every run."""
+    counts = rows.select(label.alias("label")).dropna().groupBy("label").count().collect()
+    return [row.label for row in sorted(counts, key=lambda row: (-row["count"], row.label))]
 
 
 def reading_or_gap(value: Column) -> list[Column]:
@@ -38,11 +38,24 @@ def reading_or_gap(value: Column) -> list[Column]:
     return [value, value.isNull()]
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """Numbers and conditions as one vector, in which null counts as 0."""
-    zero = F.lit(0.0)
-    numbers = [F.coalesce(feature.cast("double"), zero) for feature in features]
-    return array_to_vector(F.array(*numbers))
+def with_features(
+    rows: DataFrame, numbers: Sequence[Column], terms: Column, min_rows: int = 1, buckets: int = 2**18
+) -> DataFrame:
+    """Add the vector ``features``: the ``numbers``, with null as 0, and which of the array ``terms`` a row has.
+
+    Every term is hashed to one of ``buckets``, so the model stays bounded and still no value is left out.
+    A bucket needs a weight only if ``min_rows`` train rows fall into it, which keeps small models small.
+    """
+    numeric = array_to_vector(F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers)))
+    hashed = F.array_distinct(F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(buckets)).cast("string")))
+    uses = in_split(rows, "train").select(F.explode(hashed).alias("bucket")).groupBy("bucket").count()
+    in_use = sorted(row.bucket for row in uses.where(F.col("count") >= min_rows).collect())
+    if not in_use:
+        return rows.withColumn("features", numeric)
+    described = CountVectorizerModel.from_vocabulary(in_use, "_hashed", "_terms").transform(
+        rows.withColumns({"_numbers": numeric, "_hashed": hashed})
+    )
+    return VectorAssembler(inputCols=["_numbers", "_terms"], outputCol="features").transform(described)
 
 
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | None:

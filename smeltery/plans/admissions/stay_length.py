@@ -4,27 +4,22 @@ import logging
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import typed_in_date
 from smeltery.functions.text import parse_reading
 from smeltery.operators.dedup import label_duplicates
-from smeltery.operators.learning import Scored, data_split, feature_vector, in_split, reading_or_gap
-from smeltery.operators.profiling import value_counts
+from smeltery.operators.learning import Scored, data_split, in_split, reading_or_gap, with_features
 from smeltery.runtime.scratch import materialize
-from smeltery.schemas import ADMISSION_FLAGS, ADMISSIONS, LABS, STAY_KEY
+from smeltery.schemas import ADMISSION_FLAGS, ADMISSIONS, LABS, PLAUSIBLE_AGES, STAY_KEY
 from smeltery.sources.inputs import read_input
 
 logger = logging.getLogger(__name__)
 
 HELD_OUT_FROM = date(2024, 1, 1)
-PLAUSIBLE_AGES = (0, 120)
 CATEGORIES = ("gender", "rural", "type_of_admission")
 
-# This bounds the model's size, whatever the data holds.
-MOST_CATEGORY_VALUES = 30
-
 
 def predict_stays(admissions: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Scored:
     """Fit on stays admitted before ``held_out_from`` and predict the first entry of every stay.
@@ -48,8 +43,8 @@ def predict_stays(admissions: DataFrame, held_out_from: date = HELD_OUT_FROM) ->
     if median is None:
         predicted = stays.withColumn("predicted_stay", F.lit(None).cast("double"))
     else:
-        examples = stays.withColumns({"features": _features(train), "label": F.log(stay)})
-        model = LinearRegression(solver="normal", regParam=0.001).fit(in_split(examples, "train"))
+        examples = _with_features(stays).withColumn("label", F.log(stay))
+        model = LinearRegression(regParam=0.001).fit(in_split(examples, "train"))
         days = F.greatest(F.least(F.exp("prediction"), F.lit(float(longest))), F.lit(1.0))
         predicted = model.transform(examples).withColumn("predicted_stay", days)
     rows = materialize(predicted.select(*STAY_KEY, stay, "data_split", "predicted_stay"))
@@ -67,19 +62,8 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.rows
 
 
-def _features(train: DataFrame) -> Column:
+def _with_features(stays: DataFrame) -> DataFrame:
     """Only what does not give the stay away: no discharge date, outcome or duration."""
-    readings = [F.col("age"), *map(F.log1p, LABS)]
-    common_values = (
-        value_counts(train, CATEGORIES)
-        .dropna()
-        .orderBy(F.desc("row_count"), "column_name", "value")
-        .take(MOST_CATEGORY_VALUES)
-    )
-    return feature_vector(
-        [
-            *(feature for reading in readings for feature in reading_or_gap(reading)),
-            *(F.col(row.column_name) == row.value for row in common_values),
-            *map(F.col, ADMISSION_FLAGS),
-        ]
-    )
+    readings = [feature for value in (F.col("age"), *map(F.log1p, LABS)) for feature in reading_or_gap(value)]
+    categories = F.array(*(F.concat_ws("=", F.lit(name), name) for name in CATEGORIES))
+    return with_features(stays, [*readings, *map(F.col, ADMISSION_FLAGS)], categories)

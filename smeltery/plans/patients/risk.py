@@ -7,27 +7,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.learning import (
-    Scored,
-    area_under_roc,
-    commonest_values,
-    data_split,
-    feature_vector,
-    in_split,
-    reading_or_gap,
-)
+from smeltery.operators.learning import Scored, area_under_roc, data_split, in_split, reading_or_gap, with_features
 from smeltery.plans.patients.cohorts import YES, answer, with_services
 from smeltery.runtime.scratch import materialize
-from smeltery.schemas import CONDITIONS, PATIENTS, SERVICES
+from smeltery.schemas import CONDITIONS, PATIENTS, PLAUSIBLE_AGES, SERVICES
 from smeltery.sources.inputs import read_input
 
 logger = logging.getLogger(__name__)
 
-PLAUSIBLE_AGES = (0, 120)
-
-# This bounds the model's size, whatever the data holds.
-MOST_SERVICES = 20
-
 
 def predict_readmissions(patients: DataFrame, services: DataFrame) -> Scored:
     """Fit a logistic regression on the train patients, and score everyone who has a services row.
@@ -59,23 +46,17 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(examples: DataFrame) -> DataFrame:
-    examples = examples.withColumn("features", _features(in_split(examples, "train")))
+    examples = _with_features(examples)
     # Patients repeat the same few inputs, so the optimizer only has to go over weighted patterns.
     patterns = materialize(in_split(examples, "train").groupBy("features", "label").count())
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-5).fit(patterns)
     return model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
 
 
-def _features(train: DataFrame) -> Column:
+def _with_features(examples: DataFrame) -> DataFrame:
     def tidy(name: str) -> Column:
         return F.upper(F.trim(name))
 
     age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-    services = commonest_values(train, tidy("services"), MOST_SERVICES)
-    return feature_vector(
-        [
-            *reading_or_gap(age),
-            *(tidy("services") == service for service in services),
-            *(tidy(condition) == YES.upper() for condition in CONDITIONS),
-        ]
-    )
+    conditions = [tidy(condition) == YES.upper() for condition in CONDITIONS]
+    return with_features(examples, [*reading_or_gap(age), *conditions], F.array(tidy("services")))

@@ -3,29 +3,18 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.expressions import collection_literal
 from smeltery.functions.text import is_blank, name_words
-from smeltery.operators.learning import (
-    Scored,
-    commonest_values,
-    data_split,
-    feature_vector,
-    in_split,
-    reading_or_gap,
-)
+from smeltery.operators.learning import Scored, data_split, in_split, labels_by_frequency, reading_or_gap, with_features
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import STAFFING
 from smeltery.sources.inputs import read_input
 
 logger = logging.getLogger(__name__)
 
-# These bound the model's size, whatever the data holds.
-MOST_OWNER_KINDS = 50
-MOST_TERMS = 2_000
-
 # A term on fewer facilities than this is a proper name, and says nothing about other facilities.
 MIN_FACILITIES_PER_TERM = 5
 
@@ -68,7 +57,7 @@ def predict_control_types(filings: DataFrame) -> Scored:
     """
     facilities = materialize(describe_facilities(filings))
     known = F.col("known_control")
-    kinds = commonest_values(in_split(facilities, "train"), known, MOST_OWNER_KINDS)
+    kinds = labels_by_frequency(in_split(facilities, "train"), known)
     commonest = F.lit(kinds[0] if kinds else None).cast("string")
     if len(kinds) > 1:
         predicted = _classify(facilities, kinds)
@@ -90,23 +79,18 @@ def control_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classify(facilities: DataFrame, kinds: list[str]) -> DataFrame:
-    label = F.array_position(F.lit(kinds), F.col("known_control")) - 1
+    listed = collection_literal(kinds, "array<string>")
+    label = F.array_position(listed, F.col("known_control")) - 1
     examples = _with_features(facilities).withColumn("label", label)
     regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4)
-    model = regression.fit(in_split(examples, "train").where(F.col("label") >= 0))
-    kind = F.lit(kinds)[F.col("prediction").cast("int")]
+    model = regression.fit(in_split(examples, "train"))
+    kind = listed[F.col("prediction").cast("int")]
     return model.transform(examples).withColumn("predicted_control", kind)
 
 
 def _with_features(facilities: DataFrame) -> DataFrame:
-    """Add ``features``: the facility's hours, and which of the common name words and counties it has."""
-    hours = feature_vector([*reading_or_gap(F.col("size")), *reading_or_gap(F.col("intensity"))])
-    words = F.array_distinct(name_words(F.coalesce(F.upper("name"), F.lit(""))))
+    """Add ``features``: the facility's hours, the words of its name and its county."""
+    hours = [*reading_or_gap(F.col("size")), *reading_or_gap(F.col("intensity"))]
+    words = name_words(F.coalesce(F.upper("name"), F.lit("")))
     terms = F.array_append(words, F.concat_ws(" ", F.lit("in county"), "county"))
-    train = in_split(facilities, "train")
-    vocabulary = commonest_values(train, F.explode(terms), MOST_TERMS, MIN_FACILITIES_PER_TERM)
-    if not vocabulary:
-        return facilities.withColumn("features", hours)
-    wording = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "wording")
-    described = wording.transform(facilities.withColumns({"hours": hours, "terms": terms}))
-    return VectorAssembler(inputCols=["hours", "wording"], outputCol="features").transform(described)
+    return with_features(facilities, hours, terms, MIN_FACILITIES_PER_TERM)

@@ -10,7 +10,7 @@ from smeltery.plans.admissions.stay_length import HELD_OUT_FROM, predict_stays
 from smeltery.plans.patients.risk import predict_readmissions
 from smeltery.plans.staffing.ownership import predict_control_types
 from smeltery.plans.warehouse.silver import raw_inputs
-from smeltery.schemas import ADMISSIONS, PATIENTS, SERVICES, STAFFING, STAY_KEY
+from smeltery.schemas import ADMISSIONS, HEALTHCARE, PATIENTS, SERVICES, STAFFING, STAY_KEY
 from tests import awkward
 from tests.comparison import rows_of
 
@@ -118,3 +118,49 @@ def test_nothing_is_predicted_without_train_rows(odd):
         predict_stays(odd(ADMISSIONS).where("doa = '2024-03-01'")),
     ):
         assert {row[-1] for row in scored.rows.collect()} == {None}
+
+
+def made_up(spark, table: str, count: int, **values: str):
+    """``count`` rows of ``table`` from SQL expressions over their number ``id``; other columns are null."""
+    rows = spark.range(count, numPartitions=2).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    return rows.to(HEALTHCARE[table])
+
+
+def test_every_one_of_many_kinds_of_owner_is_predicted(spark):
+    filings = made_up(
+        spark, STAFFING, 610, facility_number="id", facility_name="'W' || id % 61", type_of_control="'K' || id % 61"
+    )
+    scored = predict_control_types(filings)
+    assert scored.quality["accuracy"] == 1
+    assert scored.rows.select("predicted_control").distinct().count() == 61
+
+
+def test_the_rarest_of_thousands_of_name_words_decide(spark):
+    # 2,100 words that say nothing are on 20 facilities each, the telling ones on 10.
+    filler = "array_join(transform(sequence(1, 21), n -> 'F' || id div 20 || 'X' || n), ' ')"
+    name = f"{filler} || ' R' || id div 10"
+    filings = made_up(spark, STAFFING, 2000, facility_number="id", facility_name=name, type_of_control="id div 10 % 2")
+    assert predict_control_types(filings).quality["accuracy"] >= 0.95
+
+
+def test_the_rarest_of_many_services_decide(spark):
+    service = "if(id < 2500, id div 100, id div 20)"
+    readmitted = "if(if(id < 2500, id, id div 20) % 2 = 0, 'Yes', 'No')"
+    patients = made_up(spark, PATIENTS, 7500, patient_id="string(id)", readmis=readmitted)
+    services = made_up(spark, SERVICES, 7500, patient_id="string(id)", services=f"'S' || {service}")
+    assert predict_readmissions(patients, services).quality["area_under_roc"] >= 0.9
+
+
+def test_dirty_genders_do_not_push_out_a_rare_type_of_admission(spark):
+    admissions = made_up(
+        spark,
+        ADMISSIONS,
+        2000,
+        mrd_no="string(id)",
+        doa="if(id < 1500, '2023-01-01', '2024-06-01')",
+        gender="'G' || id % 41",
+        type_of_admission="'T' || id % 100",
+        duration_of_stay="int(1 + id % 100)",
+    )
+    quality = predict_stays(admissions).quality
+    assert quality["mean_absolute_error"] <= 0.1 * quality["baseline"]
