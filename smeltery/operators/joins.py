@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.skew import HotKeys, find_hot_keys
 from smeltery.operators.windows import carry_forward, last_before
-from smeltery.runtime.sizing import reusable, will_be_broadcast
+from smeltery.runtime.sizing import checked_for_broadcast, reusable
 
 _KEY = "_lookup_key"
 
@@ -34,13 +34,12 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     shuffle in which hot keys, null included, are salted. Every ``on`` must refer to columns of
     ``rows`` itself.
     """
-    tables = [lookup.keyed_rows() for lookup in lookups]
-    shuffled = [not will_be_broadcast(table) for table in tables]
-    enriched = sampled = reusable(rows) if any(shuffled) else rows
+    tables = [checked_for_broadcast(lookup.keyed_rows()) for lookup in lookups]
+    enriched = sampled = rows if all(is_broadcast for _, is_broadcast in tables) else reusable(rows)
     fanned_out = False
-    for lookup, table, needs_shuffle in zip(lookups, tables, shuffled):
+    for lookup, (table, is_broadcast) in zip(lookups, tables):
         hot_rows = hot_table = HotKeys()
-        if needs_shuffle:
+        if not is_broadcast:
             if fanned_out:
                 # An earlier lookup multiplied some rows so often that they may be hot by now.
                 enriched = sampled = reusable(enriched)

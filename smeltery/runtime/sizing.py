@@ -1,7 +1,9 @@
 """How large an input is and how much one task may take. These choose between equivalent plans."""
 
-import re
+import math
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.runtime.scratch import materialize
@@ -12,7 +14,10 @@ DEFAULT_ROWS_PER_TASK = 500_000
 SMALL_INPUT_SETTING = "spark.smeltery.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
 
-_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
+# However well its file compresses, a broadcast row takes at least this much memory.
+_LEAST_ROW_BYTES = 8
+
+_SHUFFLING_STEPS = ("AGGREGATE", "JOIN", "WINDOW", "SORT", "REPARTITION_OPERATION")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -27,26 +32,52 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate: from the file sizes for stored rows, generous after a join."""
+    """Spark's own size estimate: from the compressed files for stored rows, generous after a join."""
     return int(str(_plan(rows).stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are too few for skew or recomputation to matter. Runs no job."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    """Whether ``rows`` are too few, in bytes and in number, for skew or recomputation to matter."""
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    return estimated_bytes(rows) <= limit and _rows_in_files(rows) <= rows_per_task(spark)
+
 
+def checked_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``rows`` as one side of a join, and whether Spark will broadcast them.
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    Spark goes by compressed bytes alone. Rows that are too many for that threshold get a hint against it.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    if estimated_bytes(rows) > limit:
+        return rows, False
+    if _rows_in_files(rows) * _LEAST_ROW_BYTES > limit:
+        return rows.hint("merge"), False
+    return rows, True
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` made cheap to read several times: stored if they are large and took a shuffle."""
-    shuffled = _SHUFFLING_STEP.search(_plan(rows).toString())
-    return materialize(rows) if shuffled and not is_small(rows) else rows
+    """``rows`` made cheap to read several times: stored if they are large and took a shuffle.
+
+    This is for operators that cannot know their input. A caller that does uses ``materialize``.
+    """
+    return rows if is_small(rows) or not _takes_a_shuffle(rows) else materialize(rows)
+
+
+def _takes_a_shuffle(rows: DataFrame) -> bool:
+    steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    plan = _plan(rows)
+    return any(plan.containsPattern(steps.withName(step)) for step in _SHUFFLING_STEPS)
+
+
+def _rows_in_files(rows: DataFrame) -> float:
+    """The rows of the few files behind a small input, by their Parquet footers; infinite for other formats."""
+    files = rows.inputFiles()
+    if not all(file.endswith(".parquet") for file in files):
+        return math.inf
+    if all(file.startswith("file:") for file in files):
+        return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files)
+    return rows.sparkSession.read.schema("_ int").parquet(*map(unquote, files)).count()
 
 
 def _plan(rows: DataFrame):

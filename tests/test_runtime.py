@@ -1,12 +1,16 @@
 """Scratch space, size checks and session settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from smeltery.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.skew import find_hot_keys
+from smeltery.runtime.scratch import SHARED_FOLDER_SETTING, materialize, materialized, scratch_folder, scratch_scope
 from smeltery.runtime.session import overriding
-from smeltery.runtime.sizing import reusable
+from smeltery.runtime.sizing import estimated_bytes, reusable
 from tests.sessions import sibling_session
 
 
@@ -36,3 +40,19 @@ def test_an_override_lasts_until_its_last_user_is_done(spark, settings):
         first.__exit__(None, None, None)
         assert session.conf.get(key) == "borrowed"
     assert session.conf.get(key, None) == settings.get(key)
+
+
+def test_short_lived_results_are_freed_and_others_stay(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope(spark), materialized(spark.range(1)) as brief:
+        files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (lasting, brief, materialize(brief))]
+        assert all(file.exists() for file in files)
+    assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_rows_that_compress_to_nothing_still_count_as_many(spark, capsys):
+    copies = materialize(spark.range(12_000_000).select(F.lit(7).alias("key"), F.lit("x").alias("value")))
+    assert estimated_bytes(copies) < 2**20
+    assert list(find_hot_keys(copies, F.col("key")).parts) == [7]
+    enrich(spark.range(9), Lookup(copies, F.col("key"), F.col("id"), ["value"])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
