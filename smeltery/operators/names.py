@@ -5,6 +5,7 @@ and ``standard_name``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -65,43 +66,61 @@ def apply_prefix_rules(rows: DataFrame, name: str, rules: DataFrame) -> DataFram
     return renamed.withColumn(name, F.coalesce("_standard", name)).drop("_standard")
 
 
-def suggest_prefix_rules(rows: DataFrame, name: str, owner: str) -> DataFrame:
+class Suggestions(NamedTuple):
+    """Proposed ``rules``, and the spellings that are left ``uncovered`` because no rule for them is safe."""
+
+    rules: DataFrame
+    uncovered: DataFrame
+
+
+def suggest_prefix_rules(rows: DataFrame, name: str, owner: str) -> Suggestions:
     """Prefix rules that give each ``owner`` its commonest name and match no one else's names.
 
     Owners that mostly go by the same name, spacing aside, count as one under their smallest id.
     Every other spelling of an owner is covered by its shortest run of whole words that starts only
-    names of that owner. A spelling that another owner shares or extends gets no rule. Each rule
-    states how many ``spellings`` and rows it would change, and by at most how many edits
-    (``max_distance``). An owner's former name counts as a spelling, so check the larger ones first.
+    names of that owner. Each rule states how many ``spellings`` and rows it would change, by at most
+    how many edits (``max_distance``), and whether it ``spans_owners`` that were counted as one. An
+    owner's former name counts as a spelling, so check the larger distances first.
+
+    Every spelling without a rule is listed with its owner and the ``reason``: another owner has the
+    ``same_name``, or a ``longer_name`` that is not this owner's alone starts with it.
     """
-    uses = _uses_by_main_owner(rows, name, owner)
-    standards = uses.groupBy(owner).agg(_commonest(name).alias("standard_name"))
-    sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner))
-    names = reusable(uses.groupBy(name).agg(sole_owner.alias(owner), F.sum("row_count").alias("rows")))
-    standard = Lookup(standards, F.col(owner), F.col(owner), ["standard_name"])
-    prefix = Lookup(_exclusive_prefixes(names, name, owner), F.col(name), F.col(name), ["name_prefix"])
-    return (
-        enrich(names, standard, prefix)
-        .where(F.isnotnull("name_prefix") & (F.col(name) != F.col("standard_name")))
-        .groupBy("name_prefix", "standard_name", owner)
+    uses, main = _uses_with_main_owner(rows, name, owner), F.col("main_owner")
+    totals = uses.groupBy(main, name).agg(F.sum("row_count").alias("row_count"))
+    standards = totals.groupBy(main).agg(_commonest(name).alias("standard_name"))
+    names = reusable(uses.groupBy(name).agg(F.when(F.min(main) == F.max(main), F.min(main)).alias("sole_owner")))
+    spellings = reusable(
+        enrich(
+            uses,
+            Lookup(standards, main, main, ["standard_name"]),
+            Lookup(names, F.col(name), F.col(name), ["sole_owner"]),
+            Lookup(_exclusive_prefixes(names, name, "sole_owner"), F.col(name), F.col(name), ["name_prefix"]),
+        ).where(F.col(name) != F.col("standard_name"))
+    )
+    distance = F.levenshtein(name, "standard_name")
+    rules = (
+        spellings.dropna(subset=["name_prefix"])
+        .groupBy("name_prefix", "standard_name", main.alias(owner))
         .agg(
-            F.count("*").alias("spellings"),
-            F.sum("rows").alias("row_count"),
-            F.max(F.levenshtein(name, "standard_name")).alias("max_distance"),
+            F.count_distinct(name).alias("spellings"),
+            F.sum("row_count").alias("row_count"),
+            F.max(distance).alias("max_distance"),
+            (F.max(owner) != F.min(main)).alias("spans_owners"),
         )
     )
+    reason = F.when(F.isnull("sole_owner"), "same_name").otherwise("longer_name").alias("reason")
+    uncovered = spellings.where(F.isnull("name_prefix")).select(
+        "standard_name", owner, "row_count", distance.alias("max_distance"), F.col(name).alias("uncovered_name"), reason
+    )
+    return Suggestions(rules, uncovered)
 
 
-def _uses_by_main_owner(rows: DataFrame, name: str, owner: str) -> DataFrame:
-    """The ``row_count`` per owner and non-blank name, after uniting owners of the same usual name."""
+def _uses_with_main_owner(rows: DataFrame, name: str, owner: str) -> DataFrame:
+    """The ``row_count`` per owner and non-blank name, with the least owner of the same usual name."""
     uses = reusable(count_by(rows.where(~is_blank(name)), owner, name))
     usual = uses.groupBy(owner).agg(spacing_normal_form(_commonest(name)).alias("usual_name"))
     united = with_group_totals(usual, ["usual_name"], main_owner=F.min(owner))
-    return reusable(
-        enrich(uses, Lookup(united, F.col(owner), F.col(owner), ["main_owner"]))
-        .groupBy(F.col("main_owner").alias(owner), name)
-        .agg(F.sum("row_count").alias("row_count"))
-    )
+    return reusable(enrich(uses, Lookup(united, F.col(owner), F.col(owner), ["main_owner"])))
 
 
 def _commonest(name: str) -> Column:

@@ -84,13 +84,15 @@ def facility_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose prefix rules for the spellings that the present rules leave, safe for other facilities.
 
-    The first three columns can be appended to the rules table as they are.
+    The first three columns of the rows with a ``rule_no`` can be appended to the rules table as they are;
+    review those that ``spans_numbers`` marks. Each other row is a spelling that no rule can safely merge,
+    with its ``reason``.
     """
     filings, rules = (read_input(spark, data_dir, name) for name in (STAFFING, NAME_RULES))
-    cleaned = standardize_names(filings, rules)
-    suggestions = suggest_prefix_rules(cleaned, "facility_name", "facility_number")
+    suggested, uncovered = suggest_prefix_rules(standardize_names(filings, rules), "facility_name", "facility_number")
     last_rule = rules.agg(F.max("rule_no")).first()[0] or 0
-    return number_rows(suggestions, ["name_prefix"], "rule_no", start=last_rule + 1)
+    numbered = number_rows(suggested, ["name_prefix"], "rule_no", start=last_rule + 1)
+    return numbered.withColumnRenamed("spans_owners", "spans_numbers").unionByName(uncovered, allowMissingColumns=True)
 
 
 def facility_abbreviation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

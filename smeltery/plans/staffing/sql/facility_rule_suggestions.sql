@@ -11,8 +11,7 @@ WITH filed AS (
     SELECT facility_number, name, sum(filings) AS filings
     FROM filed LEFT JOIN namesakes USING (number) GROUP BY ALL
 ), names AS (
-    SELECT name, if(count(facility_number) = 1, min(facility_number), NULL) AS facility_number,
-           sum(filings) AS filings
+    SELECT name, if(count(facility_number) = 1, min(facility_number), NULL) AS facility_number
     FROM uses GROUP BY name
 ), standards AS (
     SELECT facility_number, first(name ORDER BY filings DESC, name) AS standard_name
@@ -28,12 +27,22 @@ WITH filed AS (
     ANTI JOIN names other
         ON starts_with(other.name, prefix) AND other.facility_number IS DISTINCT FROM c.facility_number
     ORDER BY cut
+), spellings AS (
+    SELECT number, namesakes.facility_number, name, filings, standard_name, prefix,
+           if(names.facility_number IS NULL, 'same_name', 'longer_name') AS reason,
+           levenshtein(translate(name, letters, stand_ins), translate(standard_name, letters, stand_ins))::INT
+               AS distance
+    FROM filed JOIN namesakes USING (number) JOIN standards USING (facility_number) JOIN names USING (name)
+    LEFT JOIN (SELECT name, prefix FROM safe) USING (name), {{name_alphabet}}
+    WHERE name <> standard_name
 )
 SELECT (SELECT coalesce(max(rule_no), 0) FROM facility_name_rules) + row_number() OVER (ORDER BY prefix)
            AS rule_no,
-       prefix AS name_prefix, standard_name, facility_number, count(*) AS spellings,
-       sum(filings)::BIGINT AS row_count,
-       max(levenshtein(translate(name, letters, stand_ins),
-                       translate(standard_name, letters, stand_ins)))::INT AS max_distance
-FROM safe, {{name_alphabet}}
+       prefix AS name_prefix, standard_name, facility_number, count(DISTINCT name) AS spellings,
+       sum(filings)::BIGINT AS row_count, max(distance) AS max_distance,
+       bool_or(number <> facility_number) AS spans_numbers, NULL AS uncovered_name, NULL AS reason
+FROM spellings WHERE prefix IS NOT NULL
 GROUP BY prefix, standard_name, facility_number
+UNION ALL
+SELECT NULL, NULL, standard_name, number, NULL, filings, distance, NULL, name, reason
+FROM spellings WHERE prefix IS NULL

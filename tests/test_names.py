@@ -94,11 +94,18 @@ def test_suggested_rules_unite_namesakes_and_spare_neighbours(spark):
         (3, "OAK HIL CLINIC"): 1,
         (3, "ELM"): 1,
         (4, "ELM ANNEX"): 2,
+        (3, "ASH"): 1,
+        (5, "ASH"): 1,
     }
     rows = frame(spark, "number long, name string", Counter(uses).elements())
-    assert rows_of(suggest_prefix_rules(rows, "name", "number")) == [
-        ("OAK CARE", "OAK CARE-EAST", 1, 1, 4, 2),
-        ("OAK HIL", "OAK HILL CLINIC", 3, 1, 1, 1),
+    rules, uncovered = suggest_prefix_rules(rows, "name", "number")
+    assert rows_of(rules) == [
+        ("OAK CARE", "OAK CARE-EAST", 1, 1, 4, 2, True),
+        ("OAK HIL", "OAK HILL CLINIC", 3, 1, 1, 1, False),
+    ]
+    assert rows_of(uncovered.select("number", "uncovered_name", "reason")) == [
+        (3, "ASH", "same_name"),
+        (3, "ELM", "longer_name"),
     ]
 
 
@@ -109,8 +116,13 @@ def test_suggested_rules_only_give_facilities_their_own_usual_name(spark, data_r
     before = Counter(rows_of(uses.where("facility_name != ''").dropna()))
     usual = {number: name.replace(" ", "") for (number, name), _ in reversed(before.most_common())}
     after = set(before)
-    for rule in facility_rule_suggestions(spark, data_dir).orderBy("rule_no").collect():
+    suggestions = facility_rule_suggestions(spark, data_dir).orderBy("rule_no").collect()
+    for rule in (row for row in suggestions if row.rule_no):
         caught = {use for use in after if use[1].startswith(rule.name_prefix)}
         assert {usual[number] for number, _ in caught} == {rule.standard_name.replace(" ", "")}
+        changed_numbers = {number for number, name in caught if name != rule.standard_name}
+        assert rule.spans_numbers == (changed_numbers != {rule.facility_number})
         after = after - caught | {(number, rule.standard_name) for number, _ in caught}
-    assert len(after) - len(usual) < (len(before) - len(usual)) / 4
+    explained = {(row.facility_number, row.uncovered_name) for row in suggestions if row.reason}
+    assert explained <= after
+    assert sorted(number for number, _ in after - explained) == sorted(usual)
