@@ -12,17 +12,22 @@ from smeltery.sources.inputs import read_input
 from smeltery.streaming.running import drain
 
 _BYTES_PER_TASK = 32 << 20
+_TASKS_PER_CORE = 8
 
 
 class Backfill:
-    """Streams the tables of ``data_dir`` in about ``batches`` parts; results go below ``folder``."""
+    """Streams the tables of ``data_dir`` in at least ``batches`` parts; results go below ``folder``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, batches: int = 3):
+    A batch holds at most ``batch_bytes`` of files, by default a few tasks for each core.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, batches: int = 3, batch_bytes: int | None = None):
         self.folder = scratch_folder(spark, "backfill")
         self._spark = spark
         self._data_dir = data_dir
         self._batches = batches
         self._tasks = spark.sparkContext.defaultParallelism
+        self._batch_bytes = batch_bytes or _TASKS_PER_CORE * _BYTES_PER_TASK * self._tasks
 
     def stream(self, name: str) -> DataFrame:
         """Input table ``name`` as a stream. It is read in place if it has enough files."""
@@ -34,9 +39,9 @@ class Backfill:
             rows_per_file = math.ceil(rows.count() / self._batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(source))
             rows = self._spark.read.schema(rows.schema).parquet(str(source))
-        files_per_batch = max(1, len(rows.inputFiles()) // self._batches)
+        batch_bytes = max(1, min(self._batch_bytes, estimated_bytes(rows) // self._batches))
         reader = self._spark.readStream.schema(rows.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(source))
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(str(source))
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:
         """Run ``writer`` until all streams are used up."""

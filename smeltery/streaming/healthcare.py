@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from smeltery.operators.skew import HotKeys, find_hot_keys
 from smeltery.plans.patients.cohorts import readmitted, with_condition
 from smeltery.schemas import (
     ADMISSIONS,
@@ -19,7 +18,6 @@ from smeltery.schemas import (
     columns,
     extended,
 )
-from smeltery.sources.inputs import read_input
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Table
 from smeltery.streaming.backfill import Backfill
@@ -39,17 +37,18 @@ def follow_stays(admissions: DataFrame, stays: UpsertTable) -> DataStreamWriter:
 
 
 def extend_cohort(
-    patients: DataFrame, services: DataFrame, condition: str, cohort: Table, hot_ids: HotKeys = HotKeys()
+    patients: DataFrame, services: DataFrame, condition: str, cohort: Table, spread: int = 16
 ) -> DataStreamWriter:
     """Append readmitted patients with ``condition`` as soon as both their records have arrived.
 
-    Only qualifying rows are kept as state. The patient rows of ``hot_ids`` are spread over several
-    state partitions, each of which gets the services row. State cannot be dealt anew, so the hot
-    ids given at the first start stay in force for as long as ``cohort`` exists.
+    Only qualifying rows are kept as state. Any id may turn hot at any time, so every id's patient rows
+    are dealt to ``spread`` parts, each of which gets the services row. State cannot be dealt anew, so
+    the ``spread`` of the first start stays in force for as long as ``cohort`` exists.
     """
-    hot, patient = _first_given(hot_ids, Journal(cohort.location / "_hot_ids")), F.col("patient_id")
-    candidates = readmitted(patients).withColumn("_part", hot.own_part(patient, patients.columns))
-    affected = with_condition(services, condition).withColumn("_part", hot.every_part(patient))
+    parts = _first_given(spread, Journal(cohort.location / "_spread"))
+    own_part = F.pmod(F.hash(F.spark_partition_id(), *patients.columns), F.lit(parts))
+    candidates = readmitted(patients).withColumn("_part", own_part)
+    affected = with_condition(services, condition).withColumn("_part", F.explode(F.lit(list(range(parts)))))
     members = candidates.join(affected, ["patient_id", "_part"])
     return for_each_batch(members, partial(append_once, cohort))
 
@@ -67,14 +66,12 @@ def stream_readmission_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill = Backfill(spark, data_dir)
     cohort = Table(spark, backfill.folder / "cohort", BACK_PAIN_COHORT)
     patients, services = backfill.stream(PATIENTS), backfill.stream(SERVICES)
-    hot_ids = find_hot_keys(readmitted(read_input(spark, data_dir, PATIENTS)), F.col("patient_id"))
-    backfill.run(extend_cohort(patients, services, "back_pain", cohort, hot_ids))
+    backfill.run(extend_cohort(patients, services, "back_pain", cohort))
     return cohort.read()
 
 
-def _first_given(hot_ids: HotKeys, journal: Journal) -> HotKeys:
+def _first_given(spread: int, journal: Journal) -> int:
     version, entry = journal.latest()
     if entry is None:
-        journal.add(version, {"parts": list(hot_ids.parts.items())})
-        return hot_ids
-    return HotKeys(dict(entry["parts"]))
+        journal.add(version, entry := {"spread": spread})
+    return entry["spread"]

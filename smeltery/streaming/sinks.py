@@ -13,16 +13,21 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.dedup import keep_latest
 from smeltery.runtime.paths import SharedPath
+from smeltery.runtime.scratch import scratch_scope
 from smeltery.schemas import LONG, extended
 from smeltery.sources.tables import Batch, Table
 
 
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
-    """A writer that hands ``store`` each batch with a name that survives restarts."""
+    """A writer that hands ``store`` each batch with a name that survives restarts.
+
+    Intermediate results of a batch are freed when it is stored.
+    """
 
     def named(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(rows, Batch(stream_id, number))
+        with scratch_scope(rows.sparkSession):
+            store(rows, Batch(stream_id, number))
 
     return stream.writeStream.foreachBatch(named)
 

@@ -52,11 +52,7 @@ def ingest_sales(lines: DataFrame, raw: Table, quarantine: Table) -> DataStreamW
 
 
 def ingest_sales_files(path: str, raw: Table, quarantine: Table) -> DataStreamWriter:
-    """Like ``ingest_sales``, for CSV files as they appear in the folder or glob ``path``.
-
-    Numbering a batch's lines takes scratch space until the application ends, so this suits a
-    scheduled ``drain`` better than a stream that never stops.
-    """
+    """Like ``ingest_sales``, for CSV files as they appear in the folder or glob ``path``."""
 
     def store(text: DataFrame, batch: Batch) -> None:
         parsed = parse_delivery(number_lines(text, SALES), SALES)

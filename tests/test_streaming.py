@@ -1,13 +1,14 @@
 """Streams give the batch result, whatever the arrival order and wherever they are stopped."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.definitions import Definitions
-from smeltery.operators.skew import HotKeys
 from smeltery.plans.warehouse.gold import star_of_inputs
+from smeltery.runtime.scratch import scratch_folder
 from smeltery.schemas import (
     ADMISSIONS,
     CUSTOMERS,
@@ -93,10 +94,13 @@ def test_csv_files_are_ingested_as_they_appear(spark, tmp_path):
     raw = Table(spark, str(tmp_path / "raw"), warehouse.INGESTED_SALES)
     quarantine = Table(spark, str(tmp_path / "quarantine"), REJECTED_LINES)
     writer = warehouse.ingest_sales_files(f"{tmp_path}/*.csv", raw, quarantine)
+    scratch = Path(str(scratch_folder(spark, "probe")).removeprefix("file:")).parent
+    scratch_before = set(scratch.iterdir())
     for order in ("O1", "O2"):
         # A made-up file, with one torn line before its only good one.
         (tmp_path / f"{order}.csv").write_text(f"header\n{order},torn\n\n{order},P1,1,0,0,0,2,1,2\n")
         drain(spark, writer, str(tmp_path / "checkpoint"))
+    assert set(scratch.iterdir()) == scratch_before
     assert rows_of(raw.read().select("sls_order_num", "line_no")) == [("O1", 4), ("O2", 4)]
     assert rows_of(quarantine.read().select("line_text", "line_no")) == [("O1,torn", 2), ("O2,torn", 2)]
 
@@ -128,8 +132,8 @@ def test_repeated_admissions_are_recognized_across_restarts(spark, arrivals):
 def test_the_cohort_matches_whichever_record_comes_first(spark, arrivals):
     cohort = Table(spark, arrivals.target, healthcare.BACK_PAIN_COHORT)
     patients, services = arrivals.stream(PATIENTS), arrivals.stream(SERVICES)
-    first_start = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys({"P10": 5}))
-    restart = healthcare.extend_cohort(patients, services, "back_pain", cohort, HotKeys({"P12": 9}))
+    first_start = healthcare.extend_cohort(patients, services, "back_pain", cohort, spread=5)
+    restart = healthcare.extend_cohort(patients, services, "back_pain", cohort, spread=9)
     arrivals.run(first_start, restart)
     arrivals.assert_defined(cohort, "stream_readmission_cohort")
 
@@ -143,3 +147,22 @@ def test_a_backfill_has_several_batches_and_restores_the_session(spark, tmp_path
     assert len(sizes) >= 3
     assert sum(sizes) == patients.count()
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def test_an_id_that_turns_hot_after_a_restart_is_spread(spark, tmp_path, arrivals):
+    cohort = Table(spark, arrivals.target, healthcare.BACK_PAIN_COHORT)
+    writer = healthcare.extend_cohort(arrivals.stream(PATIENTS), arrivals.stream(SERVICES), "back_pain", cohort)
+    for name, rows in {SERVICES: awkward.TABLES[SERVICES], PATIENTS: [("P10", n, "Yes") for n in range(400)]}.items():
+        awkward.write_tables(tmp_path / name, {name: rows})
+        drain(spark, writer, str(tmp_path / "checkpoint"), state_partitions=4)
+    per_task = [count for _, count in cohort.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 240
+
+
+def test_a_backfill_has_more_batches_for_more_input(spark, tmp_path, awkward_dir):
+    patients, folder = read_input(spark, awkward_dir, PATIENTS), tmp_path / f"{PATIENTS}.parquet"
+    patients.repartition(12).write.parquet(str(folder))
+    two_files = 2 * max(file.stat().st_size for file in folder.glob("*.parquet"))
+    backfill, batches = Backfill(spark, str(tmp_path), batch_bytes=two_files), []
+    backfill.run(for_each_batch(backfill.stream(PATIENTS), lambda _, batch: batches.append(batch)))
+    assert len(batches) == 6
