@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.windows import carry_forward, number_within, with_group_totals
+from smeltery.operators.windows import lag, lead, number_within, with_group_totals
 
 
 def validity_ranges(versions: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -14,15 +14,31 @@ def validity_ranges(versions: DataFrame, keys: Sequence[str], start: str, end: s
     Versions follow each other by ``start``, then by the other columns from left to right, with
     nulls first.
     """
-    newest_first = _newest_first(versions, keys, start)
-    # The struct is never null, so a successor without a start is not skipped.
-    linked = carry_forward(versions, keys, newest_first, F.struct(start), "_next")
-    return linked.withColumn(end, F.date_sub(F.col("_next")[start].cast("date"), 1)).drop("_next")
+    linked = lead(versions, keys, _ranking(versions, keys, start), F.col(start), "_next_start")
+    return linked.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
+
+
+def changes_between_versions(versions: DataFrame, key: str, start: str, names: Sequence[str]) -> DataFrame:
+    """One row per version and ``column_name`` among ``names`` in which it differs from the version before.
+
+    It has the later version's columns, its ``version_no`` from 1, and the ``old_value`` and ``new_value`` as
+    text. Versions are ordered as in ``validity_ranges``, and null equals only null.
+    """
+    numbered = number_within(versions, [key], _ranking(versions, [key], start), "version_no")
+    paired = lag(numbered, [key], ["version_no"], F.struct(*names), "_before").where(F.col("version_no") > 1)
+
+    def change(name: str) -> Column:
+        old, new = F.col("_before")[name].cast("string"), F.col(name).cast("string")
+        described = F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(~old.eqNullSafe(new), described)
+
+    return paired.select(*numbered.columns, F.inline(F.array_compact(F.array(*map(change, names)))))
 
 
 def rank_versions(versions: DataFrame, key: str, start: str) -> DataFrame:
     """Add ``flag_last``, counting each key's versions from 1 for the newest. Null is a key."""
-    return number_within(versions, [key], _newest_first(versions, [key], start), "flag_last")
+    newest_first = [F.desc_nulls_last(name) for name in _ranking(versions, [key], start)]
+    return number_within(versions, [key], newest_first, "flag_last")
 
 
 def key_history(versions: DataFrame, key: str, start: str) -> DataFrame:
@@ -41,6 +57,5 @@ def reversed_ranges(versions: DataFrame, start: str, end: str) -> DataFrame:
     return versions.where(F.col(start) > F.col(end))
 
 
-def _newest_first(versions: DataFrame, keys: Sequence[str], start: str) -> list[Column]:
-    ranking = [start, *(name for name in versions.columns if name not in (*keys, start))]
-    return [F.desc_nulls_last(name) for name in ranking]
+def _ranking(versions: DataFrame, keys: Sequence[str], start: str) -> list[str]:
+    return [start, *(name for name in versions.columns if name not in (*keys, start))]

@@ -54,7 +54,7 @@ def nameless_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_customer_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find numbers that several cleaned customers hold, who would all get the same ERP rows."""
-    customers = cleaned_inputs(spark, data_dir)(CUSTOMERS)
+    customers = cleaned_inputs(spark, data_dir)(CUSTOMERS).dropna(subset=["cst_key"])
     holders = count_by(customers, match_key("cst_key").alias("customer_number"))
     return holders.where(F.col("row_count") > 1)
 
@@ -177,10 +177,16 @@ def lines_shipped_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find order numbers whose lines do not agree on the customer."""
+    """Find order numbers whose lines do not agree on the customer.
+
+    Either they name several ``customers``, or some name one while there are ``lines_without_customer``.
+    """
     lines = read_input(spark, data_dir, SALES).dropna(subset=["sls_order_num"])
-    buyers = lines.select(match_key("sls_order_num").alias("order_number"), "sls_cust_id").distinct()
-    return buyers.groupBy("order_number").agg(F.count("*").alias("customers")).where(F.col("customers") > 1)
+    orders = lines.groupBy(match_key("sls_order_num").alias("order_number")).agg(
+        F.count_distinct("sls_cust_id").alias("customers"),
+        F.count_if(F.isnull("sls_cust_id")).alias("lines_without_customer"),
+    )
+    return orders.where((F.col("customers") > 1) | ((F.col("customers") == 1) & (F.col("lines_without_customer") > 0)))
 
 
 def sales_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

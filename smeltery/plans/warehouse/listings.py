@@ -7,7 +7,7 @@ from smeltery.functions.codes import UNKNOWN
 from smeltery.functions.text import match_key
 from smeltery.operators.history import current_versions, rank_versions, validity_ranges
 from smeltery.operators.shaping import count_by
-from smeltery.operators.windows import carry_forward, number_rows
+from smeltery.operators.windows import carry_forward, lead, number_rows, number_within
 from smeltery.plans.warehouse.gold import customers_with_erp_rows
 from smeltery.plans.warehouse.silver import clean_customer_versions, cleaned_inputs, with_labels
 from smeltery.schemas import CUSTOMERS, PRODUCTS, SALES
@@ -43,10 +43,17 @@ def ranked_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each raw product version's cost beside the next cost that is stated for the same key."""
+    """Show each raw product version's cost beside the next cost that is stated for the same key.
+
+    ``next_cost`` is that of the very next version, even if it is null, and ``next_stated_cost`` the first
+    later one that is not. Versions follow each other by start, then cost, nulls first. Null is a key.
+    """
     versions = read_input(spark, data_dir, PRODUCTS).select("prd_key", "prd_start_dt", "prd_cost")
-    newest_first = [F.desc("prd_start_dt"), F.desc("prd_cost")]
-    return carry_forward(versions.dropna(), ["prd_key"], newest_first, F.col("prd_cost"), "next_cost")
+    order, cost = ["prd_start_dt", "prd_cost"], F.col("prd_cost")
+    # The number tells equal versions apart, so that both steps see them in the same order.
+    numbered = number_within(versions, ["prd_key"], order, "version")
+    followed = lead(numbered, ["prd_key"], ["version"], cost, "next_cost")
+    return carry_forward(followed, ["prd_key"], [F.desc("version")], cost, "next_stated_cost").drop("version")
 
 
 def versions_ending_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.codes import prefer
+from smeltery.functions.codes import UNKNOWN, prefer
 from smeltery.functions.dates import int_date, null_if_future
 from smeltery.functions.measures import implied_price, repair_amount, repair_price
 from smeltery.functions.text import match_key
+from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.profiling import changed_values
 from smeltery.operators.shaping import cells, labelled_union
 from smeltery.plans.warehouse import silver
-from smeltery.plans.warehouse.gold import customers_with_erp_rows
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, SALES_MEASURES
 from smeltery.sources.inputs import as_of, read_input
 
@@ -70,8 +70,18 @@ def preview_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_gender_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview how many of the CRM's unknown genders the ERP fills in."""
-    customers = customers_with_erp_rows(silver.cleaned_inputs(spark, data_dir))
+    """Preview how many of the CRM's unknown genders the ERP fills in.
+
+    Each customer counts once. If their ERP rows disagree, the new value reads ``Female or Male``.
+    """
+    cleaned = silver.cleaned_inputs(spark, data_dir)
+    stated = (
+        cleaned(DEMOGRAPHICS)
+        .where(F.col("gen") != UNKNOWN)
+        .groupBy(match_key("cid").alias("number"))
+        .agg(F.array_join(F.sort_array(F.collect_set("gen")), " or ").alias("gen"))
+    )
+    customers = enrich(cleaned(CUSTOMERS), Lookup(stated, F.col("number"), match_key("cst_key"), ["gen"]))
     return preview(customers, "cst_gender", lambda crm: prefer(crm, "gen"))
 
 

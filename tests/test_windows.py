@@ -5,7 +5,15 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_latest, label_duplicates, numbered_copies
-from smeltery.operators.windows import carry_forward, number_rows, number_within, with_group_totals
+from smeltery.operators.windows import (
+    carry_forward,
+    lag,
+    lead,
+    number_rows,
+    number_within,
+    total_before,
+    with_group_totals,
+)
 from tests.awkward import frame, mixed
 from tests.comparison import in_order, largest_share, rows_of
 
@@ -50,6 +58,18 @@ def test_values_are_carried_across_slices_without_any(any_size):
     assert rows_of(carry_forward(rows, ["key"], ["time"], F.col("value"), "last")) == expected
 
 
+def test_neighbours_keep_their_nulls_and_totals_cross_slices(any_size):
+    timeline = [(key, i, i if i % 3 else None) for key in ("a", None) for i in range(60)] + [("rare", None, 4)]
+    expected = []
+    for group in groups(timeline):
+        values = [None, *(row[2] for row in group), None]
+        for i, row in enumerate(group):
+            expected.append((*row, values[i], values[i + 2], sum(filter(None, values[: i + 1]))))
+    rows, value = frame(any_size, "key string, time int, value int", timeline), F.col("value")
+    rows = lead(lag(rows, ["key"], ["time"], value, "last"), ["key"], ["time"], value, "next")
+    assert rows_of(total_before(rows, ["key"], ["time"], total=value)) == expected
+
+
 def test_group_totals(any_size):
     rows = frame(any_size, "key string, value int", ROWS)
     expected = [(*row, len(group)) for group in groups(ROWS) for row in group]
