@@ -13,7 +13,8 @@ from smeltery.plans.warehouse.incremental import MERGES
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.loading import load_warehouse, merge_delivery
 from smeltery.runtime.session import build_session
-from smeltery.schemas import HEALTHCARE
+from smeltery.schemas import BRONZE, HEALTHCARE
+from smeltery.sources.csv_files import delivery_paths
 from smeltery.sources.inputs import AS_OF_SETTING, DEFAULT_AS_OF
 
 
@@ -26,13 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    load = load_warehouse(options.source, _target(options), options.load_time, resume=options.resume)
+    load = load_warehouse(_delivered_files(options), _target(options), options.load_time, resume=options.resume)
     load.report().show(truncate=False)
 
 
 def _merge(options: argparse.Namespace) -> None:
     target = _target(options)
-    load = merge_delivery(options.source, target, options.delivery, options.load_time, options.tables)
+    load = merge_delivery(_delivered_files(options), target, options.delivery, options.load_time, options.tables)
     load.report().show(truncate=False)
 
 
@@ -58,6 +59,17 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name:34} {job.__doc__.splitlines()[0]}")
 
 
+def _delivered_files(options: argparse.Namespace) -> dict[str, str]:
+    return (delivery_paths(options.source, BRONZE) if options.source else {}) | dict(options.file)
+
+
+def _table_and_path(argument: str) -> tuple[str, str]:
+    table, _, path = argument.partition("=")
+    if table not in BRONZE or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(BRONZE)}")
+    return table, path
+
+
 def _target(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.target, options.catalog_prefix)
 
@@ -79,7 +91,15 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--catalog-prefix", default="", help="put before the database names")
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[warehouse])
-    delivery.add_argument("--source", required=True, help="folder of <table>*.csv files")
+    delivery.add_argument("--source", help="folder of <table>*.csv files")
+    delivery.add_argument(
+        "--file",
+        type=_table_and_path,
+        action="append",
+        default=[],
+        metavar="TABLE=PATH",
+        help="a table's file, folder or glob under any name, in place of its files in --source",
+    )
     delivery.add_argument("--load-time", type=datetime.fromisoformat, help="default: now")
 
     result = argparse.ArgumentParser(add_help=False)

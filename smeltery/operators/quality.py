@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from smeltery.functions.dates import int_date_fault
 from smeltery.functions.expressions import any_of, each_that_applies
@@ -137,3 +138,15 @@ def reconcile_totals(
         )
         .withColumns({"difference": difference, "status": status.otherwise("incomplete")})
     )
+
+
+def refuse_long_text(rows: DataFrame, schema: StructType, max_length: int | None) -> DataFrame:
+    """``rows``, failing the job that reads them if a text column of ``schema`` exceeds ``max_length``."""
+    if max_length is None:
+        return rows
+
+    def checked(name: str) -> Column:
+        refusal = F.raise_error(f"{name} holds text of more than {max_length} characters")
+        return F.when(F.length(name) > max_length, refusal).otherwise(F.col(name))
+
+    return rows.withColumns({field.name: checked(field.name) for field in schema if field.dataType == StringType()})

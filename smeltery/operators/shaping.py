@@ -12,7 +12,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of all ``frames``, led by a column ``label`` that says where each came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

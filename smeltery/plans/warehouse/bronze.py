@@ -7,7 +7,8 @@ from smeltery.operators.profiling import column_counts
 from smeltery.operators.shaping import union_all
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, RowCounts
-from smeltery.schemas import BRONZE, DELIVERY, LONG, REJECTED_LINES, TEXT, columns
+from smeltery.schemas import BRONZE, DELIVERY, LONG, MAX_TEXT_LENGTH, REJECTED_LINES, TEXT, columns
+from smeltery.sources.csv_files import sorted_out
 from smeltery.sources.csv_lines import (
     CsvLayout,
     is_data_line,
@@ -18,8 +19,6 @@ from smeltery.sources.csv_lines import (
 )
 from smeltery.sources.inputs import read_input
 
-MAX_TEXT_LENGTH = 50
-
 LAYOUTS = {
     table: CsvLayout(schema, skip_empty_lines=True, max_text_length=MAX_TEXT_LENGTH)
     for table, schema in BRONZE.items()
@@ -51,8 +50,8 @@ def load_bronze(load: Load, lines: DataFrame, *, one_by_one: bool = False) -> No
     def load_table(name: str) -> RowCounts:
         table, quarantine = warehouse.bronze[name], warehouse.quarantine[name]
         table.load_or_divert(parse_delivery(lines, name), is_rejected(), quarantine)
-        loaded = table.read().count()
-        return RowCounts(rows_in=loaded + quarantine.read().count(), rows_out=loaded)
+        loaded = table.count()
+        return RowCounts(rows_in=loaded + quarantine.count(), rows_out=loaded)
 
     load.run("bronze", load.unfinished("bronze", BRONZE), load_table, one_by_one=one_by_one)
 
@@ -97,7 +96,7 @@ def file_report(lines: DataFrame) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six raw tables from delivered lines and profile each column of what was stored."""
     warehouse = Warehouse.temporary(spark, in_catalog=True)
-    load_bronze(Load.begin(warehouse), read_input(spark, data_dir, DELIVERY))
+    load_bronze(Load.begin(warehouse), sorted_out(read_input(spark, data_dir, DELIVERY)))
     return column_counts({name: table.read() for name, table in warehouse.bronze.items()})
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +97,12 @@ def fact_sales(
     products: DataFrame,
     customer_columns: Sequence[str] = (),
     product_columns: Sequence[str] = (),
+    line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Cleaned sales lines with the surrogate keys of both dimensions; null where there is no match.
 
     A line gets the product's current version, whatever its order date. Further dimension columns
-    can be fetched by the same two lookups.
+    can be fetched by the same two lookups, and columns of the line kept under their own names.
     """
     product = Lookup(
         products,
@@ -125,6 +125,7 @@ def fact_sales(
         F.col("sls_price").alias("price"),
         *customer_columns,
         *product_columns,
+        *line_columns,
     )
 
 
@@ -181,8 +182,7 @@ def load_gold(load: Load) -> None:
 
     def load_table(name: str) -> RowCounts:
         source, build = recipes[name]
-        stored = release.write(name, build(silver))
-        return RowCounts(rows_in=silver(source).count(), rows_out=stored.count())
+        return RowCounts(rows_in=load.warehouse.silver[source].count(), rows_out=release.write(name, build(silver)))
 
     load.run("gold", [DIM_CUSTOMERS, DIM_PRODUCT], load_table)
     load.run("gold", [FACT_SALES], load_table)
@@ -197,9 +197,7 @@ def star_of_inputs(spark: SparkSession, data_dir: str) -> Star:
 def publish_temporarily(spark: SparkSession, tables: Mapping[str, DataFrame]) -> TableGroup:
     """Store ``tables`` as the only release in the gold layer of a temporary warehouse."""
     gold = Warehouse.temporary(spark, in_catalog=True).gold
-    release = gold.draft()
-    side_by_side(spark, [partial(release.write, name, rows) for name, rows in tables.items()])
-    gold.publish(release)
+    gold.replace(tables)
     return gold
 
 

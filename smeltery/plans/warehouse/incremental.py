@@ -6,6 +6,7 @@ caller's choice by which a repeated delivery is recognized.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from smeltery.plans.warehouse.silver import (
     clean_customer_versions,
     clean_products,
     clean_sales,
+    demographic_key,
     latest_customers,
+    location_key,
     product_number,
     refresh_table,
     stamped,
@@ -28,11 +31,28 @@ from smeltery.plans.warehouse.silver import (
 from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.runtime.sizing import reusable
-from smeltery.schemas import BRONZE, CUSTOMERS, DELIVERY, LOAD_TIME, PRODUCTS, SALES
+from smeltery.schemas import (
+    BRONZE,
+    CATEGORIES,
+    CUSTOMERS,
+    DELIVERY,
+    DEMOGRAPHICS,
+    LOAD_TIME,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
 from smeltery.sources.csv_lines import is_rejected
 from smeltery.sources.inputs import as_of, read_input
 from smeltery.sources.tables import Batch, Table
 
+# Per ERP table, its key column and what cleaning makes of that.
+_ERP_KEYS = {
+    LOCATIONS: ("cid", location_key),
+    DEMOGRAPHICS: ("cid", demographic_key),
+    CATEGORIES: ("id", lambda code: code),
+}
+
 
 def receive(
     warehouse: Warehouse, table: str, lines: DataFrame, delivery: str, key: str | None = None
@@ -118,7 +138,20 @@ def merge_product_versions(
     )
 
 
-MERGES = {CUSTOMERS: upsert_customers, PRODUCTS: merge_product_versions, SALES: merge_orders}
+def merge_erp_rows(table: str, warehouse: Warehouse, lines: DataFrame, delivery: str, load_time: datetime) -> None:
+    """Let the rows delivered for an ERP ``table`` replace all stored rows of the same cleaned key."""
+    key, cleaned = _ERP_KEYS[table]
+    raw = receive(warehouse, table, lines, delivery, key)
+    warehouse.bronze[table].merge(raw, match_key(cleaned(F.col(key))))
+    warehouse.silver[table].merge(stamped(clean(table, raw, load_time), load_time), match_key(key))
+
+
+MERGES = {
+    CUSTOMERS: upsert_customers,
+    PRODUCTS: merge_product_versions,
+    SALES: merge_orders,
+    **{table: partial(merge_erp_rows, table) for table in _ERP_KEYS},
+}
 
 
 def silver_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:

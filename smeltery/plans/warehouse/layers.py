@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import scratch_folder
-from smeltery.schemas import BRONZE, GOLD, LOAD_TIME, REJECTED_LINES, SILVER
+from smeltery.schemas import BRONZE, GOLD, LOAD_TIME, MAX_TEXT_LENGTH, REJECTED_LINES, SILVER
 from smeltery.sources.catalog import CatalogName, create_database
 from smeltery.sources.releases import TableGroup
 from smeltery.sources.tables import Table
@@ -24,8 +24,10 @@ class Layer(Mapping[str, Table]):
         location: SharedPath,
         schemas: Mapping[str, StructType],
         database: str | None = None,
+        max_text_length: int | None = None,
     ):
         self.location = location
+        self._max_text_length = max_text_length
         self._spark = spark
         self._schemas = schemas
         self._database = database
@@ -38,6 +40,7 @@ class Layer(Mapping[str, Table]):
             self.location / name,
             self._schemas[name],
             defaults={LOAD_TIME: "localtimestamp()"},
+            max_text_length=self._max_text_length,
             catalog_name=self.catalog_name(name),
         )
 
@@ -60,19 +63,24 @@ class Warehouse:
     """The warehouse in the folder ``location``; tables that were never loaded are empty.
 
     The layers appear in the catalog as the databases ``<catalog_prefix>bronze``, ``...silver`` and
-    ``...gold``. With ``catalog_prefix=None`` the catalog is left alone.
+    ``...gold``. With ``catalog_prefix=None`` the catalog is left alone. The raw and cleaned tables
+    refuse text of more than ``max_text_length`` characters.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | SharedPath, catalog_prefix: str | None = ""
+        self,
+        spark: SparkSession,
+        location: str | SharedPath,
+        catalog_prefix: str | None = "",
+        max_text_length: int | None = MAX_TEXT_LENGTH,
     ):
         def database(layer: str) -> str | None:
             return None if catalog_prefix is None else catalog_prefix + layer
 
         self.spark = spark
         self.location = SharedPath(spark, location).absolute()
-        self.bronze = Layer(spark, self.location / "bronze", BRONZE, database("bronze"))
-        self.silver = Layer(spark, self.location / "silver", SILVER, database("silver"))
+        self.bronze = Layer(spark, self.location / "bronze", BRONZE, database("bronze"), max_text_length)
+        self.silver = Layer(spark, self.location / "silver", SILVER, database("silver"), max_text_length)
         self.gold = TableGroup(spark, self.location / "gold", GOLD, database("gold"))
         self.quarantine = Layer(
             spark, self.location / "quarantine", dict.fromkeys(BRONZE, REJECTED_LINES)
@@ -80,9 +88,12 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:
-        """An empty warehouse in a scratch folder, with catalog names of its own if it needs any."""
+        """An empty warehouse in a scratch folder, with catalog names of its own if it needs any.
+
+        It serves jobs over an input folder, whose tables it takes with text of any length.
+        """
         prefix = unique_name("trial") + "_" if in_catalog else None
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix)
+        return cls(spark, scratch_folder(spark, "warehouse"), prefix, max_text_length=None)
 
     def declare(self) -> None:
         """Enter every table in the catalog, for a session that does not know this warehouse yet."""

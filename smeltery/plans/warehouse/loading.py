@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,14 @@ from smeltery.operators.shaping import labelled_union
 from smeltery.plans.warehouse.bronze import load_bronze
 from smeltery.plans.warehouse.checks import star_findings, star_summary
 from smeltery.plans.warehouse.gold import Star, load_gold
-from smeltery.plans.warehouse.incremental import MERGES
+from smeltery.plans.warehouse.incremental import MERGES, delivered_at
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.plans.warehouse.silver import load_silver, raw_inputs
+from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import BRONZE, DELIVERY, GOLD
-from smeltery.sources.csv_files import delivery_paths, read_lines
+from smeltery.sources.csv_files import delivery_paths, read_lines, sorted_out
 from smeltery.sources.inputs import as_of, read_input
 
 logger = logging.getLogger(__name__)
@@ -56,7 +58,7 @@ def merge_delivery(
     load_time: datetime | None = None,
     tables: Sequence[str] = tuple(MERGES),
 ) -> Load:
-    """Merge a later delivery's customers, products and orders into ``target`` and rebuild the star.
+    """Merge a later delivery's ``tables``, by default all six, into ``target`` and rebuild the star.
 
     ``delivery`` is a name that no other delivery has. A merge that fails can simply be run again.
     """
@@ -64,9 +66,9 @@ def merge_delivery(
     lines = _delivered_lines(target.spark, source, tables)
 
     def merge_table(name: str) -> RowCounts:
-        before = target.silver.read(name)
+        before = target.silver[name].count()
         MERGES[name](target, lines, delivery, load.load_time)
-        return RowCounts(rows_in=before.count(), rows_out=target.silver.read(name).count())
+        return RowCounts(rows_in=before, rows_out=target.silver[name].count())
 
     load.run("merge", tables, merge_table)
     load_gold(load)
@@ -84,9 +86,26 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse from delivered lines; return status and row counts of all its tables."""
+    """Load the warehouse from delivered lines; return status and row counts of all its tables.
+
+    Each table also has the ``seconds`` it took and its ``error``. After a failure, which raises,
+    ``Load.latest`` gives the same report with the failed and the pending tables.
+    """
     load = load_warehouse(read_input(spark, data_dir, DELIVERY), Warehouse.temporary(spark), as_of(spark))
-    return load.report().select("layer", "table_name", "status", "rows_in", "rows_out")
+    return load.report()
+
+
+def warehouse_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six given tables, merge the later delivery into all of them, and return the new fact."""
+    warehouse, raw = Warehouse.temporary(spark, in_catalog=True), raw_inputs(spark, data_dir)
+    side_by_side(spark, [partial(table.replace, raw(name)) for name, table in warehouse.bronze.items()])
+    first = Load.begin(warehouse, as_of(spark))
+    load_silver(first)
+    load_gold(first)
+    merge_delivery(raw(DELIVERY), warehouse, DELIVERY, delivered_at(spark))
+    return Star.published(warehouse).facts(
+        customer=["customer_id", "country", "gender", "birthdate"], product=["product_number", "category"]
+    )
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +130,10 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered_lines(spark: SparkSession, source: Source, tables: Sequence[str]) -> DataFrame:
     if isinstance(source, DataFrame):
-        return source
+        return sorted_out(source)
     paths = delivery_paths(source, tables) if isinstance(source, str) else source
+    if missing := [table for table in tables if table not in paths]:
+        raise ValueError(f"no files are given for {', '.join(missing)}")
     return read_lines(spark, {table: paths[table] for table in tables})
 
 

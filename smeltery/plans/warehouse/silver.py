@@ -177,12 +177,12 @@ def refresh_table(warehouse: Warehouse, name: str, raw: DataFrame, load_time: da
 
 def load_silver(load: Load, raw: TableReader | None = None) -> None:
     """Replace all six cleaned tables, from the warehouse's raw layer unless ``raw`` is given."""
-    read_raw = raw or load.warehouse.bronze.read
+    warehouse = load.warehouse
 
     def load_table(name: str) -> RowCounts:
-        rows = read_raw(name)
-        stored = refresh_table(load.warehouse, name, rows, load.load_time)
-        return RowCounts(rows_in=rows.count(), rows_out=stored.count())
+        refresh_table(warehouse, name, (raw or warehouse.bronze.read)(name), load.load_time)
+        source = raw(name) if raw else warehouse.bronze[name]
+        return RowCounts(rows_in=source.count(), rows_out=warehouse.silver[name].count())
 
     load.run("silver", load.unfinished("silver", SILVER), load_table)
 

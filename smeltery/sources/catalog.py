@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.runtime.paths import SharedPath
@@ -23,18 +23,20 @@ class CatalogName:
         """Let the name stand for ``query``, replacing what it stood for in a single step."""
         spark.sql(f"CREATE OR REPLACE VIEW {self} AS {query}")
 
-    def point_at_files(
-        self, spark: SparkSession, folder: SharedPath, paths: Sequence[str], schema: StructType
-    ) -> None:
-        """Let the name stand for the Parquet ``paths`` below ``folder``; without any, for no rows."""
-        names = [quoted_name(column.name) for column in schema]
-        if paths:
-            files = quoted_name(str(folder / ("{" + ",".join(paths) + "}" if paths[1:] else paths[0])))
-            self.define(spark, f"SELECT {', '.join(names)} FROM parquet.{files}")
-        else:
-            types = [column.dataType.simpleString() for column in schema]
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in zip(names, types))
-            self.define(spark, f"SELECT {nulls} WHERE false")
+
+def files_query(folder: SharedPath, paths: Sequence[str], schema: StructType) -> str:
+    """SQL for the rows in the Parquet ``paths`` below ``folder``; without any, for no rows."""
+    names = [quoted_name(column.name) for column in schema]
+    if paths:
+        files = quoted_name(str(folder / ("{" + ",".join(paths) + "}" if paths[1:] else paths[0])))
+        return f"SELECT {', '.join(names)} FROM parquet.{files}"
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {name}" for name, column in zip(names, schema))
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def expression_sql(rows: DataFrame, value: Column) -> str:
+    """``value``, an expression over the columns of ``rows``, as SQL text that can be stored."""
+    return rows.select(value.alias("value"))._jdf.queryExecution().analyzed().expressions().head().child().sql()
 
 
 def create_database(spark: SparkSession, name: str, folder: SharedPath) -> None:

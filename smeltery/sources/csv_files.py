@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from smeltery.operators.quality import refuse_long_text
 from smeltery.operators.shaping import union_all
 from smeltery.runtime.parallel import side_by_side
-from smeltery.runtime.scratch import materialize
+from smeltery.runtime.scratch import materialize, scratch_folder
+from smeltery.runtime.sizing import is_small
 from smeltery.schemas import LINES
 from smeltery.sources.csv_lines import CsvLayout
 
@@ -24,7 +26,7 @@ _MOST_BROADCAST_SPLITS = 1_000_000
 def read_csv(
     spark: SparkSession, path: str, layout: CsvLayout, columns: Sequence[str] | None = None, **options
 ) -> DataFrame:
-    """The files at ``path`` in the layout's schema. The first unreadable row fails the job.
+    """The files at ``path`` in the layout's schema. The first unreadable row or overlong text fails the job.
 
     ``columns`` lists the files' fields if they come in another order or only in part; the table's
     other columns are then null. This uses Spark's own reader and its notion of a readable field,
@@ -42,7 +44,7 @@ def read_csv(
         mode="FAILFAST",
         **options,
     )
-    return rows.to(layout.schema)
+    return refuse_long_text(rows.to(layout.schema), layout.schema, layout.max_text_length)
 
 
 def delivery_paths(folder: str, tables: Iterable[str]) -> dict[str, str]:
@@ -60,6 +62,15 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return union_all(side_by_side(spark, landings))
 
 
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """A large table of ``lines`` stored by target, so that each table's load reads only its own."""
+    if is_small(lines):
+        return lines
+    path = str(scratch_folder(lines.sparkSession, "lines") / "by_target")
+    lines.write.parquet(path, partitionBy="target_table")
+    return lines.sparkSession.read.schema(lines.schema).parquet(path).select(lines.columns)
+
+
 def text_with_origin(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each line of the files at ``path``, with its file and the split of that file it was read in."""
     return reader.text(path, lineSep="\n").select(

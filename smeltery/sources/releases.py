@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.sources.catalog import CatalogName, create_database, quoted_text
 from smeltery.sources.journal import Journal
-from smeltery.sources.tables import JOURNAL_FOLDER
+from smeltery.sources.tables import JOURNAL_FOLDER, write_counted
 
 
 @dataclass
@@ -20,11 +22,11 @@ class Release:
     name: str = field(default_factory=lambda: unique_name("r"))
     tables: list[str] = field(default_factory=list)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as this edition of ``table``, and return them as stored."""
-        rows.to(self.group.schemas[table]).write.parquet(self.folder(table))
+    def write(self, table: str, rows: DataFrame) -> int:
+        """Store ``rows`` as this edition of ``table``, and return their number."""
+        count = write_counted(rows.to(self.group.schemas[table]), self.folder(table))
         self.tables.append(table)
-        return self.read(table)
+        return count
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` in this edition."""
@@ -69,6 +71,13 @@ class TableGroup:
         if self.database:
             self._announce(release)
 
+    def replace(self, tables: Mapping[str, DataFrame]) -> Release:
+        """Store ``tables`` side by side, and publish them as the next release."""
+        release = self.draft()
+        side_by_side(self.spark, [partial(release.write, name, rows) for name, rows in tables.items()])
+        self.publish(release)
+        return release
+
     def declare(self) -> None:
         """Make the group, and the release in force if there is one, known to the catalog."""
         if self.database:

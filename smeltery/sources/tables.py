@@ -9,23 +9,23 @@ at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from posixpath import dirname
+from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions.expressions import any_of
-from smeltery.operators.joins import matched, unmatched
-from smeltery.operators.quality import key_violations
+from smeltery.operators.joins import Lookup, enrich, matched, unmatched
+from smeltery.operators.quality import key_violations, refuse_long_text
 from smeltery.operators.shaping import labelled_union
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import scratch_folder
 from smeltery.runtime.session import overriding
 from smeltery.runtime.sizing import reusable
-from smeltery.sources.catalog import CatalogName
+from smeltery.sources.catalog import CatalogName, expression_sql, files_query
 from smeltery.sources.journal import Journal
 
 JOURNAL_FOLDER = "_journal"
@@ -44,26 +44,51 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class _Written(NamedTuple):
+    paths: list[str]
+    rows: int
+
+
 @dataclass(frozen=True)
 class _State:
-    """A table's folders and files, relative to its location, and the last batch of each source."""
+    """A table's folders, oldest first and relative to its location, and the last batch of each source.
+
+    The rows in a ``merged`` folder hide all older rows with the same value of the SQL ``merge_key``.
+    ``rows`` is their number, as far as it is known without reading them.
+    """
 
     version: int = 0
     paths: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
+    merged: Sequence[str] = ()
+    merge_key: str | None = None
+    rows: int | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
+    def generations(self) -> list[Sequence[str]]:
+        """The folders, cut before each merged one."""
+        cuts = [0, *map(self.paths.index, self.merged), len(self.paths)]
+        return [self.paths[start:stop] for start, stop in pairwise(cuts)]
+
+    def replaced_by(self, written: _Written) -> _State:
+        return _State(self.version, written.paths, self.batches, rows=written.rows)
+
+    def extended_by(self, written: _Written, batch: Batch | None = None) -> _State:
+        batches = {**self.batches, batch.source: batch.number} if batch else self.batches
+        rows = None if self.rows is None else self.rows + written.rows
+        return replace(self, paths=[*self.paths, *written.paths], batches=batches, rows=rows)
+
 
 class Table:
     """A table at ``location``; empty until first written.
 
     Written rows are bound to ``schema`` by name; a column they lack takes its SQL expression from
     ``defaults``. ``required`` columns may hold no null and the ``primary_key`` column no value
-    twice. Rows that meet the SQL condition ``keep_apart`` get files of their own, so that changing
-    them later rewrites nothing else. With a ``catalog_name``, SQL users find the current rows under
-    that name.
+    twice. Text of more than ``max_text_length`` characters fails the write. Rows that meet the SQL
+    condition ``keep_apart`` get a folder of their own, so that changing them later rewrites nothing
+    else. With a ``catalog_name``, SQL users find the current rows under that name.
     """
 
     def __init__(
@@ -75,6 +100,7 @@ class Table:
         defaults: Mapping[str, str] | None = None,
         required: Sequence[str] = (),
         primary_key: str | None = None,
+        max_text_length: int | None = None,
         keep_apart: str | None = None,
         catalog_name: CatalogName | None = None,
     ):
@@ -84,6 +110,7 @@ class Table:
         self.defaults = defaults or {}
         self.required = tuple(required)
         self.primary_key = primary_key
+        self.max_text_length = max_text_length
         self.keep_apart = keep_apart
         self.catalog_name = catalog_name
         self._journal = Journal(self.location / JOURNAL_FOLDER)
@@ -98,27 +125,29 @@ class Table:
 
     def declare(self) -> None:
         """Make the table known to the catalog, with whatever rows it already has."""
-        self._announce(self._state().paths)
+        self._announce(self._state())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self._state().paths)
+        return self._rows(self._state())
+
+    def count(self) -> int:
+        """The number of rows. Writes keep track of it, so only a merged or rewritten table is read."""
+        state = self._state()
+        return self._rows(state).count() if state.rows is None else state.rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
-        state = self._state()
-        self._commit(state, self._write(rows, beside=[]))
+        self._commit(self._state().replaced_by(self._write(rows, lambda: self._scan([]))))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without touching earlier files. A ``batch`` is added at most once."""
         state = self._state()
         if state.holds(batch):
             return self.declare()
-        self._commit(state, [*state.paths, *self._write(rows, beside=state.paths)], batch)
+        self._commit(state.extended_by(self._write(rows, lambda: self._rows(state)), batch))
 
-    def load_or_divert(
-        self, rows: DataFrame, divert: Column, other: Table, batch: Batch | None = None
-    ) -> None:
+    def load_or_divert(self, rows: DataFrame, divert: Column, other: Table, batch: Batch | None = None) -> None:
         """Store ``rows`` here, except those that ``divert`` sends to ``other``, computing them once.
 
         ``rows`` has the columns of both tables. Both are replaced or, given a ``batch``, appended
@@ -131,55 +160,59 @@ class Table:
             return self.declare()
         only_there = [column for column in other.schema if column.name not in self.schema.names]
         blanked = {column.name: F.when(divert, F.col(column.name)) for column in only_there}
-        flagged = rows.withColumns(blanked | {"_divert": divert})
-        combined = StructType([*self.schema, *only_there])
-        kept, diverted = self._write_apart(flagged, combined, F.col("_divert"))
+        flagged = refuse_long_text(rows.withColumns(blanked | {"_divert": divert}), self.schema, self.max_text_length)
+        kept, diverted = self._write_apart(flagged, StructType([*self.schema, *only_there]), F.col("_divert"))
         if batch:
-            other.append(self._scan(diverted, other.schema), batch)
-            self._commit(state, [*state.paths, *kept], batch)
+            other.append(self._scan(diverted.paths, other.schema), batch)
+            self._commit(state.extended_by(kept, batch))
         else:
-            other.replace(self._scan(diverted, other.schema))
-            self._commit(state, kept)
-
-    def merge(self, rows: DataFrame, key: Column) -> None:
-        """Add ``rows`` in place of all stored rows that share a non-null ``key`` with one of them."""
-        rows = reusable(rows)
-        self.rewrite(
-            affected=lambda stored: matched(stored, rows, key, key),
-            change=lambda stored: unmatched(stored, rows, key, key).union(self._conform(rows)),
-        )
+            other.replace(self._scan(diverted.paths, other.schema))
+            self._commit(state.replaced_by(kept))
+
+    def merge(self, rows: DataFrame, key: Column, most_merges: int = 16) -> None:
+        """Add ``rows`` in place of all stored rows that share a non-null ``key`` with one of them.
+
+        Only ``rows`` are written, and readers leave out what they replace. To keep reading cheap, the
+        table is first folded into one piece if it already has ``most_merges``, or some by another key.
+        """
+        key_sql, state = expression_sql(self._scan([]), key), self._state()
+        if state.merged and (len(state.merged) >= most_merges or state.merge_key != key_sql):
+            self.fold()
+            state = self._state()
+        written = self._write_folder(self._checked(rows, lambda: unmatched(self._rows(state), rows, key, key)))
+        merged = [*state.merged, *written.paths]
+        self._commit(replace(state.extended_by(written), merged=merged, merge_key=key_sql, rows=None))
+
+    def fold(self) -> None:
+        """Write the current rows anew as one piece."""
+        self.replace(self.read())
 
     def update(self, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Set columns on the rows for which ``where`` is true. All assignments read old values."""
         condition = F.lit(True) if where is None else where
-        values = {
-            name: F.when(condition, value).otherwise(F.col(name))
-            for name, value in assignments.items()
-        }
+        values = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
         self.rewrite(lambda stored: stored.where(condition), lambda stored: stored.withColumns(values))
 
     def rewrite(self, affected: Transform, change: Transform) -> None:
-        """Pass only the files that hold ``affected`` rows through ``change``; others stay as they are.
+        """Pass only the folders that hold ``affected`` rows through ``change``; others stay as they are.
 
-        ``affected`` picks rows and keeps their columns. ``change`` gets all rows of those files.
+        ``affected`` picks rows and keeps their columns. ``change`` gets all rows of those folders.
         """
         state = self._state()
-        stored = self._scan(state.paths)
-        files = {_relative_path(uri) for uri in stored.inputFiles()}
-        touched = set()
-        if files:
-            found = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
-            touched = {_relative_path(uri) for (uri,) in found.select("_file").distinct().collect()}
-        untouched = _fewest_paths(files - touched, touched, state.paths)
-        changed = change(self._scan(_fewest_paths(touched, files - touched, state.paths)))
-        self._commit(state, untouched + self._write(changed, beside=untouched))
+        if state.merged or not state.paths:
+            return self.replace(change(self._rows(state)))
+        folder = F.regexp_extract("_metadata.file_path", r".*/(data_.*)/", 1)
+        found = affected(self._scan(state.paths).withColumn("_folder", folder))
+        touched = [path for (path,) in found.select("_folder").distinct().collect()]
+        untouched = replace(state, paths=[path for path in state.paths if path not in touched], rows=None)
+        self._commit(untouched.extended_by(self._write(change(self._scan(touched)), lambda: self._rows(untouched))))
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been appended."""
         return self._state().holds(batch)
 
     def pieces(self) -> int:
-        """How many separately written folders and files a reader has to open."""
+        """How many separately written folders a reader has to open."""
         return len(self._state().paths)
 
     def superseded_folders(self) -> list[str]:
@@ -189,7 +222,36 @@ class Table:
 
     def _state(self) -> _State:
         version, entry = self._journal.latest()
-        return _State(version, entry["paths"], entry["batches"]) if entry else _State()
+        if entry is None:
+            return _State(rows=0)
+        return _State(version, **{name: value for name, value in entry.items() if name != "schema"})
+
+    def _rows(self, state: _State) -> DataFrame:
+        *older, newest = map(self._scan, state.generations())
+        if not older:
+            return newest
+        key = F.expr(state.merge_key)
+        merged = labelled_union("_by", {number: self._scan([path]) for number, path in enumerate(state.merged)})
+        hiding = merged.groupBy(key.alias("key")).agg(F.max("_by").alias("_hidden_until"))
+        stored = labelled_union("_generation", dict(enumerate(older)))
+        judged = enrich(stored, Lookup(hiding, F.col("key"), key, ["_hidden_until"]))
+        is_visible = F.isnull("_hidden_until") | (F.col("_generation") > F.col("_hidden_until"))
+        return judged.where(is_visible).drop("_generation", "_hidden_until").union(newest)
+
+    def _query(self, state: _State) -> str:
+        """``_rows`` for the catalog."""
+
+        def numbered(groups: Sequence[Sequence[str]], name: str) -> str:
+            scans = enumerate(files_query(self.location, paths, self.schema) for paths in groups)
+            return " UNION ALL ".join(f"SELECT *, {number} AS {name} FROM ({scan})" for number, scan in scans)
+
+        if not state.merged:
+            return files_query(self.location, state.paths, self.schema)
+        merged = numbered([[path] for path in state.merged], "_by")
+        return f"""
+            SELECT * EXCEPT (_generation) FROM ({numbered(state.generations(), "_generation")})
+            LEFT ANTI JOIN (SELECT {state.merge_key} AS _key, max(_by) AS _hidden_until FROM ({merged}) GROUP BY ALL)
+            ON {state.merge_key} = _key AND _generation <= _hidden_until"""
 
     def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -197,35 +259,40 @@ class Table:
             return self.spark.range(0).drop("id").to(schema)
         return self.spark.read.schema(schema).parquet(*(str(self.location / path) for path in paths))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame, staying: Callable[[], DataFrame]) -> DataFrame:
+        """``rows`` in the table's schema, fit to join the ``staying`` rows."""
         missing = set(self.schema.names) - set(rows.columns)
         if unknown := missing - set(self.defaults):
             raise ValueError(f"rows for {self.location} lack the columns {sorted(unknown)}")
-        return rows.withColumns({name: F.expr(self.defaults[name]) for name in missing}).to(self.schema)
-
-    def _write(self, rows: DataFrame, beside: Sequence[str]) -> list[str]:
-        """Check and store rows that are to join the paths ``beside``; return their own paths."""
-        rows = self._conform(rows)
+        rows = rows.withColumns({name: F.expr(self.defaults[name]) for name in missing}).to(self.schema)
         if self.required or self.primary_key:
             rows = reusable(rows)
-            self._enforce_constraints(rows, self._scan(beside))
-        if self.keep_apart:
-            rest, apart = self._write_apart(rows, self.schema, F.expr(self.keep_apart))
-            return rest + apart
-        folder = unique_name("data")
-        rows.write.parquet(str(self.location / folder))
-        return [folder]
+            self._enforce_constraints(rows, staying())
+        return refuse_long_text(rows, self.schema, self.max_text_length)
 
-    def _write_apart(self, rows: DataFrame, schema: StructType, condition: Column) -> list[list[str]]:
-        """In one pass, store the rows that fail and that meet ``condition``; return the paths of each."""
+    def _write(self, rows: DataFrame, staying: Callable[[], DataFrame]) -> _Written:
+        rows = self._checked(rows, staying)
+        if not self.keep_apart:
+            return self._write_folder(rows)
+        rest, apart = self._write_apart(rows, self.schema, F.expr(self.keep_apart))
+        return _Written(rest.paths + apart.paths, rest.rows + apart.rows)
+
+    def _write_folder(self, rows: DataFrame) -> _Written:
         folder = unique_name("data")
+        return _Written([folder], write_counted(rows, str(self.location / folder)))
+
+    def _write_apart(self, rows: DataFrame, schema: StructType, condition: Column) -> list[_Written]:
+        """In one pass, store the rows that fail and those that meet ``condition``."""
+        folder, counts = unique_name("data"), Observation()
         flagged = rows.withColumn("apart", condition.eqNullSafe(True))
-        flagged = flagged.to(StructType(list(schema)).add("apart", "boolean"))
+        flagged = flagged.to(StructType(list(schema)).add("apart", "boolean")).observe(
+            counts, F.count_if(~F.col("apart")).alias("false"), F.count_if("apart").alias("true")
+        )
         # Unless a task may keep both files open, Spark sorts all its rows by the flag first.
         with overriding(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
             flagged.write.parquet(str(self.location / folder), partitionBy="apart")
-        sides = [f"{folder}/apart=false", f"{folder}/apart=true"]
-        return [[path] if (self.location / path).exists() else [] for path in sides]
+        sides = {f"{folder}/apart={side}": count for side, count in counts.get.items()}
+        return [_Written([path] if (self.location / path).exists() else [], sides[path]) for path in sorted(sides)]
 
     def _enforce_constraints(self, new: DataFrame, staying: DataFrame) -> None:
         incomplete = new.where(any_of([F.isnull(name) for name in self.required]))
@@ -236,15 +303,21 @@ class Table:
         if faults := [row.fault for row in labelled_union("fault", findings).distinct().collect()]:
             raise ConstraintError(f"rows for {self.location} have {' and '.join(faults)}")
 
-    def _commit(self, state: _State, paths: Sequence[str], batch: Batch | None = None) -> None:
-        batches = {**state.batches, batch.source: batch.number} if batch else state.batches
-        entry = {"schema": self.schema.jsonValue(), "paths": list(paths), "batches": batches}
-        self._journal.add(state.version, entry)
-        self._announce(paths)
+    def _commit(self, state: _State) -> None:
+        entry = asdict(state) | {"schema": self.schema.jsonValue()}
+        self._journal.add(entry.pop("version"), entry)
+        self._announce(state)
 
-    def _announce(self, paths: Sequence[str]) -> None:
+    def _announce(self, state: _State) -> None:
         if self.catalog_name:
-            self.catalog_name.point_at_files(self.spark, self.location, paths, self.schema)
+            self.catalog_name.define(self.spark, self._query(state))
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` to a new Parquet folder, counting them on the way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]
 
 
 def working_copy(rows: DataFrame, location: str | None = None) -> Table:
@@ -253,13 +326,3 @@ def working_copy(rows: DataFrame, location: str | None = None) -> Table:
     copy = Table(spark, location or scratch_folder(spark, "copy"), rows.schema)
     copy.replace(rows)
     return copy
-
-
-def _relative_path(uri: str) -> str:
-    return uri[uri.rindex("/data_") + 1 :]
-
-
-def _fewest_paths(wanted: set[str], unwanted: set[str], listed: Sequence[str]) -> list[str]:
-    """The ``wanted`` files, with a ``listed`` folder standing in for its files if all are wanted."""
-    whole_folders = set(listed) - set(map(dirname, unwanted))
-    return sorted({dirname(file) if dirname(file) in whole_folders else file for file in wanted})

@@ -11,7 +11,7 @@ from smeltery.plans.warehouse.gold import Star
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.loading import FINDINGS_TABLE
 from smeltery.runtime.paths import unique_name
-from smeltery.schemas import ADMISSIONS, DELIVERY, PATIENTS, SALES, SERVICES
+from smeltery.schemas import ADMISSIONS, DELIVERY, PATIENTS, PRODUCTS, SALES, SERVICES
 from smeltery.sources.inputs import read_input
 from smeltery.sources.tables import Table
 from tests import awkward
@@ -30,7 +30,11 @@ def test_load_check_merge_and_query_the_warehouse(spark, tmp_path, source, awkwa
     warehouse = ["--target", target, "--catalog-prefix", prefix]
     delivery = [*warehouse, "--source", source, "--load-time", "2025-01-01"]
 
-    main(["load", *delivery])
+    own_names = tmp_path / "own names"
+    own_names.mkdir()
+    for number, file in enumerate(sorted(tmp_path.glob(f"{PRODUCTS}*.csv"))):
+        file.rename(own_names / f"catalogue-{number}.txt")
+    main(["load", *delivery, "--file", f"{PRODUCTS}={own_names}"])
     star = Star.published(Warehouse(spark, target, prefix))
     described = star.facts(["customer_id", "country", "gender"], ["product_number", "category"])
     expected = query_tables(awkward_dir, Definitions().statement("warehouse_full_load"))

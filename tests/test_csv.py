@@ -64,3 +64,10 @@ def test_the_direct_reader_fails_on_a_bad_row(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id,name\n1,Ann\nx,Bo\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         read_csv(spark, str(tmp_path), CsvLayout(PEOPLE)).collect()
+
+
+def test_the_direct_reader_keeps_to_the_length_limit(spark, tmp_path):
+    (tmp_path / "people.csv").write_text(f"id,name\n1,{'x' * 51}\n")
+    assert read_csv(spark, str(tmp_path), CsvLayout(PEOPLE, max_text_length=51)).first().id == 1
+    with pytest.raises(Exception, match="name holds text of more than 50"):
+        read_csv(spark, str(tmp_path), CsvLayout(PEOPLE, max_text_length=50)).collect()

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.schemas import INT, TEXT, columns
+from smeltery.sources.catalog import CatalogName
 from smeltery.sources.journal import Journal
 from smeltery.sources.releases import TableGroup
 from smeltery.sources.tables import Batch, ConstraintError, Table
 from tests.awkward import failing, frame
-from tests.comparison import rows_of
+from tests.comparison import in_order, rows_of
 
 SCHEMA = columns(id=INT, name=TEXT)
 
@@ -67,7 +68,7 @@ def test_a_batch_is_appended_once(table, rows):
     assert rows_of(table.read().where(F.length("name") == 1)) == [(0, "a"), (0, "b"), (1, "a")]
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(table, rows):
+def test_a_merge_replaces_all_rows_of_its_keys(table, rows):
     first_files = set(table.read().inputFiles())
     table.append(rows((3, "three"), (3, "again"), (4, "four")))
     merge_by_id(table, rows((3, "new"), (5, "five")))
@@ -76,7 +77,7 @@ def test_a_merge_rewrites_only_the_files_it_touches(table, rows):
     assert table.read().count() == 6
 
 
-def test_files_that_a_merge_replaced_stay_out_after_the_next(spark, tmp_path):
+def test_rows_that_a_merge_replaced_stay_out_after_the_next(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA, defaults={"name": "'old'"})
     table.replace(spark.range(4, numPartitions=4))
     for changed in (0, 1, 0):
@@ -91,6 +92,52 @@ def test_a_folder_that_a_merge_does_not_touch_stays_one_piece(spark, tmp_path, r
     assert (table.pieces(), table.read().count()) == (2, 5)
 
 
+def test_a_merge_into_many_files_writes_and_records_only_itself(spark, tmp_path):
+    name = CatalogName("default", unique_name("merged"))
+    table = Table(spark, str(tmp_path), SCHEMA, defaults={"name": "'old'"}, catalog_name=name)
+    table.replace(spark.range(2000, numPartitions=200))
+    before = set(tmp_path.glob("data_*"))
+    merge_by_id(table, frame(spark, SCHEMA, [(key, "new") for key in range(0, 2000, 10)]))
+    (written,) = set(tmp_path.glob("data_*")) - before
+    assert spark.read.parquet(str(written)).count() == 200
+    assert max(entry.stat().st_size for entry in tmp_path.glob("_journal/*.json")) < 500
+    assert len(spark.sql(f"SHOW CREATE TABLE {name}").first()[0]) < 1500
+    assert rows_of(spark.table(str(name)).groupBy("name").count()) == [("new", 200), ("old", 1800)]
+
+
+def test_merges_appends_and_folds_read_alike_in_sql(any_size, tmp_path):
+    name = CatalogName("default", unique_name("merged"))
+    table, expected = Table(any_size, str(tmp_path), SCHEMA, catalog_name=name), []
+    keys = {"id": (F.col("id"), lambda row: row[0]), "name": (F.upper("name"), lambda row: row[1].upper())}
+    for key, delivered, pieces in [
+        ("id", [(1, "a"), (2, "b"), (None, "c")], 1),
+        (None, [(1, "d"), (3, "e")], 2),
+        ("id", [(3, "f"), (3, "g"), (None, "h")], 3),
+        ("id", [(1, "i")], 2),
+        ("name", [(7, "F")], 2),
+    ]:
+        if key:
+            column, of = keys[key]
+            table.merge(frame(any_size, SCHEMA, delivered), column, most_merges=2)
+            expected = [row for row in expected if of(row) is None or of(row) not in map(of, delivered)]
+        else:
+            table.append(frame(any_size, SCHEMA, delivered))
+        expected = in_order([*expected, *delivered])
+        assert rows_of(table.read()) == rows_of(any_size.table(str(name))) == expected
+        assert table.pieces() == pieces
+    table.update({"name": F.lit("j")}, where=F.col("id") == 3)
+    assert (table.count(), rows_of(table.read().where("id = 3"))) == (len(expected), [(3, "j")])
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, merge_by_id])
+def test_text_over_the_limit_is_refused(spark, tmp_path, rows, write):
+    table = Table(spark, str(tmp_path), SCHEMA, max_text_length=50)
+    write(table, rows((1, "é" * 50)))
+    with pytest.raises(Exception, match="more than 50 characters"):
+        write(table, rows((1, "e" * 51)))
+    assert rows_of(table.read()) == [(1, "é" * 50)]
+
+
 def test_an_update_reads_old_values_and_skips_unknown_conditions(table):
     table.update({"id": F.col("id") + 10, "name": F.col("id").cast("string")}, where=F.col("id") != 2)
     assert rows_of(table.read()) == [(None, "none"), (2, "two"), (11, "1")]
