@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import is_blank, parse_reading
 from smeltery.operators.dedup import label_duplicates
 from smeltery.operators.outliers import DEVIATIONS, sigma_clipping, z_score_outliers
-from smeltery.operators.profiling import column_counts, missing_counts, ranked_domains, value_counts
-from smeltery.operators.shaping import label_rows, labelled_union
+from smeltery.operators.profiling import missing_counts, ranked_domains, value_counts
+from smeltery.operators.shaping import count_by, label_rows
 from smeltery.operators.windows import sort_rows, with_group_totals
 from smeltery.schemas import ADMISSIONS, LABS, STAY_KEY
 from smeltery.sources.inputs import read_input
@@ -19,25 +19,24 @@ PROFILED = ("age", "gender", STAY, "dm", "htn")
 
 
 def profile(admissions: DataFrame) -> DataFrame:
-    """The number of ``findings`` per ``check_name`` and ``column_name``."""
+    """The number of ``findings`` per ``check_name`` and ``column_name``.
 
-    def single(column_name: str, rows: DataFrame, findings: Column) -> DataFrame:
-        return rows.agg(F.lit(column_name).alias("column_name"), findings.alias("findings"))
-
-    entries = admissions.groupBy(*STAY_KEY).count()
-    whole_table = {
-        "duplicates": single(",".join(STAY_KEY), entries, F.zeroifnull(F.sum(F.col("count") - 1))),
-        "outliers": single(STAY, z_score_outliers(admissions.select(STAY), STAY), F.count("*")),
-    }
-    nulls = F.col("null_count")
-    values_with_null = F.col("distinct_count") + (nulls > 0).cast("int")
-    per_column = column_counts({ADMISSIONS: admissions.select(*PROFILED)}).unpivot(
-        "column_name",
-        [nulls.alias("nulls"), values_with_null.alias("distinct_values")],
-        "check_name",
-        "findings",
+    One scan counts the entries per stay, and one the values from which all other checks follow.
+    """
+    duplicates = count_by(admissions, *STAY_KEY).agg(
+        F.lit("duplicates").alias("check_name"),
+        F.lit(",".join(STAY_KEY)).alias("column_name"),
+        F.zeroifnull(F.sum(F.col("row_count") - 1)).alias("findings"),
     )
-    return labelled_union("check_name", whole_table).unionByName(per_column)
+    is_stay = F.col("column_name") == STAY
+    checks = {
+        "nulls": _rows_where(F.isnull("value")),
+        "distinct_values": F.count("row_count"),
+        "outliers": F.when(is_stay, _rows_where(F.col("is_outlier"))),
+    }
+    entries = _counted_readings(admissions, PROFILED, F.when(is_stay, F.col("value").try_cast("double")))
+    per_column = entries.groupBy("column_name").agg(*(count.alias(name) for name, count in checks.items()))
+    return duplicates.unionByName(per_column.unpivot("column_name", list(checks), "check_name", "findings").dropna())
 
 
 def reading_profile(rows: DataFrame, labs: Sequence[str]) -> DataFrame:
@@ -45,40 +44,17 @@ def reading_profile(rows: DataFrame, labs: Sequence[str]) -> DataFrame:
 
     Equal entries are counted first, so the table is scanned once and each text is parsed once.
     """
-    reading, weight, size = F.col("reading"), F.col("row_count"), F.col("size")
-    distance = reading - F.col("total") / size
-    # Equal values have no spread, whatever floating-point error has crept into their mean.
-    deviation = F.sqrt(F.try_divide("squares", size - 1)) * F.sign(F.col("highest") - F.col("lowest"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, weight))
-
-    entries = with_group_totals(
-        value_counts(rows, labs).withColumn("reading", parse_reading("value")),
-        ["column_name"],
-        size=rows_where(reading.isNotNull()),
-        total=F.sum(weight * reading),
-        lowest=F.min(reading),
-        highest=F.max(reading),
-    )
-    entries = with_group_totals(entries, ["column_name"], squares=F.sum(weight * distance**2))
-    counts = {
-        "missing_count": is_blank("value"),
-        "unreadable_count": ~is_blank("value") & reading.isNull(),
-        "numeric_count": reading.isNotNull(),
-    }
-    return (
-        entries.unionByName(label_rows(rows.sparkSession, "column_name", labs), allowMissingColumns=True)
-        .groupBy(F.col("column_name").alias("lab"))
-        .agg(
-            *(rows_where(condition).alias(name) for name, condition in counts.items()),
-            F.min(reading).alias("min_value"),
-            F.max(reading).alias("max_value"),
-            F.max(F.col("total") / size).alias("mean_value"),
-            F.max(deviation).alias("stddev_value"),
-            rows_where(F.abs(F.try_divide(distance, deviation)) > DEVIATIONS).alias("outlier_count"),
-        )
-        .fillna(0, subset=[*counts, "outlier_count"])
+    reading = F.col("reading")
+    entries = _counted_readings(rows, labs, parse_reading("value"))
+    return entries.groupBy(F.col("column_name").alias("lab")).agg(
+        _rows_where(is_blank("value")).alias("missing_count"),
+        _rows_where(~is_blank("value") & reading.isNull()).alias("unreadable_count"),
+        _rows_where(reading.isNotNull()).alias("numeric_count"),
+        F.min(reading).alias("min_value"),
+        F.max(reading).alias("max_value"),
+        F.max("mean").alias("mean_value"),
+        F.max("deviation").alias("stddev_value"),
+        _rows_where(F.col("is_outlier")).alias("outlier_count"),
     )
 
 
@@ -122,3 +98,31 @@ def stay_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.toDF(
         "round_no", "rows_in", "min_stay", "max_stay", "mean_stay", "stddev_stay", "rows_removed"
     )
+
+
+def _counted_readings(rows: DataFrame, names: Sequence[str], number: Column) -> DataFrame:
+    """``value_counts`` with each value's ``reading``, its column's ``mean`` and ``deviation``, and ``is_outlier``.
+
+    One more row of nulls per column keeps it in reports on an empty table.
+    """
+    reading, weight, size = F.col("reading"), F.col("row_count"), F.col("size")
+    entries = with_group_totals(
+        value_counts(rows, names).withColumn("reading", number),
+        ["column_name"],
+        size=F.sum(F.when(reading.isNotNull(), weight)),
+        total=F.sum(weight * reading),
+        lowest=F.min(reading),
+        highest=F.max(reading),
+    ).withColumn("mean", F.col("total") / size)
+    distance = reading - F.col("mean")
+    # Equal values have no spread, whatever floating-point error has crept into their mean.
+    deviation = F.sqrt(F.try_divide("squares", size - 1)) * F.sign(F.col("highest") - F.col("lowest"))
+    return (
+        with_group_totals(entries, ["column_name"], squares=F.sum(weight * distance**2))
+        .withColumns({"deviation": deviation, "is_outlier": F.abs(F.try_divide(distance, deviation)) > DEVIATIONS})
+        .unionByName(label_rows(rows.sparkSession, "column_name", names), allowMissingColumns=True)
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("row_count"))))

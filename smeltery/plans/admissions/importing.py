@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import unmatched
-from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.schemas import ADMISSIONS, DELIVERY, HEALTHCARE, LONG, TEXT, columns
 from smeltery.sources.csv_lines import CsvLayout, is_rejected, lines_for, parse_lines
 from smeltery.sources.inputs import read_input
@@ -18,11 +18,10 @@ LAYOUT = CsvLayout(HEALTHCARE[ADMISSIONS], header=True, quoted=True)
 REFUSED_FILES = columns(file_name=TEXT, line_no=LONG, reason=TEXT, column_name=TEXT)
 
 
-def faulty_files(lines: DataFrame) -> DataFrame:
-    """Each admission file that has a faulty line, with the first such line and its fault."""
+def faulty_files(parsed: DataFrame) -> DataFrame:
+    """Each file that has a faulty line among the ``parsed`` ones, with the first such line and its fault."""
     return (
-        parse_lines(lines_for(lines, ADMISSIONS), LAYOUT)
-        .where(is_rejected())
+        parsed.where(is_rejected())
         .groupBy("file_name")
         .agg(F.min(F.struct("line_no", "reason", "column_name")).alias("first"))
         .select("file_name", "first.*")
@@ -31,11 +30,10 @@ def faulty_files(lines: DataFrame) -> DataFrame:
 
 def import_admissions(lines: DataFrame, admissions: Table, refusals: Table) -> None:
     """Replace ``admissions`` with the rows of all flawless files, and list the rest in ``refusals``."""
-    refusals.replace(faulty_files(lines))
-    refused, file_name = refusals.read(), F.col("file_name")
-    accepted = unmatched(lines_for(lines, ADMISSIONS), refused, file_name, file_name)
-    admissions.replace(parse_lines(accepted, LAYOUT))
-    if count := refused.count():
+    parsed = materialize(parse_lines(lines_for(lines, ADMISSIONS), LAYOUT).drop("line_text"))
+    refusals.replace(faulty_files(parsed))
+    admissions.replace(unmatched(parsed, refusals.read(), F.col("file_name"), F.col("file_name")))
+    if count := refusals.count():
         logger.warning("%d admission files refused; see %s", count, refusals.location)
 
 
