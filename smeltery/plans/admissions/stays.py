@@ -1,10 +1,12 @@
 """Hospital stays as periods of time, read from the dates that staff typed in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import typed_in_date
 from smeltery.operators.joins import asof_join
+from smeltery.operators.windows import total_before
+from smeltery.runtime.scratch import materialize
 from smeltery.schemas import ADMISSIONS
 from smeltery.sources.inputs import read_input
 
@@ -35,14 +37,44 @@ def inconsistent_stays(admissions: DataFrame) -> DataFrame:
     )
 
 
-def readmissions(admissions: DataFrame) -> DataFrame:
-    """Each distinct, plausible stay of an identified patient, and the first admission after it."""
-    stays = (
+def plausible_stays(admissions: DataFrame) -> DataFrame:
+    """The distinct stays of identified patients whose dates are readable and in order."""
+    return (
         with_stay_dates(admissions.where(F.col("mrd_no") != UNIDENTIFIED))
         .where(F.col("discharged") >= F.col("admitted"))
         .select("mrd_no", "admitted", "discharged")
         .distinct()
     )
+
+
+def daily_census(stays: DataFrame) -> DataFrame:
+    """For every day that ``stays`` span: the distinct ``patients`` present, their ``arrivals`` and ``departures``.
+
+    A stay is two steps in a patient's count of open stays, however long it lasts. Steps of a day are added
+    up first, so no window holds more rows than the calendar has days.
+    """
+    steps = F.create_map(F.unix_date("admitted"), F.lit(1), F.unix_date("discharged") + 1, F.lit(-1))
+    daily = stays.select("mrd_no", F.explode(steps).alias("day", "step")).groupBy("mrd_no", "day").sum("step")
+    open_stays = F.sum("sum(step)").over(Window.partitionBy("mrd_no").orderBy("day"))
+    change = F.signum(open_stays) - F.signum(open_stays - F.col("sum(step)"))
+    moves = materialize(
+        daily.withColumn("change", change)
+        .groupBy(F.when(F.col("change") < 0, F.col("day") - 1).otherwise(F.col("day")).alias("day"))
+        .agg(F.count_if(F.col("change") > 0).alias("arrivals"), F.count_if(F.col("change") < 0).alias("departures"))
+    )
+    calendar = moves.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    days = calendar.join(moves, "day", "left").fillna(0)
+    return total_before(days, [], ["day"], staying=F.col("arrivals") - F.col("departures")).select(
+        F.date_from_unix_date("day").alias("census_date"),
+        (F.col("staying") + F.col("arrivals")).alias("patients"),
+        "arrivals",
+        "departures",
+    )
+
+
+def readmissions(admissions: DataFrame) -> DataFrame:
+    """Each of the ``plausible_stays``, and the first admission after it."""
+    stays = plausible_stays(admissions)
     departures = stays.withColumn("day", F.col("discharged"))
     arrivals = stays.select("mrd_no", F.col("admitted").alias("day"))
     linked = asof_join(departures, arrivals, "mrd_no", "day", "next", forward=True, strict=True)
@@ -63,3 +95,8 @@ def admissions_stay_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 def admissions_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the next admission after each stay, and whether it came within 30 days."""
     return readmissions(read_input(spark, data_dir, ADMISSIONS))
+
+
+def admissions_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the patients in hospital on every day, with arrivals and departures; overlapping stays count once."""
+    return daily_census(plausible_stays(read_input(spark, data_dir, ADMISSIONS)))

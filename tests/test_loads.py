@@ -1,6 +1,7 @@
 """Full and incremental loads under failures, restarts and repetition."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 
 import pytest
 
@@ -8,20 +9,23 @@ from smeltery.definitions import Definitions
 from smeltery.plans.admissions import importing
 from smeltery.plans.patients import services
 from smeltery.plans.staffing.cleaning import staffing_fill_control_type
-from smeltery.plans.warehouse import gold, incremental, silver
+from smeltery.plans.warehouse import gate, gold, incremental, silver
 from smeltery.plans.warehouse.bronze import load_bronze
 from smeltery.plans.warehouse.checks import orphan_facts, star_findings
 from smeltery.plans.warehouse.identities import CustomerKeys, keyed_sales_table
 from smeltery.plans.warehouse.layers import Warehouse
 from smeltery.plans.warehouse.load_log import Load, LoadError
-from smeltery.plans.warehouse.loading import load_warehouse, merge_delivery
+from smeltery.plans.warehouse.loading import load_report, load_warehouse, merge_delivery
 from smeltery.runtime.paths import unique_name
 from smeltery.schemas import (
     BRONZE,
     CUSTOMERS,
     DELIVERY,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
     FACT_SALES,
     GOLD,
+    LINES,
     LOAD_TIME,
     LOCATIONS,
     PRODUCTS,
@@ -225,3 +229,43 @@ def test_the_filled_copy_changes_only_null_owners(spark, tmp_path, awkward_dir):
     assert filings.exceptAll(copy).dropna(subset=["type_of_control"]).isEmpty()
     filled = copy.exceptAll(filings).groupBy("facility_number", "year", "type_of_control").count()
     assert rows_of(filled) == rows_of(fills.select("facility_number", "year", "filled_control", "null_rows"))
+
+
+def test_a_full_load_reports_rows_and_durations(spark, awkward_dir, assert_defined):
+    report = load_report(spark, awkward_dir)
+    assert_defined(report.drop("seconds", "error"), "loaded_row_counts")
+    assert {(row.seconds > 0, row.error) for row in report.collect()} == {(True, None)}
+
+
+def test_a_new_customer_gets_the_delivered_country_however_often_it_is_merged(spark, warehouse):
+    stored = frame(spark, BRONZE[LOCATIONS], [("K-1", "US"), ("k1 ", "FR"), ("K-2", "US"), (None, "US")])
+    warehouse.bronze[LOCATIONS].replace(stored)
+    silver.refresh_table(warehouse, LOCATIONS, stored, DEFAULT_AS_OF)
+    files = {
+        CUSTOMERS: ["1,K1,Al,Bo,S,,2024-12-01"],
+        LOCATIONS: ["K-1,DE", ",DE"],
+        DEMOGRAPHICS: ["NASK1,1990-05-06,F"],
+    }
+    lines = [line for table, texts in files.items() for line in awkward.file_lines(table, table, ["header", *texts])]
+    for _ in range(2):
+        report = merge_delivery(frame(spark, LINES, lines), warehouse, "october", LATER).report()
+        customers = warehouse.gold.by_name(DIM_CUSTOMERS).select("customer_id", "country", "gender", "birthdate")
+        assert rows_of(customers) == [(1, "Germany", "Female", date(1990, 5, 6))]
+    assert rows_of(warehouse.bronze.read(LOCATIONS)) == [(None, "US"), ("K-1", "DE"), ("K-2", "US")]
+    assert rows_of(warehouse.quarantine.read(LOCATIONS).select("reason")) == [("missing_key",)]
+    merged = dict(report.where("layer = 'merge' AND status = 'loaded'").select("table_name", "rows_out").collect())
+    assert merged == dict.fromkeys(BRONZE, 0) | {CUSTOMERS: 1, LOCATIONS: 3, DEMOGRAPHICS: 1}
+
+
+def test_the_gate_counts_faults_and_a_failed_run_leaves_its_tables(spark, tmp_path, awkward_dir):
+    target = gate.gated_star(spark, str(tmp_path), unique_name("test"))
+    cleaned = silver.cleaned_inputs(spark, awkward_dir)
+    gate.publish_sound_sales(cleaned, target)
+    with pytest.raises(Exception, match="outage"):
+        gate.publish_sound_sales(
+            lambda name: failing(cleaned(name), "sls_price") if name == SALES else cleaned(name), target
+        )
+    quarantined = target.by_name(gate.QUARANTINED_SALES).collect()
+    assert target.by_name(FACT_SALES).count() + len(quarantined) == len(awkward.TABLES[SALES])
+    faults = Counter(fault for line in quarantined for fault in line.faults.split(","))
+    assert dict(target.by_name(gate.FAULT_COUNTS).collect()) == faults
