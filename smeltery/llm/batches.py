@@ -1,5 +1,6 @@
 """Hand texts to Python tasks as Arrow batches of a bounded size."""
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -17,6 +18,8 @@ from smeltery.runtime.sizing import shuffle_width
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -26,17 +29,20 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a ``function`` of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def per_batch(function: Callable[..., Iterable], result: str, *columns: Column) -> Column:
     """A column of the SQL type ``result``. ``function`` turns Arrow arrays into a value per row."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*arrays: pa.Array) -> pa.Array:
@@ -81,3 +87,17 @@ def share_count(spark: SparkSession, total: int, largest: int) -> int:
     """Into how many shares to cut ``total``: none above ``largest``, and a few per task unless tiny."""
     needed = total / largest
     return max(1, math.ceil(needed), min(math.ceil(16 * needed), 2 * shuffle_width(spark)))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Spark's own limit suits narrow rows. With texts, each task would hold several copies of 64 MB."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and its allocators would keep the task's peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from smeltery.llm.batches import by_size, map_batches, split_words
+from smeltery.llm.batches import by_size, map_batches, per_batch, split_words
 from smeltery.llm.blocks import BLOCKS, Channel, Compressor
 from tests.comparison import rows_of
 
@@ -53,3 +54,11 @@ def test_each_address_gets_exactly_its_records(spark, fan_out, legs):
     expected = [[-n, b"w" * (n % 3), [*map(int, str(n))][1:], (n % 20) << 40, (n % 20) << 40] for n in range(500)]
     assert channel.legs == legs
     assert rows_of(received) == sorted((str(record),) for record in expected)
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    texts = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 2**20).alias("text"))
+    sizes = texts.select(per_batch(lambda batch: [len(batch)] * len(batch), "long", F.col("text")))
+    assert max(rows_of(sizes)) <= (5,)
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    assert max(rows_of(sizes)) <= (5,)
