@@ -11,6 +11,7 @@ task then sorts its suffixes by their bytes, most significant digit first, and d
 as it lies within one document. Hashes only choose the task; windows are equal by their bytes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -53,6 +54,9 @@ _RUN = pa.schema(
 _SLAB = 2**15
 _POSITION_BITS = 24
 
+# Runs that a task packs at once. In a text of one repeated letter, every suffix is a run.
+_MOST_RUNS = 2**19
+
 _MOST_HOT_ANCHORS = 100_000
 _SAMPLED_RUNS_PER_SHARE = 200
 
@@ -170,32 +174,8 @@ class _SuffixSort:
             names = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy()])
             names, distinct = np.unique(names, axis=1, return_index=True)
             data, offsets = flat_bytes(batch["text"].take(distinct))
-            runs = self._addressed_runs(octets(data), offsets)
-            firsts, lengths, anchors, addresses = runs[:, runs[-1] % self.runs.legs == wave]
-            rows = np.searchsorted(offsets, firsts, "right") - 1
-            starts = firsts - offsets[rows]
-
-            # Of equal runs only the earliest document's is sent on, so copies never crowd a sort.
-            contents = _substrings(data, firsts, lengths).dictionary_encode()
-            codes = contents.indices.to_numpy()
-            earliest = np.full(len(contents.dictionary), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, codes, names[0, rows])
-            is_later = names[0, rows] > earliest[codes]
-            yield self._pack_settled(_merge(*names[:, rows[is_later]], starts[is_later], lengths[is_later]))
-
-            sent = np.flatnonzero(~is_later)
-            sent = sent[np.argsort(codes[sent], kind="stable")]
-            lists = np.flatnonzero(opens_group(codes[sent], rows[sent]))
-            heads = sent[lists]
-            records = {
-                "doc_id": names[0, rows[heads]],
-                "variant": names[1, rows[heads]],
-                "starts": _lists(np.append(lists, len(sent)), starts[sent]),
-                "settled": np.zeros(len(heads), np.int32),
-                "anchor": anchors[heads] - firsts[heads],
-                "content": contents.dictionary.take(codes[heads]),
-            }
-            yield self.runs.pack(records, addresses[heads])
+            for runs in self._run_batches(octets(data), offsets):
+                yield from self._pack_runs(names, data, offsets, runs[:, runs[-1] % self.runs.legs == wave])
 
     def find_spans(self, blocks: pa.Table) -> pa.Table:
         """Sort the suffixes of one address, and send each repeated span to its document."""
@@ -235,6 +215,17 @@ class _SuffixSort:
         removed = pa.ListArray.from_arrays(np.append(heads, len(ends)), bounds)
         return pa.table({"doc_id": spans["doc_id"][heads], "variant": spans["variant"][heads], "removed": removed})
 
+    def _run_batches(self, text: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """All ``_addressed_runs`` in batches of a bounded number, however long or repetitive a text is."""
+        held = []
+        for begin in range(0, len(text), _MOST_RUNS):
+            stretch = text[begin : begin + _MOST_RUNS + self.window - 1]
+            runs = self._addressed_runs(stretch, np.clip(offsets - begin, 0, len(stretch)))
+            held.append(runs + [[begin], [0], [begin], [0]])
+            if begin + _MOST_RUNS >= len(text) or sum(part.shape[1] for part in held) >= _MOST_RUNS:
+                yield np.hstack(held)
+                held = []
+
     def _addressed_runs(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """First position, length, anchor position and address of each run.
 
@@ -250,6 +241,32 @@ class _SuffixSort:
         hashes[is_hot] = substring_hashes(text, firsts[is_hot], self.window)
         return np.stack([firsts, sizes + self.window - 1, anchors, share_of(hashes, self.runs.addresses)])
 
+    def _pack_runs(self, names: np.ndarray, data: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> Batches:
+        """Of equal runs only the earliest document's is sent to be sorted, so copies never crowd a sort."""
+        firsts, lengths, anchors, addresses = runs
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        starts = firsts - offsets[rows]
+        contents = _substrings(data, firsts, lengths).dictionary_encode()
+        codes = contents.indices.to_numpy()
+        earliest = np.full(len(contents.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, codes, names[0, rows])
+        is_later = names[0, rows] > earliest[codes]
+        yield self._pack_settled(_merge(*names[:, rows[is_later]], starts[is_later], lengths[is_later]))
+
+        sent = np.flatnonzero(~is_later)
+        sent = sent[np.argsort(codes[sent], kind="stable")]
+        lists = np.flatnonzero(opens_group(codes[sent], rows[sent]))
+        heads = sent[lists]
+        records = {
+            "doc_id": names[0, rows[heads]],
+            "variant": names[1, rows[heads]],
+            "starts": _lists(np.append(lists, len(sent)), starts[sent]),
+            "settled": np.zeros(len(heads), np.int32),
+            "anchor": anchors[heads] - firsts[heads],
+            "content": contents.dictionary.take(codes[heads]),
+        }
+        yield self.runs.pack(records, addresses[heads])
+
     def _pack_settled(self, spans: dict[str, np.ndarray]) -> pa.RecordBatch:
         count = len(spans["start"])
         records = {

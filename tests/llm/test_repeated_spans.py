@@ -69,6 +69,14 @@ def test_a_passage_in_most_documents_relayed_in_several_waves(spark, monkeypatch
     assert len(hot_anchors[0]) > 0
 
 
+def test_a_long_text_is_cut_across_the_batches_it_spans(spark):
+    text = prose(1, 120_000).encode("ascii", "ignore").decode()
+    rows = [(1, text), (2, f"<{text}>{'b' * 1_200_000}."), (0, "b" * 50)]
+    _, first, second = rows_of(remove_repeated_spans(documents(spark, rows)))
+    assert first[2] == []
+    assert second[2:] == ([(1, len(text) + 1), (len(text) + 2, len(text) + 1_200_002)], b"<>.")
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_spans(documents(spark, []))) == []
 
