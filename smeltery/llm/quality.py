@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.batches import Batches, map_batches, per_batch, per_text, utf8
+from smeltery.runtime.scratch import materialize
+from smeltery.runtime.sizing import checked_for_broadcast
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
 _BYTE_CLASSES = {
@@ -106,8 +108,15 @@ def fit_quality_model(
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
         .dropna()
     )
-    points = documents.select(F.col(key).alias("key"), per_text(text_statistics, "array<double>", text).alias("point"))
-    return _from_moments(_class_moments(points.join(marks, "key").drop("key")), pooling, shrinkage)
+    marks, are_few = checked_for_broadcast(materialize(marks))
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    point = per_text(text_statistics, "array<double>", "text").alias("point")
+    # Few labels are brought to the texts. Many meet the statistics instead, so that no text is shuffled.
+    if are_few:
+        examples = texts.join(marks, "key").select("label", point)
+    else:
+        examples = texts.select("key", point).join(marks, "key")
+    return _from_moments(_class_moments(examples), pooling, shrinkage)
 
 
 def text_statistics(text: bytes) -> list[float]:

@@ -19,8 +19,8 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
-def test_scores_are_posteriors_of_two_shrunken_gaussians(spark):
-    pick = random.Random(0)
+def test_scores_are_posteriors_of_two_shrunken_gaussians(any_size):
+    spark, pick = any_size, random.Random(0)
     rows = [(key, prose(key, pick.randrange(20, 200))) for key in range(120)]
     labels = np.array([pick.random() < 0.6 for _ in rows]).astype(int)
     points = np.array([text_statistics(text.encode()) for _, text in rows])
