@@ -95,7 +95,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens of which document lie where in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return piece_table(read_table(spark, data_dir, "documents"))
 
 
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +114,22 @@ def corpus_curriculum(documents: DataFrame) -> Curriculum:
     return Curriculum(rotating_schedules(documents, WEIGHT_SCHEDULES), budget=1.0, max_epochs=3)
 
 
-def packing_manifest(documents: DataFrame, order: Column | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """One row per packed piece, with a checksum of its ids and the step and worker that train on it."""
+def piece_table(
+    documents: DataFrame, *, order: Column | None = None, with_ids: bool = False, tokenizer_file: str | None = None
+) -> DataFrame:
+    """One row per packed piece: where it lies, who trains on it when, and its ids or only their checksum."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], TOKENIZER_FILE)
 
-    def with_checksum(piece: Column) -> Column:
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)))
+    def described(piece: Column) -> Column:
+        ids = F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)
+        checked = piece.withField("ids_crc32", F.crc32(ids))
+        return checked.withField("ids", ids) if with_ids else checked
 
     packed = pack_sequences(documents, tokenizer_file, CONTEXT_SIZES, end_id=0, order=order)
-    sequences = materialize(packed.withColumn("pieces", F.transform("pieces", with_checksum)).drop("ids"))
-    pieces = sequences.join(balance_steps(sequences), "sequence_id").select("*", F.inline("pieces"))
-    whence = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    return pieces.select(*whence, "sequence_id", "offset", "tier", "step", "worker", "row_id")
+    sequences = materialize(packed.withColumn("pieces", F.transform("pieces", described)).drop("ids"))
+    pieces = sequences.select("sequence_id", "tier", F.inline("pieces")).join(balance_steps(sequences), "sequence_id")
+    leading = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*leading, *pieces.drop(*leading).columns)
 
 
 def _held_out(folds: int, fold: int) -> Column:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from smeltery.llm import tokenizing
 from smeltery.llm.packing import balance_steps, fill_windows, pack_sequences
-from smeltery.llm.queries import TOKENIZER_FILE, TOKENIZER_FOLDER_VARIABLE, packed_pieces, packing_manifest
+from smeltery.llm.queries import TOKENIZER_FILE, TOKENIZER_FOLDER_VARIABLE, packed_pieces, piece_table
 from smeltery.runtime.scratch import materialize
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -100,7 +100,7 @@ def test_steps_hold_one_tier_keep_the_order_and_even_out_the_work(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert rows_of(packing_manifest(documents(spark, []))) == []
+    assert rows_of(piece_table(documents(spark, []))) == []
 
 
 def test_the_pieces_of_the_sample(spark, sample_dir):

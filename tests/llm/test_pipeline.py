@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import zlib
 from collections import Counter
 
 import corpus_pipeline
@@ -35,6 +36,7 @@ def test_every_decision_takes_effect(spark, data_root):
     assert all(row.n_chars == len(row.text) for row in kept["secrets"])
     assert set(kept["mixing"]) < set(kept["secrets"]) and 1 < max(ids["mixing"].values()) <= 3
     assert Counter(row.doc_id for row in kept["packing"] if row.start == 0) == ids["mixing"]
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in kept["packing"])
 
 
 def test_every_stage_takes_odd_rows(spark, sample_dir):
