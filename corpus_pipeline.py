@@ -42,13 +42,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences, and list their pieces. Steps follow the order of the stored files."""
+    """Pack every row, repeats included, and return the sequences' pieces with their token ids.
+
+    Training steps follow the order of the stored files, which is that of the curriculum.
+    """
     stored_order = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return queries.packing_manifest(docs, stored_order)
+    return queries.piece_table(docs, order=stored_order, with_ids=True)
 
 
 STAGES = [
