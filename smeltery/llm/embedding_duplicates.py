@@ -8,11 +8,16 @@ makes a candidate is set. Candidates are verified by their exact cosine.
 Windows over the whole table would hold a fixed share of it, which is quadratic work. So the vectors
 are first halved along a few more projections into cells of about a task's size, and collisions are
 counted within cells. Several independent layouts make up for the pairs that a cut separates, and the
-calibration covers both kinds of loss. Equal vectors are merged beforehand and always link.
+calibration covers both kinds of loss.
+
+Equal vectors are merged beforehand and always link. So do vectors within half the threshold's angle
+of one centre, which spares comparing a large crowd of near copies with itself.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,9 @@ _WINDOW_REACH = 1.6
 
 _QUERIES_AT_ONCE = 128
 
+# Centres of crowds are looked for among this many vectors. A crowd that is missed only takes longer.
+_CROWD_SAMPLE, _LEAST_SAMPLED_CROWD = 2048, 4
+
 
 @dataclass(frozen=True)
 class CollisionSearch:
@@ -65,12 +73,11 @@ class CollisionSearch:
 
     def cells(self, vectors: pa.Array) -> np.ndarray:
         """The cell of each vector in each layout. Vectors of different lengths share none."""
-        lengths = vectors.value_lengths().to_numpy()
         cells = np.zeros((len(vectors), self.layouts), np.int64)
-        for length in np.unique(lengths).tolist():
-            chosen = lengths == length
+        for chosen, units in _units_by_length(vectors):
+            length = units.shape[1]
             directions = np.random.default_rng([self.seed, 0]).standard_normal((length, self.layouts * self.cuts))
-            sides = (_matrix(vectors.filter(chosen)) @ directions > 0).reshape(chosen.sum(), self.layouts, self.cuts)
+            sides = (units @ directions > 0).reshape(len(units), self.layouts, self.cuts)
             layout_names = scramble(length * self.layouts + np.arange(self.layouts)).view(np.int64)
             cells[chosen] = (sides @ 2 ** np.arange(self.cuts)) ^ layout_names
         return cells
@@ -79,17 +86,20 @@ class CollisionSearch:
         """Each linked ``node`` of a tile, with the ``links`` it gains and an ``other`` that names its group."""
         tile = tile.sort_by("part")
         nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+        crowds = tile["crowd"].to_numpy()
         vectors = _matrix(tile["vector"].combine_chunks())
         squares = np.square(vectors).sum(axis=1)
         ranks, begins, widths = self._windows(vectors / np.sqrt(squares)[:, None])
         earlier_cells = tile["earlier_cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
         roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        # The first part asks. It asks the second part if there is one, and else its own later rows.
-        askers = int((parts == parts[0]).sum())
+        # The low part asks the high part. Where they are the same, each row asks those after it.
+        askers = np.searchsorted(parts, tile["low"][0].as_py(), "right")
+        first_asked = np.searchsorted(parts, tile["high"][0].as_py())
         for begin in range(0, askers, _QUERIES_AT_ONCE):
             ours = np.arange(begin, min(begin + _QUERIES_AT_ONCE, askers))
-            theirs = np.arange(askers if askers < len(tile) else begin, len(tile))
-            is_candidate = ours[:, None] < theirs
+            theirs = np.arange(max(first_asked, begin), len(tile))
+            # Outside a crowd its number is NaN, which differs from every other.
+            is_candidate = (ours[:, None] < theirs) & (crowds[ours, None] != crowds[theirs])
             # A pair counts in the first layout in which it shares a cell.
             for cells in earlier_cells:
                 is_candidate &= cells[ours, None] != cells[theirs]
@@ -155,8 +165,15 @@ def embedding_groups(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    search = CollisionSearch.calibrated(threshold, recall, distinct.count() / vectors_per_cell, projections, seed)
-    found = materialize(_search_cells(distinct, search, 2 * vectors_per_cell))
+    count = distinct.count()
+    search = CollisionSearch.calibrated(threshold, recall, count / vectors_per_cell, projections, seed)
+    centres = _crowd_centres(distinct, threshold, least_share=vectors_per_cell / max(count, 1))
+    places = {
+        "cells": per_batch(search.cells, "array<long>", F.col("vector")),
+        "crowd": per_batch(partial(_crowd_of, centres, threshold), "long", F.col("vector")),
+    }
+    placed = materialize(distinct.withColumns(places))
+    found = materialize(_search_cells(placed, search, 2 * vectors_per_cell).union(_links_in_crowds(placed)))
     outward = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = name_groups(distinct.drop("vector"), found).join(outward, "node", "left")
     groups = groups.select("digest", "leader", (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"))
@@ -170,15 +187,46 @@ def embedding_groups(
     )
 
 
-def _search_cells(distinct: DataFrame, search: CollisionSearch, most_rows: int) -> DataFrame:
-    placed = distinct.withColumn("cells", per_batch(search.cells, "array<long>", F.col("vector")))
+def _search_cells(placed: DataFrame, search: CollisionSearch, most_rows: int) -> DataFrame:
     entries = placed.select("*", F.posexplode("cells").alias("layout", "cell")).select(
-        "node", "copies", "vector", "cell", F.slice("cells", 1, F.col("layout")).alias("earlier_cells")
+        "node", "copies", "vector", "crowd", "cell", F.slice("cells", 1, F.col("layout")).alias("earlier_cells")
     )
-    tiles = cut_into_tiles(entries, most_rows).groupBy("cell", "low", "high")
+    tiles = cut_into_tiles(entries, most_rows, clique="crowd").groupBy("cell", "low", "high")
     return tiles.applyInArrow(lambda tile: search.link_tile(tile), "node long, other long, links long")
 
 
+def _links_in_crowds(placed: DataFrame) -> DataFrame:
+    """Every member of a crowd links with all the others, and is tied to a negative node for the centre."""
+    members = placed.dropna(subset=["crowd"])
+    # There are fewer crowds than sampled vectors.
+    sizes = F.broadcast(members.groupBy("crowd").agg(F.sum("copies").alias("size")))
+    return members.join(sizes, "crowd").select("node", -1 - F.col("crowd"), F.col("size") - F.col("copies"))
+
+
+def _crowd_centres(distinct: DataFrame, threshold: float, least_share: float) -> list[np.ndarray]:
+    """Unit vectors around which more than ``least_share`` of a sample lies within the threshold."""
+    sample = distinct.orderBy("digest").limit(_CROWD_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    centres = []
+    for _, units in _units_by_length(sample):
+        is_near = units @ units.T >= threshold
+        while (sizes := is_near.sum(axis=1)).max() > max(_LEAST_SAMPLED_CROWD, least_share * len(sample)):
+            members = np.flatnonzero(is_near[sizes.argmax()])
+            centre = units[members].sum(axis=0)
+            centres.append(centre / np.linalg.norm(centre))
+            is_near[members] = is_near[:, members] = False
+    return centres
+
+
+def _crowd_of(centres: list[np.ndarray], threshold: float, vectors: pa.Array) -> np.ndarray:
+    """For each vector, the number of a centre within half the threshold's angle, or ``None``."""
+    crowds = np.full(len(vectors), None)
+    for chosen, units in _units_by_length(vectors):
+        for number, centre in enumerate(centres):
+            if len(centre) == units.shape[1]:
+                crowds[chosen[units @ centre > math.cos(math.acos(threshold) / 2) + 1e-9]] = number
+    return crowds
+
+
 def _is_usable(vector: Column) -> Column:
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     return (largest > 0) & (largest < math.inf) & ~F.exists(vector, F.isnull)
@@ -188,6 +236,15 @@ def _digest(vector: Column) -> Column:
     return F.concat_ws(" ", F.hex(F.xxhash64(vector)), F.hex(F.xxhash64(F.size(vector), vector)))
 
 
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the row numbers of such vectors, and those vectors scaled to norm 1."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        chosen = np.flatnonzero(lengths == length)
+        values = _matrix(vectors.take(chosen))
+        yield chosen, values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -9,23 +9,41 @@ from smeltery.operators.joins import Lookup, enrich
 from smeltery.runtime.scratch import materialize
 
 
-def cut_into_tiles(entries: DataFrame, most_rows: int) -> DataFrame:
+def cut_into_tiles(entries: DataFrame, most_rows: int, clique: str | None = None) -> DataFrame:
     """Let all ``node`` values of a ``cell`` meet, without a crowded cell going to a single task.
 
     A cell above ``most_rows`` is cut into parts of about that size. A tile holds the parts ``low``
     and ``high`` of a cell, and a row is repeated for each tile of its ``part``. Any other cell is
     one tile.
+
+    Rows with the same non-null value in the column ``clique`` are known to be linked. The parts of a
+    cell's largest clique meet only the other parts, so its work is linear in its size.
     """
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / most_rows).alias("parts"))
-    crowded = Lookup(materialize(sizes.where(F.col("parts") > 1)), F.col("cell"), F.col("cell"), ["parts"])
-    parts = F.coalesce("parts", F.lit(1))
-    paired = enrich(entries, crowded).select(
-        *entries.columns,
-        F.pmod(F.xxhash64("node"), parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("partner"),
+    known = F.col(clique) if clique else F.lit(None).cast("long")
+    largest = F.max(F.when(F.isnotnull("known"), F.struct("count", "known")))
+    passive_rows = F.zeroifnull(largest["count"])
+    sizes = (
+        entries.groupBy("cell", known.alias("known"))
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.sum("count").alias("rows"),
+            largest["known"].alias("passive"),
+            F.ceil(passive_rows / most_rows).alias("passive_parts"),
+            F.ceil((F.sum("count") - passive_rows) / most_rows).alias("parts"),
+        )
+    )
+    crowded = materialize(sizes.where(F.col("rows") > most_rows))
+    is_passive, parts, lot = known == F.col("passive"), F.coalesce("parts", F.lit(1)), F.xxhash64("node")
+    part = F.when(is_passive, parts + F.pmod(lot, "passive_parts")).otherwise(F.pmod(lot, parts))
+    partners = F.when(is_passive, parts).otherwise(parts + F.zeroifnull("passive_parts"))
+    return (
+        enrich(entries, Lookup(crowded, F.col("cell"), F.col("cell"), ["passive", "passive_parts", "parts"]))
+        .where(partners > 0)
+        .select(*entries.columns, part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .drop("partner")
     )
-    tile = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    return paired.withColumns(tile).drop("partner")
 
 
 def name_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

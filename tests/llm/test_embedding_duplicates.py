@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.llm import embedding_duplicates
 from smeltery.llm.embedding_duplicates import CollisionSearch, embedding_groups
+from smeltery.llm.linking import cut_into_tiles
 from smeltery.llm.queries import embedding_duplicate_groups
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import CLASHING_NAMES, sample_rows, smallest_reachable
@@ -43,7 +45,9 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, vectors_p
     assert partners[1000:] == [(key, 0, key, True) for key in range(2200, 2400)]
 
 
-def test_a_third_of_the_rows_in_one_cluster_is_counted_exactly(spark):
+@pytest.mark.parametrize("sample", [0, 2048])
+def test_a_third_of_the_rows_in_one_cluster_is_counted_exactly(spark, monkeypatch, sample):
+    monkeypatch.setattr(embedding_duplicates, "_CROWD_SAMPLE", sample)
     random = np.random.default_rng(2)
     vectors = random.standard_normal((600, 32))
     vectors[:200] = vectors[0] + 0.05 * random.standard_normal((200, 32))
@@ -53,6 +57,18 @@ def test_a_third_of_the_rows_in_one_cluster_is_counted_exactly(spark):
     assert rows_of(groups) == brute_force(ids, vectors)
 
 
+def test_a_crowd_still_meets_the_vectors_around_it(spark):
+    degrees = np.radians([*np.linspace(-1, 1, 300), 17, 34, -18, 90])
+    vectors = np.pad(np.stack([np.cos(degrees), np.sin(degrees)], axis=1), [(0, 0), (0, 6)])
+    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), vectors_per_cell=20)
+    assert rows_of(groups) == brute_force(range(304), vectors)
+
+
+def test_the_tiles_of_a_clique_grow_with_its_size_not_its_square(spark):
+    entries = spark.range(5010).selectExpr("id AS node", "0L AS cell", "if(id < 5000, 7L, NULL) AS crowd")
+    assert cut_into_tiles(entries, 50, clique="crowd").count() == 5000 + 10 * 101
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (21, [1e-300, 1.1e-300])]
