@@ -36,7 +36,8 @@ class Curriculum:
 
     The sources share ``budget`` times the corpus's words by weight. No target exceeds ``max_epochs``
     times its source's words; the excess is shared again among the others. Documents are taken whole,
-    so a source's taken words lie within half a document of its target.
+    the last of a source by best fit, so its taken words miss the target by at most half a document and
+    usually by a few words.
 
     Null is a source like any other, and a source without a schedule gets nothing. Null and empty texts
     have no words and are never taken. Every row is a document of its own, whatever its id. The outcome
@@ -90,9 +91,8 @@ class Curriculum:
         )
         lined_up = total_before(sized, ["source"], ["lot", "doc_id", "digest"], ahead=F.col("size"))
         entries = materialize(lined_up.withColumn("entry", F.monotonically_increasing_id()))
-        name = F.to_json(F.struct("source"))
         figures = ["source_size", "target", "schedule", "integral"]
-        return enrich(entries, Lookup(self._targets(sized), name, name, figures))
+        return enrich(entries, Lookup(self._targets(sized), _source_name(), _source_name(), figures))
 
     def _targets(self, sized: DataFrame) -> DataFrame:
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -115,16 +115,31 @@ class Curriculum:
             words_per_weight = raised
 
     def _draws(self, entries: DataFrame) -> DataFrame:
-        """One row per use of a document. A use happens if its middle word is within the target."""
-        epochs = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))
-        middle = F.col("epoch") * F.col("source_size") + F.col("ahead") + F.col("size") / 2
-        draws = (
-            entries.where(F.col("size") > 0)
-            .withColumn("epoch", F.explode(epochs))
-            .where(middle < F.col("target"))
-            .select("entry", "digest", "source", _position(middle / F.col("target")).alias("position"))
-        )
-        return number_rows(draws, ["position", "source"], "turn", start=0)
+        """One row per use of a document: all that fit within the target, and then one to close the gap."""
+        worded = entries.where(F.col("size") > 0)
+        last_epoch = F.floor(F.try_divide("target", "source_size"))
+        due = F.col("epoch") * F.col("source_size") + F.col("ahead")
+        fits = due + F.col("size") <= F.col("target")
+        fitting = worded.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch))).where(fits)
+        left_out = worded.withColumn("epoch", last_epoch).where(~fits)
+        draws = fitting.withColumn("due", due).unionByName(_gap_closers(left_out.withColumn("due", due)))
+        position = _position((F.col("due") + F.col("size") / 2) / F.col("target")).alias("position")
+        return number_rows(draws.select("entry", "digest", "source", position), ["position", "source"], "turn", start=0)
+
+
+def _gap_closers(left_out: DataFrame) -> DataFrame:
+    """Per source, the left-out document that comes nearest the words still missing, if it beats taking none."""
+    gap = F.col("gap")
+    gaps = left_out.withColumn("gap", F.col("target") - F.col("due")).where(gap > 0).select("source", gap)
+    candidates = enrich(left_out, Lookup(materialize(gaps), _source_name(), _source_name(), ["gap"]))
+    best = F.min_by(F.struct(*candidates.columns), F.struct(F.abs(F.col("size") - gap), "due"))
+    closers = candidates.where(F.col("size") < 2 * gap).groupBy("source").agg(best.alias("best")).select("best.*")
+    return closers.withColumn("due", F.col("target") - gap).drop("gap")
+
+
+def _source_name() -> Column:
+    """A join key under which a null source matches itself."""
+    return F.to_json(F.struct("source"))
 
 
 def _only_schedule() -> Column:

@@ -37,6 +37,12 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     assert "Python" not in account._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_last_document_of_a_source_is_the_best_fit(spark):
+    corpus = documents(spark, [*((key, "w " * 198, "a") for key in range(5)), (5, "w " * 10, "a")])
+    account = Curriculum(schedules(spark, [("a", [1.0])]), budget=0.009).account(corpus)
+    assert rows_of(account.where("taken > 0").select("doc_id", "taken")) == [(5, 10)]
+
+
 def test_words_arrive_as_the_integral_of_each_schedule_demands(spark):
     shapes = {"rising": [0.0, 2.0], "level": [1.0], "pause": [3.0, 0.0, 0.0, 3.0], "never": [0.0, 0.0]}
     rows = [(key, "w " * (1 + key % 3), name) for name in [*shapes, "unlisted"] for key in range(300)]
