@@ -154,9 +154,9 @@ def test_an_id_that_turns_hot_after_a_restart_is_spread(spark, tmp_path, arrival
     writer = healthcare.extend_cohort(arrivals.stream(PATIENTS), arrivals.stream(SERVICES), "back_pain", cohort)
     for name, rows in {SERVICES: awkward.TABLES[SERVICES], PATIENTS: [("P10", n, "Yes") for n in range(400)]}.items():
         awkward.write_tables(tmp_path / name, {name: rows})
-        drain(spark, writer, str(tmp_path / "checkpoint"), state_partitions=4)
+        drain(spark, writer, str(tmp_path / "checkpoint"), state_partitions=16)
     per_task = [count for _, count in cohort.read().groupBy("_metadata.file_path").count().collect()]
-    assert sum(per_task) == 400 and max(per_task) < 240
+    assert sum(per_task) == 400 and max(per_task) < 400 / 3
 
 
 def test_a_backfill_has_more_batches_for_more_input(spark, tmp_path, awkward_dir):
