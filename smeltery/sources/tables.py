@@ -199,7 +199,8 @@ class Table:
         ``affected`` picks rows and keeps their columns. ``change`` gets all rows of those folders.
         """
         state = self._state()
-        if state.merged or not state.paths:
+        # Journals of earlier releases may list single files, which cannot be told apart by their folder.
+        if state.merged or not state.paths or any(path.endswith(".parquet") for path in state.paths):
             return self.replace(change(self._rows(state)))
         folder = F.regexp_extract("_metadata.file_path", r".*/(data_.*)/", 1)
         found = affected(self._scan(state.paths).withColumn("_folder", folder))
