@@ -20,6 +20,8 @@ from smeltery.runtime.sizing import reusable
 # Up to this many rules become one expression; more are joined.
 MAX_INLINE_RULES = 100
 
+_HEAD_LENGTH = 64
+
 
 def spelling_variants(rows: DataFrame, name: str) -> DataFrame:
     """The trimmed names that differ from another only in spacing.
@@ -156,15 +158,24 @@ def _followed_through(rules: DataFrame) -> DataFrame:
 
 
 def _exclusive_prefixes(names: DataFrame, name: str, owner: str) -> DataFrame:
-    """Per name, the shortest ``name_prefix`` ending with a word that only its owner's names have."""
-    cut = F.col("cut")
-    around_cut = F.substr(name, cut, F.lit(2))
-    ends_word = full_match(around_cut, f"[^ {NAME_PUNCTUATION}][ {NAME_PUNCTUATION}]")
-    prefixes = names.select("*", F.explode(F.sequence(F.lit(1), F.length(name))).alias("cut")).select(
+    """Per name, the shortest ``name_prefix`` ending with a word that only its owner's names have.
+
+    Past a head that no other name has, nothing is shared, so only the next word's end is tried there.
+    """
+    cut, length, word_end = F.col("cut"), F.length(name), f"[^ {NAME_PUNCTUATION}][ {NAME_PUNCTUATION}]"
+    ends_word = full_match(F.substr(name, cut, F.lit(2)), word_end)
+    next_end = _HEAD_LENGTH + F.nullifzero(F.regexp_instr(F.substr(name, F.lit(_HEAD_LENGTH + 1)), F.lit(word_end)))
+    cuts = F.when(
+        (length > _HEAD_LENGTH) & (F.col("namesakes") == 1),
+        F.array_append(F.sequence(F.lit(1), F.lit(_HEAD_LENGTH)), F.coalesce(next_end, length)),
+    ).otherwise(F.sequence(F.lit(1), length))
+    headed = names.withColumn("head", F.left(name, F.lit(_HEAD_LENGTH)))
+    counted = with_group_totals(headed, ["head"], namesakes=F.count("*"))
+    prefixes = counted.withColumn("cut", F.explode(cuts)).select(
         F.xxhash64(F.left(name, cut)).alias("prefix"),
         owner,
         cut,
-        F.when(ends_word | (cut == F.length(name)), F.col(name)).alias(name),
+        F.when(ends_word | (cut == length), F.col(name)).alias(name),
     )
     shared = with_group_totals(
         prefixes,

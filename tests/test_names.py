@@ -109,6 +109,14 @@ def test_suggested_rules_unite_namesakes_and_spare_neighbours(spark):
     ]
 
 
+def test_very_long_spellings_get_rules_too(spark):
+    stem, endless = "X" * 100, "Y" * 300_000
+    spellings = [(1, f"{stem}A B"), (2, f"{stem}C D"), (3, f"{endless} E")]
+    rows = frame(spark, "number long, name string", [*spellings, *((number, f"N{number}") for number in (1, 2, 3) * 2)])
+    rules = suggest_prefix_rules(rows, "name", "number").rules
+    assert rows_of(rules.select("number", "name_prefix")) == [(1, f"{stem}A"), (2, f"{stem}C"), (3, endless)]
+
+
 def test_suggested_rules_only_give_facilities_their_own_usual_name(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     filings, rules = (read_input(spark, data_dir, name) for name in (STAFFING, NAME_RULES))
