@@ -169,6 +169,7 @@ EXPECTED = {
     "facility_directory": ("*", [(1, 2021, " ELM - A", "North", " ")]),
     "statewide_totals": ("productive_hours", [11]),
     "facility_hours_total": ("*", [25]),
+    "yearly_control_totals": ("year stated detail status", [(2020, 11, 10, "mismatch"), (2021, None, 5, "incomplete")]),
     "filings_without_owner": ("county_name", ["North", "Statewide"]),
     "filings_without_facility_number": ("facility_name", ["ELM-A"]),
     "facility_spellings": ("*", ["OAK CARE", " ELM - A", "ELM-A", None]),
