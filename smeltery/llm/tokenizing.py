@@ -30,6 +30,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._works_by_word = _works_by_word(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,17 +49,31 @@ class BatchTokenizer:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
         new = [
-            self._run_tokenizer(self._words.slice(start, _WORDS_PER_CALL))
+            self._encode_words(self._words.slice(start, _WORDS_PER_CALL))
             for start in range(known, len(self._words), _WORDS_PER_CALL)
         ]
         self._ids = pa.concat_arrays([self._ids, *new])
         return self._ids.take(coded.indices[known:])
 
-    def _run_tokenizer(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words are strung together wherever that could be cut again.
+
+        The bytes that each token stands for then tell where a word's ids end.
+        """
+        if self._works_by_word:
+            data, offsets = flat_bytes(words)
+            ids = self._run_tokenizer(binary_array(data, offsets[~np.isin(offsets, _word_ends(data))])).values
+            covered = offsets_of(self._token_bytes[ids.to_numpy()])
+            # This fails only for invalid UTF-8, or for a vocabulary that lacks some bytes.
+            if covered[-1] == len(data):
+                return pa.ListArray.from_arrays(np.searchsorted(covered, offsets), ids)
+        return self._run_tokenizer(words)
+
+    def _run_tokenizer(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts.to_numpy(False)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
@@ -78,6 +93,13 @@ def _works_by_word(definition: dict) -> bool:
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary spells every byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The positions of spaces and line feeds that follow something other than white space."""
     ends = np.flatnonzero(((data[2:] == 32) | (data[2:] == 10)) & (data[1:-1] > 32)) + 2

@@ -49,6 +49,13 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [plain_ids(t, name) for t in texts]
 
 
+def test_invalid_bytes_are_read_as_replacement_characters():
+    # Deliberately corrupted text, made up for the test.
+    texts = [b"plain words here", b"torn \xff\xc3 words \xe2\x82 end"]
+    ids, _ = tokenizing.BatchTokenizer(tokenizer_file().read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert ids.tolist() == [each for text in texts for each in plain_ids(text.decode(errors="replace"))]
+
+
 def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     assert fill_windows([20, 12, 5, 3, 3, 2], [4, 8, 16]) == [
         (16, [(16, 0, 0)]),
