@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from smeltery.definitions import Definitions
 from smeltery.plans.warehouse.gold import star_of_inputs
-from smeltery.runtime.scratch import scratch_folder
 from smeltery.schemas import (
     ADMISSIONS,
     CUSTOMERS,
@@ -90,17 +89,23 @@ def test_lines_are_ingested_and_quarantined_once(spark, arrivals):
     assert sorted(row.line_no for row in quarantine.read().collect()) == [2, 3, 4]
 
 
-def test_csv_files_are_ingested_as_they_appear(spark, tmp_path):
+def test_csv_files_are_ingested_as_they_appear(spark, tmp_path, monkeypatch):
     raw = Table(spark, str(tmp_path / "raw"), warehouse.INGESTED_SALES)
     quarantine = Table(spark, str(tmp_path / "quarantine"), REJECTED_LINES)
     writer = warehouse.ingest_sales_files(f"{tmp_path}/*.csv", raw, quarantine)
-    scratch = Path(str(scratch_folder(spark, "probe")).removeprefix("file:")).parent
-    scratch_before = set(scratch.iterdir())
+    scratch_files, number_lines = [], warehouse.number_lines
+
+    def noting_scratch(*arguments):
+        lines = number_lines(*arguments)
+        scratch_files.extend(Path(file.removeprefix("file:")) for file in lines.inputFiles())
+        return lines
+
+    monkeypatch.setattr(warehouse, "number_lines", noting_scratch)
     for order in ("O1", "O2"):
         # A made-up file, with one torn line before its only good one.
         (tmp_path / f"{order}.csv").write_text(f"header\n{order},torn\n\n{order},P1,1,0,0,0,2,1,2\n")
         drain(spark, writer, str(tmp_path / "checkpoint"))
-    assert set(scratch.iterdir()) == scratch_before
+    assert scratch_files and not any(file.exists() for file in scratch_files)
     assert rows_of(raw.read().select("sls_order_num", "line_no")) == [("O1", 4), ("O2", 4)]
     assert rows_of(quarantine.read().select("line_text", "line_no")) == [("O1,torn", 2), ("O2,torn", 2)]
 
