@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.runtime.scratch import scratch_folder
+
 
 class Scored(NamedTuple):
     """Every row with its prediction, and figures on the held-out rows (``None`` without any)."""
@@ -58,6 +61,17 @@ def with_features(
     return VectorAssembler(inputCols=["_numbers", "_terms"], outputCol="features").transform(described)
 
 
+def fitted(estimator: Estimator, examples: DataFrame) -> Model:
+    """The model for ``examples``, without its training summary.
+
+    The summary holds the session, which Spark can no longer send to executors once a load has counted
+    rows with an ``Observation``. Saving and loading the model leaves the summary behind.
+    """
+    model, path = estimator.fit(examples), str(scratch_folder(examples.sparkSession, "model") / "fitted")
+    model.write().session(examples.sparkSession).save(path)
+    return type(model).read().session(examples.sparkSession).load(path)
+
+
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | None:
     """How often a row labelled 1 scores above one labelled 0; ``None`` unless both are scored.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import typed_in_date
 from smeltery.functions.text import parse_reading
 from smeltery.operators.dedup import label_duplicates
-from smeltery.operators.learning import Scored, data_split, in_split, reading_or_gap, with_features
+from smeltery.operators.learning import Scored, data_split, fitted, in_split, reading_or_gap, with_features
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import ADMISSION_FLAGS, ADMISSIONS, LABS, PLAUSIBLE_AGES, STAY_KEY
 from smeltery.sources.inputs import read_input
@@ -44,7 +44,7 @@ def predict_stays(admissions: DataFrame, held_out_from: date = HELD_OUT_FROM) ->
         predicted = stays.withColumn("predicted_stay", F.lit(None).cast("double"))
     else:
         examples = _with_features(stays).withColumn("label", F.log(stay))
-        model = LinearRegression(regParam=0.001).fit(in_split(examples, "train"))
+        model = fitted(LinearRegression(regParam=0.001), in_split(examples, "train"))
         days = F.greatest(F.least(F.exp("prediction"), F.lit(float(longest))), F.lit(1.0))
         predicted = model.transform(examples).withColumn("predicted_stay", days)
     rows = materialize(predicted.select(*STAY_KEY, stay, "data_split", "predicted_stay"))

@@ -7,7 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.learning import Scored, area_under_roc, data_split, in_split, reading_or_gap, with_features
+from smeltery.operators.learning import (
+    Scored,
+    area_under_roc,
+    data_split,
+    fitted,
+    in_split,
+    reading_or_gap,
+    with_features,
+)
 from smeltery.plans.patients.cohorts import YES, answer, with_services
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import CONDITIONS, PATIENTS, PLAUSIBLE_AGES, SERVICES
@@ -49,7 +57,7 @@ def _score(examples: DataFrame) -> DataFrame:
     examples = _with_features(examples)
     # Patients repeat the same few inputs, so the optimizer only has to go over weighted patterns.
     patterns = materialize(in_split(examples, "train").groupBy("features", "label").count())
-    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-5).fit(patterns)
+    model = fitted(LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-5), patterns)
     return model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.expressions import collection_literal
 from smeltery.functions.text import is_blank, name_words
-from smeltery.operators.learning import Scored, data_split, in_split, labels_by_frequency, reading_or_gap, with_features
+from smeltery.operators.learning import (
+    Scored,
+    data_split,
+    fitted,
+    in_split,
+    labels_by_frequency,
+    reading_or_gap,
+    with_features,
+)
 from smeltery.runtime.scratch import materialize
 from smeltery.schemas import STAFFING
 from smeltery.sources.inputs import read_input
@@ -83,7 +91,7 @@ def _classify(facilities: DataFrame, kinds: list[str]) -> DataFrame:
     label = F.array_position(listed, F.col("known_control")) - 1
     examples = _with_features(facilities).withColumn("label", label)
     regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4)
-    model = regression.fit(in_split(examples, "train"))
+    model = fitted(regression, in_split(examples, "train"))
     kind = listed[F.col("prediction").cast("int")]
     return model.transform(examples).withColumn("predicted_control", kind)
 

@@ -11,10 +11,17 @@ from smeltery.plans.patients.risk import predict_readmissions
 from smeltery.plans.staffing.ownership import predict_control_types
 from smeltery.plans.warehouse.silver import raw_inputs
 from smeltery.schemas import ADMISSIONS, HEALTHCARE, PATIENTS, SERVICES, STAFFING, STAY_KEY
+from smeltery.sources.tables import working_copy
 from tests import awkward
 from tests.comparison import rows_of
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_a_load(spark):
+    """Models must also work in a session that has already written, and so counted, a table."""
+    working_copy(spark.range(1))
+
+
 @pytest.fixture
 def large(spark, data_root):
     return raw_inputs(spark, str(data_root / "sf0.1"))
