@@ -3,6 +3,8 @@
 The model grows with the corpus, so it is never broadcast. The sorted n-grams are cut into ranges, each
 stored as a trie of its own, which spreads even the commonest context over many shards. To score, each
 chunk of documents sends its distinct n-grams to their shards and gets a few bytes back for each.
+Every leg of those shuffles holds a copy of the n-grams, so both counting and scoring work in waves
+that free their shuffle files in turn. The disk in use then stays in proportion to the corpus.
 
 Probabilities are interpolated with absolute discounting, down to add-one word frequencies. Each
 order's discount is estimated from how many of its n-grams occur once and twice. Nothing is pruned.
@@ -13,6 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +84,15 @@ class LanguageModel:
                 chunks = stored.enter_context(materialized(encode_chunks(cut, vocabulary, self.vocabulary_shares)))
             codes = [(f"code_{place}", pa.uint8()) for place in range(2 * self.order - 2)]
             answers = Channel(pa.schema([("column", pa.int64()), *codes]), chunks.count(), rising=("column",))
-            answered = stored.enter_context(materialized(self._look_up(chunks, answers)))
-            frequencies = _WordFrequencies(self.order, self.documents, self.tokens + self.distinct_tokens + 1)
+            questions = _gram_channel(self.order, len(self.shards), "chunk", "column")
+            # One wave more than in counting leaves room for the stored model.
+            waves, lot = questions.legs + 1, F.xxhash64("chunk")
+            parts = [chunks.where(F.pmod(lot, F.lit(waves)) == wave) for wave in range(waves)]
+            return reduce(DataFrame.union, [self._score_chunks(part, questions, answers) for part in parts])
+
+    def _score_chunks(self, chunks: DataFrame, questions: Channel, answers: Channel) -> DataFrame:
+        frequencies = _WordFrequencies(self.order, self.documents, self.tokens + self.distinct_tokens + 1)
+        with materialized(self._look_up(chunks, questions, answers)) as answered:
             return materialize(
                 chunks.groupBy("chunk")
                 .cogroup(answers.gather(answered))
@@ -92,10 +102,9 @@ class LanguageModel:
                 )
             )
 
-    def _look_up(self, chunks: DataFrame, answers: Channel) -> DataFrame:
+    def _look_up(self, chunks: DataFrame, questions: Channel, answers: Channel) -> DataFrame:
         """Blocks that bring each chunk the tries' bytes for its distinct n-grams."""
         order, folder = self.order, self.folder
-        questions = _gram_channel(order, len(self.shards), "chunk", "column")
         context = chunks.sparkSession.sparkContext
         bounds, shards = context.broadcast(_as_grams(self.bounds, order)), context.broadcast(self.shards)
 
@@ -147,7 +156,8 @@ def train_language_model(
                 distinct_tokens = vocabulary.count() + bool(count)
                 chunks = stored.enter_context(materialized(encode_chunks(cut, vocabulary, shares)))
         bounds = _sample_bounds(chunks, order, tokens, min(share_count(spark, tokens, grams_per_task), _MOST_SHARDS))
-        counted = stored.enter_context(materialized(_count_grams(chunks, bounds)))
+        waves = [stored.enter_context(materialized(wave)) for wave in _count_grams(chunks, bounds)]
+        counted = reduce(DataFrame.union, waves)
         seams, discounts = _stitch(counted, order)
         shards = _write_shards(counted, str(home), discounts, seams)
     model = LanguageModel(
@@ -174,18 +184,20 @@ def _sample_bounds(chunks: DataFrame, order: int, tokens: int, shards: int) -> n
     return grams[:, np.unique(np.sort(columns)[len(columns) * np.arange(1, shards) // shards])]
 
 
-def _count_grams(chunks: DataFrame, bounds: np.ndarray) -> DataFrame:
-    """One row of ``_SHARD`` per range: its distinct n-grams, their counts, and what ``_stitch`` needs."""
+def _count_grams(chunks: DataFrame, bounds: np.ndarray) -> Iterator[DataFrame]:
+    """Wave by wave, one row of ``_SHARD`` per range: its distinct n-grams, their counts, and what ``_stitch`` needs."""
     order = len(bounds)
     channel = _gram_channel(order, bounds.shape[1] + 1, "count")
     shared_bounds = chunks.sparkSession.sparkContext.broadcast(bounds)
 
-    def count_per_chunk(batches: Batches) -> Batches:
+    def count_per_chunk(batches: Batches, wave: int) -> Batches:
         for chunk in _each_chunk(batches):
             grams, columns = distinct_grams(chunk.grams(order))
             grams = chunk.word_ids[grams]
-            counted = dict(zip(channel.schema.names, [*grams, np.bincount(columns)]))
-            yield channel.pack(counted, _shard_of(grams, shared_bounds.value))
+            shards = _shard_of(grams, shared_bounds.value)
+            is_due = shards % channel.legs == wave
+            counted = [values[is_due] for values in (*grams, np.bincount(columns))]
+            yield channel.pack(dict(zip(channel.schema.names, counted)), shards[is_due])
 
     def add_up(address: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
         shard, counted, compressor = address[0].as_py(), channel.unpack(blocks), Compressor()
@@ -197,7 +209,9 @@ def _count_grams(chunks: DataFrame, bounds: np.ndarray) -> DataFrame:
         stored = {"grams": [compressor.compress(words) for words in grams], "counts": compressor.compress(counts)}
         return pa.Table.from_pylist([{"shard": shard, **stored, **_summary(grams, counts)}])
 
-    return channel.gather(map_batches(chunks, count_per_chunk, BLOCKS)).applyInArrow(add_up, _SHARD)
+    for wave in range(channel.legs):
+        blocks = map_batches(chunks, partial(count_per_chunk, wave=wave), BLOCKS)
+        yield channel.gather(blocks).applyInArrow(add_up, _SHARD)
 
 
 def _summary(grams: np.ndarray, counts: np.ndarray) -> dict:
