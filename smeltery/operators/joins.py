@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import HotKeys, find_hot_keys
+from smeltery.operators.skew import HotKeys, find_hot_keys, hot_keys_of_each
 from smeltery.operators.windows import carry_forward, last_before
 from smeltery.runtime.sizing import checked_for_broadcast, reusable
 
@@ -35,16 +35,18 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     ``rows`` itself.
     """
     tables = [checked_for_broadcast(lookup.keyed_rows()) for lookup in lookups]
-    enriched = sampled = rows if all(is_broadcast for _, is_broadcast in tables) else reusable(rows)
-    fanned_out = False
+    shuffle_keys = [lookup.on for lookup, (_, is_broadcast) in zip(lookups, tables) if not is_broadcast]
+    enriched = reusable(rows) if shuffle_keys else rows
+    hot_at_first, fanned_out = iter(hot_keys_of_each(enriched, shuffle_keys)), False
     for lookup, (table, is_broadcast) in zip(lookups, tables):
         hot_rows = hot_table = HotKeys()
         if not is_broadcast:
+            hot_rows, hot_table = next(hot_at_first), find_hot_keys(table, F.col(_KEY))
             if fanned_out:
                 # An earlier lookup multiplied some rows so often that they may be hot by now.
-                enriched = sampled = reusable(enriched)
-            hot_rows, hot_table = find_hot_keys(sampled, lookup.on), find_hot_keys(table, F.col(_KEY))
-            fanned_out = bool(hot_table)
+                enriched = reusable(enriched)
+                hot_rows = find_hot_keys(enriched, lookup.on)
+            fanned_out |= bool(hot_table)
         enriched = _left_join(enriched, table, lookup.on, hot_rows, hot_table)
     return enriched
 

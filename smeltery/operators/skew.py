@@ -58,20 +58,30 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     """The values of ``key`` that overfill a task, estimated from a thin sample of that column."""
-    if is_small(rows):
-        return HotKeys()
+    return hot_keys_of_each(rows, [key])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Column]) -> list[HotKeys]:
+    """``find_hot_keys`` for several ``keys`` in one pass over ``rows``."""
+    if not keys or is_small(rows):
+        return [HotKeys() for _ in keys]
     task_rows, most_tasks = rows_per_task(rows.sparkSession), shuffle_width(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
+    names = [f"key_{place}" for place in range(len(keys))]
+    counted_key = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
     hottest = (
-        rows.select(key.alias("key"))
+        rows.select(*(key.alias(name) for key, name in zip(keys, names)))
         .sample(fraction=fraction, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
+        .groupingSets([[name] for name in names], *names)
+        .agg(counted_key.alias("name"), (F.count("*") / (fraction * task_rows)).alias("tasks"))
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS * len(keys))
     )
-    return HotKeys({row.key: _parts_for(min(row.tasks, most_tasks)) for row in hottest})
+    return [
+        HotKeys({row[name]: _parts_for(min(row.tasks, most_tasks)) for row in hottest if row.name == name})
+        for name in names
+    ]
 
 
 def _parts_for(tasks: float) -> int:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, asof_join, enrich, matched, unmatched
-from smeltery.operators.skew import find_hot_keys
+from smeltery.operators.skew import find_hot_keys, hot_keys_of_each
 from smeltery.runtime.sizing import ROWS_PER_TASK_SETTING
 from tests.awkward import frame, mixed
 from tests.comparison import in_order, largest_share, rows_of
@@ -52,6 +52,12 @@ def test_hot_keys_are_found_from_a_thin_sample_and_cut_by_their_size(spark):
     assert find_hot_keys(session.range(300_000, numPartitions=4), key).parts == {None: 16, -1: 4}
 
 
+def test_keys_sampled_together_keep_their_own_hot_values(as_if_large):
+    keys = [F.expr("IF(id < 50, NULL, id)"), F.expr("IF(id < 15, 'common', string(id))"), F.col("id")]
+    found = hot_keys_of_each(as_if_large.range(100), keys)
+    assert [hot.parts for hot in found] == [{None: 16}, {"common": 4}, {}]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join(any_size, forward, strict):
