@@ -1,55 +1,87 @@
 """Items that keep turning up in the same basket."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.runtime.scratch import materialize
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_pairs(contents: DataFrame, min_baskets: int, ordinary_size: int = 64) -> DataFrame:
     """Every pair of items that share at least ``min_baskets`` baskets, with its counts and its ``lift``.
 
     ``contents`` has a non-null ``basket``, ``item`` and ``label``; repeats do not matter. An item is shown as
     its least label, and the lesser one of a pair comes first.
 
-    Rare items are dropped first. The ``min_baskets - 1`` largest baskets are never paired out, since every
-    frequent pair also lies in another one, so a catch-all basket costs no more than its rows.
+    Rare items are dropped first. Each item is then spared the pairing in its ``min_baskets - 1`` largest
+    baskets above ``ordinary_size``, since a frequent pair still meets in the smallest one it shares. The
+    spared baskets are looked up for the pairs found. So catch-all baskets cost no more than their rows,
+    except for items that lie in ``min_baskets`` of them. ``ordinary_size`` never changes the result.
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     basket, item = F.col("basket"), F.col("item")
     held = materialize(contents.groupBy(basket, item).agg(F.min("label").alias("label")))
     sizes = materialize(held.groupBy(basket).count())
-    is_largest = basket.isin([row.basket for row in sizes.orderBy(F.desc("count"), basket).take(min_baskets - 1)])
-    described = F.struct(
-        F.min("label").alias("label"),
-        F.count("*").alias("baskets"),
-        F.collect_list(F.when(is_largest, basket)).alias("largest"),
+    items = materialize(
+        held.groupBy(item)
+        .agg(F.min("label").alias("label"), F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+        .join(_largest_baskets(held, sizes.where(F.col("count") > ordinary_size), min_baskets - 1), "item", "left")
+        .select(item, F.struct("label", "baskets", "spared").alias("about"))
     )
-    items = materialize(held.groupBy(item).agg(described.alias("about")).where(F.col("about.baskets") >= min_baskets))
 
     def about(name: str, side: str) -> Lookup:
         return Lookup(items, item, F.col(name), [F.col("about").alias(side)])
 
-    members = materialize(enrich(held.where(~is_largest), about("item", "a")).dropna().select(basket, item))
+    is_spared = F.array_contains("a.spared.basket", basket).eqNullSafe(True)
+    members = materialize(enrich(held, about("item", "a")).dropna().where(~is_spared).select(basket, item))
     pairs = materialize(
         enrich(members, Lookup(members, basket, basket, [item.alias("partner")]))
         .where(item < F.col("partner"))
         .groupBy(item, "partner")
         .count()
     )
-    first, second = F.least("a", "b"), F.greatest("a", "b")
-    shared = F.col("count") + F.size(F.array_intersect("a.largest", "b.largest"))
+    first, second, shared = F.least("a", "b"), F.greatest("a", "b"), F.col("shared")
+    return _sharing_enough(enrich(pairs, about("item", "a"), about("partner", "b")), held, min_baskets).select(
+        first["label"].alias("item_a"),
+        second["label"].alias("item_b"),
+        shared.alias("pair_baskets"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+        (shared / F.col("a.baskets") * sizes.count() / F.col("b.baskets")).alias("lift"),
+    )
+
+
+def _largest_baskets(held: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Per ``item``, as ``spared``, its ``count`` largest baskets among those in ``sizes``, ascending by size."""
+    rank = Lookup(materialize(sizes), F.col("basket"), F.col("basket"), [F.struct("count", "basket").alias("rank")])
+    # Spark applies the limit on this row number before it shuffles, so a popular item overfills no task.
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("rank")))
+    largest = enrich(held, rank).dropna().withColumn("place", place).where(F.col("place") <= count)
+    return largest.groupBy("item").agg(F.sort_array(F.collect_list("rank")).alias("spared"))
+
+
+def _sharing_enough(pairs: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
+    """The ``pairs`` whose ``count`` and spared baskets together make ``min_baskets`` that are ``shared``.
+
+    Every shared basket that was not counted is a spared one of the item whose spared baskets begin smaller.
+    """
+
+    def spared_by(side: str, other: str) -> Column:
+        return F.when(F.isnotnull(f"{side}.spared"), F.struct(f"{side}.spared", F.col(other).alias("other")))
+
+    uncounted = F.least(spared_by("a", "partner"), spared_by("b", "item"))
+    possible = pairs.where(F.col("count") + F.zeroifnull(F.array_size(uncounted["spared"])) >= min_baskets)
+    asked = possible.select("*", uncounted["other"].alias("other"), F.explode_outer(uncounted["spared"]).alias("rank"))
+    holding = Lookup(held, _holding("basket", "item"), _holding("rank.basket", "other"), ["label"])
     return (
-        enrich(pairs, about("item", "a"), about("partner", "b"))
-        .where(shared >= min_baskets)
-        .select(
-            first["label"].alias("item_a"),
-            second["label"].alias("item_b"),
-            shared.alias("pair_baskets"),
-            first["baskets"].alias("baskets_a"),
-            second["baskets"].alias("baskets_b"),
-            (shared / F.col("a.baskets") * sizes.count() / F.col("b.baskets")).alias("lift"),
-        )
+        enrich(asked, holding)
+        .groupBy(*pairs.columns)
+        .agg((F.col("count") + F.count("label")).alias("shared"))
+        .where(F.col("shared") >= min_baskets)
     )
+
+
+def _holding(basket: str, item: str) -> Column:
+    return F.to_json(F.struct(F.col(basket).alias("basket"), F.col(item).alias("item")))

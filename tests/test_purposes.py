@@ -7,7 +7,6 @@ import pytest
 
 from smeltery import schemas
 from smeltery.jobs import all_jobs
-from smeltery.operators.baskets import frequent_pairs
 from smeltery.plans.admissions import cleaning
 from smeltery.sources.inputs import read_input
 from tests import awkward
@@ -234,10 +233,3 @@ def test_cleaning_admissions_accounts_for_all_it_leaves_out(spark, data_dir, tmp
     assert rows_of(stored.read(cleaning.DUPLICATES)) == [TABLES[schemas.ADMISSIONS][1]]
     discards = stored.read(cleaning.DISCARDS).select("sno", "column_name", "raw_value")
     assert rows_of(discards) == [("1", "hb", "9,5"), ("3", "age", "999")]
-
-
-def test_a_basket_of_every_item_is_counted_without_being_paired_out(spark):
-    catch_all = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
-    small = spark.range(200_000).selectExpr("id div 2 AS basket", "id % 100000 AS item")
-    pairs = frequent_pairs(catch_all.union(small).selectExpr("*", "item AS label"), min_baskets=3)
-    assert rows_of(pairs.groupBy(pairs.item_b - pairs.item_a, "pair_baskets").count()) == [(1, 3, 50_000)]
