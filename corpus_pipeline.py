@@ -47,6 +47,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Training steps follow the order of the stored files, which is that of the curriculum.
     """
     stored_order = F.struct(
+        # File numbers are padded to five digits, so a longer name is a later file.
+        F.length(F.input_file_name()).alias("name_length"),
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
