@@ -3,6 +3,9 @@
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from smeltery.llm.queries import read_table
 from smeltery.runtime.scratch import materialize
@@ -51,6 +54,15 @@ def test_every_stage_takes_odd_rows(spark, sample_dir):
     assert sum(row.start == 0 for row in found["packing"]) == len(ODD_TEXTS)
 
 
+def test_steps_follow_the_stored_order_beyond_five_digit_file_numbers(spark, sample_dir, tmp_path):
+    numbers = [0, 20_000, 100_000]
+    for number in numbers:
+        several_steps = pa.table({"doc_id": [number], "text": ["word " * 200_000]})
+        pq.write_table(several_steps, tmp_path / f"part-{number:05}.parquet")
+    pieces = corpus_pipeline.pack_documents(spark, spark.read.parquet(str(tmp_path)), sample_dir)
+    assert [row.doc_id for row in pieces.where("start = 0").orderBy("step").collect()] == numbers
+
+
 def test_a_run_over_empty_tables_gives_no_rows(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
