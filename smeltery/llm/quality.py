@@ -86,6 +86,7 @@ def fit_quality_model(
     *,
     pooling: float = 0.05,
     shrinkage: float = 0.05,
+    widening: float = len(STATISTICS),
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
@@ -94,13 +95,15 @@ def fit_quality_model(
 
     Each class covariance is moved by ``pooling`` towards the covariance within both classes, and then
     by ``shrinkage`` towards the diagonal of the overall variances, so that it always has an inverse.
+    A few bad examples cannot show every kind of junk, so their class also gains the good one's covariance,
+    times ``widening`` over their number. With fewer than that, a text far from all examples is always bad.
 
     Null ids, other labels and ids with both labels teach nothing. A repeated label counts once, a
     repeated document each time. If a class has no example, every text scores the smoothed share of
     good examples, which is 0.5 without any.
     """
-    if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
-        raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
+    if not (0 <= pooling <= 1 and 0 < shrinkage <= 1 and widening >= 0):
+        raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1], and widening must not be negative")
     marks = (
         labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
@@ -116,7 +119,7 @@ def fit_quality_model(
         examples = texts.join(marks, "key").select("label", point)
     else:
         examples = texts.select("key", point).join(marks, "key")
-    return _from_moments(_class_moments(examples), pooling, shrinkage)
+    return _from_moments(_class_moments(examples), pooling, shrinkage, widening)
 
 
 def text_statistics(text: bytes) -> list[float]:
@@ -157,19 +160,18 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     return moments
 
 
-def _from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
+def _from_moments(moments: np.ndarray, pooling: float, shrinkage: float, widening: float) -> QualityModel:
     counts, overall = moments[:, 0, 0], moments.sum(axis=0)
     priors = (counts + 1) / (counts.sum() + 2)
     means, covariances = zip(*map(_mean_and_covariance, moments if counts.all() else [overall, overall]))
     pooled = np.average(covariances, axis=0, weights=priors)
     variances = np.diag(np.maximum(np.diag(_mean_and_covariance(overall)[1]), 1e-4))
-
-    def gaussian(mean: np.ndarray, covariance: np.ndarray, prior: float) -> _Gaussian:
-        blended = (1 - pooling) * covariance + pooling * pooled
-        factor = np.linalg.cholesky((1 - shrinkage) * blended + shrinkage * variances)
-        return _Gaussian(mean, np.linalg.inv(factor), math.log(prior))
-
-    return QualityModel(*map(gaussian, means, covariances, priors))
+    blended = (1 - pooling) * np.array(covariances) + pooling * pooled
+    bad, good = (1 - shrinkage) * blended + shrinkage * variances
+    if counts.all():
+        bad = bad + widening / counts[0] * good
+    whiteners = np.linalg.inv(np.linalg.cholesky([bad, good]))
+    return QualityModel(*map(_Gaussian, means, whiteners, np.log(priors)))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.llm.quality import fit_quality_model, text_statistics
-from smeltery.llm.queries import quality_scores
+from smeltery.llm.queries import corpus_quality_model, quality_scores
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 
@@ -19,17 +19,18 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
-def test_scores_are_posteriors_of_two_shrunken_gaussians(any_size):
+@pytest.mark.parametrize("widening", [0, 70])
+def test_scores_are_posteriors_of_two_shrunken_gaussians(any_size, widening):
     spark, pick = any_size, random.Random(0)
     rows = [(key, prose(key, pick.randrange(20, 200))) for key in range(120)]
     labels = np.array([pick.random() < 0.6 for _ in rows]).astype(int)
     points = np.array([text_statistics(text.encode()) for _, text in rows])
     priors = (np.bincount(labels) + 1) / (len(labels) + 2)
     covariances = [np.cov(points[labels == label].T, bias=True) for label in (0, 1)]
+    blends = [0.7 * own + 0.3 * (priors[0] * covariances[0] + priors[1] * covariances[1]) for own in covariances]
+    bad, good = (0.8 * blended + 0.2 * np.diag(np.maximum(points.var(axis=0), 1e-4)) for blended in blends)
     densities = []
-    for label in (0, 1):
-        blended = 0.7 * covariances[label] + 0.3 * (priors[0] * covariances[0] + priors[1] * covariances[1])
-        covariance = 0.8 * blended + 0.2 * np.diag(np.maximum(points.var(axis=0), 1e-4))
+    for label, covariance in enumerate([bad + widening / sum(labels == 0) * good, good]):
         gaps = points - points[labels == label].mean(axis=0)
         distances = (gaps * np.linalg.solve(covariance, gaps.T).T).sum(axis=1)
         densities.append(priors[label] * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
@@ -37,7 +38,7 @@ def test_scores_are_posteriors_of_two_shrunken_gaussians(any_size):
     useless = [(None, 0), (500, 0), (501, 1), (501, 0), (502, None), (502, 7), (0, int(labels[0]))]
     corpus = documents(spark, [*rows, (None, "!!!"), (501, "???"), (502, "###")])
     marks = labelled(spark, [*enumerate(labels.tolist()), *useless])
-    model = fit_quality_model(corpus, marks, pooling=0.3, shrinkage=0.2)
+    model = fit_quality_model(corpus, marks, pooling=0.3, shrinkage=0.2, widening=widening)
     scores = [score for _, score in rows_of(documents(spark, rows).select("doc_id", model.score("text")))]
     assert scores == pytest.approx(densities[1] / sum(densities), abs=1e-6)
 
@@ -63,6 +64,14 @@ def test_no_documents_give_no_rows(spark):
     assert rows_of(fit_quality_model(nothing, labelled(spark, [(1, 1)])).keep_good(nothing, 0.3)) == []
 
 
+def test_junk_of_a_kind_that_no_label_shows_is_rejected(spark, sample_dir):
+    # The training labels of the smallest sample include no text that repeats a word over and over.
+    labels = {row["doc_id"]: row["quality"] for row in sample_rows(sample_dir, "labels")}
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir) if row["doc_id"] in labels]
+    kept = corpus_quality_model(spark, sample_dir).keep_good(documents(spark, [*rows, (-1, "again " * 300)]), 0.3)
+    assert {row.doc_id for row in kept.collect()} == {key for key, label in labels.items() if label}
+
+
 def test_held_out_labels_are_predicted_and_never_learnt(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     labels = {row["doc_id"]: row["quality"] for row in sample_rows(folder, "labels")}
