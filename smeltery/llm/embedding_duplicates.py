@@ -8,7 +8,8 @@ makes a candidate is set. Candidates are verified by their exact cosine.
 Windows over the whole table would hold a fixed share of it, which is quadratic work. So the vectors
 are first halved along a few more projections into cells of about a task's size, and collisions are
 counted within cells. Several independent layouts make up for the pairs that a cut separates, and the
-calibration covers both kinds of loss.
+calibration covers both kinds of loss. Every layout shuffles all vectors, so layouts are searched in
+waves that free their shuffle files in turn.
 
 Equal vectors are merged beforehand and always link. So do vectors within half the threshold's angle
 of one centre, which spares comparing a large crowd of near copies with itself.
@@ -17,7 +18,7 @@ of one centre, which spares comparing a large crowd of near copies with itself.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from smeltery.llm.arrays import scramble
 from smeltery.llm.batches import per_batch
 from smeltery.llm.linking import cut_into_tiles, name_groups, unite
 from smeltery.operators.joins import Lookup, enrich
-from smeltery.runtime.scratch import materialize
+from smeltery.runtime.scratch import materialize, materialized
 
 # Half a window, in distances of a pair at the threshold. Such a pair collides 89 times in 100.
 _WINDOW_REACH = 1.6
@@ -143,6 +144,7 @@ def embedding_groups(
     recall: float = 0.99,
     projections: int = 40,
     vectors_per_cell: int = 1024,
+    layouts_per_wave: int = 2,
     seed: int = 0,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -152,30 +154,39 @@ def embedding_groups(
     Rows are linked only if their cosine, in double precision, is at least ``threshold``. A pair right at
     it is found with probability ``recall`` at every table size, and closer pairs more surely still.
     ``component_id`` is the least id reachable by links, and the rows of that id are kept.
+    The disk holds about ``layouts_per_wave`` + 1 copies of the vectors at a time; the result is the same for any.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Neither do vectors of different lengths. Repeated rows link with each other. A null id never names
     a group, so a group of only those gets null, and its rows are kept.
     """
+    if layouts_per_wave < 1:
+        raise ValueError("a wave needs at least one layout")
     rows = embeddings.select(F.col(key).alias("vec_id"), F.col(vector).alias("vector"))
     rows = rows.withColumn("digest", F.when(_is_usable(F.col("vector")), _digest(F.col("vector"))))
-    distinct = materialize(
+    merged = (
         rows.dropna(subset=["digest"])
         .groupBy("digest")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    count = distinct.count()
-    search = CollisionSearch.calibrated(threshold, recall, count / vectors_per_cell, projections, seed)
-    centres = _crowd_centres(distinct, threshold, least_share=vectors_per_cell / max(count, 1))
-    places = {
-        "cells": per_batch(search.cells, "array<long>", F.col("vector")),
-        "crowd": per_batch(partial(_crowd_of, centres, threshold), "long", F.col("vector")),
-    }
-    placed = materialize(distinct.withColumns(places))
-    found = materialize(_search_cells(placed, search, 2 * vectors_per_cell).union(_links_in_crowds(placed)))
+    with materialized(merged) as distinct:
+        count = distinct.count()
+        search = CollisionSearch.calibrated(threshold, recall, count / vectors_per_cell, projections, seed)
+        centres = _crowd_centres(distinct, threshold, least_share=vectors_per_cell / max(count, 1))
+        places = {
+            "cells": per_batch(search.cells, "array<long>", F.col("vector")),
+            "crowd": per_batch(partial(_crowd_of, centres, threshold), "long", F.col("vector")),
+        }
+        placed = materialize(distinct.withColumns(places))
+    layouts = range(search.layouts)
+    waves = [
+        materialize(_search_cells(placed, search, layouts[first : first + layouts_per_wave], 2 * vectors_per_cell))
+        for first in layouts[::layouts_per_wave]
+    ]
+    found = materialize(reduce(DataFrame.union, [*waves, _links_in_crowds(placed)]))
     outward = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = name_groups(distinct.drop("vector"), found).join(outward, "node", "left")
+    groups = name_groups(placed.drop("vector", *places), found).join(outward, "node", "left")
     groups = groups.select("digest", "leader", (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"))
     named = enrich(rows, Lookup(materialize(groups), F.col("digest"), F.col("digest"), ["leader", "links"]))
     component = F.coalesce("leader", "vec_id")
@@ -187,9 +198,10 @@ def embedding_groups(
     )
 
 
-def _search_cells(placed: DataFrame, search: CollisionSearch, most_rows: int) -> DataFrame:
-    entries = placed.select("*", F.posexplode("cells").alias("layout", "cell")).select(
-        "node", "copies", "vector", "crowd", "cell", F.slice("cells", 1, F.col("layout")).alias("earlier_cells")
+def _search_cells(placed: DataFrame, search: CollisionSearch, layouts: range, most_rows: int) -> DataFrame:
+    cell = F.col("cells")[F.col("layout")].alias("cell")
+    entries = placed.withColumn("layout", F.explode(F.lit(list(layouts)))).select(
+        "node", "copies", "vector", "crowd", cell, F.slice("cells", 1, F.col("layout")).alias("earlier_cells")
     )
     tiles = cut_into_tiles(entries, most_rows, clique="crowd").groupBy("cell", "low", "high")
     return tiles.applyInArrow(lambda tile: search.link_tile(tile), "node long, other long, links long")

@@ -57,6 +57,13 @@ def test_a_third_of_the_rows_in_one_cluster_is_counted_exactly(spark, monkeypatc
     assert rows_of(groups) == brute_force(ids, vectors)
 
 
+def test_the_size_of_a_wave_changes_no_link(spark):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(3).standard_normal((400, 6)).tolist()))
+    in_turn, at_once = (embedding_groups(vectors, vectors_per_cell=100, layouts_per_wave=size) for size in (1, 99))
+    assert rows_of(in_turn) == rows_of(at_once)
+    assert at_once.where("n_links > 0").count() > 200
+
+
 def test_a_crowd_still_meets_the_vectors_around_it(spark):
     degrees = np.radians([*np.linspace(-1, 1, 300), 17, 34, -18, 90])
     vectors = np.pad(np.stack([np.cos(degrees), np.sin(degrees)], axis=1), [(0, 0), (0, 6)])
