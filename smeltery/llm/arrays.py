@@ -7,6 +7,10 @@ import xxhash
 # An odd constant near 2**64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# XXH64 takes values below this length in pieces of 8, 4 and 1 bytes, and mixes them with these primes.
+_XXH_STRIPE = 32
+_XXH_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in one array, and the offsets at which each begins and the last ends."""
@@ -77,5 +81,26 @@ def substring_hashes(text: np.ndarray, at: np.ndarray | slice, length: int) -> n
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """The XXH64 of each binary value."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(False)), np.uint64, len(words))
+    """The XXH64 of each binary value. Short ones are hashed all at once, which spares a call per word."""
+    data, offsets = flat_bytes(words)
+    text, lengths, (p1, p2, p3, p4, p5) = octets(data), np.diff(offsets), _XXH_PRIMES
+    hashes, left = lengths.view(np.uint64) + p5, np.where(lengths < _XXH_STRIPE, lengths, 0)
+    mixers = {
+        8: lambda state, piece: _rotated(state ^ _rotated(piece * p2, 31) * p1, 27) * p1 + p4,
+        4: lambda state, piece: _rotated(state ^ piece * p1, 23) * p2 + p3,
+        1: lambda state, piece: _rotated(state ^ piece * p5, 11) * p1,
+    }
+    for size, mix in mixers.items():
+        while len(due := np.flatnonzero(left >= size)):
+            hashes[due] = mix(hashes[due], text[offsets[1:][due] - left[due]] & (256**size - 1))
+            left[due] -= size
+    hashes = (hashes ^ hashes >> 33) * p2
+    hashes = (hashes ^ hashes >> 29) * p3
+    hashes ^= hashes >> 32
+    long = np.flatnonzero(lengths >= _XXH_STRIPE)
+    hashes[long] = np.fromiter(map(xxhash.xxh64_intdigest, words.take(long).to_numpy(False)), np.uint64, len(long))
+    return hashes
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> (64 - bits)

@@ -4,10 +4,10 @@ A task bundles its records by their address, and Spark moves one row per bundle.
 fraction of the bytes and none of the per-row work.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +31,50 @@ class Compressor:
 
     def compress(self, values: np.ndarray, steps: bool = False) -> bytes:
         """With ``steps``, store the differences between neighbours, which suits sorted 64-bit values."""
-        if steps:
-            values = np.diff(values, prepend=0)
-            values = (values << 1) ^ (values >> 63)
-        largest = int(values.view(f"u{values.itemsize}").max(initial=1))
-        planes = (largest.bit_length() + 7) // 8
-        content = values.view(np.uint8).reshape(-1, values.itemsize)[:, :planes].T.tobytes()
-        return bytes([planes]) + self._deflater.compress(content)
+        return self.compress_parts(values, np.array([0, len(values)]), steps)[0]
 
     def expand(self, stored: bytes, kind: type = np.int64, steps: bool = False) -> np.ndarray:
         """The inverse of ``compress`` for an array of the type ``kind``."""
-        planes = np.frombuffer(self._inflater.decompress(stored[1:]), np.uint8).reshape(stored[0], -1)
-        values = np.zeros(planes.shape[1], kind)
-        for place, plane in enumerate(planes):
-            values.view(np.uint8)[place :: values.itemsize] = plane
+        return self.expand_parts([stored], kind, steps)
+
+    def compress_parts(self, values: np.ndarray, bounds: np.ndarray, steps: bool = False) -> list[bytes]:
+        """``compress`` for the values between each two ``bounds``, with the array work done once for all."""
+        values, is_filled = values[: bounds[-1]], bounds[:-1] < bounds[1:]
+        starts = bounds[:-1][is_filled]
+        if steps:
+            differences = values.copy()
+            differences[1:] -= values[:-1]
+            differences[starts] = values[starts]
+            values = differences >> 63
+            differences <<= 1
+            values ^= differences
+        largest = np.ones(len(is_filled), np.uint64)
+        largest[is_filled] |= np.maximum.reduceat(values.view(f"u{values.itemsize}"), starts)
+        widths = [(value.bit_length() + 7) // 8 for value in largest.tolist()]
+        planes = values.view(np.uint8).reshape(-1, values.itemsize)[:, : max(widths, default=1)].T.copy()
+        return [
+            bytes([width]) + self._deflater.compress(planes[:width, start:stop].ravel())
+            for width, (start, stop) in zip(widths, pairwise(bounds.tolist()))
+        ]
+
+    def expand_parts(self, stored: Sequence[bytes], kind: type = np.int64, steps: bool = False) -> np.ndarray:
+        """The values of all ``stored`` parts, one part after the other."""
+        parts = [np.frombuffer(self._inflater.decompress(part[1:]), np.uint8).reshape(part[0], -1) for part in stored]
+        lengths = np.array([part.shape[1] for part in parts], np.int64)
+        bounds = offsets_of(lengths)
+        planes = np.zeros((max(map(len, parts), default=1), bounds[-1]), np.uint8)
+        for part, (start, stop) in zip(parts, pairwise(bounds.tolist())):
+            planes[: len(part), start:stop] = part
+        values = planes[0].astype(kind)
+        for place in range(1, len(planes)):
+            values.view(np.uint8)[place :: values.itemsize] = planes[place]
         if steps:
-            return np.cumsum((values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1))
+            signs, starts = -(planes[0] & 1).view(np.int8), bounds[:-1][lengths > 0]
+            np.right_shift(values.view(np.uint64), 1, out=values.view(np.uint64))
+            values ^= signs
+            # Each part counts from zero, so its first step also undoes the part before it.
+            values[starts[1:]] -= np.add.reduceat(values, starts)[:-1]
+            np.cumsum(values, out=values)
         return values
 
 
@@ -90,13 +118,12 @@ class Channel:
     def unpack(self, blocks: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         """In a task: the records in ``blocks``, with their ``address``."""
         compressor, layout = Compressor(), self._layout()
-        parts = [[np.empty(0, kind)] for kind, _ in layout]
-        for block in blocks["block"]:
-            block = block.as_py()
-            bounds = offsets_of(np.frombuffer(block, np.uint32, len(layout))) + 4 * len(layout)
-            for part, (kind, steps), (start, stop) in zip(parts, layout, pairwise(bounds.tolist())):
-                part.append(compressor.expand(block[start:stop], kind, steps))
-        streams, columns = map(np.concatenate, parts), []
+        parts = [[] for _ in layout]
+        for block in blocks["block"].to_pylist():
+            bounds = accumulate(np.frombuffer(block, np.uint32, len(layout)).tolist(), initial=4 * len(layout))
+            for part, (start, stop) in zip(parts, pairwise(bounds)):
+                part.append(block[start:stop])
+        streams, columns = (compressor.expand_parts(part, *form) for part, form in zip(parts, layout)), []
         for field in self._addressed:
             first = next(streams)
             if pa.types.is_integer(field.type):
@@ -126,12 +153,14 @@ class Channel:
         routes = records["address"].to_numpy()
         if leg < self.legs:
             routes = share_of(routes, self.fan_out**leg)
-        coded = pa.array(routes).dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
-        order = np.argsort(codes, kind="stable")
-        cuts = np.append(np.flatnonzero(opens_group(codes[order])), len(order))
+        if (routes[1:] < routes[:-1]).any():
+            coded = pa.array(routes).dictionary_encode()
+            codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+            order = np.argsort(codes, kind="stable")
+            records, routes = records.take(order), routes[order]
+        cuts = np.append(np.flatnonzero(opens_group(routes)), len(routes))
         streams = []
-        for column in records.take(order).columns:
+        for column in records.columns:
             if pa.types.is_integer(column.type):
                 streams.append((column.to_numpy(), cuts))
                 continue
@@ -142,11 +171,11 @@ class Channel:
             streams += [(np.diff(offsets), cuts), (content, offsets[cuts])]
         compressor = Compressor()
         compressed = [
-            [compressor.compress(values[start:stop], steps) for start, stop in pairwise(bounds.tolist())]
+            compressor.compress_parts(values, bounds, steps)
             for (values, bounds), (_, steps) in zip(streams, self._layout())
         ]
         blocks = [b"".join([np.uint32([*map(len, parts)]).tobytes(), *parts]) for parts in zip(*compressed)]
-        return pa.record_batch({"route": coded.dictionary, "block": pa.array(blocks, pa.binary())})
+        return pa.record_batch({"route": routes[cuts[:-1]], "block": pa.array(blocks, pa.binary())})
 
     def _relayed(self, blocks: DataFrame) -> DataFrame:
         for leg in range(2, self.legs + 1):

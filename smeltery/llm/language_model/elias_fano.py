@@ -4,6 +4,8 @@ Each value keeps its low bits as they are. Its high part is stored in unary: val
 bit ``high + i + 1`` of a bit vector, in which every zero opens the next high part.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from smeltery.llm.arrays import offsets_of
@@ -11,6 +13,9 @@ from smeltery.llm.arrays import offsets_of
 # For each byte, the places of its set bits, lowest first.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
+# One search in the packed form costs about as much as unpacking this many values.
+_VALUES_PER_QUERY = 12
+
 
 def encode(values: np.ndarray) -> np.ndarray:
     """Non-negative, ascending ``values`` as the 64-bit words that ``EliasFano`` reads."""
@@ -22,13 +27,19 @@ def encode(values: np.ndarray) -> np.ndarray:
     fields, places = (values & (2**width - 1)).view(np.uint64), np.arange(size) * width
     shifts = (places & 63).view(np.uint64)
     lows = np.zeros(size * width // 64 + 2, np.uint64)
-    np.add.at(lows, places >> 6, fields << shifts)
-    np.add.at(lows, (places >> 6) + 1, fields >> (64 - shifts))
+    if width:
+        firsts = (64 * np.arange((places[-1] >> 6) + 1) + width - 1) // width
+        lasts = np.append(firsts[1:], size) - 1
+        lows[: len(firsts)] = np.bitwise_or.reduceat(fields << shifts, firsts)
+        lows[1 : len(firsts) + 1] |= fields[lasts] >> (64 - shifts[lasts])
     return np.concatenate([np.array([size, width, largest >> width, len(highs)], np.uint64), highs, lows])
 
 
 class EliasFano:
-    """A view of encoded ``words``, which may be memory-mapped. Every method takes many queries at once."""
+    """A view of encoded ``words``, which may be memory-mapped. Every method takes many queries at once.
+
+    Queries so many that they touch most of the words are answered from one pass over all of them.
+    """
 
     def __init__(self, words: np.ndarray):
         self._size, self._width, self._top, high_words = words[:4].tolist()
@@ -41,10 +52,15 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
+        if self._are_many(indices):
+            return self._values[indices]
         return (self._select(indices, ones=True) - indices - 1) << self._width | self._low(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, and whether it is the target itself."""
+        if self._are_many(targets):
+            found = np.searchsorted(self._values, targets)
+            return found, self._values.take(found, mode="clip") == targets
         highs, lows = np.minimum(targets >> self._width, self._top + 1), targets & (2**self._width - 1)
         begins = self._select(highs, ones=False) - highs
         ends = self._select(highs + 1, ones=False) - highs - 1
@@ -59,6 +75,21 @@ class EliasFano:
             searching, first, last, wanted = searching[left], first[left], last[left], wanted[left]
         return begins, (begins < ends) & (self._low(begins) == lows)
 
+    def _are_many(self, queries: np.ndarray) -> bool:
+        return 0 < self._size <= _VALUES_PER_QUERY * len(queries)
+
+    @cached_property
+    def _values(self) -> np.ndarray:
+        values = np.flatnonzero(np.unpackbits(self._highs.view(np.uint8), bitorder="little").view(bool))
+        values -= np.arange(1, self._size + 1)
+        if width := self._width:
+            values <<= width
+            # The low bits of every eighth value begin at the same place within a byte.
+            for first in range(min(8, self._size)):
+                part, (start, shift) = values[first::8], divmod(first * width, 8)
+                part |= self._lows[start::width][: len(part)] >> shift & (2**width - 1)
+        return values
+
     def _low(self, indices: np.ndarray) -> np.ndarray:
         places = indices * self._width
         return self._lows[places >> 3] >> (places & 7) & (2**self._width - 1)

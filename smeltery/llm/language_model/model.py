@@ -22,10 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import offsets_of, opens_group
+from smeltery.llm.arrays import offsets_of, opens_group, ranges
 from smeltery.llm.batches import Batches, map_batches, share_count
 from smeltery.llm.blocks import BLOCKS, Channel, Compressor
-from smeltery.llm.language_model.trie import PROBABILITIES, distinct_grams, levels, search_trie, write_trie
+from smeltery.llm.language_model.trie import (
+    PROBABILITIES,
+    distinct_grams,
+    levels,
+    rank_grams,
+    search_trie,
+    tally_grams,
+    write_trie,
+)
 from smeltery.llm.language_model.vocabulary import Chunk, count_words, cut_into_chunks, encode_chunks
 from smeltery.runtime.paths import SharedPath, unique_name
 from smeltery.runtime.scratch import materialize, materialized
@@ -110,7 +118,7 @@ class LanguageModel:
 
         def ask(batches: Batches) -> Batches:
             for chunk in _each_chunk(batches):
-                grams = chunk.word_ids[distinct_grams(chunk.grams(order))[0]]
+                grams = chunk.word_ids.take(tally_grams(chunk.grams(order))[0])
                 columns = [*grams, np.full(grams.shape[1], chunk.number), np.arange(grams.shape[1])]
                 yield questions.pack(dict(zip(questions.schema.names, columns)), _shard_of(grams, bounds.value))
 
@@ -177,7 +185,7 @@ def _sample_bounds(chunks: DataFrame, order: int, tokens: int, shards: int) -> n
     def sample(batches: Batches) -> Batches:
         for chunk in _each_chunk(batches):
             chosen = np.random.default_rng(chunk.number).random(len(chunk.tokens)) < fraction
-            yield pa.record_batch(list(chunk.word_ids[chunk.grams(order)[:, chosen]]), names)
+            yield pa.record_batch(list(chunk.word_ids[chunk.grams(order).compress(chosen, axis=1)]), names)
 
     sampled = _grams_in(map_batches(chunks, sample, ", ".join(f"{name} long" for name in names)).toArrow(), order)
     grams, columns = distinct_grams(sampled)
@@ -192,11 +200,11 @@ def _count_grams(chunks: DataFrame, bounds: np.ndarray) -> Iterator[DataFrame]:
 
     def count_per_chunk(batches: Batches, wave: int) -> Batches:
         for chunk in _each_chunk(batches):
-            grams, columns = distinct_grams(chunk.grams(order))
-            grams = chunk.word_ids[grams]
+            grams, counts = tally_grams(chunk.grams(order))
+            grams = chunk.word_ids.take(grams)
             shards = _shard_of(grams, shared_bounds.value)
-            is_due = shards % channel.legs == wave
-            counted = [values[is_due] for values in (*grams, np.bincount(columns))]
+            is_due = shards % channel.legs == wave if channel.legs > 1 else slice(None)
+            counted = [values[is_due] for values in (*grams, counts)]
             yield channel.pack(dict(zip(channel.schema.names, counted)), shards[is_due])
 
     def add_up(address: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
@@ -272,24 +280,28 @@ class _WordFrequencies:
 
     def interpolate(self, chunk: Chunk, answers: pa.RecordBatch) -> pa.Table:
         """The scores of a chunk's documents, from the tries' ``answers`` for its distinct n-grams."""
-        counts = np.append(self.ends, chunk.word_counts[1:])[chunk.tokens]
-        probabilities = base = (counts + 1) / self.total
+        counts, tokens = np.append(self.ends, chunk.word_counts[1:]), chunk.tokens.astype(np.int64)
+        probabilities = ((counts + 1) / self.total)[tokens]
+        starts = offsets_of(chunk.lengths)[:-1]
+        base_scores = np.add.reduceat(np.log10(probabilities), starts)
         if len(answers):
-            arrival = np.empty(len(answers), np.int64)
-            arrival[answers["column"].to_numpy()] = np.arange(len(answers))
-            own, places = arrival[distinct_grams(chunk.grams(self.order))[1]], chunk.places()
+            arrival = np.empty(len(answers), np.int32)
+            arrival[answers["column"].to_numpy()] = np.arange(len(answers), dtype=np.int32)
+            codes = np.column_stack([answers[f"code_{place}"].to_numpy() for place in range(2 * self.order - 2)])
+            codes = codes.take(arrival, axis=0).take(rank_grams(chunk.grams(self.order))[1], axis=0)
             for back in range(self.order - 1):
                 # The n-gram of an earlier token holds this token after a longer context.
-                rows = np.roll(own, back)
-                seen, left = (PROBABILITIES[answers[f"code_{2 * back + i}"].to_numpy()[rows]] for i in (0, 1))
-                probabilities = np.where(places >= back, seen + left * probabilities, probabilities)
-        starts = offsets_of(chunk.lengths)[:-1]
+                seen, left = (PROBABILITIES.take(np.roll(codes[:, 2 * back + i], back)) for i in (0, 1))
+                too_early = ranges(starts, np.minimum(chunk.lengths, back))
+                seen[too_early], left[too_early] = 0, 1
+                probabilities *= left
+                probabilities += seen
         return pa.table(
             {
                 "doc_id": chunk.doc_ids,
                 "n_tokens": chunk.lengths,
-                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(base), starts),
+                "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
+                "base_score": base_scores,
                 "score": np.add.reduceat(np.log10(np.minimum(probabilities, 1)), starts),
             }
         )

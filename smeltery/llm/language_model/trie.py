@@ -36,33 +36,62 @@ class Level(NamedTuple):
 
 def sort_keys(grams: np.ndarray) -> np.ndarray:
     """One integer per n-gram that compares as the n-grams do, place by place."""
-    keys = grams[0]
+    keys = grams[0].astype(np.int64)
+    keys -= keys.min(initial=2**62)
     for words in grams[1:]:
         choices = int(words.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * choices >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * choices + words
+        keys *= choices
+        keys += words
     return keys
 
 
-def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, and the column among them of each given one."""
-    keys = sort_keys([grams[0] - grams[0].min(initial=2**62), *grams[1:]])
+def rank_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column that holds each distinct n-gram, in ascending order, and the rank among them of each given one."""
+    keys = sort_keys(grams)
     order = np.argsort(keys)
     opens = opens_group(keys[order])
-    columns = np.empty(len(keys), np.int64)
-    columns[order] = np.cumsum(opens) - 1
-    return grams.take(order[opens], axis=1), columns
+    ranks = np.cumsum(opens)
+    ranks -= 1
+    keys[order] = ranks
+    return order.compress(opens), keys
+
+
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and the column among them of each given one."""
+    examples, columns = rank_grams(grams)
+    return grams.take(examples, axis=1), columns
+
+
+def tally_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and how often each is given.
+
+    N-grams that fit into one integer are sorted as such, which is much faster than finding their order.
+    """
+    width = int(grams.max(initial=0)).bit_length()
+    if width * len(grams) > 63:
+        distinct, columns = distinct_grams(grams)
+        return distinct, np.bincount(columns)
+    keys = grams[0].astype(np.int64)
+    for words in grams[1:]:
+        keys <<= width
+        keys |= words
+    keys.sort()
+    heads = np.flatnonzero(opens_group(keys))
+    distinct = keys[heads] >> width * np.arange(len(grams))[::-1, None]
+    distinct &= 2**width - 1
+    return distinct, np.diff(heads, append=len(keys))
 
 
 def levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
     """The levels of the trie over distinct, sorted ``grams``."""
-    opens, contexts = np.zeros(len(counts), bool), np.zeros(len(counts), np.int64)
+    opens, totals = np.zeros(len(counts), bool), offsets_of(counts)
+    opens[:1] = True
     for words in grams:
-        opens |= opens_group(words)
+        opens_context, opens = opens, opens | opens_group(words)
         heads = np.flatnonzero(opens)
-        yield Level(heads, np.add.reduceat(counts, heads), contexts[heads])
-        contexts = np.cumsum(opens) - 1
+        yield Level(heads, np.diff(totals[heads], append=totals[-1]), np.cumsum(opens_context[heads]) - 1)
 
 
 def write_trie(
@@ -114,8 +143,9 @@ def search_trie(location: str, grams: np.ndarray) -> np.ndarray:
         words, pointers, probabilities, back_offs = arrays[4 * depth : 4 * depth + 4]
         opens |= opens_group(wanted)
         paths = np.cumsum(opens) - 1
-        parents = contexts[opens]
-        nodes = _find_successors(EliasFano(words), EliasFano(pointers), parents, wanted[opens])
+        heads = np.flatnonzero(opens)
+        parents = contexts[heads]
+        nodes = _find_successors(EliasFano(words), EliasFano(pointers), parents, wanted[heads])
         if depth:
             codes[depth - 1, 0] = np.where(nodes < 0, _NEVER, probabilities.view(np.uint8)[nodes])[paths]
             codes[depth - 1, 1] = np.where(parents < 0, _CERTAIN, back_offs.view(np.uint8)[parents])[paths]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import offsets_of, ranges, share_of, word_hashes
+from smeltery.llm.arrays import offsets_of, share_of, word_hashes
 from smeltery.llm.batches import Batches, by_size, map_batches, split_words, utf8
 from smeltery.llm.blocks import BLOCKS, Channel, Compressor
 
@@ -46,10 +46,12 @@ class Chunk:
         lengths, codes, ids, counts = (
             Compressor().expand(rows[name][row].as_py()) for name in ("lengths", "codes", "word_ids", "word_counts")
         )
-        word_ids, firsts, ranks = np.unique(np.append(ids, EDGE), return_index=True, return_inverse=True)
-        tokens = np.insert(ranks[codes], offsets_of(lengths)[1:], 0)
+        word_ids, ranks = np.unique(np.append(ids, EDGE), return_inverse=True)
+        word_counts = np.zeros(len(word_ids), np.int64)
+        word_counts[ranks[:-1]] = counts
+        tokens = np.insert(ranks.astype(np.int32)[codes], offsets_of(lengths)[1:], 0)
         number, doc_ids = rows["chunk"][row].as_py(), rows["doc_ids"][row].values
-        return cls(number, doc_ids, lengths + 1, tokens, word_ids, np.append(counts, 0)[firsts])
+        return cls(number, doc_ids, lengths + 1, tokens, word_ids, word_counts)
 
     def grams(self, order: int) -> np.ndarray:
         """For each token the n-gram in which it comes second, with edges in place of other documents' words."""
@@ -58,10 +60,6 @@ class Chunk:
             grams[place, grams[place - 1] == 0] = 0
         return grams
 
-    def places(self) -> np.ndarray:
-        """How many tokens of its document precede each token."""
-        return ranges(0, self.lengths)
-
 
 def cut_into_chunks(documents: DataFrame, key: str, text: str, chunk_bytes: int) -> DataFrame:
     """One row per chunk. Chunk numbers follow the partitioning, so store the result before using it."""
@@ -132,9 +130,11 @@ def encode_chunks(chunks: DataFrame, vocabulary: DataFrame, shares: int) -> Data
         return pa.table(answers.pack(answered, asked["chunk"].to_numpy()))
 
     def attach(chunk: pa.Table, blocks: pa.Table) -> pa.Table:
-        answered = answers.unpack(blocks).sort_by("code")
+        answered = answers.unpack(blocks)
         for name, column in (("word_ids", "word_id"), ("word_counts", "count")):
-            chunk = chunk.append_column(name, pa.array([Compressor().compress(answered[column].to_numpy())]))
+            by_code = np.empty(len(answered), np.int64)
+            by_code[answered["code"].to_numpy()] = answered[column].to_numpy()
+            chunk = chunk.append_column(name, pa.array([Compressor().compress(by_code)]))
         return chunk
 
     asked = questions.gather(map_batches(chunks.select("chunk", "words"), ask, BLOCKS))

@@ -7,15 +7,18 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from smeltery.llm.blocks import Channel
+from smeltery.llm.arrays import word_hashes
+from smeltery.llm.blocks import Channel, Compressor
 from smeltery.llm.language_model import model as model_jobs
 from smeltery.llm.language_model.elias_fano import EliasFano, encode
 from smeltery.llm.language_model.model import LanguageModel, train_language_model
-from smeltery.llm.language_model.trie import distinct_grams
+from smeltery.llm.language_model.trie import distinct_grams, tally_grams
 from smeltery.llm.queries import language_model_scores
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -82,6 +85,40 @@ def test_elias_fano_reads_and_searches_like_a_list(gaps, others):
     assert is_exact.tolist() == [target in listed for target in targets]
 
 
+@pytest.mark.parametrize("gap", [2, 9, 3000, 2**40])
+def test_many_searches_share_one_pass_and_agree_with_few(monkeypatch, gap):
+    values = np.cumsum(np.random.default_rng(0).integers(0, gap, 5_000))
+    coded, targets = EliasFano(encode(values)), np.concatenate([values, values + 1, [0, 2**60]])
+    expected = [np.searchsorted(values, targets).tolist(), np.isin(targets, values).tolist()]
+    assert np.hstack([coded.successor(few) for few in np.array_split(targets, 100)]).tolist() == expected
+    assert coded[np.arange(0, 5_000, 99)].tolist() == values[::99].tolist()
+    monkeypatch.setattr(EliasFano, "_select", lambda *_, **__: pytest.fail("searched value by value"))
+    assert np.array(coded.successor(targets)).tolist() == expected
+    assert coded[np.arange(5_000)].tolist() == values.tolist()
+
+
+def test_words_of_every_length_keep_their_xxh64():
+    words = [np.random.default_rng(length).bytes(length) for length in [5, *range(70), 0]]
+    assert word_hashes(pa.array(words)[1:]).tolist() == [xxhash.xxh64_intdigest(word) for word in words[1:]]
+    assert word_hashes(pa.array([], pa.binary())).tolist() == []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300))), st.booleans())
+def test_parts_compressed_together_expand_in_any_order(parts, steps):
+    compressor, bounds = Compressor(), np.cumsum([0, *map(len, parts)])
+    stored = compressor.compress_parts(np.array(sum(parts, []), np.int64), bounds, steps)
+    assert [compressor.expand(part, steps=steps).tolist() for part in stored] == parts
+    assert compressor.expand_parts(stored[::-1], steps=steps).tolist() == sum(parts[::-1], [])
+
+
+@pytest.mark.parametrize("largest", [0, 2**21 - 1, 2**21])
+def test_grams_are_tallied_whether_or_not_they_fit_one_integer(largest):
+    grams = np.random.default_rng(0).choice([0, largest // 2, largest], (3, 200)).astype(np.int32)
+    distinct, counts = tally_grams(grams)
+    assert [*zip(map(tuple, distinct.T.tolist()), counts)] == sorted(Counter(map(tuple, grams.T.tolist())).items())
+
+
 def test_elias_fano_is_compact():
     values = np.cumsum(np.random.default_rng(0).integers(0, 2048, 10_000))
     assert 64 * len(encode(values)) / len(values) < 2.1 + math.log2(1024)
