@@ -13,6 +13,7 @@ from smeltery.functions.measures import breaks_measure_rule, repair_amount, repa
 from smeltery.functions.text import has_outer_space
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.shaping import cells, count_by
+from smeltery.runtime.sizing import in_bounded_tasks
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,7 +103,7 @@ def key_overlap(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tell several comparisons apart, which then share one shuffle.
     """
     left, right = F.col("left"), F.col("right")
-    return (
+    overlap = (
         keys.dropna(subset=["key"])
         .groupBy(*by, "key")
         .agg(F.bool_or("is_left").alias("left"), F.bool_or(~F.col("is_left")).alias("right"))
@@ -113,6 +114,7 @@ def key_overlap(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.count_if(~left).alias("right_only"),
         )
     )
+    return in_bounded_tasks(overlap, keys)
 
 
 def reconcile_totals(

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.runtime.scratch import materialize
+from smeltery.runtime.session import overriding
 
 ROWS_PER_TASK_SETTING = "spark.smeltery.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -17,6 +18,9 @@ DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
 # However well its file compresses, a broadcast row takes at least this much memory.
 _LEAST_ROW_BYTES = 8
 
+_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 _SHUFFLING_STEPS = ("AGGREGATE", "JOIN", "WINDOW", "SORT", "REPARTITION_OPERATION")
 
 
@@ -27,7 +31,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle has before adaptive execution merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_WIDTH_SETTING, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -64,6 +68,20 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) or not _takes_a_shuffle(rows) else materialize(rows)
 
 
+def in_bounded_tasks(summary: DataFrame, rows: DataFrame) -> DataFrame:
+    """A ``summary`` that groups narrow ``rows``, computed in tasks of about ``rows_per_task`` groups.
+
+    Spark sizes tasks by compressed bytes, and short keys take many times those in a hash table.
+    """
+    if is_small(rows):
+        return summary
+    spark = rows.sparkSession
+    width = max(shuffle_width(spark), math.ceil(rows.count() / rows_per_task(spark)))
+    task_bytes = rows_per_task(spark) * _LEAST_ROW_BYTES
+    with overriding(spark, _WIDTH_SETTING, str(width)), overriding(spark, _TASK_BYTES_SETTING, str(task_bytes)):
+        return materialize(summary)
+
+
 def _takes_a_shuffle(rows: DataFrame) -> bool:
     steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     plan = _plan(rows)
