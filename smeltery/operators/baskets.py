@@ -13,7 +13,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, ordinary_size: int = 6
     ``contents`` has a non-null ``basket``, ``item`` and ``label``; repeats do not matter. An item is shown as
     its least label, and the lesser one of a pair comes first.
 
-    Rare items are dropped first. Each item is then spared the pairing in its ``min_baskets - 1`` largest
+    A basket of at most ``ordinary_size`` rows becomes one list and is paired in place. From the others, rare
+    items are dropped first. Each item is then spared the pairing in its ``min_baskets - 1`` largest
     baskets above ``ordinary_size``, since a frequent pair still meets in the smallest one it shares. The
     spared baskets are looked up for the pairs found. So catch-all baskets cost no more than their rows,
     except for items that lie in ``min_baskets`` of them. ``ordinary_size`` never changes the result.
@@ -21,40 +22,51 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, ordinary_size: int = 6
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     basket, item = F.col("basket"), F.col("item")
-    held = materialize(contents.groupBy(basket, item).agg(F.min("label").alias("label")))
-    sizes = materialize(held.groupBy(basket).count())
+    lengths = materialize(contents.groupBy(basket).count())
+    too_long = Lookup(materialize(lengths.where(F.col("count") > ordinary_size)), basket, basket, ["count"])
+    marked = enrich(contents.select(basket, item), too_long)
+    # Shuffling first spares each task a sort of its whole input.
+    ordinary = marked.where(F.isnull("count")).repartition(basket).groupBy(basket)
+    lists = materialize(ordinary.agg(F.collect_set(item).alias("items")).select("items"))
+    held = materialize(marked.where(F.isnotnull("count")).select(basket, item).distinct())
+    listed = lists.select(F.explode("items").alias("item"), "items")
     items = materialize(
-        held.groupBy(item)
-        .agg(F.min("label").alias("label"), F.count("*").alias("baskets"))
+        listed.select(item)
+        .union(held.select(item))
+        .groupBy(item)
+        .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
-        .join(_largest_baskets(held, sizes.where(F.col("count") > ordinary_size), min_baskets - 1), "item", "left")
-        .select(item, F.struct("label", "baskets", "spared").alias("about"))
+        .join(contents.select(item, "label").distinct().groupBy(item).agg(F.min("label").alias("label")), "item")
     )
+    spared = materialize(_largest_baskets(held, ordinary_size, min_baskets - 1))
+    (most_spared,) = spared.agg(F.zeroifnull(F.max(F.array_size("spared")))).first()
 
-    def about(name: str, side: str) -> Lookup:
-        return Lookup(items, item, F.col(name), [F.col("about").alias(side)])
+    def of_both(table: DataFrame, value: Column) -> list[Lookup]:
+        return [Lookup(table, item, F.col(on), [value.alias(side)]) for on, side in (("item", "a"), ("partner", "b"))]
 
-    is_spared = F.array_contains("a.spared.basket", basket).eqNullSafe(True)
-    members = materialize(enrich(held, about("item", "a")).dropna().where(~is_spared).select(basket, item))
-    pairs = materialize(
-        enrich(members, Lookup(members, basket, basket, [item.alias("partner")]))
+    pairs = (
+        listed.select(item, F.explode("items").alias("partner"))
+        .union(_meetings(held, items, spared))
         .where(item < F.col("partner"))
         .groupBy(item, "partner")
         .count()
+        .where(F.col("count") + most_spared >= min_baskets)
     )
+    frequent = materialize(_sharing_enough(enrich(pairs, *of_both(spared, F.col("spared"))), held, min_baskets))
     first, second, shared = F.least("a", "b"), F.greatest("a", "b"), F.col("shared")
-    return _sharing_enough(enrich(pairs, about("item", "a"), about("partner", "b")), held, min_baskets).select(
+    return enrich(frequent, *of_both(items, F.struct("label", "baskets"))).select(
         first["label"].alias("item_a"),
         second["label"].alias("item_b"),
         shared.alias("pair_baskets"),
         first["baskets"].alias("baskets_a"),
         second["baskets"].alias("baskets_b"),
-        (shared / F.col("a.baskets") * sizes.count() / F.col("b.baskets")).alias("lift"),
+        (shared / F.col("a.baskets") * lengths.count() / F.col("b.baskets")).alias("lift"),
     )
 
 
-def _largest_baskets(held: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Per ``item``, as ``spared``, its ``count`` largest baskets among those in ``sizes``, ascending by size."""
+def _largest_baskets(held: DataFrame, above: int, count: int) -> DataFrame:
+    """Per ``item``, as ``spared``, its ``count`` largest baskets of more than ``above`` items, ascending by size."""
+    sizes = held.groupBy("basket").count().where(F.col("count") > above)
     rank = Lookup(materialize(sizes), F.col("basket"), F.col("basket"), [F.struct("count", "basket").alias("rank")])
     # Spark applies the limit on this row number before it shuffles, so a popular item overfills no task.
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("rank")))
@@ -62,24 +74,34 @@ def _largest_baskets(held: DataFrame, sizes: DataFrame, count: int) -> DataFrame
     return largest.groupBy("item").agg(F.sort_array(F.collect_list("rank")).alias("spared"))
 
 
+def _meetings(held: DataFrame, items: DataFrame, spared: DataFrame) -> DataFrame:
+    """An ``item`` and a ``partner`` among ``items`` for each basket that holds both and spares neither."""
+    basket, item = F.col("basket"), F.col("item")
+    known = enrich(held, Lookup(items, item, item, ["baskets"]), Lookup(spared, item, item, ["spared"]))
+    is_spared = F.array_contains("spared.basket", basket).eqNullSafe(True)
+    members = materialize(known.where(F.isnotnull("baskets") & ~is_spared).select(basket, item))
+    return enrich(members, Lookup(members, basket, basket, [item.alias("partner")])).select(item, "partner")
+
+
 def _sharing_enough(pairs: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
-    """The ``pairs`` whose ``count`` and spared baskets together make ``min_baskets`` that are ``shared``.
+    """The ``pairs`` whose ``count`` and spared baskets, ``a`` and ``b``, make ``min_baskets`` that are ``shared``.
 
     Every shared basket that was not counted is a spared one of the item whose spared baskets begin smaller.
     """
 
     def spared_by(side: str, other: str) -> Column:
-        return F.when(F.isnotnull(f"{side}.spared"), F.struct(f"{side}.spared", F.col(other).alias("other")))
+        return F.when(F.isnotnull(side), F.struct(F.col(side).alias("spared"), F.col(other).alias("other")))
 
     uncounted = F.least(spared_by("a", "partner"), spared_by("b", "item"))
     possible = pairs.where(F.col("count") + F.zeroifnull(F.array_size(uncounted["spared"])) >= min_baskets)
     asked = possible.select("*", uncounted["other"].alias("other"), F.explode_outer(uncounted["spared"]).alias("rank"))
-    holding = Lookup(held, _holding("basket", "item"), _holding("rank.basket", "other"), ["label"])
+    holding = Lookup(held, _holding("basket", "item"), _holding("rank.basket", "other"), [F.lit(True).alias("held")])
     return (
         enrich(asked, holding)
-        .groupBy(*pairs.columns)
-        .agg((F.col("count") + F.count("label")).alias("shared"))
+        .groupBy("item", "partner", "count")
+        .agg((F.col("count") + F.count("held")).alias("shared"))
         .where(F.col("shared") >= min_baskets)
+        .drop("count")
     )
 
 

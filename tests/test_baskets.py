@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from smeltery.operators.baskets import frequent_pairs
+from smeltery.runtime import scratch
 from tests.awkward import frame
 from tests.comparison import in_order, rows_of
 
@@ -35,3 +36,18 @@ def test_many_huge_baskets_are_counted_without_being_paired_out(spark):
     pairs = frequent_pairs(huge.union(small).selectExpr("*", "item AS label"), min_baskets=3)
     # Four of the 49,999 small pairs straddle the border between two huge baskets.
     assert rows_of(pairs.groupBy(pairs.item_b - pairs.item_a, "pair_baskets").count()) == [(1, 3, 49_995)]
+
+
+def test_rare_pairs_are_dropped_before_anything_is_stored(as_if_large, monkeypatch):
+    stored, store = [], scratch._store
+
+    def recording(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    # The rows and columns of a grid: 7,600 pairs that meet once, one of which meets again in basket 99.
+    rows = [(basket, item, item) for item in range(400) for basket in (item // 20, 20 + item % 20)]
+    contents = frame(as_if_large, "basket int, item int, label int", [*rows, (99, 0, 0), (99, 1, 1)])
+    assert rows_of(frequent_pairs(contents, min_baskets=2)) == [(0, 1, 2, 3, 3, pytest.approx(2 * 41 / 9))]
+    assert max(step.count() for step in stored) <= contents.count()
