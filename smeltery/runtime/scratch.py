@@ -12,6 +12,9 @@ from smeltery.runtime.session import overriding
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for tabular rows. Version 2 stores neighbouring keys as their differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)

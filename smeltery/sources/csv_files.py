@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.quality import refuse_long_text
 from smeltery.operators.shaping import union_all
 from smeltery.runtime.parallel import side_by_side
-from smeltery.runtime.scratch import materialize, scratch_folder
+from smeltery.runtime.scratch import COMPACT_PARQUET, materialize, scratch_folder
 from smeltery.runtime.sizing import is_small
 from smeltery.schemas import LINES
 from smeltery.sources.csv_lines import CsvLayout
@@ -67,7 +67,7 @@ def sorted_out(lines: DataFrame) -> DataFrame:
     if is_small(lines):
         return lines
     path = str(scratch_folder(lines.sparkSession, "lines") / "by_target")
-    lines.write.parquet(path, partitionBy="target_table")
+    lines.write.options(**COMPACT_PARQUET).parquet(path, partitionBy="target_table")
     return lines.sparkSession.read.schema(lines.schema).parquet(path).select(lines.columns)
 
 

@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.expressions import any_of
 from smeltery.operators.joins import Lookup, enrich, matched, unmatched
+from smeltery.operators.membership import may_occur_in
 from smeltery.operators.quality import key_violations, refuse_long_text
 from smeltery.operators.shaping import labelled_union
 from smeltery.runtime.paths import SharedPath, unique_name
-from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.scratch import COMPACT_PARQUET, materialize, scratch_folder
 from smeltery.runtime.session import overriding
-from smeltery.runtime.sizing import reusable
+from smeltery.runtime.sizing import checked_for_broadcast, reusable
 from smeltery.sources.catalog import CatalogName, expression_sql, files_query
 from smeltery.sources.journal import Journal
 
@@ -235,9 +236,19 @@ class Table:
         merged = labelled_union("_by", {number: self._scan([path]) for number, path in enumerate(state.merged)})
         hiding = merged.groupBy(key.alias("key")).agg(F.max("_by").alias("_hidden_until"))
         stored = labelled_union("_generation", dict(enumerate(older)))
-        judged = enrich(stored, Lookup(hiding, F.col("key"), key, ["_hidden_until"]))
         is_visible = F.isnull("_hidden_until") | (F.col("_generation") > F.col("_hidden_until"))
-        return judged.where(is_visible).drop("_generation", "_hidden_until").union(newest)
+
+        def visible(rows: DataFrame) -> DataFrame:
+            judged = enrich(rows, Lookup(hiding, F.col("key"), key, ["_hidden_until"]))
+            return judged.where(is_visible).drop("_generation", "_hidden_until")
+
+        _, are_few = checked_for_broadcast(hiding)
+        if are_few:
+            return visible(stored).union(newest)
+        # Only rows that a merge may have replaced are shuffled. All others are read where they lie.
+        in_doubt = may_occur_in(merged, key)
+        cleared = materialize(visible(stored.where(in_doubt)))
+        return stored.where(~in_doubt).drop("_generation").union(cleared).union(newest)
 
     def _query(self, state: _State) -> str:
         """``_rows`` for the catalog."""
@@ -291,7 +302,7 @@ class Table:
         )
         # Unless a task may keep both files open, Spark sorts all its rows by the flag first.
         with overriding(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
-            flagged.write.parquet(str(self.location / folder), partitionBy="apart")
+            flagged.write.options(**COMPACT_PARQUET).parquet(str(self.location / folder), partitionBy="apart")
         sides = {f"{folder}/apart={side}": count for side, count in counts.get.items()}
         return [_Written([path] if (self.location / path).exists() else [], sides[path]) for path in sorted(sides)]
 
@@ -317,7 +328,7 @@ class Table:
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write ``rows`` to a new Parquet folder, counting them on the way."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    rows.observe(written, F.count("*").alias("rows")).write.options(**COMPACT_PARQUET).parquet(path)
     return written.get["rows"]
 
 

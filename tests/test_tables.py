@@ -173,3 +173,15 @@ def test_a_name_follows_the_latest_release_wherever_it_is_stored(spark, tmp_path
         assert rows_of(group.by_name("people")) == [(number, folder)]
     (superseded,) = group.superseded_folders()
     assert release.name not in superseded
+
+
+def test_rows_that_a_large_merge_leaves_alone_are_read_without_a_shuffle(as_if_large, tmp_path, capsys):
+    table = Table(as_if_large, str(tmp_path), SCHEMA)
+    stored = [(key, "old") for key in [*range(300), 7, None]]
+    delivered = [(key, "new") for key in (7, 8, 8, 900, None)]
+    table.replace(frame(as_if_large, SCHEMA, stored))
+    merge_by_id(table, frame(as_if_large, SCHEMA, delivered))
+    current = table.read()
+    current.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(current) == in_order([*(row for row in stored if row[0] not in (7, 8)), *delivered])
