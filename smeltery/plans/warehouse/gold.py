@@ -17,7 +17,7 @@ from smeltery.functions.text import match_key
 from smeltery.operators.history import current_versions
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.windows import number_rows
-from smeltery.plans.warehouse.layers import Warehouse
+from smeltery.plans.warehouse.layers import Snapshots, Warehouse
 from smeltery.plans.warehouse.load_log import Load, RowCounts
 from smeltery.plans.warehouse.silver import TableReader, cleaned_inputs
 from smeltery.runtime.parallel import side_by_side
@@ -166,11 +166,17 @@ class Star:
         return enrich(self.sales, *(lookup for lookup in lookups if lookup.columns))
 
 
-def load_gold(load: Load) -> None:
-    """Build the star from the cleaned layer, and publish it once all three tables are stored."""
-    silver = load.warehouse.silver.read
+def load_gold(load: Load, cleaned: Snapshots | None = None) -> None:
+    """Build the star from the cleaned layer, and publish it once all three tables are stored.
+
+    A caller that has already read that layer passes its snapshots as ``cleaned``.
+    """
+    cleaned = cleaned or load.warehouse.silver.snapshots()
     release = load.warehouse.gold.draft()
 
+    def silver(name: str) -> DataFrame:
+        return cleaned(name).rows
+
     def keyed_sales(tables: TableReader) -> DataFrame:
         return fact_sales(tables(SALES), release.read(DIM_CUSTOMERS), release.read(DIM_PRODUCT))
 
@@ -182,7 +188,7 @@ def load_gold(load: Load) -> None:
 
     def load_table(name: str) -> RowCounts:
         source, build = recipes[name]
-        return RowCounts(rows_in=load.warehouse.silver[source].count(), rows_out=release.write(name, build(silver)))
+        return RowCounts(rows_in=cleaned(source).count(), rows_out=release.write(name, build(silver)))
 
     load.run("gold", [DIM_CUSTOMERS, DIM_PRODUCT], load_table)
     load.run("gold", [FACT_SALES], load_table)

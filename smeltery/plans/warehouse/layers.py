@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +13,10 @@ from smeltery.runtime.scratch import scratch_folder
 from smeltery.schemas import BRONZE, GOLD, LOAD_TIME, MAX_TEXT_LENGTH, REJECTED_LINES, SILVER
 from smeltery.sources.catalog import CatalogName, create_database
 from smeltery.sources.releases import TableGroup
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import Snapshot, Table
+
+# Gives a snapshot of a layer's table by name.
+Snapshots = Callable[[str], Snapshot]
 
 
 class Layer(Mapping[str, Table]):
@@ -54,6 +58,10 @@ class Layer(Mapping[str, Table]):
         """The current rows of table ``name``."""
         return self[name].read()
 
+    def snapshots(self) -> Snapshots:
+        """For the steps of one load to share: each table stays as it was when it was first asked for."""
+        return cache(lambda name: self[name].snapshot())
+
     def catalog_name(self, name: str) -> CatalogName | None:
         """``name`` in this layer's database, for one of its tables or for a view over them."""
         return CatalogName(self._database, name) if self._database else None

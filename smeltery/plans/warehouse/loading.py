@@ -64,14 +64,15 @@ def merge_delivery(
     """
     load = Load.begin(target, load_time)
     lines = _delivered_lines(target.spark, source, tables)
+    merged = target.silver.snapshots()
 
     def merge_table(name: str) -> RowCounts:
         before = target.silver[name].count()
         MERGES[name](target, lines, delivery, load.load_time)
-        return RowCounts(rows_in=before, rows_out=target.silver[name].count())
+        return RowCounts(rows_in=before, rows_out=merged(name).count())
 
     load.run("merge", tables, merge_table)
-    load_gold(load)
+    load_gold(load, merged)
     _report_findings(target)
     return load
 

@@ -45,6 +45,20 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+@dataclass
+class Snapshot:
+    """A table's ``rows`` at one moment, for a caller that needs them or their number more than once."""
+
+    rows: DataFrame
+    known_count: int | None = None
+
+    def count(self) -> int:
+        """The number of rows. They are read for it at most once."""
+        if self.known_count is None:
+            self.known_count = self.rows.count()
+        return self.known_count
+
+
 class _Written(NamedTuple):
     paths: list[str]
     rows: int
@@ -55,7 +69,7 @@ class _State:
     """A table's folders, oldest first and relative to its location, and the last batch of each source.
 
     The rows in a ``merged`` folder hide all older rows with the same value of the SQL ``merge_key``.
-    ``rows`` is their number, as far as it is known without reading them.
+    ``rows`` is the number of rows in all folders, hidden ones included, if it is known without reading them.
     """
 
     version: int = 0
@@ -135,7 +149,11 @@ class Table:
     def count(self) -> int:
         """The number of rows. Writes keep track of it, so only a merged or rewritten table is read."""
         state = self._state()
-        return self._rows(state).count() if state.rows is None else state.rows
+        return self._snapshot(state).count() if state.merged or state.rows is None else state.rows
+
+    def snapshot(self) -> Snapshot:
+        """``read`` and ``count`` in one, so that the rows which merges hide are searched for only once."""
+        return self._snapshot(self._state())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
@@ -182,7 +200,7 @@ class Table:
             state = self._state()
         written = self._write_folder(self._checked(rows, lambda: unmatched(self._rows(state), rows, key, key)))
         merged = [*state.merged, *written.paths]
-        self._commit(replace(state.extended_by(written), merged=merged, merge_key=key_sql, rows=None))
+        self._commit(replace(state.extended_by(written), merged=merged, merge_key=key_sql))
 
     def fold(self) -> None:
         """Write the current rows anew as one piece."""
@@ -229,26 +247,33 @@ class Table:
         return _State(version, **{name: value for name, value in entry.items() if name != "schema"})
 
     def _rows(self, state: _State) -> DataFrame:
+        return self._snapshot(state).rows
+
+    def _snapshot(self, state: _State) -> Snapshot:
         *older, newest = map(self._scan, state.generations())
         if not older:
-            return newest
+            return Snapshot(newest, state.rows)
         key = F.expr(state.merge_key)
         merged = labelled_union("_by", {number: self._scan([path]) for number, path in enumerate(state.merged)})
         hiding = merged.groupBy(key.alias("key")).agg(F.max("_by").alias("_hidden_until"))
         stored = labelled_union("_generation", dict(enumerate(older)))
         is_visible = F.isnull("_hidden_until") | (F.col("_generation") > F.col("_hidden_until"))
 
+        def judged(rows: DataFrame) -> DataFrame:
+            return enrich(rows, Lookup(hiding, F.col("key"), key, ["_hidden_until"]))
+
         def visible(rows: DataFrame) -> DataFrame:
-            judged = enrich(rows, Lookup(hiding, F.col("key"), key, ["_hidden_until"]))
-            return judged.where(is_visible).drop("_generation", "_hidden_until")
+            return rows.where(is_visible).drop("_generation", "_hidden_until")
 
         _, are_few = checked_for_broadcast(hiding)
         if are_few:
-            return visible(stored).union(newest)
+            return Snapshot(visible(judged(stored)).union(newest))
         # Only rows that a merge may have replaced are shuffled. All others are read where they lie.
-        in_doubt = may_occur_in(merged, key)
-        cleared = materialize(visible(stored.where(in_doubt)))
-        return stored.where(~in_doubt).drop("_generation").union(cleared).union(newest)
+        in_doubt, hidden = may_occur_in(merged, key), Observation()
+        doubtful = judged(stored.where(in_doubt)).observe(hidden, F.count_if(~is_visible).alias("rows"))
+        cleared = materialize(visible(doubtful))
+        current = stored.where(~in_doubt).drop("_generation").union(cleared).union(newest)
+        return Snapshot(current, None if state.rows is None else state.rows - hidden.get["rows"])
 
     def _query(self, state: _State) -> str:
         """``_rows`` for the catalog."""

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -33,12 +34,14 @@ from smeltery.schemas import (
     SERVICES,
     STAFFING,
 )
+from smeltery.sources import tables as stored_tables
 from smeltery.sources.inputs import DEFAULT_AS_OF, read_input
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import Table
 from tests import awkward
 from tests.awkward import failing, frame
 from tests.comparison import assert_same_table, query_tables, rows_of
+from tests.sessions import sibling_session
 
 LATER = datetime(2025, 1, 2)
 
@@ -257,6 +260,21 @@ def test_a_new_customer_gets_the_delivered_country_however_often_it_is_merged(sp
     assert merged == dict.fromkeys(BRONZE, 0) | {CUSTOMERS: 1, LOCATIONS: 3, DEMOGRAPHICS: 1}
 
 
+def test_a_large_merge_searches_once_for_the_rows_it_replaces(spark, tmp_path, awkward_dir, monkeypatch):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, raw = Warehouse(session, str(tmp_path), catalog_prefix=None), silver.raw_inputs(session, awkward_dir)
+    silver.refresh_table(warehouse, SALES, raw(SALES), DEFAULT_AS_OF)
+    search = Mock(wraps=stored_tables.may_occur_in)
+    monkeypatch.setattr(stored_tables, "may_occur_in", search)
+
+    report = merge_delivery(raw(DELIVERY), warehouse, "october", LATER, tables=[SALES]).report()
+    assert search.call_count == 1
+    lines = query_tables(awkward_dir, Definitions().statement("sales_order_merge")).num_rows
+    counts = {row.table_name: (row.rows_in, row.rows_out) for row in report.collect()}
+    assert counts[SALES] == (len(awkward.TABLES[SALES]), lines)
+    assert counts[FACT_SALES] == (lines, lines)
+
+
 def test_the_gate_counts_faults_and_a_failed_run_leaves_its_tables(spark, tmp_path, awkward_dir):
     target = gate.gated_star(spark, str(tmp_path), unique_name("test"))
     cleaned = silver.cleaned_inputs(spark, awkward_dir)

@@ -11,6 +11,7 @@ from smeltery.sources.releases import TableGroup
 from smeltery.sources.tables import Batch, ConstraintError, Table
 from tests.awkward import failing, frame
 from tests.comparison import in_order, rows_of
+from tests.sessions import sibling_session
 
 SCHEMA = columns(id=INT, name=TEXT)
 
@@ -185,3 +186,23 @@ def test_rows_that_a_large_merge_leaves_alone_are_read_without_a_shuffle(as_if_l
     current.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert rows_of(current) == in_order([*(row for row in stored if row[0] not in (7, 8)), *delivered])
+
+
+@pytest.mark.parametrize("stored", [[], [1, 2, 2, 3, None, None]])
+def test_a_snapshot_after_large_merges_knows_its_count_without_another_pass(spark, tmp_path, stored):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = Table(session, str(tmp_path), columns(id=INT))
+    table.replace(frame(session, table.schema, zip(stored)))
+    for delivered in ([], [2, 9, 9, None], [9, 3]):
+        merge_by_id(table, frame(session, table.schema, zip(delivered)))
+        stored = [*(key for key in stored if key is None or key not in delivered), *delivered]
+        snapshot = table.snapshot()
+        assert (snapshot.known_count, rows_of(snapshot.rows)) == (len(stored), in_order(zip(stored)))
+
+
+def test_a_merged_table_is_counted_if_its_journal_has_no_count(any_size, tmp_path):
+    table = Table(any_size, str(tmp_path), SCHEMA)
+    table.replace(frame(any_size, SCHEMA, [(1, "a"), (1, "b"), (2, "c"), (None, "d")]))
+    table.update({"name": F.lit("e")}, where=F.col("id") == 2)
+    merge_by_id(table, frame(any_size, SCHEMA, [(1, "f")]))
+    assert table.count() == 3
