@@ -61,16 +61,12 @@ def judge_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 def publish_sound_sales(silver: TableReader, target: TableGroup) -> Release:
     """Judge all lines, then replace every table of a ``gated_star`` in one step; a failure changes none."""
-    star = Star.derived(silver)
-    judged = materialize(judge_sales(star.sales, star.customers, star.products))
+    star, draft = Star.derived(silver), target.draft()
+    judged = judge_sales(star.sales, star.customers, star.products)
+    draft.write_or_divert(FACT_SALES, judged, F.isnotnull("faults"), QUARANTINED_SALES)
+    faults = draft.read(QUARANTINED_SALES).select(F.explode(F.split("faults", ",")).alias("fault"))
     return target.replace(
-        {
-            DIM_CUSTOMERS: star.customers,
-            DIM_PRODUCT: star.products,
-            FACT_SALES: judged.where(F.isnull("faults")),
-            QUARANTINED_SALES: judged.where(F.isnotnull("faults")),
-            FAULT_COUNTS: count_by(judged.select(F.explode(F.split("faults", ",")).alias("fault")), "fault"),
-        }
+        {DIM_CUSTOMERS: star.customers, DIM_PRODUCT: star.products, FAULT_COUNTS: count_by(faults, "fault")}, draft
     )
 
 

Write sound and quarantined sales in one pass

Symptom: sales_quality_gate passed over its sales lines six times and stored each of them twice.
Evidence: the judged lines went to a scratch copy, which the fact, the quarantine and the fault counts each read in full: 9.5 of the 21.6 million rows read.
Fix: one write splits the judged lines between the fact and the quarantine of the unpublished release, and faults are counted from the quarantine alone. All tables are still published in one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 803 -> 810 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.51 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 3060 -> 3065 s, shuffle 20.60 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 9.22 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 782 -> 795 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -77,6 +77,14 @@ class SharedPath:
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this file or folder to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def new_temporary_folder(self, stem: str) -> SharedPath:
         """Make a fresh folder below this one, to be removed when the application ends."""
         folder = self / unique_name(stem)

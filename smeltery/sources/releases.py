@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.runtime.parallel import side_by_side
 from smeltery.runtime.paths import SharedPath, unique_name
+from smeltery.runtime.scratch import COMPACT_PARQUET
+from smeltery.runtime.session import overriding
 from smeltery.sources.catalog import CatalogName, create_database, quoted_text
 from smeltery.sources.journal import Journal
 from smeltery.sources.tables import JOURNAL_FOLDER, write_counted
@@ -28,6 +30,25 @@ class Release:
         self.tables.append(table)
         return count
 
+    def write_or_divert(self, table: str, rows: DataFrame, divert: Column, other: str) -> None:
+        """Store ``rows`` as ``table``, except those that ``divert`` sends to ``other``, in a single pass.
+
+        ``other`` has all columns of ``table`` and may have more. The files of both hold the columns of ``other``.
+        """
+        flagged = rows.withColumn("diverted", divert.eqNullSafe(True))
+        flagged = flagged.to(StructType(list(self.group.schemas[other])).add("diverted", "boolean"))
+        with self.group.location.short_lived_folder("landing") as landing:
+            written = landing / "rows"
+            # Unless a task may keep both files open, Spark sorts all its rows by the flag first.
+            with overriding(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+                flagged.write.options(**COMPACT_PARQUET).parquet(str(written), partitionBy="diverted")
+            for name, side in ((table, written / "diverted=false"), (other, written / "diverted=true")):
+                if side.exists():
+                    side.move_to(SharedPath(self.group.spark, self.folder(name)))
+                    self.tables.append(name)
+                else:
+                    self.write(name, rows.limit(0))
+
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` in this edition."""
         return self.group.spark.read.schema(self.group.schemas[table]).parquet(self.folder(table))
@@ -71,9 +92,9 @@ class TableGroup:
         if self.database:
             self._announce(release)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> Release:
-        """Store ``tables`` side by side, and publish them as the next release."""
-        release = self.draft()
+    def replace(self, tables: Mapping[str, DataFrame], draft: Release | None = None) -> Release:
+        """Store ``tables`` side by side, and publish them as the next release, with any that ``draft`` holds."""
+        release = draft or self.draft()
         side_by_side(self.spark, [partial(release.write, name, rows) for name, rows in tables.items()])
         self.publish(release)
         return release

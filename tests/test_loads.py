@@ -5,6 +5,7 @@ from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from smeltery.definitions import Definitions
 from smeltery.plans.admissions import importing
@@ -287,3 +288,16 @@ def test_the_gate_counts_faults_and_a_failed_run_leaves_its_tables(spark, tmp_pa
     assert target.by_name(FACT_SALES).count() + len(quarantined) == len(awkward.TABLES[SALES])
     faults = Counter(fault for line in quarantined for fault in line.faults.split(","))
     assert dict(target.by_name(gate.FAULT_COUNTS).collect()) == faults
+
+
+def test_the_gate_stores_each_line_once(spark, awkward_dir, assert_defined, monkeypatch):
+    write, stored_lines = DataFrameWriter.parquet, []
+
+    def recorded(writer, path, **options):
+        write(writer, path, **options)
+        if "order_number" in (written := spark.read.parquet(path)).columns:
+            stored_lines.append(written.count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert_defined(gate.sales_quality_gate(spark, awkward_dir), "sales_quality_gate")
+    assert sum(stored_lines) == len(awkward.TABLES[SALES])

@@ -206,3 +206,19 @@ def test_a_merged_table_is_counted_if_its_journal_has_no_count(any_size, tmp_pat
     table.update({"name": F.lit("e")}, where=F.col("id") == 2)
     merge_by_id(table, frame(any_size, SCHEMA, [(1, "f")]))
     assert table.count() == 3
+
+
+@pytest.mark.parametrize(
+    "kept, diverted",
+    [([1, 1, None], [9, 9]), ([1, None], []), ([], [9]), ([], [])],
+)
+def test_a_release_splits_rows_between_two_tables_even_if_one_stays_empty(spark, tmp_path, rows, kept, diverted):
+    group = TableGroup(spark, str(tmp_path / "a group"), {"low": columns(id=INT), "high": SCHEMA}, unique_name("test"))
+    draft = group.draft()
+    draft.write_or_divert("low", rows(*((key, "x") for key in kept + diverted)), F.col("id") > 5, "high")
+    with pytest.raises(FileNotFoundError):
+        group.current()
+    group.replace({}, draft)
+    assert rows_of(group.by_name("low")) == in_order(zip(kept))
+    assert rows_of(group.by_name("high")) == [(key, "x") for key in diverted]
+    assert {path.name for path in (tmp_path / "a group").iterdir()} == {"low", "high", "_journal"}
