Shuffle narrower rows to count the rollup's orders

Symptom: sales_rollup wrote 594 MB of shuffle for 0.04 GB of input.
Evidence: 281 MB went to the window over each order. It lagged four structs, which Spark built before the shuffle, so every row carried its order number five times.
Fix: lag the plain columns, and keep one number for the depth from which a row opens a group. Lines are still grouped first, so a huge order stays small, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 661 s, shuffle 5.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 3221 -> 2968 s, shuffle 38.02 -> 25.55 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 675 -> 690 s, shuffle 5.17 -> 3.11 GB, spill 0.01 -> 0.01 GB, read 0.71 -> 0.71 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 814 -> 814 MB.

@@ -20,7 +20,7 @@ def rollup_by_year_country_category(star: Star) -> DataFrame:
     """Lines, orders, sales and quantity at ``depth`` 3, with subtotals down to the total at 0.
 
     A distinct count inside a rollup would shuffle every order once per level. Instead each order
-    marks its first row in each group of each level, after which all figures are plain sums.
+    marks the depth from which a row is its first in a group, after which all figures are plain sums.
     """
     levels = ["order_year", "country", "category"]
     depths = range(len(levels) + 1)
@@ -33,17 +33,15 @@ def rollup_by_year_country_category(star: Star) -> DataFrame:
     )
     # However many lines an order has, this window sees at most one row per group of the report.
     within_order = Window.partitionBy("order").orderBy(*levels)
-
-    def opens_group(depth: int) -> Column:
-        group = F.struct("order", *levels[:depth])
-        return F.isnotnull("order") & ~F.lag(group).over(within_order).eqNullSafe(group)
-
+    # Only plain columns are lagged: Spark would build a struct of them before the shuffle and send it along.
+    changes = [~F.lag(name).over(within_order).eqNullSafe(F.col(name)) for name in ("order", *levels)]
+    first_change = F.coalesce(*(F.when(changed, depth) for depth, changed in enumerate(changes)))
     groups = (
-        per_order.withColumns({f"opens_{depth}": opens_group(depth) for depth in depths})
-        .groupBy(*levels, *(f"opens_{depth}" for depth in depths))
+        per_order.withColumn("opens_from", F.when(F.isnotnull("order"), first_change))
+        .groupBy(*levels, "opens_from")
         .agg(F.sum("lines").alias("lines"), *sums, F.count("*").alias("orders"))
     )
-    orders = [F.sum(F.col("orders") * F.col(f"opens_{depth}").cast("int")) for depth in depths]
+    orders = [F.sum(F.when(F.col("opens_from") <= depth, F.col("orders")).otherwise(0)) for depth in depths]
     depth = len(levels) - F.bit_count(F.grouping_id())
     totals = groups.rollup(*levels).agg(
         depth.alias("depth"),

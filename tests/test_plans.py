@@ -1,5 +1,7 @@
 """What comparing rows cannot show: the order of results, and the shape of the plans."""
 
+import re
+
 import pytest
 
 from smeltery.jobs import all_jobs
@@ -87,6 +89,13 @@ def test_best_sellers_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of
     assert "row_number(), 10, Partial" in plan
 
 
+def test_the_rollup_shuffles_each_column_of_an_order_once(spark, sample_dir, plan_of):
+    plan = plan_of(reports.sales_rollup(spark, sample_dir))
+    (shuffled,) = re.findall(r"Exchange\nInput .*: (.*)\nArguments: hashpartitioning\(order#\d+, \d+\)", plan)
+    needed = ["order", "order_year", "country", "category", "lines", "sales", "quantity"]
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == sorted(needed)
+
+
 @pytest.mark.parametrize("name", WITHOUT_AN_EQUAL_KEY)
 def test_no_join_pairs_every_row_with_every_other(any_size, sample_dir, plan_of, name):
     plan = plan_of(JOBS[name](any_size, sample_dir))
